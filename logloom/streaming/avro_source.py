@@ -1,0 +1,110 @@
+"""An Avro log as the input of a job, with a rule for records that cannot be decoded."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from logloom.operators.avro_logs import (
+    DEAD_LETTER_SCHEMA,
+    DECODABLE,
+    UNDECODABLE,
+    dead_letter,
+    dead_letters,
+    decode_avro_log,
+)
+from logloom.schemas import POSITION, RecordType
+from logloom.sinks.tables import AppendTable
+from logloom.sources.logs import Log
+from logloom.sources.registry import Registry
+from logloom.streaming.runner import BatchWriter, side_by_side, start_job, start_stateful_job
+
+
+class UndecodableRecordError(Exception):
+    """A strict job met a record that it cannot decode."""
+
+
+@dataclass(frozen=True)
+class AvroSource:
+    """A log with its writer schemas.
+
+    Undecodable records go, unchanged and with their fault, to the table at ``quarantine``. With
+    ``strict`` the first one fails the job instead, before anything of its batch is written.
+    """
+
+    log: Log
+    registry: Registry
+    quarantine: str | None = None
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        if not (self.quarantine or self.strict):
+            raise ValueError("give a quarantine location, or set strict to fail on bad records")
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        return self._dead_letter_table.read(spark)
+
+    def stream(self, spark: SparkSession, record: RecordType) -> DataFrame:
+        return decode_avro_log(self.log.stream(spark), record, self.registry)
+
+    def start(
+        self,
+        spark: SparkSession,
+        record: RecordType,
+        write_batch: BatchWriter,
+        checkpoint: str,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Hands each batch to a writer, decoded, with the records of every verdict.
+
+        Each output decodes the batch anew, and only the fields it needs: that is faster than caching.
+        """
+
+        def write_decoded(batch: DataFrame, token: str) -> None:
+            decoded = decode_avro_log(batch, record, self.registry)
+            self._write_both(dead_letters(decoded), lambda: write_batch(decoded, token), token)
+
+        return start_job(self.log.stream(spark), write_decoded, checkpoint, interval)
+
+    def start_stateful(
+        self,
+        spark: SparkSession,
+        record: RecordType,
+        aggregate: Callable[[DataFrame], DataFrame],
+        write_batch: BatchWriter,
+        checkpoint: str,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Aggregates the decodable records and hands each batch's updates to a writer."""
+        decoded = self.stream(spark, record)
+        stream = aggregate(decoded.where(DECODABLE)).unionByName(
+            decoded.where(UNDECODABLE).select(dead_letter()), allowMissingColumns=True
+        )
+        return start_stateful_job(stream, self.without_dead_letters(write_batch), checkpoint, interval)
+
+    def without_dead_letters(self, write_batch: BatchWriter) -> BatchWriter:
+        """A writer that deals with the rows that have a ``dead_letter`` and hands on the others."""
+
+        def write_apart(batch: DataFrame, token: str) -> None:
+            dead = batch.where("dead_letter IS NOT NULL").select("dead_letter.*")
+            sound = batch.where("dead_letter IS NULL").drop("dead_letter")
+            self._write_both(dead, lambda: write_batch(sound, token), token)
+
+        return write_apart
+
+    @property
+    def _dead_letter_table(self) -> AppendTable:
+        return AppendTable(self.quarantine, DEAD_LETTER_SCHEMA)
+
+    def _write_both(self, dead: DataFrame, write_sound: Callable[[], None], token: str) -> None:
+        if not self.strict:
+            quarantine = self._dead_letter_table
+            side_by_side(dead.sparkSession, write_sound, lambda: quarantine.append(dead, token))
+            return
+        first = dead.select(*POSITION, "fault").orderBy(*POSITION).first()
+        if first:
+            raise UndecodableRecordError(
+                f"{first.fault} at partition {first.partition_no}, offset {first.offset_no}"
+            )
+        write_sound()
