@@ -147,15 +147,8 @@ def _field_bytes_sql(field: Field) -> str:
 
 
 def _varint_bytes_sql(bits: str) -> str:
-    """Spreads the bits over five continued bytes, drops the unused ones and ends the last."""
-    shifts = range(8 * (_MAX_VARINT_BYTES - 1), -1, -8)
-    spread = " | ".join(
-        f"shiftleft(shiftright({bits}, {7 * place}) & 127 | 128, {shift})"
-        for place, shift in enumerate(shifts)
-    )
-    unused = " ".join(
-        f"WHEN {bits} < {1 << 7 * width} THEN {shift}"
-        for width, shift in enumerate(shifts[1:], start=2)
-    )
-    several = f"unhex(hex(shiftright({spread}, CASE {unused} END) & ~128))"
-    return f"if({bits} < 128, binary(chr({bits})), {several})"
+    """Seven bits per byte, lowest first, with the top bit set in all bytes but the last."""
+    shifts = f"sequence(0, length(bin({bits})) - 1, 7)"
+    byte = f"shiftright({bits}, shift) & 127 | if(shiftright({bits}, shift) > 127, 128, 0)"
+    several = f"aggregate({shifts}, 0L, (bytes, shift) -> shiftleft(bytes, 8) | {byte})"
+    return f"if({bits} < 128, binary(chr({bits})), unhex(hex({several})))"

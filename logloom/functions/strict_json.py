@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TAG = "="
-_STRING = r'"((?:[^"\\]++|\\.?+)*+)"?+'
+_STRING = r'"((?:[^"\\]+|\\.?)*+)"?+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # A bare word in the place of a member name stays bare, and so stays an error.
 _SCALAR = rf"(?s){_STRING}|({_NUMBER}|true|false)(?!\s*+:)"

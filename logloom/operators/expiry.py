@@ -45,7 +45,7 @@ def dedup_with_expiry(
 
     wait_micros = micros(wait)
     ordered = (
-        _thin_crowded_keys(timed, wait_micros, scratch)
+        thin_crowded_keys(timed, wait_micros, scratch)
         .repartition("key_text")
         .sortWithinPartitions("key_text", *POSITION)
     )
@@ -53,7 +53,8 @@ def dedup_with_expiry(
     return passed.where("offset_no IS NOT NULL").select(*records.columns)
 
 
-def _thin_crowded_keys(records: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
+def thin_crowded_keys(records: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
+    """Leaves out records of crowded keys that cannot pass after a wait of so many microseconds."""
     counted = records.groupBy("key_text").count()
     crowded = scratch.keep(counted.where(F.col("count") > CROWDED_RECORDS).drop("count"))
     if crowded.isEmpty():

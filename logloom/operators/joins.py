@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is split into slices of about this many rows.
@@ -29,9 +29,9 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    crowded = _crowded_keys(rows if keys_from is None else keys_from, on)
-    dealt = _deal(rows, on, crowded, "_slice", spread_by)
-    return dealt.join(_copy(table, on, crowded, "_slice"), [*on, "_slice"], how).drop("_slice")
+    slices = _Slices("_slice", rows if keys_from is None else keys_from, on)
+    joined = slices.deal(rows, spread_by).join(slices.copy(table), [*on, "_slice"], how)
+    return joined.drop("_slice")
 
 
 def grid_join(
@@ -42,12 +42,24 @@ def grid_join(
     right_by: Sequence[str],
 ) -> DataFrame:
     """An inner join in which either side may be crowded: each slice meets each opposite slice."""
-    crowded_left, crowded_right = _crowded_keys(left, on), _crowded_keys(right, on)
-    left = _copy(_deal(left, on, crowded_left, "_row", left_by), on, crowded_right, "_column")
-    right = _copy(_deal(right, on, crowded_right, "_column", right_by), on, crowded_left, "_row")
+    rows, columns = _Slices("_row", left, on), _Slices("_column", right, on)
+    left = columns.copy(rows.deal(left, left_by))
+    right = rows.copy(columns.deal(right, right_by))
     return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those rows of a stored table whose keys occur in a batch.
+
+    If only the batch's keys are small enough to broadcast, they filter the table where it is read. A
+    small batch then never causes a large table to be shuffled.
+    """
+    keys = batch.select(*on).distinct()
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size of a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -55,28 +67,32 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
-def _crowded_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """How many slices each crowded key needs. Keys with equal hashes are merely split alike."""
-    return F.broadcast(
-        rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key_hash")
-        .limit(MAX_CROWDED_KEYS)
-    )
-
-
-def _deal(
-    rows: DataFrame, on: Sequence[str], crowded: DataFrame, name: str, spread_by: Sequence[str]
-) -> DataFrame:
-    own_slice = F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)"))
-    return _with_slices(rows, on, crowded).select(*rows.columns, own_slice.alias(name))
-
-
-def _copy(rows: DataFrame, on: Sequence[str], crowded: DataFrame, name: str) -> DataFrame:
-    every_slice = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return _with_slices(rows, on, crowded).select(*rows.columns, every_slice.alias(name))
+class _Slices:
+    """The number of slices for each key that is crowded in a frame, to salt both sides of a join.
 
+    Keys are listed by their hash. Two keys with the same hash are merely split alike.
+    """
 
-def _with_slices(rows: DataFrame, on: Sequence[str], crowded: DataFrame) -> DataFrame:
-    return rows.withColumn("_key_hash", F.xxhash64(*on)).join(crowded, "_key_hash", "left")
+    def __init__(self, column: str, rows: DataFrame, on: Sequence[str]):
+        self._column = column
+        # Equal keys of different types, such as 1 and 1L, must hash alike on both sides.
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+        self._crowded = F.broadcast(
+            rows.groupBy(self._key_hash.alias("_key_hash"))
+            .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+            .where("_slices > 1")
+            .orderBy(F.desc("_slices"), "_key_hash")
+            .limit(MAX_CROWDED_KEYS)
+        )
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Puts each row in one slice of its key."""
+        return self._salt(rows, F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_slices, 1)")))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Puts each row in every slice of its key."""
+        return self._salt(rows, F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))"))
+
+    def _salt(self, rows: DataFrame, slice_no: Column) -> DataFrame:
+        marked = rows.withColumn("_key_hash", self._key_hash).join(self._crowded, "_key_hash", "left")
+        return marked.select(*rows.columns, slice_no.alias(self._column))

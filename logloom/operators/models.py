@@ -55,16 +55,19 @@ def _next_week(weeks: np.ndarray, first_hour_of_day: int) -> np.ndarray:
     """The weekly totals' straight-line trend, shared out over the hours of a week.
 
     An hour's share is half its own past share, which is noisy, and half that of its weekday times
-    that of its time of day, which is smooth. Weeks before the log began are left out.
+    that of its time of day, which is smooth. Weeks before the log began are left out, and so are
+    one-off floods: an hour far above its median over the weeks counts as that median.
     """
     weeks = weeks[weeks.sum(axis=1).cumsum() > 0]
     if not len(weeks):
         return np.zeros(WEEK_HOURS)
+    usual = np.median(weeks, axis=0)
+    weeks = np.where(weeks > 2 * usual + 5 * np.sqrt(usual + 1), usual, weeks)
     totals = weeks.sum(axis=1)
     trend = np.polyfit(np.arange(len(totals)), totals, deg=min(1, len(totals) - 1))
     level = max(np.polyval(trend, len(totals)), 0.0)
 
-    own = np.roll(weeks.sum(axis=0) / totals.sum(), first_hour_of_day).reshape(7, 24)
+    own = np.roll(weeks.sum(axis=0) / max(totals.sum(), 1), first_hour_of_day).reshape(7, 24)
     smooth = np.outer(own.sum(axis=1), own.sum(axis=0))
     return level * np.roll(((own + smooth) / 2).ravel(), -first_hour_of_day)
 

@@ -68,24 +68,32 @@ def daily_replay_offsets(log: DataFrame) -> DataFrame:
 
 
 def offset_gaps(logs: DataFrame, partition: Sequence[str] = ("partition_no",)) -> DataFrame:
-    """The runs of absent offsets between two records of a partition."""
-    block = [*partition, "block_no"]
-    in_block = Window.partitionBy(*block).orderBy("offset_no")
-    within = logs.withColumn("block_no", block_of("offset_no")).select(
-        *partition, F.lag("offset_no").over(in_block).alias("below"), F.expr("offset_no AS above")
+    """The runs of absent offsets between two records of a partition.
+
+    Offsets are shuffled as bitmaps of 64, and only the ends of their unbroken runs are put in order.
+    """
+    words = logs.groupBy(*partition, F.shiftright("offset_no", 6).alias("word_no")).agg(
+        F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS bits")
     )
-    by_block = Window.partitionBy(*partition).orderBy("block_no")
-    between = _block_summaries(logs, partition).select(
-        *partition, F.lag("last_offset").over(by_block).alias("below"), F.expr("first_offset AS above")
+    run_ends = (
+        words.selectExpr(
+            *partition,
+            "word_no",
+            "bits & ~shiftleft(bits, 1) AS firsts",
+            "bits & ~shiftrightunsigned(bits, 1) AS lasts",
+        )
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(firsts | lasts, bit) = 1")
+        .selectExpr(*partition, "word_no * 64 + bit AS offset_no", "getbit(firsts, bit) = 1 AS opens")
     )
     return (
-        within.unionByName(between)
-        .where("below + 1 < above")
+        with_preceding(run_ends, "below", F.max, F.col("offset_no"), partition, ["offset_no"])
+        .where("opens AND below + 1 < offset_no")
         .selectExpr(
             *partition,
             "below + 1 AS first_missing",
-            "above - 1 AS last_missing",
-            "above - below - 1 AS missing_offsets",
+            "offset_no - 1 AS last_missing",
+            "offset_no - below - 1 AS missing_offsets",
         )
     )
 
@@ -103,7 +111,6 @@ def late_records(log: DataFrame, allowed: timedelta = timedelta(minutes=10)) ->
 def _block_summaries(log: DataFrame, partition: Sequence[str]) -> DataFrame:
     return log.groupBy(*partition, block_of("offset_no").alias("block_no")).agg(
         F.count("*").alias("records"),
-        F.min("offset_no").alias("first_offset"),
         F.max("offset_no").alias("last_offset"),
         F.min("created_at").alias("oldest_at"),
     )

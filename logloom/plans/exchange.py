@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.batch.exchanging import export_messages, incomplete_table, load_dumps, publish_table
 from logloom.functions.text import as_text
 from logloom.operators import formats, search
-from logloom.operators.publishing import incomplete_rows, publish_table
 from logloom.plans.run import Run
 from logloom.schemas import MESSAGE, MESSAGE_TOPIC, POSITION, SUBSCRIBER
-from logloom.sinks.message_store import load_dumps
 from logloom.sources.catalog import Catalog
 
 
 def load_store_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store's first rows, one per id, with the dump and entry that each came from."""
     run = Run(spark, data_dir, "seeded-store")
-    return load_dumps(run.tables.table("store_dumps"), run.path("messages"), run.path("unusable"))
+    dumps = run.tables.table("store_dumps")
+    return load_dumps(spark, dumps, run.path("messages"), run.path("unusable"))
 
 
 def lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_message_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of an export that has every stored message as one JSON body, nulls included."""
     run = Run(spark, data_dir, "store-export")
-    bodies = formats.messages_to_json(run.tables.table("message_store")).select("body")
-    bodies.write.text(run.path("bodies"))
+    export_messages(spark, run.tables.table("message_store"), run.path("bodies"))
     exported = spark.read.text(run.path("bodies")).toDF("body")
     return exported.select(F.get_json_object("body", "$.id").alias("msg_id"), "body")
 
@@ -42,8 +41,8 @@ def messages_to_compact_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored message's record in a rebuilt log, or else the field for which it was refused."""
     run = Run(spark, data_dir, "republish")
-    log, refused = run.new_log(MESSAGE_TOPIC), incomplete_rows(run.path("incomplete"), MESSAGE)
-    publish_table(run.tables.table("message_store"), MESSAGE, log, refused.path)
+    log, refused = run.new_log(MESSAGE_TOPIC), incomplete_table(run.path("incomplete"), MESSAGE)
+    publish_table(spark, run.tables.table("message_store"), MESSAGE, log, refused.path)
     published = formats.with_hex(log.read(spark)).withColumn("msg_id", as_text("rec_key"))
     both = published.unionByName(refused.read(spark), allowMissingColumns=True)
     return both.select("msg_id", "missing_field", "value_hex")
@@ -53,7 +52,7 @@ def publish_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that holds every complete subscriber row as an Avro record keyed by id."""
     run = Run(spark, data_dir, "publish-subscribers")
     log = run.new_log("subscribers-v1")
-    publish_table(run.tables.table("subscribers"), SUBSCRIBER, log, run.path("incomplete"))
+    publish_table(spark, run.tables.table("subscribers"), SUBSCRIBER, log, run.path("incomplete"))
     return formats.with_hex(log.read(spark)).select(as_text("rec_key").alias("key_text"), "value_hex")
 
 

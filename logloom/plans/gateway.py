@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.batch import intake
 from logloom.functions.text import as_text
 from logloom.operators import messages, publishing, validation
 from logloom.operators.avro_logs import decode_avro_log
@@ -24,16 +25,16 @@ def read_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's status, 202 or 400, and the reason for a rejection.
-
-    One pass writes two tables: ``status_code=202`` for the accepted and ``status_code=400``.
-    """
+    """Each request's status, 202 or 400, and any reason, from the two tables they are written to."""
     run = Run(spark, data_dir, "validation")
-    judged = validation.validate_messages(run.tables.table("message_requests"))
-    judged = judged.drop(*MESSAGE.columns)
-    judged.write.partitionBy("status_code").parquet(run.path("requests"))
-    written = spark.read.schema(judged.schema).parquet(run.path("requests"))
-    return written.select("request_id", "status_code", "reason")
+    accepted, rejects = run.path("accepted"), run.path("rejects")
+    intake.validate_requests(spark, run.tables.table("message_requests"), accepted, rejects)
+    return (
+        intake.accepted_table(accepted)
+        .read(spark)
+        .unionByName(intake.rejects_table(rejects).read(spark), allowMissingColumns=True)
+        .select("request_id", "status_code", "reason")
+    )
 
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic, partition, offset and time at which each valid request was published."""
     run = Run(spark, data_dir, "receipts")
     sink = _message_log(run)
-    ingest.ingest_batch(run.tables.table("message_requests"), sink, run.path("rejects"))
+    intake.publish_requests(spark, run.tables.table("message_requests"), sink, run.path("rejects"))
     return publishing.delivery_receipts(sink.read(spark), "request_id")
 
 

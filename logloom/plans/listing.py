@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,3 +19,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def plain_sql(name: str) -> str:
+    """A query as one plain DuckDB statement over the landed tables, for those that have one."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

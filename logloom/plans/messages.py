@@ -82,10 +82,10 @@ def post_redelivery_after_crash(spark: SparkSession, data_dir: str) -> DataFrame
     readable = run.new_log("readable-messages")
     readable.append(run.tables.records("message_log"))
     sizes = readable.read(spark).groupBy("partition_no").count()
-    half = sizes.agg(F.expr("coalesce(ceil(max(count) / 2), 1)")).first()[0]
+    quarter = sizes.agg(F.expr("coalesce(ceil(max(count) / 4), 1)")).first()[0]
     endpoint = function_endpoint(lambda call: HTTPStatus.CREATED.value)
-    wave = min(half, delivery.CALLS_PER_WAVE)
-    return run_crash_drill(spark, readable, run.tables.registry, endpoint, run.folder, wave)
+    wave_size = min(quarter, delivery.WAVE_SIZE)
+    return run_crash_drill(spark, readable, run.tables.registry, endpoint, run.folder, wave_size)
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:

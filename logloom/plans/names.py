@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.batch import rewriting
 from logloom.operators import counts, formats
 from logloom.operators.records import key_by_name
 from logloom.operators.sketches import estimate_counts
 from logloom.plans.run import Run
 from logloom.schemas import POSITION
-from logloom.sinks.tables import KeyedTable
 from logloom.sources.catalog import Catalog
 from logloom.streaming import counting, deduplicating
 from logloom.streaming.runner import finish
@@ -82,10 +82,8 @@ def count_changelog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count store restored from its changelog, with the record that decided each count."""
     run = Run(spark, data_dir, "restored-counts")
-    restored = counts.restore_counts(_changelog(spark, data_dir))
-    store = KeyedTable(run.path("counts"), restored.schema.toDDL(), ("key_text",))
-    store.merge(restored)
-    return store.read(spark)
+    rewriting.restore_counts(spark, run.tables.log("count_log"), run.path("counts"))
+    return rewriting.restored_counts_table(run.path("counts")).read(spark)
 
 
 def resume_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:

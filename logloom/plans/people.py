@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.batch import rewriting
 from logloom.functions.text import as_text
-from logloom.operators import dedup, history
+from logloom.operators import dedup
 from logloom.operators.avro_logs import DECODABLE, decode_avro_log
 from logloom.operators.formats import with_hex
-from logloom.operators.log_upkeep import compact_log
-from logloom.operators.publishing import republish_records
-from logloom.operators.records import key_by_name
 from logloom.plans.run import Run
 from logloom.schemas import DETAILED_PERSON, PERSON, POSITION
 from logloom.sources.catalog import Catalog
@@ -77,16 +75,16 @@ def dedup_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of each id's versions, with the changes that deduplication discards."""
     run = Run(spark, data_dir, "person-history")
-    versions = history.person_history(run.tables.decoded("person_log"))
-    versions.write.parquet(run.path("history"))
-    return spark.read.schema(versions.schema).parquet(run.path("history"))
+    table = run.path("history")
+    rewriting.build_history(spark, run.tables.log("person_log"), run.tables.registry, table)
+    return rewriting.history_table(table).read(spark)
 
 
 def compact_person_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written log of each key's latest record per partition, without deleted keys."""
     run = Run(spark, data_dir, "compact-people")
     sink = run.new_log("compacted-people")
-    sink.append(compact_log(run.tables.table("person_log").drop("topic")))
+    rewriting.compact_log(spark, run.tables.log("person_log"), sink)
     return with_hex(sink.read(spark)).select(*POSITION, "created_at", "key_hex", "value_hex")
 
 
@@ -95,10 +93,7 @@ def repartition_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "people-by-name")
     sources = ("source_partition BIGINT", "source_offset BIGINT")
     sink = run.new_log("people-by-name", partitions=16, extra_columns=sources, by_partition=True)
-    rekeyed = key_by_name(run.tables.records("person_log")).selectExpr(
-        *POSITION, "created_at", "key_text", "binary(key_text) AS rec_key", "rec_value"
-    )
-    republish_records(rekeyed, sink)
+    rewriting.rekey_by_name(spark, run.tables.log("person_log"), run.tables.registry, sink)
     written = sink.read(spark).withColumn("key_text", as_text("rec_key"))
     return written.selectExpr(
         "source_partition AS partition_no",

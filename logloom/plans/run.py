@@ -14,7 +14,10 @@ class Run:
     def __init__(self, spark: SparkSession, data_dir: str, label: str):
         self.tables = Catalog(spark, data_dir)
         self.folder = new_folder(spark, label)
-        self.checkpoint = self.path("checkpoint")
+
+    @property
+    def checkpoint(self) -> str:
+        return self.path("checkpoint")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -4,21 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.batch import rewriting
 from logloom.operators import log_upkeep, offsets
-from logloom.operators.avro_logs import (
-    DEAD_LETTER_SCHEMA,
-    UNDECODABLE,
-    dead_letters,
-    decode_avro_log,
-    migrate_avro_log,
-)
 from logloom.operators.formats import with_hex
 from logloom.plans.run import Run
 from logloom.schemas import MESSAGE_TOPIC, POSITION, PRIORITY_MESSAGE
-from logloom.sinks.tables import AppendTable
+from logloom.session import side_by_side
 from logloom.sources.catalog import AVRO_LOGS, Catalog, stack
+from logloom.sources.logs import ParquetLog
 from logloom.streaming import replay
-from logloom.streaming.runner import finish, side_by_side
+from logloom.streaming.runner import finish
 from logloom.streaming.transforms import relay_log
 
 _EACH_PARTITION = ("log_name", "partition_no")
@@ -45,27 +40,21 @@ def relay_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that would stop an Avro consumer, with its fault. The rest go to clean logs."""
     run = Run(spark, data_dir, "dead-letters")
-    dead = {name: AppendTable(run.path(f"dead/{name}"), DEAD_LETTER_SCHEMA) for name in AVRO_LOGS}
-    writes = []
-    for name, table in dead.items():
-        decoded = run.tables.decoded(name)
-        writes.append(partial(table.append, dead_letters(decoded)))
-        writes.append(partial(run.new_log(name).table.append, decoded.where(f"NOT {UNDECODABLE}")))
-    side_by_side(spark, *writes)
-    written = stack({name: table.read(spark) for name, table in dead.items()}, "log_name")
+    sources = {name: run.avro_source(name, quarantine=f"dead/{name}") for name in AVRO_LOGS}
+    jobs = (
+        partial(rewriting.clean_log, spark, sources[name], record, ParquetLog(run.path(name)))
+        for name, record in AVRO_LOGS.items()
+    )
+    side_by_side(spark, *jobs)
+    written = stack({name: source.quarantined(spark) for name, source in sources.items()}, "log_name")
     return with_hex(written).select("log_name", *POSITION, "fault", "key_hex", "value_hex")
 
 
 def migrate_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log rewritten under the newest schema. Undecodable records are quarantined."""
     run = Run(spark, data_dir, "migration")
-    decoded = decode_avro_log(run.tables.table("message_log"), PRIORITY_MESSAGE, run.tables.registry)
-    log, quarantine = run.new_log(MESSAGE_TOPIC), AppendTable(run.path("dead"), DEAD_LETTER_SCHEMA)
-    side_by_side(
-        spark,
-        partial(log.append, migrate_avro_log(decoded, PRIORITY_MESSAGE)),
-        partial(quarantine.append, dead_letters(decoded)),
-    )
+    log = run.new_log(MESSAGE_TOPIC)
+    rewriting.migrate_log(spark, run.avro_source("message_log"), PRIORITY_MESSAGE, log)
     return with_hex(log.read(spark)).select(*POSITION, "created_at", "key_hex", "value_hex")
 
 

@@ -102,3 +102,11 @@ PRIORITY_MESSAGE = RecordType(
         Field("urgent", "boolean", "urgent", default=False),
     ),
 )
+
+RECORD_TYPES = {
+    "person": PERSON,
+    "detailed_person": DETAILED_PERSON,
+    "subscriber": SUBSCRIBER,
+    "message": MESSAGE,
+    "priority_message": PRIORITY_MESSAGE,
+}

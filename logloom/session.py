@@ -1,10 +1,15 @@
-"""Spark sessions and settings."""
+"""Spark sessions, their settings, and running several actions in one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     name: str = "logloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,11 +39,20 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Applies, for the length of a block, the settings that the session leaves unset."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Runs independent writes at the same time, and raises once all are over if any failed."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()

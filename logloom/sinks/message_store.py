@@ -5,11 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.operators.ordered import first_per_key
-from logloom.operators.validation import ACCEPTED, REJECTED, dump_entries
 from logloom.schemas import MESSAGE_SCHEMA
 from logloom.sinks.tables import AppendTable, KeyedTable
-from logloom.workspace import Scratch
 
 # The token of a store's first rows, which makes seeding a store twice harmless.
 SEED = "seed"
@@ -61,21 +58,3 @@ class InsertOnlyStore:
         )
         inserted = loaded.withColumn("outcome", F.lit("inserted"))
         return halting.withColumnRenamed("cause", "outcome").unionByName(inserted)
-
-
-def load_dumps(dumps: DataFrame, store: str, unusable: str) -> DataFrame:
-    """Writes the messages of JSON dumps as a new store table, and returns that table.
-
-    Of the entries with one id, the first in the dump with the lowest ``dump_id`` counts. What cannot
-    be used is listed at ``unusable`` with its reason. Repeated dumps count once.
-    """
-    spark = dumps.sparkSession
-    where_from = f"dump_id {dumps.schema['dump_id'].dataType.simpleString()}, entry_no INT"
-    stored = AppendTable(store, f"{MESSAGE_SCHEMA}, {where_from}")
-    set_aside = AppendTable(unusable, f"{where_from}, reason STRING, {MESSAGE_SCHEMA}")
-    with Scratch(spark) as scratch:
-        entries = scratch.keep(dump_entries(dumps))
-        set_aside.append(entries.where(REJECTED).distinct(), SEED)
-        firsts = first_per_key(entries.where(ACCEPTED), ["msg_id"], ["dump_id", "entry_no"])
-        stored.append(firsts, SEED)
-    return stored.read(spark)

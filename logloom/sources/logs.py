@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ END_OFFSETS_SCHEMA = "partition_no BIGINT, end_offset BIGINT"
 class Log(Protocol):
     """One topic of raw records with the columns of ``LOG_SCHEMA``."""
 
-    topic: str
     partitions: int
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -38,13 +38,14 @@ class Log(Protocol):
 class ParquetLog:
     """A log in a Parquet file or folder. Appends are atomic and happen once per token.
 
-    ``topic`` and ``partitions`` apply to what is written. ``extra_columns`` declares columns that
-    travel with each record, and ``by_partition`` gives each partition a folder of its own.
-    ``options`` go to the stream reader; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``topic`` and ``partitions`` apply to what is written. Without a topic, records keep their own or
+    take the folder's name. ``extra_columns`` declares columns that travel with each record, and
+    ``by_partition`` gives each partition a folder of its own. ``options`` go to the stream reader;
+    ``maxBytesPerTrigger`` bounds the size of a batch.
     """
 
     path: str
-    topic: str = "log"
+    topic: str | None = None
     partitions: int = 8
     extra_columns: tuple[str, ...] = ()
     by_partition: bool = False
@@ -73,7 +74,9 @@ class ParquetLog:
         return self
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
-        self.table.append(records.withColumn("topic", F.lit(self.topic)), token)
+        if self.topic or "topic" not in records.columns:
+            records = records.withColumn("topic", F.lit(self.topic or PurePosixPath(self.path).name))
+        self.table.append(records, token)
 
     def end_offsets(self, spark: SparkSession) -> DataFrame:
         """Looks only at the appends since the last call, whose answer is saved beside the log."""

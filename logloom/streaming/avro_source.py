@@ -15,10 +15,11 @@ from logloom.operators.avro_logs import (
     decode_avro_log,
 )
 from logloom.schemas import POSITION, RecordType
+from logloom.session import side_by_side
 from logloom.sinks.tables import AppendTable
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.runner import BatchWriter, side_by_side, start_job, start_stateful_job
+from logloom.streaming.runner import BatchWriter, start_job, start_stateful_job
 
 
 class UndecodableRecordError(Exception):
@@ -45,6 +46,9 @@ class AvroSource:
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return self._dead_letter_table.read(spark)
 
+    def read(self, spark: SparkSession, record: RecordType) -> DataFrame:
+        return decode_avro_log(self.log.read(spark), record, self.registry)
+
     def stream(self, spark: SparkSession, record: RecordType) -> DataFrame:
         return decode_avro_log(self.log.stream(spark), record, self.registry)
 
@@ -63,7 +67,7 @@ class AvroSource:
 
         def write_decoded(batch: DataFrame, token: str) -> None:
             decoded = decode_avro_log(batch, record, self.registry)
-            self._write_both(dead_letters(decoded), lambda: write_batch(decoded, token), token)
+            self.write_checked(decoded, lambda: write_batch(decoded, token), token)
 
         return start_job(self.log.stream(spark), write_decoded, checkpoint, interval)
 
@@ -83,6 +87,10 @@ class AvroSource:
         )
         return start_stateful_job(stream, self.without_dead_letters(write_batch), checkpoint, interval)
 
+    def write_checked(self, decoded: DataFrame, write: Callable[[], None], token: str | None) -> None:
+        """Runs a write, and applies the rule to the undecodable among the records behind it."""
+        self._write_both(dead_letters(decoded), write, token)
+
     def without_dead_letters(self, write_batch: BatchWriter) -> BatchWriter:
         """A writer that deals with the rows that have a ``dead_letter`` and hands on the others."""
 
@@ -97,14 +105,14 @@ class AvroSource:
     def _dead_letter_table(self) -> AppendTable:
         return AppendTable(self.quarantine, DEAD_LETTER_SCHEMA)
 
-    def _write_both(self, dead: DataFrame, write_sound: Callable[[], None], token: str) -> None:
+    def _write_both(self, dead: DataFrame, write: Callable[[], None], token: str | None) -> None:
         if not self.strict:
             quarantine = self._dead_letter_table
-            side_by_side(dead.sparkSession, write_sound, lambda: quarantine.append(dead, token))
+            side_by_side(dead.sparkSession, write, lambda: quarantine.append(dead, token))
             return
         first = dead.select(*POSITION, "fault").orderBy(*POSITION).first()
         if first:
             raise UndecodableRecordError(
                 f"{first.fault} at partition {first.partition_no}, offset {first.offset_no}"
             )
-        write_sound()
+        write()

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.batch.rewriting import restore_counts, restored_counts_table
 from logloom.functions.times import utc_hour
 from logloom.operators.avro_logs import dead_letter
-from logloom.operators.counts import count_by_key, restore_counts, unroll_counts
-from logloom.operators.formats import decode_count_log, decode_string_log, encode_count_log
+from logloom.operators.counts import count_by_key, unroll_counts
+from logloom.operators.formats import decode_string_log, encode_count_log
+from logloom.operators.joins import narrowed
 from logloom.operators.publishing import place_records
 from logloom.operators.records import key_by_anagram, key_by_name
 from logloom.operators.sketches import count_min_sketch
 from logloom.schemas import PERSON, POSITION
-from logloom.sinks.tables import AppendTable, KeyedTable
+from logloom.sinks.tables import KeyedTable
 from logloom.sources.logs import Log
 from logloom.streaming.avro_source import AvroSource
 from logloom.streaming.runner import BatchWriter, start_job, start_stateful_job
@@ -164,9 +166,8 @@ def resume_name_counts(
 ) -> StreamingQuery:
     """Restores an earlier deployment's counts from its changelog, once, and counts on from there."""
     totals = resumed_names_table(table)
-    saved = AppendTable(f"{table}/{_RESTORED}", "key_text STRING, count_value BIGINT")
-    saved.append(restore_counts(decode_count_log(changelog.read(spark))), _RESTORED)
-    restored = saved.read(spark)
+    restore_counts(spark, changelog, f"{table}/{_RESTORED}", token=_RESTORED)
+    restored = restored_counts_table(f"{table}/{_RESTORED}").read(spark)
 
     def merge(counts: DataFrame, token: str) -> None:
         added = counts.selectExpr(
@@ -178,7 +179,7 @@ def resume_name_counts(
         totals.merge(added, token)
 
     def write_batch(counts: DataFrame, token: str) -> None:
-        merge(counts.join(restored, "key_text", "left"), token)
+        merge(counts.join(narrowed(restored, counts, ["key_text"]), "key_text", "left"), token)
 
     merge(restored.withColumn("total", F.lit(0)), _RESTORED)
     aggregate = _by_name(count_by_key)

@@ -10,7 +10,7 @@ from logloom.schemas import POSITION
 from logloom.sinks.endpoints import Endpoint
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.delivery import Courier, Journal
+from logloom.streaming.delivery import WAVE_SIZE, Courier, Journal
 from logloom.streaming.runner import finish
 
 
@@ -36,25 +36,25 @@ def run_crash_drill(
     registry: Registry,
     endpoint: Endpoint,
     folder: str,
-    calls_per_wave: int,
+    wave_size: int,
 ) -> DataFrame:
-    """Delivers a log, crashing in the second wave and restarting, and accounts for every call.
+    """Delivers a log in waves of the given size, crashes in the second and restarts as usual.
 
     One row per record sent: the ``calls_made`` that the endpoint saw, and the ``status_code`` and
     ``possible_repeat`` that the job recorded. Every call made twice is marked as a possible repeat.
     """
 
-    def deliver(journal: Journal) -> None:
-        courier = Courier(endpoint, registry, journal, "skip_repeats", calls_per_wave)
+    def deliver(journal: Journal, size: int) -> None:
+        courier = Courier(endpoint, registry, journal, "skip_repeats", size)
         finish(courier.start(spark, source, f"{folder}/checkpoint"))
 
     crashing, recovered = _CrashingJournal(f"{folder}/journal"), Journal(f"{folder}/journal")
     try:
-        deliver(crashing)
+        deliver(crashing, wave_size)
     except StreamingQueryException:
         if not crashing.unrecorded.events.commits(spark):
             raise
-        deliver(recovered)
+        deliver(recovered, WAVE_SIZE)
 
     unrecorded = crashing.unrecorded.calls(spark).select(*POSITION)
     return (

@@ -5,25 +5,27 @@ waves instead: each wave takes a bounded stretch of every partition and is recor
 begins. That bounds both a task's size and the calls that a crash can cause to be made twice.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from functools import partial
 from http import HTTPStatus
-from itertools import groupby, islice
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any, Literal
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from logloom.operators.avro_logs import TOMBSTONE, decode_avro_log
+from logloom.operators.avro_logs import decode_avro_log
 from logloom.operators.formats import messages_to_json
 from logloom.operators.joins import lookup_join
-from logloom.operators.ordered import with_place
 from logloom.schemas import LOG_SCHEMA, MESSAGE, POSITION
 from logloom.session import shuffle_width
 from logloom.sinks.endpoints import Endpoint, Send
@@ -36,12 +38,23 @@ from logloom.workspace import Scratch
 # What a 409 does: stop the partition, pass if the call may have been made before, or always pass.
 OnConflict = Literal["stop", "skip_repeats", "skip"]
 
-CALLS_PER_WAVE = 250_000
-
-_OUTCOME_SCHEMA = (
-    "partition_no BIGINT, offset_no BIGINT, status_code INT, body STRING, possible_repeat BOOLEAN, "
-    "cause STRING, event STRING"
+# A wave has about this many calls per partition, and never twice as many.
+WAVE_SIZE = 250_000
+
+_CALL_COLUMNS = ("topic", *POSITION, "msg_id", "body", "verdict", "possible_repeat")
+_EVENTS_PER_BATCH = 10_000
+_OUTCOMES = pa.schema(
+    {
+        "partition_no": pa.int64(),
+        "offset_no": pa.int64(),
+        "status_code": pa.int32(),
+        "body": pa.string(),
+        "possible_repeat": pa.bool_(),
+        "cause": pa.string(),
+        "event": pa.string(),
+    }
 )
+_OUTCOME_SCHEMA = from_arrow_schema(_OUTCOMES)
 
 
 @dataclass(frozen=True)
@@ -57,7 +70,7 @@ class Journal:
 
     @property
     def events(self) -> AppendTable:
-        schema = f"run STRING, wave STRING, {_OUTCOME_SCHEMA}"
+        schema = f"run STRING, wave STRING, {_OUTCOME_SCHEMA.toDDL()}"
         return AppendTable(f"{self.path}/events", schema, partition_by=("event",))
 
     @property
@@ -104,7 +117,7 @@ class Courier:
     registry: Registry
     journal: Journal
     on_conflict: OnConflict = "stop"
-    calls_per_wave: int = CALLS_PER_WAVE
+    wave_size: int = WAVE_SIZE
     run: str = field(default_factory=lambda: uuid4().hex)
 
     def start(
@@ -125,17 +138,34 @@ class Courier:
     def deliver(self, records: DataFrame) -> None:
         """Sends those raw records that are unsent and whose partition this run has not stopped."""
         with Scratch(records.sparkSession) as scratch:
-            due = self._unsent(records, scratch).where("NOT is_stopped").select(*records.columns)
-            decoded = decode_avro_log(due, MESSAGE, self.registry).where(f"NOT {TOMBSTONE}")
-            calls = messages_to_json(decoded).select("topic", *POSITION, "msg_id", "body", "verdict")
-            queued = with_place(calls, "place", ["partition_no"], ["offset_no"])
-            queued = queued.withColumn("wave_no", F.expr(f"place div {self.calls_per_wave}"))
-            waves = scratch.keep(self.endpoint.prepare(queued.drop("place")), "wave_no")
-
-            for wave_no in range(waves.selectExpr("coalesce(max(wave_no) + 1, 0)").first()[0]):
-                wave = self._unsent(waves.where(F.col("wave_no") == wave_no), scratch)
-                if not self._send_wave(wave.where("NOT is_stopped")):
+            due = self._unsent(records.where("rec_value IS NOT NULL"), scratch).where("NOT is_stopped")
+            due = due.withColumn("stretch_no", F.expr(f"offset_no div {self.wave_size}"))
+            schedule = scratch.keep(self._schedule(due))
+            due = lookup_join(due, schedule, ["partition_no", "stretch_no"], "inner", POSITION)
+
+            calls = messages_to_json(decode_avro_log(due, MESSAGE, self.registry))
+            calls = self.endpoint.prepare(calls.select(*_CALL_COLUMNS, "wave_no"))
+            waves = scratch.keep(calls, "wave_no")
+            for wave_no in range(schedule.selectExpr("coalesce(max(wave_no) + 1, 0)").first()[0]):
+                wave = waves.where(F.col("wave_no") == wave_no)
+                if wave_no and (wave := self._still_going(wave, scratch)).isEmpty():
                     break
+                self._send_wave(wave)
+
+    def _still_going(self, calls: DataFrame, scratch: Scratch) -> DataFrame:
+        failures = self.journal.failures(calls.sparkSession).where(F.col("run") == self.run)
+        stopped = scratch.keep(failures.select("partition_no"))
+        return lookup_join(calls, stopped, ["partition_no"], "left_anti", POSITION)
+
+    def _schedule(self, due: DataFrame) -> DataFrame:
+        """Gives each stretch of offsets its ``wave_no``. Thinly filled stretches share a wave."""
+        so_far = Window.partitionBy("partition_no").orderBy("stretch_no")
+        return (
+            due.groupBy("partition_no", "stretch_no")
+            .count()
+            .withColumn("earlier", F.sum("count").over(so_far) - F.col("count"))
+            .selectExpr("partition_no", "stretch_no", f"earlier div {self.wave_size} AS wave_no")
+        )
 
     def _unsent(self, records: DataFrame, scratch: Scratch) -> DataFrame:
         spark = records.sparkSession
@@ -152,29 +182,16 @@ class Courier:
             )
         )
 
-    def _send_wave(self, calls: DataFrame) -> bool:
-        """Announces, makes and records calls. Returns whether there were any."""
-        if calls.isEmpty():
-            return False
+    def _send_wave(self, calls: DataFrame) -> None:
+        """Announces, makes and records calls."""
         labels = {"run": F.lit(self.run), "wave": F.lit(uuid4().hex)}
         last = calls.groupBy("partition_no").agg(F.max("offset_no").alias("offset_no"))
         self.journal.events.append(last.withColumns({**labels, "event": F.lit("announced")}))
 
-        connect, on_conflict = self.endpoint.connect, self.on_conflict
-        schema = to_arrow_schema(StructType.fromDDL(_OUTCOME_SCHEMA))
-
-        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            queue = (call for batch in batches for call in batch.to_pylist())
-            with connect() as send:
-                for _, of_partition in groupby(queue, lambda call: call["partition_no"]):
-                    events = _send_partition(of_partition, send, on_conflict)
-                    while some := list(islice(events, 10_000)):
-                        yield pa.RecordBatch.from_pylist(some, schema)
-
+        send_all = partial(_send_task, self.endpoint.connect, self.on_conflict)
         apart = calls.repartition(shuffle_width(calls.sparkSession), "partition_no")
         outcomes = apart.sortWithinPartitions(*POSITION).mapInArrow(send_all, _OUTCOME_SCHEMA)
         self.journal.record_outcomes(outcomes.withColumns(labels))
-        return True
 
 
 def post_messages(
@@ -185,7 +202,7 @@ def post_messages(
     journal: str,
     checkpoint: str,
     on_conflict: OnConflict = "stop",
-    calls_per_wave: int = CALLS_PER_WAVE,
+    wave_size: int = WAVE_SIZE,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Sends each message as JSON, at least once. Only status 201 is success, and nothing is retried.
@@ -193,10 +210,28 @@ def post_messages(
     A failed call or an undecodable record stops its partition for the rest of the run, while the
     others go on. The next run begins at that very record.
     """
-    courier = Courier(endpoint, registry, Journal(journal), on_conflict, calls_per_wave)
+    courier = Courier(endpoint, registry, Journal(journal), on_conflict, wave_size)
     return courier.start(spark, source, checkpoint, interval)
 
 
+def _send_task(
+    connect: Callable[[], AbstractContextManager[Send]],
+    on_conflict: OnConflict,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Sends calls sorted by position. What a stopped partition has left is never unpacked."""
+    pieces = (
+        (partition.as_py(), batch.filter(pc.equal(batch["partition_no"], partition)))
+        for batch in batches
+        for partition in batch["partition_no"].unique()
+    )
+    with connect() as send:
+        for _, of_partition in groupby(pieces, itemgetter(0)):
+            calls = (call for _, piece in of_partition for call in piece.to_pylist())
+            for events in batched(_send_partition(calls, send, on_conflict), _EVENTS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(events, _OUTCOMES)
+
+
 def _send_partition(
     calls: Iterable[Mapping[str, Any]], send: Send, on_conflict: OnConflict
 ) -> Iterator[dict[str, Any]]:

@@ -1,41 +1,16 @@
 """Takes in posted JSON messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.operators.avro_logs import encode_avro_log
-from logloom.operators.publishing import publish_records
-from logloom.operators.records import key_by_id
-from logloom.operators.validation import ACCEPTED, REJECTED, validate_messages
-from logloom.schemas import MESSAGE, REQUEST_SCHEMA
-from logloom.sinks.tables import AppendTable
+from logloom.batch.intake import publish_requests
+from logloom.schemas import MESSAGE
 from logloom.sources.landing import LandedTable
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
 from logloom.streaming.avro_source import AvroSource
 from logloom.streaming.loading import insert_new_messages
-from logloom.streaming.runner import finish, side_by_side, start_job
-from logloom.workspace import Scratch
-
-
-def rejects_table(path: str) -> AppendTable:
-    """The refused requests, each with its body, status and reason."""
-    return AppendTable(path, f"{REQUEST_SCHEMA}, status_code INT, reason STRING")
-
-
-def ingest_batch(requests: DataFrame, sink: Log, rejects: str, token: str | None = None) -> None:
-    """Publishes valid requests, keyed by message id and in order of arrival; sets the rest aside."""
-    spark = requests.sparkSession
-    judged = validate_messages(requests).withColumn("body", F.expr(f"if({REJECTED}, body, NULL)"))
-    with Scratch(spark) as scratch:
-        judged = scratch.keep(judged)
-        records = encode_avro_log(key_by_id(judged.where(ACCEPTED)), MESSAGE)
-        side_by_side(
-            spark,
-            lambda: publish_records(records, sink, ["request_id"], token),
-            lambda: rejects_table(rejects).append(judged.where(REJECTED), token),
-        )
+from logloom.streaming.runner import finish, start_job
 
 
 def ingest_messages(
@@ -49,7 +24,7 @@ def ingest_messages(
     """Validates requests as they land. Each is either published or rejected, once."""
 
     def write_batch(batch: DataFrame, token: str) -> None:
-        ingest_batch(batch, sink, rejects, token)
+        publish_requests(spark, batch, sink, rejects, token)
 
     return start_job(requests.stream(spark), write_batch, checkpoint, interval)
 

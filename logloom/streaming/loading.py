@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.avro_logs import DECODABLE
 from logloom.operators.dedup import dedup_first
-from logloom.operators.joins import lookup_join
+from logloom.operators.joins import lookup_join, narrowed
 from logloom.operators.messages import first_conflicts, latest_changes
 from logloom.operators.records import flatten_messages
 from logloom.schemas import MESSAGE, POSITION
+from logloom.session import side_by_side
 from logloom.sinks.message_store import InsertOnlyStore, editable_store, message_list
 from logloom.streaming.avro_source import AvroSource
-from logloom.streaming.runner import side_by_side
 
 
 def append_messages(
@@ -34,7 +34,7 @@ def insert_new_messages(
 
     def write_batch(decoded: DataFrame, token: str) -> None:
         messages = flatten_messages(decoded.where(DECODABLE))
-        stored_ids = target.messages.read(spark).select("msg_id")
+        stored_ids = narrowed(target.messages.read(spark).select("msg_id"), messages, ["msg_id"])
         new = dedup_first(messages, ["msg_id"]).join(stored_ids, "msg_id", "left_anti")
         target.messages.append(new.withColumn("origin", F.lit("log")), token)
         inserted = target.messages.read(spark, [token]).select(*POSITION)
@@ -56,7 +56,7 @@ def insert_until_conflict(
     def write_batch(decoded: DataFrame, token: str) -> None:
         # Halts are saved first and the rest follows from them, so a replay cannot meet its own rows.
         halted = target.failures.read(spark)
-        halting = first_conflicts(decoded, _taken_ids(spark, target))
+        halting = first_conflicts(decoded, narrowed(_taken_ids(spark, target), decoded, ["msg_id"]))
         target.failures.append(halting.join(halted, "partition_no", "left_anti"), token)
 
         halts = target.failures.read(spark).selectExpr("partition_no", "offset_no AS halt")

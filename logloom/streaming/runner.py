@@ -5,10 +5,9 @@ Every job takes a ``checkpoint``, where it saves its progress and state, and an
 """
 
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.session import default_settings, shuffle_width
@@ -17,13 +16,8 @@ from logloom.workspace import Scratch
 # Gets a batch and a token that names it. A batch that is replayed after a stop has the same token.
 BatchWriter = Callable[[DataFrame, str], None]
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_job(
@@ -39,8 +33,14 @@ def start_job(
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-    with default_settings(spark, {**_STATE_SETTINGS, **width}):
+    defaults = {
+        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        # Changelogs are folded into snapshots in the background, which only a lasting job lives to see.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if interval else "false",
+    }
+    with default_settings(spark, defaults):
         query = writer.start()
     job_id.set_result(query.id)
     return query
@@ -70,11 +70,3 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Runs independent writes at the same time, and raises once all are over if any failed."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()

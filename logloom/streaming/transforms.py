@@ -12,11 +12,12 @@ from logloom.operators.formats import decode_string_log, encode_string_log
 from logloom.operators.publishing import republish_records
 from logloom.operators.records import audit_lines, upper_fields, upper_values
 from logloom.schemas import PERSON
+from logloom.session import side_by_side
 from logloom.sinks.tables import AppendTable
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
 from logloom.streaming.avro_source import AvroSource
-from logloom.streaming.runner import side_by_side, start_job
+from logloom.streaming.runner import start_job
 
 
 def audit_table(path: str) -> AppendTable:

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
-from logloom.operators import counts, expiry, graphs, joins, ordered
 from logloom.session import build_session
+from tests.support.harness import tiny_thresholds
 
 
 @pytest.fixture(scope="session")
@@ -32,14 +32,12 @@ def data_root():
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Shrinks every size threshold, so that a few rows take the paths meant for huge, skewed data."""
-    monkeypatch.setattr(ordered, "BLOCK_BITS", 4)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
-    monkeypatch.setattr(counts, "UPDATES_PER_PIECE", 7)
-    monkeypatch.setattr(expiry, "CROWDED_RECORDS", 10)
-    monkeypatch.setattr(graphs, "LINKS_FOR_ONE_TASK", 20)
-    monkeypatch.setattr(graphs, "LINKS_PER_SLICE", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with tiny_thresholds(spark):
+        yield
+
+
+@pytest.fixture
+def at(tmp_path):
+    """Names a location in the test's own folder."""
+    return lambda name: str(tmp_path / name)

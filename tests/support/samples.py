@@ -98,14 +98,15 @@ def land(folder, rows, name="text_log"):
 
 
 def write_folder(folder, tables):
-    """Writes a data folder with the test registry. Tables that are not given are empty."""
+    """Completes a data folder with the given tables, the test registry and empty other tables."""
     registry = [
         (schema_id, "test-value", version, json.dumps({"fields": [{"name": n, "type": t} for n, t in layout]}))
         for version, (schema_id, layout) in enumerate(LAYOUTS.items())
     ]
     for name in SCHEMAS:
         rows = {"schema_registry": registry, **tables}.get(name, [])
-        pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
+        if not Path(folder, f"{name}.parquet").exists():
+            pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 

@@ -1,38 +1,61 @@
 """Every ready-made query against its brute-force version or its error bounds."""
 
+from importlib import resources
+
+import duckdb
+import pyarrow as pa
 import pytest
 
-from logloom.plans.listing import all_queries
-from tests.support import bounds, naive, samples, tables
+from logloom.plans.listing import all_queries, plain_sql
+from logloom.sources.catalog import SCHEMAS
+from tests.support import samples, tables
+from tests.support.harness import check_rows, query_rows, run_ahead, tiny_thresholds
 
-pytestmark = pytest.mark.parametrize("name", all_queries())
+WITH_SQL = sorted(file.stem for file in (resources.files("logloom.plans") / "sql").iterdir())
 
 
-def check(spark, name, folder):
-    rows, data = tables.rows_of(all_queries()[name](spark, folder)), tables.load(folder)
-    if hasattr(bounds, name):
-        getattr(bounds, name)(data, rows)
-    else:
-        tables.assert_same_rows(rows, getattr(naive, name)(data))
+@pytest.fixture(scope="module")
+def landed(request, spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    return folder, run_ahead(request, lambda name: query_rows(spark, name, folder))
 
 
 @pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return samples.write_folder(tmp_path_factory.mktemp("odd"), samples.odd_tables(seed=1))
+def odd(request, spark, tmp_path_factory):
+    folder = samples.write_folder(tmp_path_factory.mktemp("odd"), samples.odd_tables(seed=1))
+    with tiny_thresholds(spark):
+        return folder, run_ahead(request, lambda name: query_rows(spark, name, folder))
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return samples.write_folder(tmp_path_factory.mktemp("empty"), {})
+def empty(request, spark, tmp_path_factory):
+    folder = samples.write_folder(tmp_path_factory.mktemp("empty"), {})
+    return folder, run_ahead(request, lambda name: query_rows(spark, name, folder))
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_on_landed_tables(landed, name):
+    folder, results = landed
+    check_rows(name, results[name].result(), folder)
 
 
-def test_on_landed_tables(spark, data_root, name):
-    check(spark, name, f"{data_root}/sf0.01")
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_against_plain_sql(landed, name):
+    folder, results = landed
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        expected = tables.plain_rows(pa.table(database.sql(plain_sql(name))))
+    tables.assert_same_rows(results[name].result(), expected)
 
 
-def test_on_odd_and_skewed_rows(spark, odd_folder, as_if_large, name):
-    check(spark, name, odd_folder)
+@pytest.mark.parametrize("name", all_queries())
+def test_on_odd_and_skewed_rows(odd, name):
+    folder, results = odd
+    check_rows(name, results[name].result(), folder)
 
 
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+@pytest.mark.parametrize("name", all_queries())
+def test_on_empty_tables(empty, name):
+    folder, results = empty
+    check_rows(name, results[name].result(), folder)
