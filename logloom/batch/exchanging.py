@@ -68,8 +68,8 @@ def load_dumps(
 ) -> DataFrame:
     """Writes the messages of JSON dumps as a new store table, and returns that table.
 
-    Of the entries with one id, the first in the dump with the lowest ``dump_id`` counts. What cannot
-    be used is listed at ``unusable`` with its reason. Repeated dumps count once.
+    Of the entries with one id, the first in the dump with the lowest ``dump_id`` counts. What
+    cannot be used is listed at ``unusable`` with its reason. Repeated dumps count once.
     """
     where_from = f"dump_id {dumps.schema['dump_id'].dataType.simpleString()}, entry_no INT"
     stored = AppendTable(store, f"{MESSAGE_SCHEMA}, {where_from}")
@@ -79,7 +79,7 @@ def load_dumps(
         firsts = first_per_key(entries.where(ACCEPTED), ["msg_id"], ["dump_id", "entry_no"])
         side_by_side(
             spark,
-            lambda: stored.append(firsts, token),
-            lambda: set_aside.append(entries.where(REJECTED).distinct(), token),
+            lambda: stored.create(firsts, token),
+            lambda: set_aside.create(entries.where(REJECTED).distinct(), token),
         )
     return stored.read(spark)

@@ -38,7 +38,7 @@ def validate_requests(
 def publish_requests(
     spark: SparkSession, requests: DataFrame, sink: Log, rejects: str, token: str | None = None
 ) -> None:
-    """Publishes valid requests, keyed by message id and in order of arrival; sets the rest aside."""
+    """Publishes valid requests by message id, in order of arrival, and sets the rest aside."""
 
     def publish(valid: DataFrame) -> None:
         publish_records(encode_avro_log(key_by_id(valid), MESSAGE), sink, ["request_id"], token)

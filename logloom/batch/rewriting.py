@@ -16,7 +16,7 @@ from logloom.streaming.avro_source import AvroSource
 
 def compact_log(spark: SparkSession, source: Log, sink: Log, token: str | None = None) -> None:
     """Writes the latest record of each key and partition, in its position, without deleted keys."""
-    sink.append(log_upkeep.compact_log(source.read(spark).drop("topic")), token)
+    sink.append(log_upkeep.compact_log(source.read(spark)), token)
 
 
 def clean_log(
@@ -40,7 +40,7 @@ def migrate_log(
 def rekey_by_name(
     spark: SparkSession, source: Log, registry: Registry, sink: Log, token: str | None = None
 ) -> None:
-    """Publishes each person's unchanged value under its name, so that namesakes share a partition."""
+    """Publishes each person's unchanged value under its name, so namesakes share a partition."""
     people = decode_avro_log(source.read(spark), PERSON, registry).where(DECODABLE)
     rekeyed = key_by_name(people).selectExpr(
         *POSITION, "created_at", "key_text", "binary(key_text) AS rec_key", "rec_value"
@@ -50,13 +50,17 @@ def rekey_by_name(
 
 def restored_counts_table(path: str) -> AppendTable:
     """Each key's count, with the position of the update that decided it."""
-    return AppendTable(path, "key_text STRING, count_value BIGINT, partition_no BIGINT, offset_no BIGINT")
+    return AppendTable(
+        path, "key_text STRING, count_value BIGINT, partition_no BIGINT, offset_no BIGINT"
+    )
 
 
-def restore_counts(spark: SparkSession, changelog: Log, table: str, token: str | None = None) -> None:
+def restore_counts(
+    spark: SparkSession, changelog: Log, table: str, token: str | None = None
+) -> None:
     """Rebuilds a lost count store from its changelog, as a new table."""
     restored = counts.restore_counts(decode_count_log(changelog.read(spark)))
-    restored_counts_table(table).append(restored, token)
+    restored_counts_table(table).create(restored, token)
 
 
 def history_table(path: str) -> AppendTable:
@@ -73,4 +77,4 @@ def build_history(
 ) -> None:
     """Turns a person log into a new table of each id's versions."""
     people = decode_avro_log(source.read(spark), PERSON, registry)
-    history_table(table).append(history.person_history(people), token)
+    history_table(table).create(history.person_history(people), token)

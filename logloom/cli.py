@@ -1,7 +1,8 @@
 """The command line: runs any job or ready-made query.
 
 A job's options are the parameters of its function. A log is given as a folder or as
-``kafka://servers/topic``, a registry or other table as its Parquet path, and a time span in seconds.
+``kafka://servers/topic``, a registry or other table as its Parquet path, and a time span in
+seconds.
 """
 
 import argparse
@@ -94,7 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
     for query in all_queries().values():
         command = _add_command(by_name, query, _run_query)
         command.add_argument("--data", required=True, help="the folder of landed tables")
-        command.add_argument("--output", help="a new folder for the result; without it, show some rows")
+        command.add_argument(
+            "--output", help="a new folder for the result; without it, show some rows"
+        )
     return parser
 
 
@@ -157,7 +160,9 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
+def _argument(
+    spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace
+) -> Any:
     kind, given = parameter.annotation, getattr(options, parameter.name)
     reading = dict(option.split("=", 1) for option in options.read_option)
     if parameter.name == "sink":

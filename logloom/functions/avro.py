@@ -101,7 +101,7 @@ def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _walk(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, layout: Layout
 ) -> tuple[dict[tuple[str, str], np.ndarray], np.ndarray]:
-    """Steps through values of one layout together; returns each field's numbers and which are sound.
+    """Steps through values of one layout together, giving their fields and which are sound.
 
     A cut-off value reads on into its neighbour. It then ends too late, which marks it unsound.
     """
@@ -122,7 +122,7 @@ def _walk(
 
 
 def _read_ints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The zigzag varints at the given places, the places after them, and whether they fit an int."""
+    """The zigzag varints at some places, the places after them, and whether they fit an int."""
     bits, after = np.zeros(len(at), np.int64), at.copy()
     unfinished = np.arange(len(at))
     for place in range(_MAX_VARINT_BYTES):

@@ -83,7 +83,10 @@ def audit_changelog(changelog: DataFrame) -> DataFrame:
         .groupBy("key_text")
         .agg(
             F.sum("updates").alias("updates"),
-            *(F.expr(f"sum({kind}) + count_if(_step = '{kind}') AS {kind}") for kind in _STEP_KINDS),
+            *(
+                F.expr(f"sum({kind}) + count_if(_step = '{kind}') AS {kind}")
+                for kind in _STEP_KINDS
+            ),
             F.max("highest_count").alias("highest_count"),
         )
     )

@@ -39,7 +39,7 @@ def dedup_with_expiry(
     """
     timed = scratch.keep(records.where("key_text IS NOT NULL AND created_at IS NOT NULL"))
     if last_passed is not None:
-        # Having no position, an earlier pass sorts first and so passes again, which starts its wait.
+        # An earlier pass has no position, so it sorts first and passes again, starting its wait.
         relevant = last_passed.join(timed.select("key_text").distinct(), "key_text", "left_semi")
         timed = timed.unionByName(relevant, allowMissingColumns=True)
 

@@ -25,9 +25,9 @@ LINKS_PER_SLICE = 50_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph, with a ``component`` that is one of its members.
 
-    The graph is contracted step by step: every node joins the neighbour, or itself, that comes first
-    in a fresh pseudo-random order. Each step removes a constant share of the nodes whatever the
-    graph's shape, so even one long chain takes a logarithmic number of steps.
+    The graph is contracted step by step: every node joins the neighbour, or itself, that comes
+    first in a fresh pseudo-random order. Each step removes a constant share of the nodes whatever
+    the graph's shape, so even one long chain takes a logarithmic number of steps.
     """
     scratch = Scratch(links.sparkSession)
     links, _ = _keep_counted(_undirected(links), scratch)
@@ -120,7 +120,8 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, other in (("src", "dst"), ("dst", "src")):
         renamed = leaders.toDF(end, f"{end}_leader")
         moved = lookup_join(moved, renamed, [end], "inner", [other], keys_from=links)
-    return _undirected(moved.selectExpr("src_leader AS src", "dst_leader AS dst").where("src != dst"))
+    between_leaders = moved.selectExpr("src_leader AS src", "dst_leader AS dst")
+    return _undirected(between_leaders.where("src != dst"))
 
 
 def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

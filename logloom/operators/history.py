@@ -16,11 +16,11 @@ _VERSION = ("person_id", "version_no", "names.*", "records", "valid_from", "vali
 def person_history(people: DataFrame) -> DataFrame:
     """One row per version of each id in a decoded person log.
 
-    In log order, a correctly keyed person opens a version unless it repeats the names before it. The
-    next different person or tombstone closes it. Times are copied from those two records.
+    In log order, a correctly keyed person opens a version unless it repeats the names before it.
+    The next different person or tombstone closes it. Times are copied from those two records.
 
-    Equal records are collapsed into runs within blocks of offsets. Only a block's first and last run
-    can go on in another block, so only those meet in one task, however busy an id is.
+    Equal records are collapsed into runs within blocks of offsets. Only a block's first and last
+    run can go on in another block, so only those meet in one task, however busy an id is.
     """
     runs = materialize(_runs_within_blocks(people))
     outer = _link_across_blocks(runs.where("is_first OR is_last"))
@@ -68,7 +68,10 @@ def _runs_within_blocks(people: DataFrame) -> DataFrame:
         )
         .where("place = 1 OR NOT names <=> names_before")
         .withColumns(
-            {"next_place": F.lead("place").over(block), "valid_to": F.lead("valid_from").over(block)}
+            {
+                "next_place": F.lead("place").over(block),
+                "valid_to": F.lead("valid_from").over(block),
+            }
         )
         .withColumns(
             {

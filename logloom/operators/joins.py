@@ -42,6 +42,8 @@ def grid_join(
     right_by: Sequence[str],
 ) -> DataFrame:
     """An inner join in which either side may be crowded: each slice meets each opposite slice."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on))
     rows, columns = _Slices("_row", left, on), _Slices("_column", right, on)
     left = columns.copy(rows.deal(left, left_by))
     right = rows.copy(columns.deal(right, right_by))
@@ -51,8 +53,8 @@ def grid_join(
 def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those rows of a stored table whose keys occur in a batch.
 
-    If only the batch's keys are small enough to broadcast, they filter the table where it is read. A
-    small batch then never causes a large table to be shuffled.
+    If only the batch's keys are small enough to broadcast, they filter the table where it is read.
+    A small batch then never causes a large table to be shuffled.
     """
     keys = batch.select(*on).distinct()
     if fits_broadcast(table) or not fits_broadcast(keys):
@@ -94,5 +96,8 @@ class _Slices:
         return self._salt(rows, F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))"))
 
     def _salt(self, rows: DataFrame, slice_no: Column) -> DataFrame:
-        marked = rows.withColumn("_key_hash", self._key_hash).join(self._crowded, "_key_hash", "left")
-        return marked.select(*rows.columns, slice_no.alias(self._column))
+        return (
+            rows.withColumn("_key_hash", self._key_hash)
+            .join(self._crowded, "_key_hash", "left")
+            .select(*rows.columns, slice_no.alias(self._column))
+        )

@@ -39,7 +39,7 @@ def partition_profile(logs: DataFrame, partition: Sequence[str] = ("partition_no
 
 
 def keys_across_partitions(log: DataFrame) -> DataFrame:
-    """The keys found in several partitions, with their main partition and the records outside it."""
+    """The keys in several partitions, with their main partition and the records outside it."""
     return (
         log.where("rec_key IS NOT NULL")
         .groupBy("rec_key", "partition_no")
@@ -62,7 +62,7 @@ def keys_across_partitions(log: DataFrame) -> DataFrame:
 
 
 def schema_usage(decoded: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per ``log_name`` and writer schema, how many records use it, and when, and how many decode."""
+    """Per ``log_name`` and writer schema: its records, their time span and how many decode."""
     used = (
         decoded.where("schema_id IS NOT NULL")
         .groupBy("log_name", "schema_id")

@@ -1,4 +1,4 @@
-"""Compares logged messages with the requests behind them, the store ahead and the people in them."""
+"""Compares logged messages with their requests, with a store and with the people they name."""
 
 from datetime import timedelta
 
@@ -15,7 +15,7 @@ from logloom.workspace import materialize
 
 
 def content(name: str) -> Column:
-    """A message without its id, as one struct. In comparing these, a null field equals only null."""
+    """A message without its id, as one struct. In a comparison, a null field equals only null."""
     return F.struct(*MESSAGE_CONTENT).alias(name)
 
 
@@ -53,7 +53,12 @@ def message_conflicts(messages: DataFrame, store: DataFrame) -> DataFrame:
         )
         .where("log_records + int(in_store) > 1")
         .selectExpr(
-            "msg_id", "log_records", "in_store", "contents", "contents = 1 AS harmless", "position.*"
+            "msg_id",
+            "log_records",
+            "in_store",
+            "contents",
+            "contents = 1 AS harmless",
+            "position.*",
         )
     )
 
@@ -72,7 +77,8 @@ def first_conflicts(decoded: DataFrame, taken_ids: DataFrame) -> DataFrame:
         .where("_nth <= 2")
         .drop("_nth")
     )
-    # A taken id has no position, so it sorts before the records that it refuses.
+    # A taken id has no position, so it sorts before the records that it refuses. Of the causes
+    # before a record, the greatest is the one that takes precedence.
     before = (
         Window.partitionBy("msg_id").orderBy(*POSITION).rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -100,7 +106,7 @@ def latest_changes(decoded: DataFrame) -> DataFrame:
 
 
 def with_change_kind(current: DataFrame, original: DataFrame) -> DataFrame:
-    """Adds whether each message is ``inserted``, ``updated`` or ``unchanged`` since an older store."""
+    """Adds whether each message is inserted, updated or unchanged since an older store."""
     compared = current.withColumn("_now", content("_now")).join(
         original.select("msg_id", content("_then")), "msg_id", "left"
     )
@@ -122,13 +128,14 @@ def read_back(sent: DataFrame, store: DataFrame) -> DataFrame:
 def lost_messages(accepted: DataFrame, messages: DataFrame) -> DataFrame:
     """The accepted requests whose message is not in the log, and whether at least its id is."""
     request = ("request_id", "received_at", "client_app")
-    # Both sides are read twice below, and parsing them costs more than reading them back.
+    # The requests are read several times below, and parsing costs more than reading them back.
     accepted = materialize(accepted.select(*request, *MESSAGE.columns))
     logged = messages.select(*MESSAGE.columns).distinct()
     lost = lookup_join(accepted, logged, MESSAGE.columns, "left_anti", ["request_id"])
 
     ids = messages.select("msg_id").distinct().withColumn("_logged", F.lit(True))
-    return lookup_join(lost, ids, ["msg_id"], "left", ["request_id"], keys_from=accepted).selectExpr(
+    lost = lookup_join(lost, ids, ["msg_id"], "left", ["request_id"], keys_from=accepted)
+    return lost.selectExpr(
         *request, "msg_id", "if(_logged, 'content_absent', 'id_absent') AS loss_kind"
     )
 

@@ -1,4 +1,4 @@
-"""Small statistical models. Spark reduces the data to a fixed number of sums, which are the model."""
+"""Small statistical models, fitted to a fixed number of sums that Spark reduces the data to."""
 
 from statistics import NormalDist
 
@@ -77,7 +77,9 @@ def fit_key_growth(keys: DataFrame, group: str, key: str, factor: float = 10.0)
 
     ``predicted_keys`` is what the law gives for ``factor`` times today's records.
     """
-    dated = keys.where("created_at IS NOT NULL").select(group, key, utc_day("created_at").alias("day"))
+    dated = keys.where("created_at IS NOT NULL").select(
+        group, key, utc_day("created_at").alias("day")
+    )
     # One pass gives both each day's records and each key's first day.
     daily = (
         dated.groupingSets([[group, key], [group, "day"]], group, key, "day")
@@ -155,7 +157,9 @@ def flag_abnormal_senders(messages: DataFrame, threshold: float = 3.5) -> DataFr
 def _sender_behaviour(messages: DataFrame) -> DataFrame:
     parts = ("msg_id", "msg_to", "hour_no")
     sent = messages.select(
-        F.col("msg_from").alias("sender"), *parts[:2], period_no("created_at", HOUR).alias("hour_no")
+        F.col("msg_from").alias("sender"),
+        *parts[:2],
+        period_no("created_at", HOUR).alias("hour_no"),
     )
     return (
         sent.groupingSets([["sender", part] for part in parts], "sender", *parts)

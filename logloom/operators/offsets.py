@@ -1,6 +1,6 @@
 """Reports on offsets: consumer positions, gaps, lateness and replay points.
 
-None sorts a whole partition in one task. They work on blocks of offsets (see ``operators.ordered``).
+None sorts a whole partition in one task: they work on the blocks of ``operators.ordered``.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,9 @@ def saved_positions(commits: DataFrame, partitions: DataFrame) -> DataFrame:
 
     The newest commit counts, even after a rewind. It is null if it expired or there is none.
     """
-    newest = commits.groupBy(*CURSOR).agg(F.max_by("next_offset", "commit_id").alias("saved_offset"))
+    newest = commits.groupBy(*CURSOR).agg(
+        F.max_by("next_offset", "commit_id").alias("saved_offset")
+    )
     subscriptions = commits.select("group_name", "topic").distinct()
     return subscriptions.join(partitions, "topic").join(newest, CURSOR, "left")
 
@@ -70,7 +72,7 @@ def daily_replay_offsets(log: DataFrame) -> DataFrame:
 def offset_gaps(logs: DataFrame, partition: Sequence[str] = ("partition_no",)) -> DataFrame:
     """The runs of absent offsets between two records of a partition.
 
-    Offsets are shuffled as bitmaps of 64, and only the ends of their unbroken runs are put in order.
+    Offsets are shuffled as bitmaps of 64, and only the ends of their unbroken runs are sorted.
     """
     words = logs.groupBy(*partition, F.shiftright("offset_no", 6).alias("word_no")).agg(
         F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS bits")
@@ -84,7 +86,9 @@ def offset_gaps(logs: DataFrame, partition: Sequence[str] = ("partition_no",)) -
         )
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")
         .where("getbit(firsts | lasts, bit) = 1")
-        .selectExpr(*partition, "word_no * 64 + bit AS offset_no", "getbit(firsts, bit) = 1 AS opens")
+        .selectExpr(
+            *partition, "word_no * 64 + bit AS offset_no", "getbit(firsts, bit) = 1 AS opens"
+        )
     )
     return (
         with_preceding(run_ends, "below", F.max, F.col("offset_no"), partition, ["offset_no"])

@@ -70,7 +70,7 @@ def with_place(
     order: Sequence[str],
     size: Column | None = None,
 ) -> DataFrame:
-    """Adds each row's place in its group, from 0. A row takes up ``size`` places, by default one."""
+    """Adds each row's place in its group, from 0. A row takes up ``size`` places, or else one."""
     size = F.lit(1) if size is None else size
     counted = with_preceding(rows, name, F.sum, size.cast("long"), group, order)
     return counted.fillna(0, [name])

@@ -19,8 +19,8 @@ def place_records(
     """Adds the ``partition_no`` and ``offset_no`` that records would get at the end of a log.
 
     The partition follows from ``key_text``; records without a key are spread evenly. Offsets go on
-    without gaps in the given order (see ``operators.ordered``). With ``size``, a row stands for that
-    many records and gets the first of their offsets.
+    without gaps in the given order (see ``operators.ordered``). With ``size``, a row stands for
+    that many records and gets the first of their offsets.
     """
     partition = F.when(
         F.col("key_text").isNotNull(), key_partition("key_text", log.partitions)

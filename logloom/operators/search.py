@@ -9,8 +9,9 @@ from logloom.schemas import MESSAGE, POSITION
 
 
 def answer_lookups(lookups: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Adds the row of a table whose unique ``key`` is wanted. Any key may be asked for very often."""
-    return lookup_join(lookups, table.withColumn("wanted", F.col(key)), ["wanted"], how, ["lookup_id"])
+    """Adds the row of a table whose unique ``key`` is wanted, however often that is."""
+    answers = table.withColumn("wanted", F.col(key))
+    return lookup_join(lookups, answers, ["wanted"], how, ["lookup_id"])
 
 
 def lookup_message(store: DataFrame, msg_id: str) -> DataFrame:
@@ -26,7 +27,7 @@ def lookup_messages(lookups: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def find_first_by_value(lookups: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each request the position and key of the first record with that value, if there is one."""
+    """For each request the position and key of the first record with that value, if any."""
     valued = texts.where("value_text IS NOT NULL").select("value_text", *POSITION, "key_text")
     firsts = first_per_key(valued, ["value_text"], POSITION)
     return answer_lookups(lookups, firsts, "value_text", "left").selectExpr(

@@ -14,7 +14,7 @@ _DISTINCT_BITS = 14
 # Frequent keys are tracked this many at a time, so counts are off by under 0.1% of all records.
 _TRACKED_KEYS = 4096
 
-# A count-min sketch of this size overcounts by more than 0.1% of all records for under 1 key in 4000.
+# A count-min sketch of this size errs by over 0.1% of all records for fewer than 1 key in 4000.
 COUNT_ROWS = 4
 COUNT_WIDTH = 8192
 
@@ -101,10 +101,11 @@ def save_key_filter(rows: DataFrame, key: str, path: str) -> None:
 
 
 def screen_keys(rows: DataFrame, key: str, path: str) -> DataFrame:
-    """Each distinct key with ``maybe_stored``, which is false only for keys not in a saved filter."""
+    """Each distinct key with ``maybe_stored``, which is never false for a key in the filter."""
     saved = _newest_filter(rows.sparkSession, path)
     any_word = saved.select("words").first()
-    asked = rows.select(key).distinct().select(key, _word_no(key, any_word.words if any_word else 1))
+    words = any_word.words if any_word else 1
+    asked = rows.select(key).distinct().select(key, _word_no(key, words))
     missing_bits = _key_bits(key).bitwiseAND(F.expr("~coalesce(bits, 0)"))
     return asked.join(saved, "word_no", "left").select(
         key, (missing_bits == 0).alias("maybe_stored")

@@ -20,7 +20,8 @@ def validate_messages(requests: DataFrame) -> DataFrame:
 
     A body is accepted if it is one strict JSON object with exactly the four members of a message.
     Numbers and booleans are taken as written, and a repeated member's last value counts. Otherwise
-    the reason is the first of ``malformed``, ``unknown_field``, ``bad_type`` and ``missing_<name>``.
+    the reason is the first of ``malformed``, ``unknown_field``, ``bad_type`` and
+    ``missing_<name>``.
     """
     names = tuple(field.name for field in MESSAGE.fields)
     nested = F.greatest(*(strict_json.is_nested(f"_given_{name}") for name in names))
@@ -86,8 +87,6 @@ def require_complete(rows: DataFrame, record: RecordType) -> DataFrame:
 
 def _with_message_fields(rows: DataFrame, members: Column) -> DataFrame:
     given = {f"_given_{field.name}": field for field in MESSAGE.fields}
-    return (
-        rows.withColumn("_members", members)
-        .withColumns({raw: strict_json.member("_members", field.name) for raw, field in given.items()})
-        .withColumns({field.column: strict_json.scalar_text(raw) for raw, field in given.items()})
-    )
+    items = {raw: strict_json.member("_members", field.name) for raw, field in given.items()}
+    texts = {field.column: strict_json.scalar_text(raw) for raw, field in given.items()}
+    return rows.withColumn("_members", members).withColumns(items).withColumns(texts)

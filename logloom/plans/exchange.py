@@ -53,7 +53,9 @@ def publish_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "publish-subscribers")
     log = run.new_log("subscribers-v1")
     publish_table(spark, run.tables.table("subscribers"), SUBSCRIBER, log, run.path("incomplete"))
-    return formats.with_hex(log.read(spark)).select(as_text("rec_key").alias("key_text"), "value_hex")
+    return formats.with_hex(log.read(spark)).select(
+        as_text("rec_key").alias("key_text"), "value_hex"
+    )
 
 
 def decode_subscriber_log(spark: SparkSession, data_dir: str) -> DataFrame:

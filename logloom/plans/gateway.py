@@ -25,7 +25,7 @@ def read_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's status, 202 or 400, and any reason, from the two tables they are written to."""
+    """Each request's status, 202 or 400, and any reason, from the two tables they went to."""
     run = Run(spark, data_dir, "validation")
     accepted, rejects = run.path("accepted"), run.path("rejects")
     intake.validate_requests(spark, run.tables.table("message_requests"), accepted, rejects)
@@ -38,7 +38,7 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log that the ingest job writes: one Avro record per valid request, keyed by message id."""
+    """The log of the ingest job: one Avro record per valid request, keyed by message id."""
     run = Run(spark, data_dir, "ingest")
     requests, sink = run.tables.landed("message_requests"), _message_log(run)
     finish(ingest.ingest_messages(spark, requests, sink, run.path("rejects"), run.checkpoint))
@@ -59,9 +59,9 @@ def message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the store returns for each valid request's id once it was ingested and loaded."""
     run = Run(spark, data_dir, "end-to-end")
     requests, log = run.tables.landed("message_requests"), _message_log(run)
-    store = InsertOnlyStore(run.path("store"))
+    rejects, store = run.path("rejects"), InsertOnlyStore(run.path("store"))
     store.seed(run.tables.table("message_store"))
-    finish(ingest.ingest_and_store(spark, requests, log, run.path("rejects"), store.path, run.checkpoint))
+    finish(ingest.ingest_and_store(spark, requests, log, rejects, store.path, run.checkpoint))
     sent = decode_avro_log(log.read(spark), MESSAGE, Registry.of(MESSAGE))
     return messages.read_back(sent, store.messages.read(spark))
 
@@ -80,7 +80,7 @@ def lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_publish_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay from each valid request to every message of its id from 1 minute before to 10 after."""
+    """The delay from each valid request to every message of its id, within -1 to 10 minutes."""
     run = Run(spark, data_dir, "publish-delays")
     requests, log = run.tables.landed("message_requests"), run.tables.log("message_log")
     table = run.path("matches")

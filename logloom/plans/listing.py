@@ -6,7 +6,17 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.plans import exchange, gateway, insights, messages, names, people, stores, texts, upkeep
+from logloom.plans import (
+    exchange,
+    gateway,
+    insights,
+    messages,
+    names,
+    people,
+    stores,
+    texts,
+    upkeep,
+)
 
 _MODULES = (texts, people, names, stores, gateway, messages, exchange, upkeep, insights)
 

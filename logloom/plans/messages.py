@@ -47,7 +47,8 @@ def upsert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "upsert")
     original, store = run.tables.table("message_store"), editable_store(run.path("store"))
     store.merge(original, SEED)
-    finish(loading.upsert_messages(spark, run.avro_source("message_log"), store.path, run.checkpoint))
+    source = run.avro_source("message_log")
+    finish(loading.upsert_messages(spark, source, store.path, run.checkpoint))
     return messages.with_change_kind(store.read(spark), original)
 
 
@@ -68,15 +69,16 @@ def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls made in sending the log to a stand-in endpoint that refuses the stored ids."""
     run = Run(spark, data_dir, "post")
     endpoint = stand_in_endpoint(run.tables.table("message_store"))
-    source, journal = run.tables.log("message_log"), run.path("journal")
-    finish(delivery.post_messages(spark, source, run.tables.registry, endpoint, journal, run.checkpoint))
+    source, registry = run.tables.log("message_log"), run.tables.registry
+    journal = run.path("journal")
+    finish(delivery.post_messages(spark, source, registry, endpoint, journal, run.checkpoint))
     return delivery.Journal(journal).calls(spark).drop("possible_repeat")
 
 
 def post_redelivery_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each decodable message is sent when delivery crashes in mid-batch and is restarted.
 
-    The endpoint accepts everything. Waves are sized so that the largest partition takes at least two.
+    The endpoint accepts everything. Waves are sized so that the largest partition takes several.
     """
     run = Run(spark, data_dir, "crash-drill")
     readable = run.new_log("readable-messages")
@@ -96,7 +98,7 @@ def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations of each two parties, split by 30 minutes of silence, as kept from the stream."""
+    """The streamed table of conversations between two parties, split by 30 minutes of silence."""
     run = Run(spark, data_dir, "conversations")
     table = run.path("sessions")
     finish(track_conversations(spark, run.avro_source("message_log"), table, run.checkpoint))

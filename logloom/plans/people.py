@@ -68,7 +68,9 @@ def dedup_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons that pass when each id's repeats are suppressed for 24 hours."""
     run = Run(spark, data_dir, "throttle-people")
     sink = run.new_log("daily-people")
-    finish(deduplicating.throttle_people(spark, run.avro_source("person_log"), sink, run.checkpoint))
+    finish(
+        deduplicating.throttle_people(spark, run.avro_source("person_log"), sink, run.checkpoint)
+    )
     return _written_people(spark, sink).select(*POSITION, "created_at", *PERSON.columns)
 
 
@@ -89,7 +91,7 @@ def compact_person_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repartition_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's old position and its new one in a log of 16 partitions that is keyed by name."""
+    """Each person's old position, and its new one in a log of 16 partitions keyed by name."""
     run = Run(spark, data_dir, "people-by-name")
     sources = ("source_partition BIGINT", "source_offset BIGINT")
     sink = run.new_log("people-by-name", partitions=16, extra_columns=sources, by_partition=True)

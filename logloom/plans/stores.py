@@ -28,7 +28,9 @@ HOT_SHARE = 0.0075
 def state_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of keys in each job's saved state, after the jobs have run."""
     run = _run_jobs(spark, data_dir, *STORES)
-    return stack({name: state.state_size(spark, run.checkpoint, name) for name in STORES}, "store_name")
+    return stack(
+        {name: state.state_size(spark, run.checkpoint, name) for name in STORES}, "store_name"
+    )
 
 
 def lookup_count_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,9 @@ def _store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "'anagrams' AS store_name", "key_text AS state_key", "created_at"
     )
     both = f"stack(2, 'names', person_name, 'people', if({KEYED_BY_OWN_ID}, person_id, NULL))"
-    people = tables.records("person_log").selectExpr(f"{both} AS (store_name, state_key)", "created_at")
+    people = tables.records("person_log").selectExpr(
+        f"{both} AS (store_name, state_key)", "created_at"
+    )
     return anagrams.unionByName(people.where("state_key IS NOT NULL"))
 
 

@@ -29,9 +29,11 @@ def replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log as relayed to a new log that places records by key, with their old positions."""
+    """The message log as relayed to a log that places records by key, with their old positions."""
     run = Run(spark, data_dir, "relay")
-    sink = run.new_log(MESSAGE_TOPIC, extra_columns=("source_partition BIGINT", "source_offset BIGINT"))
+    sink = run.new_log(
+        MESSAGE_TOPIC, extra_columns=("source_partition BIGINT", "source_offset BIGINT")
+    )
     finish(relay_log(spark, run.tables.log("message_log"), sink, run.checkpoint))
     relayed = with_hex(sink.read(spark))
     return relayed.select("source_partition", "source_offset", *POSITION, "key_hex", "value_hex")
@@ -46,7 +48,9 @@ def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, record in AVRO_LOGS.items()
     )
     side_by_side(spark, *jobs)
-    written = stack({name: source.quarantined(spark) for name, source in sources.items()}, "log_name")
+    written = stack(
+        {name: source.quarantined(spark) for name, source in sources.items()}, "log_name"
+    )
     return with_hex(written).select("log_name", *POSITION, "fault", "key_hex", "value_hex")
 
 
@@ -62,7 +66,8 @@ def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The writer schemas that each Avro log uses, and how many of their records can be read."""
     tables = Catalog(spark, data_dir)
     verdicts = {
-        name: tables.decoded(name).select("schema_id", "verdict", "created_at") for name in AVRO_LOGS
+        name: tables.decoded(name).select("schema_id", "verdict", "created_at")
+        for name in AVRO_LOGS
     }
     return log_upkeep.schema_usage(stack(verdicts, "log_name"), tables.table("schema_registry"))
 

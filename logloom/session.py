@@ -8,6 +8,9 @@ from threading import RLock
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Spark's default form of timestamps is slower to write and has no statistics to skip files by.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _SETTINGS_LOCK = RLock()
 
 
@@ -18,7 +21,8 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    chosen = {"spark.sql.session.timeZone": "UTC", **PARQUET_SETTINGS, **(settings or {})}
+    return builder.config(map=chosen).getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

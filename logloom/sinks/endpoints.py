@@ -42,7 +42,8 @@ def http_endpoint(url: str, timeout_seconds: float = 30.0) -> Endpoint:
 
     @contextmanager
     def connect() -> Iterator[Send]:
-        kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+        secure = parts.scheme == "https"
+        kind = http.client.HTTPSConnection if secure else http.client.HTTPConnection
         with closing(kind(parts.hostname, parts.port, timeout=timeout_seconds)) as connection:
             yield lambda call: _post(connection, target, call)
 
@@ -50,7 +51,7 @@ def http_endpoint(url: str, timeout_seconds: float = 30.0) -> Endpoint:
 
 
 def stand_in_endpoint(store: DataFrame) -> Endpoint:
-    """For dry runs: answers 409 for the ids in a store and 201 for all others, and remembers nothing.
+    """For dry runs: answers 409 for the ids in a store, else 201, and remembers nothing.
 
     The answers come from a join, so the store may be of any size.
     """
@@ -65,7 +66,9 @@ def stand_in_endpoint(store: DataFrame) -> Endpoint:
     )
 
 
-def _post(connection: http.client.HTTPConnection, target: str, call: Mapping[str, Any]) -> int | None:
+def _post(
+    connection: http.client.HTTPConnection, target: str, call: Mapping[str, Any]
+) -> int | None:
     headers = {
         "Content-Type": "application/json; charset=utf-8",
         "Accept": "application/json",

@@ -50,6 +50,16 @@ class InsertOnlyStore:
         """Gives the store its first rows, which must have unique ids."""
         self.messages.append(messages.withColumn("origin", F.lit("store")), SEED)
 
+    def insert(self, messages: DataFrame, token: str) -> None:
+        """Adds logged messages, whose ids must be new."""
+        self.messages.append(messages.withColumn("origin", F.lit("log")), token)
+
+    def taken_ids(self, spark: SparkSession) -> DataFrame:
+        """The ids met so far, each with the ``cause`` of a halt at another record that has it."""
+        skipped = self.skipped.read(spark)
+        met = self.messages.read(spark).unionByName(skipped, allowMissingColumns=True)
+        return met.selectExpr("msg_id", "if(origin = 'store', 'stored_id', 'repeated_id') AS cause")
+
     def attempts(self, spark: SparkSession) -> DataFrame:
         """The records that a halting load tried to insert, each with its ``outcome``."""
         loaded = self.messages.read(spark).where("origin = 'log'").drop("origin")

@@ -47,9 +47,18 @@ class AppendTable:
             files.rename(spark, staged, f"{self.path}/{_PREFIX}{len(commits):010d}-{token}")
         return token
 
+    def create(self, rows: DataFrame, token: str | None = None) -> None:
+        """Like :meth:`append`, for rows that must be the table's only ones."""
+        if self.commits(rows.sparkSession).keys() - {token}:
+            raise FileExistsError(f"{self.path} already holds a table")
+        self.append(rows, token)
+
     def commits(self, spark: SparkSession) -> dict[str, str]:
         """The folder of each write by its token, oldest first."""
-        names = [name for name in files.children(spark, self.path) if name.startswith(_PREFIX)]
+        names = [name for name in files.children(spark, self.path) if name[0] not in "_."]
+        if not all(name.startswith(_PREFIX) for name in names):
+            # Spark would no longer read the other files once a commit's folder lay beside them.
+            raise FileExistsError(f"{self.path} holds files that are not part of a table")
         return {name.partition("-")[2]: f"{self.path}/{name}" for name in names}
 
     def read(self, spark: SparkSession, tokens: Sequence[str] | None = None) -> DataFrame:
@@ -104,7 +113,8 @@ class KeyedTable:
 
         A snapshot carries the token of the last changes it includes.
         """
-        changes, snapshots = list(self._changes.commits(spark)), list(self._snapshots.commits(spark))
+        changes = list(self._changes.commits(spark))
+        snapshots = list(self._snapshots.commits(spark))
         if not snapshots:
             return self._changes, changes[:1], changes[1:]
         return self._snapshots, snapshots[-1:], changes[changes.index(snapshots[-1]) + 1 :]

@@ -21,7 +21,9 @@ SCHEMAS = {
     "message_requests": REQUEST_SCHEMA,
     "message_store": MESSAGE_SCHEMA,
     "store_dumps": "dump_id BIGINT, dump_json STRING",
-    "subscribers": "subscriber_id STRING, subscriber_name STRING, age INT, is_qa_automation BOOLEAN",
+    "subscribers": (
+        "subscriber_id STRING, subscriber_name STRING, age INT, is_qa_automation BOOLEAN"
+    ),
     "consumer_commits": (
         "commit_id BIGINT, group_name STRING, topic STRING, partition_no BIGINT, "
         "next_offset BIGINT, committed_at TIMESTAMP"

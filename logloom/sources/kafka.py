@@ -1,4 +1,4 @@
-"""Kafka topics as logs. Reading and writing them needs Spark's Kafka connector on the class path."""
+"""Kafka topics as logs. They need Spark's Kafka connector on the class path."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -15,7 +15,8 @@ class KafkaTopic:
     """A topic on a broker. Writes wait for all replicas and happen at least once.
 
     The broker places written records by key and gives them its own offsets. ``options`` go to the
-    connector: ``maxOffsetsPerTrigger`` bounds a batch and ``minPartitions`` splits a large partition.
+    connector: ``maxOffsetsPerTrigger`` bounds a batch and ``minPartitions`` splits a large
+    partition.
     """
 
     servers: str
@@ -31,8 +32,12 @@ class KafkaTopic:
         return _as_log(spark.readStream.format("kafka").options(**self._reader_options).load())
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
-        """Sends each partition's records through one producer, since only that keeps their order."""
-        settings = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, "kafka.acks": "all"}
+        """Sends each partition's records through one producer, as only that keeps their order."""
+        settings = {
+            "kafka.bootstrap.servers": self.servers,
+            "topic": self.topic,
+            "kafka.acks": "all",
+        }
         (
             records.repartition("partition_no")
             .sortWithinPartitions(*POSITION)

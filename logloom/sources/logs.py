@@ -38,8 +38,8 @@ class Log(Protocol):
 class ParquetLog:
     """A log in a Parquet file or folder. Appends are atomic and happen once per token.
 
-    ``topic`` and ``partitions`` apply to what is written. Without a topic, records keep their own or
-    take the folder's name. ``extra_columns`` declares columns that travel with each record, and
+    ``topic`` and ``partitions`` apply to what is written. Without a topic, records keep their own
+    or take the folder's name. ``extra_columns`` declares columns that travel with each record, and
     ``by_partition`` gives each partition a folder of its own. ``options`` go to the stream reader;
     ``maxBytesPerTrigger`` bounds the size of a batch.
     """
@@ -75,23 +75,22 @@ class ParquetLog:
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
         if self.topic or "topic" not in records.columns:
-            records = records.withColumn("topic", F.lit(self.topic or PurePosixPath(self.path).name))
+            topic = self.topic or PurePosixPath(self.path).name
+            records = records.withColumn("topic", F.lit(topic))
         self.table.append(records, token)
 
     def end_offsets(self, spark: SparkSession) -> DataFrame:
         """Looks only at the appends since the last call, whose answer is saved beside the log."""
         saved = AppendTable(f"{self.path}/_end_offsets", END_OFFSETS_SCHEMA)
         appends, known = list(self.table.commits(spark)), list(saved.commits(spark))[-1:]
-        if known:
-            unseen = self.table.read(spark, appends[appends.index(known[0]) + 1 :])
-        elif files.children(spark, self.path):
-            unseen = self.read(spark)
-        else:
+        if not appends:
             return empty_frame(spark, END_OFFSETS_SCHEMA)
+        unseen = appends[appends.index(known[0]) + 1 :] if known else appends
         ends = (
-            unseen.selectExpr("partition_no", "offset_no + 1 AS end_offset")
+            self.table.read(spark, unseen)
+            .selectExpr("partition_no", "offset_no + 1 AS end_offset")
             .unionByName(saved.read(spark, known))
             .groupBy("partition_no")
             .agg(F.max("end_offset").alias("end_offset"))
         )
-        return saved.read(spark, [saved.append(ends, appends[-1])]) if appends else ends
+        return saved.read(spark, [saved.append(ends, appends[-1])])

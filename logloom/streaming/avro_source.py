@@ -62,7 +62,7 @@ class AvroSource:
     ) -> StreamingQuery:
         """Hands each batch to a writer, decoded, with the records of every verdict.
 
-        Each output decodes the batch anew, and only the fields it needs: that is faster than caching.
+        Each output decodes the fields it needs anew, which is faster than caching the batch.
         """
 
         def write_decoded(batch: DataFrame, token: str) -> None:
@@ -85,9 +85,13 @@ class AvroSource:
         stream = aggregate(decoded.where(DECODABLE)).unionByName(
             decoded.where(UNDECODABLE).select(dead_letter()), allowMissingColumns=True
         )
-        return start_stateful_job(stream, self.without_dead_letters(write_batch), checkpoint, interval)
+        return start_stateful_job(
+            stream, self.without_dead_letters(write_batch), checkpoint, interval
+        )
 
-    def write_checked(self, decoded: DataFrame, write: Callable[[], None], token: str | None) -> None:
+    def write_checked(
+        self, decoded: DataFrame, write: Callable[[], None], token: str | None
+    ) -> None:
         """Runs a write, and applies the rule to the undecodable among the records behind it."""
         self._write_both(dead_letters(decoded), write, token)
 

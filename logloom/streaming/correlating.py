@@ -43,7 +43,8 @@ def track_conversations(
     sessions = sessions_table(table)
 
     def write_batch(decoded: DataFrame, token: str) -> None:
-        sessions.merge(session_changes(decoded.where(DECODABLE), sessions.read(spark), silence), token)
+        changes = session_changes(decoded.where(DECODABLE), sessions.read(spark), silence)
+        sessions.merge(changes, token)
 
     return source.start(spark, MESSAGE, write_batch, checkpoint, interval)
 

@@ -45,7 +45,9 @@ def count_anagrams(
 ) -> StreamingQuery:
     """Counts the values of a string log per anagram class and publishes the running counts."""
     keys = key_by_anagram(decode_string_log(source.stream(spark))).select("key_text")
-    return _start_counting(keys, _publisher(sink), store_location(checkpoint, store), emit, interval)
+    return _start_counting(
+        keys, _publisher(sink), store_location(checkpoint, store), emit, interval
+    )
 
 
 def count_names(
@@ -92,7 +94,8 @@ def _publisher(sink: Log) -> BatchWriter:
     def write_runs(runs: DataFrame, token: str) -> None:
         keyed = runs.where("key_text IS NOT NULL")
         updates = unroll_counts(place_records(keyed, sink, [SEQUENCE], size=F.col("updates")))
-        sink.append(encode_count_log(updates).withColumn("created_at", F.current_timestamp()), token)
+        records = encode_count_log(updates).withColumn("created_at", F.current_timestamp())
+        sink.append(records, token)
 
     return write_runs
 
@@ -123,7 +126,11 @@ def hourly_names_table(path: str) -> KeyedTable:
 
 
 def count_names_hourly(
-    spark: SparkSession, source: AvroSource, table: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: AvroSource,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keeps hourly counts per name. It has no watermark: a late record always corrects its hour."""
 
@@ -142,7 +149,11 @@ def name_sketch_table(path: str) -> KeyedTable:
 
 
 def sketch_names(
-    spark: SparkSession, source: AvroSource, table: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: AvroSource,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keeps approximate name counts in a summary whose size does not depend on the names."""
     write_batch = name_sketch_table(table).merge
@@ -164,7 +175,7 @@ def resume_name_counts(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Restores an earlier deployment's counts from its changelog, once, and counts on from there."""
+    """Restores an earlier deployment's counts from its changelog, once, and goes on counting."""
     totals = resumed_names_table(table)
     restore_counts(spark, changelog, f"{table}/{_RESTORED}", token=_RESTORED)
     restored = restored_counts_table(f"{table}/{_RESTORED}").read(spark)

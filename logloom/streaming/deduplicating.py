@@ -70,7 +70,7 @@ def throttle_people(
     wait: timedelta = DAY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Passes on a correctly keyed person only if created ``wait`` after the id's last passed one."""
+    """Passes on a correctly keyed person only if created ``wait`` after the id's last pass."""
     last_passed = KeyedTable(
         f"{checkpoint}/last_passed", "key_text STRING, created_at TIMESTAMP", ("key_text",)
     )
@@ -83,7 +83,7 @@ def throttle_people(
             passed = dedup_with_expiry(candidates, wait, scratch, last_passed.read(spark))
             passed = scratch.keep(passed).withColumn("person_id", F.col("key_text"))
             sink.append(encode_avro_log(passed, PERSON), token)
-            # The waits are saved last, so a batch cut short is replayed against the waits it began with.
+            # Waits are saved last, so a batch cut short is replayed against those it began with.
             newest = passed.groupBy("key_text").agg(F.max("created_at").alias("created_at"))
             last_passed.merge(newest, token)
 

@@ -90,7 +90,7 @@ class Journal:
         return self.events.read(spark).where("event = 'stopped'").select("run", *POSITION, "cause")
 
     def progress(self, spark: SparkSession, run: str) -> DataFrame:
-        """Per partition its ``next_offset``, the end of its doubtful calls, and if a run stopped it."""
+        """Per partition: the next offset, the last doubtful call, and if a run stopped it."""
         waves = (
             self.events.read(spark)
             .where("event != 'call'")
@@ -101,7 +101,9 @@ class Journal:
                 F.max("cause").alias("cause"),
             )
         )
-        doubtful = "CASE WHEN next_offset IS NULL THEN announced WHEN cause = 'no_reply' THEN next_offset END"
+        doubtful = """CASE
+            WHEN next_offset IS NULL THEN announced
+            WHEN cause = 'no_reply' THEN next_offset END"""
         return waves.groupBy("partition_no").agg(
             F.max("next_offset").alias("next_offset"),
             F.max(F.expr(doubtful)).alias("doubtful_until"),
@@ -130,15 +132,14 @@ class Courier:
         def write_batch(records: DataFrame, token: str) -> None:
             self.deliver(records)
             with Scratch(spark) as scratch:
-                unsent = self._unsent(records.where("rec_value IS NOT NULL"), scratch)
-                self.journal.backlog.append(unsent, token)
+                self.journal.backlog.append(self._unsent(records, scratch), token)
 
         return start_job(source.stream(spark), write_batch, checkpoint, interval)
 
     def deliver(self, records: DataFrame) -> None:
         """Sends those raw records that are unsent and whose partition this run has not stopped."""
         with Scratch(records.sparkSession) as scratch:
-            due = self._unsent(records.where("rec_value IS NOT NULL"), scratch).where("NOT is_stopped")
+            due = self._unsent(records, scratch).where("NOT is_stopped")
             due = due.withColumn("stretch_no", F.expr(f"offset_no div {self.wave_size}"))
             schedule = scratch.keep(self._schedule(due))
             due = lookup_join(due, schedule, ["partition_no", "stretch_no"], "inner", POSITION)
@@ -168,13 +169,14 @@ class Courier:
         )
 
     def _unsent(self, records: DataFrame, scratch: Scratch) -> DataFrame:
+        """The records, other than tombstones, that their partition has not got past."""
         spark = records.sparkSession
         progress = self.journal.progress(spark, self.run)
         if self.journal.events.commits(spark):
             progress = scratch.keep(progress)
         return (
             lookup_join(records, progress, ["partition_no"], "left", POSITION)
-            .where("next_offset IS NULL OR offset_no >= next_offset")
+            .where("rec_value IS NOT NULL AND (next_offset IS NULL OR offset_no >= next_offset)")
             .selectExpr(
                 *records.columns,
                 "coalesce(is_stopped, false) AS is_stopped",
@@ -205,7 +207,7 @@ def post_messages(
     wave_size: int = WAVE_SIZE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Sends each message as JSON, at least once. Only status 201 is success, and nothing is retried.
+    """Sends each message as JSON, at least once. Only 201 is success, and nothing is retried.
 
     A failed call or an undecodable record stops its partition for the rest of the run, while the
     others go on. The next run begins at that very record.
@@ -235,7 +237,7 @@ def _send_task(
 def _send_partition(
     calls: Iterable[Mapping[str, Any]], send: Send, on_conflict: OnConflict
 ) -> Iterator[dict[str, Any]]:
-    """Makes one partition's calls, of which there is at least one, and yields its journal events."""
+    """Makes a partition's calls, of which there is at least one, and yields its journal events."""
     is_retry = TaskContext.get().attemptNumber() > 0
     for call in calls:
         position = {name: call[name] for name in POSITION}
@@ -247,6 +249,7 @@ def _send_partition(
 
         excused = on_conflict == "skip" or (on_conflict == "skip_repeats" and repeat)
         if status != HTTPStatus.CREATED and not (status == HTTPStatus.CONFLICT and excused):
-            yield {**position, "event": "stopped", "cause": f"status_{status}" if status else "no_reply"}
+            cause = f"status_{status}" if status else "no_reply"
+            yield {**position, "event": "stopped", "cause": cause}
             return
     yield {**position, "event": "reached", "offset_no": position["offset_no"] + 1}

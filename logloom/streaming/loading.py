@@ -1,7 +1,6 @@
 """Jobs that load a message log into a store. They differ in what they do about a known id."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.avro_logs import DECODABLE
@@ -16,7 +15,11 @@ from logloom.streaming.avro_source import AvroSource
 
 
 def append_messages(
-    spark: SparkSession, source: AvroSource, store: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: AvroSource,
+    store: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Appends every message to a table, whatever its id. Record keys are ignored."""
 
@@ -27,7 +30,11 @@ def append_messages(
 
 
 def insert_new_messages(
-    spark: SparkSession, source: AvroSource, store: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: AvroSource,
+    store: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Inserts the first message of each new id and sets the others aside, so replays are safe."""
     target = InsertOnlyStore(store)
@@ -36,7 +43,7 @@ def insert_new_messages(
         messages = flatten_messages(decoded.where(DECODABLE))
         stored_ids = narrowed(target.messages.read(spark).select("msg_id"), messages, ["msg_id"])
         new = dedup_first(messages, ["msg_id"]).join(stored_ids, "msg_id", "left_anti")
-        target.messages.append(new.withColumn("origin", F.lit("log")), token)
+        target.insert(new, token)
         inserted = target.messages.read(spark, [token]).select(*POSITION)
         target.skipped.append(messages.join(inserted, list(POSITION), "left_anti"), token)
 
@@ -44,7 +51,11 @@ def insert_new_messages(
 
 
 def insert_until_conflict(
-    spark: SparkSession, source: AvroSource, store: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: AvroSource,
+    store: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Inserts each partition's messages up to its first known id or unreadable record.
 
@@ -54,18 +65,17 @@ def insert_until_conflict(
     target = InsertOnlyStore(store)
 
     def write_batch(decoded: DataFrame, token: str) -> None:
-        # Halts are saved first and the rest follows from them, so a replay cannot meet its own rows.
+        # Halts are saved first and the rest follows from them, so no replay meets its own rows.
         halted = target.failures.read(spark)
-        halting = first_conflicts(decoded, narrowed(_taken_ids(spark, target), decoded, ["msg_id"]))
+        halting = first_conflicts(decoded, narrowed(target.taken_ids(spark), decoded, ["msg_id"]))
         target.failures.append(halting.join(halted, "partition_no", "left_anti"), token)
 
         halts = target.failures.read(spark).selectExpr("partition_no", "offset_no AS halt")
         messages = flatten_messages(decoded.where(DECODABLE))
         messages = lookup_join(messages, halts, ["partition_no"], "left", POSITION)
-        inserted = messages.where("halt IS NULL OR offset_no < halt").withColumn("origin", F.lit("log"))
         side_by_side(
             spark,
-            lambda: target.messages.append(inserted, token),
+            lambda: target.insert(messages.where("halt IS NULL OR offset_no < halt"), token),
             lambda: target.skipped.append(messages.where("offset_no >= halt"), token),
         )
 
@@ -73,7 +83,11 @@ def insert_until_conflict(
 
 
 def upsert_messages(
-    spark: SparkSession, source: AvroSource, store: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    source: AvroSource,
+    store: str,
+    checkpoint: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Merges a log into a store: a message sets its id's row and a tombstone deletes its key's."""
 
@@ -81,8 +95,3 @@ def upsert_messages(
         editable_store(store).merge(latest_changes(decoded), token)
 
     return source.start(spark, MESSAGE, write_batch, checkpoint, interval)
-
-
-def _taken_ids(spark: SparkSession, store: InsertOnlyStore) -> DataFrame:
-    seen = store.messages.read(spark).unionByName(store.skipped.read(spark), allowMissingColumns=True)
-    return seen.selectExpr("msg_id", "if(origin = 'store', 'stored_id', 'repeated_id') AS cause")

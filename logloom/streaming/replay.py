@@ -45,7 +45,9 @@ def replay_log(
         cursors = saved_positions(commits, ends).join(progress.read(spark), CURSOR, "left")
         with Scratch(spark) as scratch:
             cursors = scratch.keep(
-                cursors.selectExpr(*CURSOR, "last_offset", "coalesce(next_offset, saved_offset) AS due")
+                cursors.selectExpr(
+                    *CURSOR, "last_offset", "coalesce(next_offset, saved_offset) AS due"
+                )
             )
             offered = lookup_join(records, cursors, ["topic", "partition_no"], "inner", POSITION)
             deliveries_table(table).append(offered.where("due IS NULL OR offset_no >= due"), token)

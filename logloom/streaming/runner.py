@@ -10,7 +10,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.session import default_settings, shuffle_width
+from logloom.session import PARQUET_SETTINGS, default_settings, shuffle_width
 from logloom.workspace import Scratch
 
 # Gets a batch and a token that names it. A batch that is replayed after a stop has the same token.
@@ -34,10 +34,11 @@ def start_job(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     defaults = {
+        **PARQUET_SETTINGS,
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        # Changelogs are folded into snapshots in the background, which only a lasting job lives to see.
+        # Changelogs become snapshots in the background, which only a lasting job lives to see.
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true" if interval else "false",
     }
     with default_settings(spark, defaults):

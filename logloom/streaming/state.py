@@ -34,7 +34,7 @@ def state_size(spark: SparkSession, checkpoint: str, store: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, checkpoint: str, store: str, schema_if_empty: str) -> DataFrame:
-    """The state after the last finished batch. Spark names a value's fields after its aggregates."""
+    """The state after the last finished batch. Spark names its fields after their aggregates."""
     location = store_location(checkpoint, store)
     if not files.exists(spark, location):
         raise FileNotFoundError(f"no store named {store} under {checkpoint}")

@@ -47,7 +47,9 @@ def uppercase_people(
         upper = encode_avro_log(upper_fields(people.where(f"NOT {UNDECODABLE}")), PERSON)
         lines = audit_lines(people.where(DECODABLE))
         side_by_side(
-            spark, lambda: sink.append(upper, token), lambda: audit_table(audit).append(lines, token)
+            spark,
+            lambda: sink.append(upper, token),
+            lambda: audit_table(audit).append(lines, token),
         )
 
     return source.start(spark, PERSON, write_batch, checkpoint, interval)
@@ -67,7 +69,9 @@ def tap_people(
     def write_batch(records: DataFrame, token: str) -> None:
         lines = audit_lines(decode_avro_log(records, PERSON, registry).where(DECODABLE))
         side_by_side(
-            spark, lambda: sink.append(records, token), lambda: audit_table(audit).append(lines, token)
+            spark,
+            lambda: sink.append(records, token),
+            lambda: audit_table(audit).append(lines, token),
         )
 
     return start_job(source.stream(spark), write_batch, checkpoint, interval)

@@ -51,7 +51,7 @@ class Scratch:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def keep_numbered(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`keep`, adding a unique ``sequence_no`` that fixes an order, even of copies."""
+        """Like :meth:`keep`, adding a unique ``sequence_no`` that orders even equal rows."""
         return self.keep(rows.withColumn(SEQUENCE, F.monotonically_increasing_id()))
 
     def discard(self) -> None:
@@ -61,5 +61,5 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Keeps rows that a lazy result depends on; the table stays for as long as the shared folder."""
+    """Keeps rows that a lazy result depends on. The table lasts as long as the shared folder."""
     return Scratch(rows.sparkSession).keep(rows)

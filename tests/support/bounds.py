@@ -27,7 +27,9 @@ def approx_state_size(data, rows):
     assert [row[0] for row in rows] == ["anagrams", "names", "people"]
     for store, records, entries in rows:
         truth = naive.key_counts(data, store)
-        assert records == truth.total() and near(entries, len(truth)) and bool(entries) == bool(truth)
+        assert records == truth.total() and near(
+            entries, len(truth)
+        ) and bool(entries) == bool(truth)
 
 
 def hot_state_keys(data, rows):
@@ -43,7 +45,9 @@ def hot_state_keys(data, rows):
 def approx_weekly_senders(data, rows):
     sent = [(r.created_at // DAY, r.fields[1]) for r in data.messages if r.created_at is not None]
     days = Counter(day for day, _ in sent)
-    assert [row[:2] for row in rows] == [(naive.day_of(day * DAY), days[day]) for day in sorted(days)]
+    assert [row[:2] for row in rows] == [
+        (naive.day_of(day * DAY), days[day]) for day in sorted(days)
+    ]
     for end, (_, _, daily, weekly) in zip(sorted(days), rows):
         assert near(daily, len({sender for day, sender in sent if day == end}))
         assert near(weekly, len({sender for day, sender in sent if end - 7 < day <= end}))
@@ -68,7 +72,9 @@ def delivery_receipts(data, rows):
 
 
 def relay_message_log(data, rows):
-    assert [(*row[:2], *row[4:]) for row in rows] == [(*r.position, *naive.raw(r)) for r in data.message_log]
+    assert [(*row[:2], *row[4:]) for row in rows] == [
+        (*r.position, *naive.raw(r)) for r in data.message_log
+    ]
     for row, r in zip(rows, data.message_log):
         assert r.key is None or row[2] == wire.partition_of(r.key, 8)
     for placed in grouped(rows, lambda row: row[2]).values():
@@ -88,7 +94,9 @@ def log_traffic_forecast(data, rows):
     assert all(0 <= row[2] < math.inf for row in rows)
     if all(sum(counts[hour - 168 * back] for hour in horizon) >= 1000 for back in (1, 2, 3)):
         last_week_again = sum((counts[hour] - counts[hour - 168]) ** 2 for hour in horizon)
-        assert sum((actual - forecast) ** 2 for _, actual, forecast in rows) <= 0.9 * last_week_again
+        assert sum(
+            (actual - forecast) ** 2 for _, actual, forecast in rows
+        ) <= 0.9 * last_week_again
 
 
 def subscriber_flag_model(data, rows):
@@ -103,7 +111,9 @@ def subscriber_flag_model(data, rows):
         overall = fmean(flag for _, flag in examples)
         decades = grouped(examples, lambda example: example[0] // 10)
         shares = {decade: fmean(flag for _, flag in group) for decade, group in decades.items()}
-        by_decade = fmean((shares.get(age and age // 10, overall) - flag) ** 2 for age, flag, _ in held_out)
+        by_decade = fmean(
+            (shares.get(age and age // 10, overall) - flag) ** 2 for age, flag, _ in held_out
+        )
         assert fmean((chance - flag) ** 2 for _, flag, chance in held_out) <= 1.03 * by_decade
 
 
@@ -111,7 +121,9 @@ def abnormal_senders(data, rows):
     expected = []
     for sender, sent in grouped(data.messages, lambda r: r.fields[1]).items():
         hours = Counter(instant // HOUR for instant in naive.times_of(sent))
-        retries, recipients = len(sent) - len({r.id for r in sent}), len({r.fields[2] for r in sent})
+        retries, recipients = len(sent) - len({r.id for r in sent}), len(
+            {r.fields[2] for r in sent}
+        )
         expected.append((sender, len(sent), retries, recipients, max(hours.values(), default=0)))
     assert_same_rows((row[:5] for row in rows), expected)
     assert all(is_abnormal == bool(reasons) for *_, is_abnormal, reasons in rows)

@@ -12,7 +12,7 @@ from tests.support import bounds, naive, tables
 
 @contextmanager
 def tiny_thresholds(spark):
-    """Shrinks every size threshold, so that a few rows take the paths meant for huge, skewed data."""
+    """Shrinks every size threshold, so that a few rows take the paths meant for huge data."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordered, "BLOCK_BITS", 4)
         patch.setattr(joins, "ROWS_PER_SLICE", 3)

@@ -75,7 +75,9 @@ def cursors(data):
     """Each group's saved offset in every partition of its topics, with that partition's records."""
     commits = sorted(data.consumer_commits, key=lambda commit: commit.commit_id)
     saved = {(c.group_name, c.topic, c.partition_no): c.next_offset for c in commits}
-    for (topic, partition), records in grouped(data.records, lambda r: (r.topic, r.partition_no)).items():
+    for (topic, partition), records in grouped(
+        data.records, lambda r: (r.topic, r.partition_no)
+    ).items():
         for group in {c.group_name for c in commits if c.topic == topic}:
             yield (group, topic, partition), saved.get((group, topic, partition)), records
 
@@ -128,11 +130,17 @@ def count_by_key(data):
 
 def find_first_by_value(data):
     first = {value: (True, *r.position, r.key) for value, r in reversed(phrases(data))}
-    return [(n, *first.get(wanted, (False, None, None, None))) for n, wanted in asked(data, "phrase")]
+    return [
+        (n, *first.get(wanted, (False, None, None, None))) for n, wanted in asked(data, "phrase")
+    ]
 
 
 def decode_mixed_schema_log(data):
-    defaults = {("middlename", "string"): "", ("birth_year", "int"): -1, ("verified", "boolean"): False}
+    defaults = {
+        ("middlename", "string"): "",
+        ("birth_year", "int"): -1,
+        ("verified", "boolean"): False,
+    }
     for r in data.people:
         extra = (r.written.get(field, default) for field, default in defaults.items())
         yield *r.position, wire.schema_id_of(r.rec_value), *r.fields, *extra
@@ -183,7 +191,9 @@ def dedup_with_expiry(data):
 
 
 def person_history(data):
-    events = (r for r in data.person_log if r.key is not None and (r.key == r.id or r.rec_value is None))
+    events = (
+        r for r in data.person_log if r.key is not None and (r.key == r.id or r.rec_value is None)
+    )
     for key, records in grouped(events, lambda r: r.key).items():
         versions, current = [], None
         for r in records:
@@ -206,7 +216,9 @@ def compact_person_log(data):
 
 
 def repartition_by_name(data):
-    for partition, people in grouped(data.people, lambda r: wire.partition_of(r.fields[1], 16)).items():
+    for partition, people in grouped(
+        data.people, lambda r: wire.partition_of(r.fields[1], 16)
+    ).items():
         for offset, r in enumerate(people):
             yield *r.position, r.fields[1], partition, offset, upper_hex(r.rec_value)
 
@@ -244,7 +256,8 @@ def hourly_name_counts(data):
 
 def decode_count_log(data):
     for r in data.count_log:
-        verdict = "tombstone" if r.rec_value is None else "bad_size" if count_in(r) is None else "ok"
+        flaw = "tombstone" if r.rec_value is None else "bad_size"
+        verdict = flaw if count_in(r) is None else "ok"
         yield *r.position, r.key, verdict, count_in(r)
 
 
@@ -297,7 +310,9 @@ def state_growth_fit(data):
             continue
         x, y = zip(*((math.log(len(keys)), math.log(len(set(keys)))) for keys in so_far))
         slope, intercept = statistics.linear_regression(x, y)
-        yield store, len(x), intercept, slope, math.exp(intercept + slope * math.log(10 * len(dated)))
+        yield store, len(x), intercept, slope, math.exp(
+            intercept + slope * math.log(10 * len(dated))
+        )
 
 
 def read_json_messages(data):
@@ -309,12 +324,16 @@ def validate_messages(data):
 
 
 def ingest_messages(data):
-    return [(q.request_id, TOPIC, q.fields[0], upper_hex(frame(3, *q.fields))) for q in data.accepted]
+    return [
+        (q.request_id, TOPIC, q.fields[0], upper_hex(frame(3, *q.fields))) for q in data.accepted
+    ]
 
 
 def message_round_trip(data):
     store = {q.fields[0]: q.fields for q in reversed(data.accepted)} | data.stored
-    return [(q.request_id, *store[q.fields[0]], store[q.fields[0]] == q.fields) for q in data.accepted]
+    return [
+        (q.request_id, *store[q.fields[0]], store[q.fields[0]] == q.fields) for q in data.accepted
+    ]
 
 
 def client_rejection_rates(data):
@@ -383,7 +402,8 @@ def message_conflicts(data):
         versions = [r.fields for r in records] + ([data.stored[key]] if key in data.stored else [])
         if len(versions) > 1:
             contents = len(set(versions))
-            yield key, len(records), key in data.stored, contents, contents == 1, *records[0].position
+            first = records[0].position
+            yield key, len(records), key in data.stored, contents, contents == 1, *first
 
 
 def post_messages(data):
@@ -405,7 +425,9 @@ def enrich_messages(data):
 
 
 def conversation_sessions(data):
-    timed = sorted((r for r in data.messages if r.created_at is not None), key=lambda r: r.created_at)
+    timed = sorted(
+        (r for r in data.messages if r.created_at is not None), key=lambda r: r.created_at
+    )
     for pair, records in grouped(timed, lambda r: tuple(sorted(r.fields[1:3]))).items():
         sessions = [[records[0]]]
         for before, r in pairwise(records):
@@ -489,9 +511,13 @@ def migrate_message_schema(data):
 def schema_usage(data):
     registered = {row.schema_id: (row.subject, row.version_no) for row in data.schema_registry}
     framed = (
-        r for r in data.records if r.log_name in AVRO_LOGS and r.verdict not in ("tombstone", "bad_header")
+        r
+        for r in data.records
+        if r.log_name in AVRO_LOGS and r.verdict not in ("tombstone", "bad_header")
     )
-    for key, records in grouped(framed, lambda r: (r.log_name, wire.schema_id_of(r.rec_value))).items():
+    for key, records in grouped(
+        framed, lambda r: (r.log_name, wire.schema_id_of(r.rec_value))
+    ).items():
         seen = (extreme(times_of(records), default=None) for extreme in (min, max))
         decodable = sum(r.verdict == "ok" for r in records)
         yield *key, *registered.get(key[1], (None, None)), len(records), decodable, *seen

@@ -1,4 +1,4 @@
-"""Builds small logs and data folders. All names, messages and damaged bytes are made up for the tests."""
+"""Builds small logs and data folders. All names, messages and damage are made up for the tests."""
 
 import json
 import os
@@ -28,7 +28,20 @@ LAYOUTS = {
 }
 REGISTRY = Registry(LAYOUTS)
 
-ODD_TEXTS = ("", " ", "null", "Ann", "ann", "straße", "STRASSE", "ﬁn", "é", "é", "😀￿", 'a"\\\n\x1f\t/')
+ODD_TEXTS = (
+    "",
+    " ",
+    "null",
+    "Ann",
+    "ann",
+    "straße",
+    "STRASSE",
+    "ﬁn",
+    "é",
+    "é",
+    "😀￿",
+    'a"\\\n\x1f\t/',
+)
 ILL_FORMED = (b"\xff", b"\xfe", b"\xed\xa0\x80", b"a\xe2\x82")
 ODD_BODIES = (
     None,
@@ -71,7 +84,9 @@ def record(offset, key, value, partition=0, at=START, topic="test"):
 
 
 def person(offset, person_id, name="Ann", lastname="Lee", **where):
-    return record(offset, where.pop("key", person_id), wire.frame(1, person_id, name, lastname), **where)
+    return record(
+        offset, where.pop("key", person_id), wire.frame(1, person_id, name, lastname), **where
+    )
 
 
 def message(offset, msg_id, sender="a", to="b", text="hi", **where):
@@ -100,7 +115,12 @@ def land(folder, rows, name="text_log"):
 def write_folder(folder, tables):
     """Completes a data folder with the given tables, the test registry and empty other tables."""
     registry = [
-        (schema_id, "test-value", version, json.dumps({"fields": [{"name": n, "type": t} for n, t in layout]}))
+        (
+            schema_id,
+            "test-value",
+            version,
+            json.dumps({"fields": [{"name": n, "type": t} for n, t in layout]}),
+        )
         for version, (schema_id, layout) in enumerate(LAYOUTS.items())
     ]
     for name in SCHEMAS:
@@ -159,17 +179,27 @@ def odd_tables(seed, size=400):
 
     def count_update(step):
         total = sometimes(step // 4 + rng.randint(0, 2), (-1, -(2**63), 2**63 - 1), 0.2)
-        return sometimes(skewed(words)), sometimes(wire.count_bytes(total), (None, b"", b"123456789"))
+        return sometimes(skewed(words)), sometimes(
+            wire.count_bytes(total), (None, b"", b"123456789")
+        )
 
     def dump(number):
-        entries = [sometimes(json.dumps(rng.choice(sent)), ODD_BODIES[2:], 0.3) for _ in range(number % 5)]
+        entries = [
+            sometimes(json.dumps(rng.choice(sent)), ODD_BODIES[2:], 0.3) for _ in range(number % 5)
+        ]
         document = '{"messages": 1,\n "messages": [' + ", ".join(entries) + '], "more": {}}'
-        return number, sometimes(document, (None, document + "x", '{"messages": "[]"}', f"[{document}]"))
+        return number, sometimes(
+            document, (None, document + "x", '{"messages": "[]"}', f"[{document}]")
+        )
 
     def commit(number):
         partition, topic = rng.randrange(5), rng.choice(("messages", "people", "unheard-of"))
-        offset = sometimes((0, 2**32 - 50, 7, 1000, 0)[partition] + rng.randrange(-5, 300), chance=0.2)
-        return number, skewed(("loader", "Loader", f"rare-{number}")), topic, partition, offset, START
+        offset = sometimes(
+            (0, 2**32 - 50, 7, 1000, 0)[partition] + rng.randrange(-5, 300), chance=0.2
+        )
+        return number, skewed(
+            ("loader", "Loader", f"rare-{number}")
+        ), topic, partition, offset, START
 
     def lookup(number):
         kind, pool = rng.choice([("message", msg_ids[::-1]), ("person", ids), *(
@@ -182,20 +212,34 @@ def odd_tables(seed, size=400):
 
     chain = [(f"chain-{n}", f"c{n * 7 % 61}", f"c{(n + 1) * 7 % 61}", "next") for n in range(60)]
     stored = [
-        (key, *(sometimes(skewed(pool)) for pool in (ids, ids, ODD_TEXTS))) for key in msg_ids[size // 5 :: 2]
+        (key, *(sometimes(skewed(pool)) for pool in (ids, ids, ODD_TEXTS)))
+        for key in msg_ids[size // 5 :: 2]
     ]
     export = [
-        tuple(sometimes(skewed(pool)) for pool in (ids, ODD_TEXTS, (34, 0, 64, -(2**31)), (True, False)))
+        tuple(
+            sometimes(skewed(pool))
+            for pool in (ids, ODD_TEXTS, (34, 0, 64, -(2**31)), (True, False))
+        )
         for _ in range(size // 4)
     ]
     tables = {
-        "person_log": log("people", lambda _: keyed(skewed(ids), (1, 11, 13), name=skewed(words[:5]), lastname=sometimes("Lee", words))),
+        "person_log": log(
+            "people",
+            lambda _: keyed(
+                skewed(ids), (1, 11, 13), name=skewed(words[:5]), lastname=sometimes("Lee", words)
+            ),
+        ),
         "text_log": log("texts", lambda _: (sometimes(skewed(words)), sometimes(skewed(words)))),
         "message_log": log("messages", logged_message),
         "subscriber_log": log("subscribers", lambda _: keyed(skewed(ids), (2, -7))),
         "count_log": log("counts", count_update),
         "message_requests": [
-            (step * 3 - 9, instant(step), sometimes("app"), sometimes(json.dumps(fields), ODD_BODIES, 0.3))
+            (
+                step * 3 - 9,
+                instant(step),
+                sometimes("app"),
+                sometimes(json.dumps(fields), ODD_BODIES, 0.3),
+            )
             for step, fields in enumerate(sent)
         ],
         "message_store": [*stored, *chain, ("note", "loner", "loner", "to self")],

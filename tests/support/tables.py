@@ -12,7 +12,11 @@ import pytest
 from tests.support import wire
 
 LOGS = ("person_log", "text_log", "message_log", "subscriber_log", "count_log")
-AVRO_LOGS = {"person_log": wire.PERSON, "message_log": wire.MESSAGE, "subscriber_log": wire.SUBSCRIBER}
+AVRO_LOGS = {
+    "person_log": wire.PERSON,
+    "message_log": wire.MESSAGE,
+    "subscriber_log": wire.SUBSCRIBER,
+}
 OTHERS = (
     "schema_registry",
     "message_requests",
@@ -79,7 +83,9 @@ def load(folder):
             record.log_name, record.key = name, wire.text(record.rec_key)
             record.position = (record.partition_no, record.offset_no)
             if name in AVRO_LOGS:
-                record.verdict, record.written = wire.unframe(record.rec_value, AVRO_LOGS[name], layouts)
+                record.verdict, record.written = wire.unframe(
+                    record.rec_value, AVRO_LOGS[name], layouts
+                )
                 record.fields = tuple(record.written.get(field) for field in AVRO_LOGS[name])
                 record.id = record.fields[0]
         getattr(data, name).sort(key=lambda record: record.position)
@@ -91,7 +97,9 @@ def load(folder):
     data.records = [record for name in LOGS for record in getattr(data, name)]
     data.people = [record for record in data.person_log if record.verdict == "ok"]
     data.messages = [record for record in data.message_log if record.verdict == "ok"]
-    data.stored = {m.msg_id: (m.msg_id, m.msg_from, m.msg_to, m.msg_text) for m in data.message_store}
+    data.stored = {
+        m.msg_id: (m.msg_id, m.msg_from, m.msg_to, m.msg_text) for m in data.message_store
+    }
     return data
 
 

@@ -17,7 +17,9 @@ from tests.support.tables import rows_of
 
 def encode(spark, kind, rows):
     schema = ", ".join(f"{field.column} {field.kind}" for field in kind.fields)
-    return [row[0] for row in spark.createDataFrame(rows, schema).select(framed_value(kind)).collect()]
+    return [
+        row[0] for row in spark.createDataFrame(rows, schema).select(framed_value(kind)).collect()
+    ]
 
 
 def decode(spark, kind, values, schemas=REGISTRY):
@@ -46,7 +48,11 @@ def test_known_bytes_in_both_directions(spark, kind, fields, written):
 
 def test_numbers_and_lengths_at_every_varint_boundary(spark):
     edges = [2**bits + step for bits in (6, 13, 20, 27) for step in (-1, 0, 1)] + [0, 2**31 - 1]
-    rows = [("x" * edge if edge < 2**21 else "", "é", sign * edge, True) for edge in edges for sign in (1, -1)]
+    rows = [
+        ("x" * edge if edge < 2**21 else "", "é", sign * edge, True)
+        for edge in edges
+        for sign in (1, -1)
+    ]
     values = encode(spark, SUBSCRIBER, rows)
     assert values == [wire.frame(2, *row) for row in rows]
     assert decode(spark, SUBSCRIBER, values) == [("ok", *row) for row in rows]
@@ -83,10 +89,16 @@ def test_random_damage_reads_as_in_a_plain_decoder(spark):
     rng = random.Random(3)
     values = []
     for _ in range(5000):
-        value = bytearray(rng.choice([wire.frame(2, "é😀", "Ann", 300, True), wire.frame(-7, "t", True, 5, "n", "i")]))
+        value = bytearray(
+            rng.choice(
+                [wire.frame(2, "é😀", "Ann", 300, True), wire.frame(-7, "t", True, 5, "n", "i")]
+            )
+        )
         for _ in range(rng.randrange(3)):
             place = rng.randrange(len(value))
-            value[place : place + rng.randrange(3)] = rng.choices(b"\0\1\2\x80\xed\xff", k=rng.randrange(5))
+            value[place : place + rng.randrange(3)] = rng.choices(
+                b"\0\1\2\x80\xed\xff", k=rng.randrange(5)
+            )
         values.append(bytes(value))
     plain = (wire.unframe(value, wire.SUBSCRIBER, LAYOUTS) for value in values)
     expected = [(verdict, *map(fields.get, wire.SUBSCRIBER)) for verdict, fields in plain]
@@ -98,7 +110,10 @@ def test_a_batch_of_only_tombstones(spark):
 
 
 def test_defaults_fill_fields_that_are_absent_or_of_another_type(spark):
-    values = [wire.frame(11, "Lee", "Ann", "p1"), wire.frame(13, "1980", True, "p2", "Bo", "Ek", "M")]
+    values = [
+        wire.frame(11, "Lee", "Ann", "p1"),
+        wire.frame(13, "1980", True, "p2", "Bo", "Ek", "M"),
+    ]
     assert decode(spark, DETAILED_PERSON, values) == [
         ("ok", "p1", "Ann", "", "Lee", -1, False),
         ("ok", "p2", "Bo", "M", "Ek", -1, True),
@@ -112,7 +127,9 @@ def test_migrating_twice_changes_nothing(spark):
         return migrate_avro_log(decode_avro_log(log, PRIORITY_MESSAGE, schemas), PRIORITY_MESSAGE)
 
     once = migrate(log_frame(spark, [record(0, b"\xff", wire.frame(3, "m", "a", "b", b"\xff"))]))
-    assert rows_of(once, "rec_key", "rec_value") == [(b"\xff", wire.frame(70001, "m", "a", "b", 3, "�", False))]
+    assert rows_of(once, "rec_key", "rec_value") == [
+        (b"\xff", wire.frame(70001, "m", "a", "b", 3, "�", False))
+    ]
     assert rows_of(migrate(once)) == rows_of(once)
 
 
@@ -123,9 +140,15 @@ def test_registry_reads_annotated_types_and_refuses_nested_records(spark):
             f'{{"name": "name", "type": "string"}}, {{"name": "lastname", "type": {last_type}}}]}}'
         )
 
-    schemas = Registry.from_schemas({1: schema('"string"'), 2: schema('["null", "string"]'), 3: '"string"'})
+    schemas = Registry.from_schemas(
+        {1: schema('"string"'), 2: schema('["null", "string"]'), 3: '"string"'}
+    )
     values = [wire.frame(schema_id, "p", "Ann", "Lee") for schema_id in (1, 2, 3)]
-    assert [row[0] for row in decode(spark, PERSON, values, schemas)] == ["ok", "wrong_schema", "wrong_schema"]
+    assert [row[0] for row in decode(spark, PERSON, values, schemas)] == [
+        "ok",
+        "wrong_schema",
+        "wrong_schema",
+    ]
 
 
 def test_an_oversized_registry_is_refused(spark, monkeypatch):

@@ -16,7 +16,10 @@ def test_a_job_is_started_from_locations(spark, tmp_path, at):
         f"--strict --sink {at('calm')} --checkpoint {at('checkpoint')} --wait 120 "
         "--read-option maxFilesPerTrigger=1".split()
     )
-    assert rows_of(ParquetLog(at("calm")).read(spark), "topic", "offset_no") == [("calm", 0), ("calm", 2)]
+    assert rows_of(ParquetLog(at("calm")).read(spark), "topic", "offset_no") == [
+        ("calm", 0),
+        ("calm", 2),
+    ]
 
 
 def test_a_query_writes_its_result(spark, tmp_path, at):

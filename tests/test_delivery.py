@@ -41,7 +41,9 @@ class Delivery:
 
         source = ParquetLog(f"{folder}/source", options={"maxFilesPerTrigger": "1"})
         where = (self.journal.path, f"{folder}/checkpoint")
-        finish(post_messages(self.spark, source, registry, function_endpoint(send), *where, **settings))
+        finish(
+            post_messages(self.spark, source, registry, function_endpoint(send), *where, **settings)
+        )
 
     def received(self, partition=0):
         return Path(self.folder, f"received-{partition}").read_text()
@@ -57,7 +59,9 @@ def delivery(spark, tmp_path):
 
 def messages(ids, first_offset=0, partition=0):
     """One message per letter, landed in reverse to show that only offsets give the order."""
-    return [message(n, letter, partition=partition) for n, letter in enumerate(ids, first_offset)][::-1]
+    return [
+        message(n, letter, partition=partition) for n, letter in enumerate(ids, first_offset)
+    ][::-1]
 
 
 def test_a_partition_stops_at_a_failure_and_a_restart_begins_there(delivery):
@@ -82,7 +86,9 @@ def test_an_undecodable_record_holds_its_partition_until_its_schema_is_known(del
     assert delivery.received() == "abc"
 
 
-def test_after_a_crash_only_the_open_wave_is_repeated_and_its_conflicts_are_excused(spark, delivery):
+def test_after_a_crash_only_the_open_wave_is_repeated_and_its_conflicts_are_excused(
+    spark, delivery
+):
     delivery.land(messages("abcdef"))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         delivery.run({"d": "crash"}, wave_size=2)
@@ -90,7 +96,13 @@ def test_after_a_crash_only_the_open_wave_is_repeated_and_its_conflicts_are_excu
 
     assert delivery.received() == "abcd" + "cde"
     calls = rows_of(delivery.journal.calls(spark), "offset_no", "status_code", "possible_repeat")
-    assert calls == [(0, 201, False), (1, 201, False), (2, 409, True), (3, 201, True), (4, 409, False)]
+    assert calls == [
+        (0, 201, False),
+        (1, 201, False),
+        (2, 409, True),
+        (3, 201, True),
+        (4, 409, False),
+    ]
     assert delivery.failures() == [(0, 4, "status_409")]
 
 

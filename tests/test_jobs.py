@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logloom.batch.intake import rejects_table
 from logloom.operators.avro_logs import decode_avro_log
 from logloom.operators.counts import restore_counts
 from logloom.operators.formats import decode_count_log, decode_string_log
@@ -11,10 +12,28 @@ from logloom.schemas import MESSAGE, PERSON, REQUEST_SCHEMA
 from logloom.sinks.message_store import InsertOnlyStore
 from logloom.sources.landing import LandedTable
 from logloom.sources.logs import ParquetLog
-from logloom.streaming import correlating, counting, deduplicating, ingest, loading, replay, state, transforms
+from logloom.streaming import (
+    correlating,
+    counting,
+    deduplicating,
+    ingest,
+    loading,
+    replay,
+    state,
+    transforms,
+)
 from logloom.streaming.avro_source import AvroSource
 from logloom.streaming.runner import finish
-from tests.support.samples import REGISTRY, START, arrow_table, land, message, person, record, request
+from tests.support.samples import (
+    REGISTRY,
+    START,
+    arrow_table,
+    land,
+    message,
+    person,
+    record,
+    request,
+)
 from tests.support.tables import MINUTE, rows_of
 
 ONE_FILE_AT_A_TIME = {"maxFilesPerTrigger": "1"}
@@ -47,8 +66,12 @@ def people_in(spark, log):
 
 
 @pytest.mark.parametrize(("emit", "published"), [("each", [1, 2, 3]), ("latest", [2, 3])])
-def test_anagram_counts_rise_in_their_log_and_end_in_the_store(spark, at, log_of, sink, emit, published):
-    source = log_of([record(0, None, "magic"), record(1, None, "cigma")], [record(2, "k", "ma gic")])
+def test_anagram_counts_rise_in_their_log_and_end_in_the_store(
+    spark, at, log_of, sink, emit, published
+):
+    source = log_of(
+        [record(0, None, "magic"), record(1, None, "cigma")], [record(2, "k", "ma gic")]
+    )
     finish(counting.count_anagrams(spark, source, sink, at("checkpoint"), "words", emit))
 
     changelog = decode_count_log(sink.read(spark))
@@ -59,15 +82,21 @@ def test_anagram_counts_rise_in_their_log_and_end_in_the_store(spark, at, log_of
 
 @pytest.mark.parametrize("emit", ["each", "latest"])
 def test_name_counts_skip_tombstones_and_quarantine_damage(spark, at, avro_of, sink, emit):
-    source = avro_of([person(0, "p1"), record(1, "p1", None), record(2, "p1", "junk"), person(3, "p2")])
+    source = avro_of(
+        [person(0, "p1"), record(1, "p1", None), record(2, "p1", "junk"), person(3, "p2")]
+    )
     finish(counting.count_names(spark, source, sink, at("checkpoint"), emit=emit))
     assert rows_of(state.stored_counts(spark, at("checkpoint"), "names")) == [("Ann", 2)]
     assert set(rows_of(sink.read(spark), "rec_key")) == {(b"Ann",)}
-    assert rows_of(source.quarantined(spark), "offset_no", "rec_value", "fault") == [(2, b"junk", "bad_header")]
+    assert rows_of(source.quarantined(spark), "offset_no", "rec_value", "fault") == [
+        (2, b"junk", "bad_header")
+    ]
 
 
 def test_people_are_audited_before_they_are_upper_cased(spark, at, avro_of, sink):
-    source = avro_of([person(0, "id-1", "ann", "weiß", key="k"), record(1, "k", None), record(2, "k", "junk")])
+    source = avro_of(
+        [person(0, "id-1", "ann", "weiß", key="k"), record(1, "k", None), record(2, "k", "junk")]
+    )
     finish(transforms.uppercase_people(spark, source, sink, at("audit"), at("checkpoint")))
     assert people_in(spark, sink) == [("k", None, None, None), ("k", "ID-1", "ANN", "WEISS")]
     assert rows_of(transforms.audit_table(at("audit")).read(spark)) == [(0, 0, "id-1 ann weiß")]
@@ -76,7 +105,9 @@ def test_people_are_audited_before_they_are_upper_cased(spark, at, avro_of, sink
 
 def test_a_tap_passes_every_record_on_unchanged(spark, at, log_of, sink):
     records = [person(0, "p1"), record(1, b"\xff", None), record(2, None, "junk", at=None)]
-    finish(transforms.tap_people(spark, log_of(records), REGISTRY, sink, at("audit"), at("checkpoint")))
+    finish(
+        transforms.tap_people(spark, log_of(records), REGISTRY, sink, at("audit"), at("checkpoint"))
+    )
     assert rows_of(sink.read(spark)) == [("out", *row[1:]) for row in records]
 
 
@@ -89,11 +120,15 @@ def test_the_first_valid_person_is_kept_whatever_comes_later(spark, at, avro_of,
     source = avro_of(first_batch, [person(0, "id-1", "Later", partition=0)])
     finish(deduplicating.dedup_people(spark, source, sink, at("checkpoint")))
     assert people_in(spark, sink) == [("id-1", "id-1", "Second", "Lee")]
-    assert rows_of(state.stored_people(spark, at("checkpoint"), "people")) == [("id-1", "Second", "Lee")]
+    assert rows_of(state.stored_people(spark, at("checkpoint"), "people")) == [
+        ("id-1", "Second", "Lee")
+    ]
     assert rows_of(state.state_size(spark, at("checkpoint"), "people")) == [(1,)]
 
 
-@pytest.mark.parametrize("job", [counting.count_names, deduplicating.dedup_people, deduplicating.throttle_people])
+@pytest.mark.parametrize(
+    "job", [counting.count_names, deduplicating.dedup_people, deduplicating.throttle_people]
+)
 def test_a_strict_job_fails_on_the_first_undecodable_record(spark, at, log_of, sink, job):
     source = log_of([person(0, "p1"), record(7, "p2", "junk"), record(4, "p3", b"\0\0\0\0\1")])
     with pytest.raises(StreamingQueryException, match="bad_body at partition 0, offset 4"):
@@ -112,7 +147,11 @@ def test_undecodable_records_cannot_be_dropped_silently(sink):
 def test_stores_before_the_first_batch(spark, at, sink):
     with pytest.raises(FileNotFoundError):
         state.stored_counts(spark, at("checkpoint"), "anagrams")
-    finish(counting.count_anagrams(spark, ParquetLog(at("source")).create(spark), sink, at("checkpoint")))
+    finish(
+        counting.count_anagrams(
+            spark, ParquetLog(at("source")).create(spark), sink, at("checkpoint")
+        )
+    )
     assert rows_of(state.stored_counts(spark, at("checkpoint"), "anagrams")) == []
     assert rows_of(state.state_size(spark, at("checkpoint"), "anagrams")) == [(0,)]
 
@@ -134,23 +173,34 @@ def test_chained_jobs_keep_running_from_empty_logs(spark, at, sink, by_partition
         for job in jobs:
             job.stop()
     written = decode_string_log(sink.read(spark))
-    assert rows_of(written, "partition_no", "key_text", "value_text") == [(3, None, "MAGIC"), (3, None, "STRASSE")]
+    assert rows_of(written, "partition_no", "key_text", "value_text") == [
+        (3, None, "MAGIC"),
+        (3, None, "STRASSE"),
+    ]
 
 
 def test_a_posted_message_can_be_read_back_and_a_bad_one_is_rejected(spark, at, sink):
     posted = [request(1, "m1"), (2, START, "app", '{"to":"null"}'), request(3, "m1", "edited")]
     requests = LandedTable(land(at("requests"), posted, "message_requests"), REQUEST_SCHEMA)
-    finish(ingest.ingest_and_store(spark, requests, sink, at("rejects"), at("store"), at("checkpoint")))
+    finish(
+        ingest.ingest_and_store(spark, requests, sink, at("rejects"), at("store"), at("checkpoint"))
+    )
 
-    store, rejects = InsertOnlyStore(at("store")), ingest.rejects_table(at("rejects")).read(spark)
+    store, rejects = InsertOnlyStore(at("store")), rejects_table(at("rejects")).read(spark)
     assert rows_of(sink.read(spark), "offset_no", "rec_key") == [(0, b"m1"), (1, b"m1")]
-    assert rows_of(rejects, "status_code", "reason", "body") == [(400, "missing_id", '{"to":"null"}')]
-    assert rows_of(lookup_message(store.messages.read(spark), "m1"), *MESSAGE.columns) == [("m1", "a", "b", "hi")]
+    assert rows_of(rejects, "status_code", "reason", "body") == [
+        (400, "missing_id", '{"to":"null"}')
+    ]
+    assert rows_of(lookup_message(store.messages.read(spark), "m1"), *MESSAGE.columns) == [
+        ("m1", "a", "b", "hi")
+    ]
     assert rows_of(store.skipped.read(spark), "msg_text") == [("edited",)]
 
 
 def test_a_load_halts_at_a_repeat_and_stays_halted(spark, at, avro_of):
-    source = avro_of([message(n, "m1") for n in range(3)], [message(3, "m2"), message(0, "m3", partition=1)])
+    source = avro_of(
+        [message(n, "m1") for n in range(3)], [message(3, "m2"), message(0, "m3", partition=1)]
+    )
     finish(loading.insert_until_conflict(spark, source, at("store"), at("checkpoint")))
     store = InsertOnlyStore(at("store"))
     assert rows_of(store.messages.read(spark), "msg_id") == [("m1",), ("m3",)]
@@ -175,7 +225,10 @@ def test_a_late_message_merges_two_conversations(spark, at, avro_of):
 def test_a_new_group_catches_up_and_an_old_one_gets_nothing_twice(spark, at, log_of):
     source = log_of([record(offset, None, "x") for offset in range(3)])
     commits = [(1, "old", "test", 0, 0, START), (2, "old", "test", 0, 2, START)]
-    for checkpoint, known in (("first", commits), ("second", [*commits, (3, "new", "test", 0, 1, START)])):
+    for checkpoint, known in (
+        ("first", commits),
+        ("second", [*commits, (3, "new", "test", 0, 1, START)]),
+    ):
         saved = spark.createDataFrame(arrow_table("consumer_commits", known))
         finish(replay.replay_log(spark, source, saved, at("delivered"), at(checkpoint)))
     delivered = replay.deliveries_table(at("delivered")).read(spark)

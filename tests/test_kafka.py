@@ -24,7 +24,10 @@ def test_a_topic_is_read_from_the_start_under_its_group(spark):
     )
     records = TOPIC.stream(session)
 
-    assert (tuple(records.columns), rows_of(records)) == (LOG_COLUMNS, [("words", 3, 9, 5, b"k", b"v")])
+    assert (tuple(records.columns), rows_of(records)) == (
+        LOG_COLUMNS,
+        [("words", 3, 9, 5, b"k", b"v")],
+    )
     assert options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "words",
@@ -35,9 +38,13 @@ def test_a_topic_is_read_from_the_start_under_its_group(spark):
 
 def test_a_relay_sends_each_key_in_order_with_full_acknowledgement(spark, at, monkeypatch):
     settings, sent = {}, []
-    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **given: settings.update(given) or self)
+    monkeypatch.setattr(
+        DataFrameWriter, "options", lambda self, **given: settings.update(given) or self
+    )
     monkeypatch.setattr(DataFrameWriter, "save", lambda self: sent.extend(self._df.collect()))
-    source = ParquetLog(land(at("source"), [record(offset, "k", str(offset)) for offset in (2, 0, 1)]))
+    source = ParquetLog(
+        land(at("source"), [record(offset, "k", str(offset)) for offset in (2, 0, 1)])
+    )
     finish(relay_log(spark, source, TOPIC, at("checkpoint")))
 
     assert [(row.key, row.value) for row in sent] == [(b"k", b"0"), (b"k", b"1"), (b"k", b"2")]

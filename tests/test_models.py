@@ -18,20 +18,32 @@ def keys(spark):
 def test_distinct_estimates_are_close_and_ignore_repeats(keys):
     ((_, _, once),) = rows_of(sketches.approx_distinct_keys(keys, ["store"], "key_text"))
     repeated = keys.union(keys).repartition(3)
-    assert rows_of(sketches.approx_distinct_keys(repeated, ["store"], "key_text")) == [("all", 400_000, once)]
+    assert rows_of(sketches.approx_distinct_keys(repeated, ["store"], "key_text")) == [
+        ("all", 400_000, once)
+    ]
     assert once == pytest.approx(137_203, rel=0.03)
 
 
 def test_frequent_keys_stand_out_among_many(keys):
-    found = dict(rows_of(sketches.frequent_keys(keys, ["store"], "key_text", 0.0075), "key_text", "approx_records"))
+    found = dict(
+        rows_of(
+            sketches.frequent_keys(keys, ["store"], "key_text", 0.0075),
+            "key_text",
+            "approx_records",
+        )
+    )
     assert found == pytest.approx({"": 60_000, "warm": 2_000}, abs=200)
 
 
 def test_a_count_sketch_has_a_fixed_size_and_never_undercounts(keys):
     sketch = sketches.count_min_sketch(keys)
     assert sketch.count() <= sketches.COUNT_ROWS * sketches.COUNT_WIDTH
-    compared = sketches.estimate_counts(keys, sketch).join(keys.groupBy("key_text").count(), "key_text")
-    lowest, highest = compared.selectExpr("min(approx_count - count)", "max(approx_count - count)").first()
+    compared = sketches.estimate_counts(keys, sketch).join(
+        keys.groupBy("key_text").count(), "key_text"
+    )
+    lowest, highest = compared.selectExpr(
+        "min(approx_count - count)", "max(approx_count - count)"
+    ).first()
     assert 0 <= lowest and highest <= 200
 
 
@@ -47,7 +59,9 @@ def test_a_key_filter_is_small_and_misses_nothing(spark, tmp_path):
 def test_the_forecast_follows_growth_and_never_sees_its_horizon(spark):
     def traffic(last_week):
         per_hour = f"if(id < 504, 1 + id div 168, {last_week}) * if(id % 24 < 12, 1, 5)"
-        hours = spark.range(672).selectExpr("timestamp_seconds(id * 3600) AS created_at", f"explode(sequence(1, {per_hour}))")
+        hours = spark.range(672).selectExpr(
+            "timestamp_seconds(id * 3600) AS created_at", f"explode(sequence(1, {per_hour}))"
+        )
         return rows_of(models.forecast_traffic(hours))
 
     as_expected, surprising = traffic(last_week=4), traffic(last_week=1)
@@ -71,4 +85,8 @@ def test_runaway_senders_are_flagged_with_their_reason(spark):
         .union(sending(900, "'spammer'", "id", "id", 7200))
     )
     flagged = models.flag_abnormal_senders(messages).where("is_abnormal")
-    assert rows_of(flagged, "sender", "reasons") == [("hasty", "burst"), ("spammer", "volume,fan_out"), ("stuck", "retries")]
+    assert rows_of(flagged, "sender", "reasons") == [
+        ("hasty", "burst"),
+        ("spammer", "volume,fan_out"),
+        ("stuck", "retries"),
+    ]

@@ -26,7 +26,9 @@ def tables(spark, data_root):
 @pytest.fixture
 def plan_of(capsys, tables):
     def explained(query, mode="simple"):
-        frame = all_queries()[query](tables.spark, tables.folder) if isinstance(query, str) else query
+        frame = all_queries()[query](
+            tables.spark, tables.folder
+        ) if isinstance(query, str) else query
         frame.explain(mode)
         return capsys.readouterr().out
 
@@ -34,7 +36,8 @@ def plan_of(capsys, tables):
 
 
 @pytest.mark.parametrize(
-    "name", ["decode_text_log", "decode_count_log", "read_json_messages", "messages_to_compact_json"]
+    "name",
+    ["decode_text_log", "decode_count_log", "read_json_messages", "messages_to_compact_json"],
 )
 def test_text_count_and_json_formats_need_no_shuffle_and_no_python(plan_of, name):
     assert not re.search("Exchange|Python", plan_of(name))
@@ -54,12 +57,21 @@ def test_filters_do_not_repeat_a_json_parse_or_a_letter_sort(plan_of, tables):
 def test_scans_read_only_what_is_needed(plan_of, tables):
     assert "ReadSchema: struct<rec_value:binary>" in plan_of("count_by_name")
     assert "rec_value" not in plan_of("offset_gaps") + plan_of("late_records")
-    assert "EqualTo(partition_no,3)" in plan_of(tables.records("person_log").where("partition_no = 3"))
+    assert "EqualTo(partition_no,3)" in plan_of(
+        tables.records("person_log").where("partition_no = 3")
+    )
     assert "EqualTo(msg_id,m1)" in plan_of(lookup_message(tables.table("message_store"), "m1"))
 
 
 @pytest.mark.parametrize(
-    "name", ["dedup_drop_audit", "enrich_messages", "lost_messages", "consumer_lag", "daily_replay_offsets"]
+    "name",
+    [
+        "dedup_drop_audit",
+        "enrich_messages",
+        "lost_messages",
+        "consumer_lag",
+        "daily_replay_offsets",
+    ],
 )
 def test_large_joins_are_equi_joins(plan_of, as_if_large, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))

@@ -62,7 +62,9 @@ def test_a_grid_join_gives_every_pair_once(spark, skewed):
 
 
 def test_one_long_run_of_counts_is_spelled_out_by_all_tasks(spark):
-    run = spark.sql("SELECT 0L partition_no, 5L offset_no, 'hot' key_text, 1010L total, 1000L updates")
+    run = spark.sql(
+        "SELECT 0L partition_no, 5L offset_no, 'hot' key_text, 1010L total, 1000L updates"
+    )
     updates = unroll_counts(run)
     assert rows_of(updates, "offset_no", "count_value") == [(5 + n, 11 + n) for n in range(1000)]
     assert largest_task_share(updates) < 0.4
@@ -89,7 +91,11 @@ def test_thinning_crowded_keys_leaves_few_records_and_the_same_passes(spark):
     }
     rows = [(key, n, time) for key, times in clocks.items() for n, time in enumerate(times)]
     keys, offsets, times = zip(*rows)
-    columns = {"key_text": keys, "offset_no": offsets, "created_at": pa.array(times, pa.timestamp("us", "UTC"))}
+    columns = {
+        "key_text": keys,
+        "offset_no": offsets,
+        "created_at": pa.array(times, pa.timestamp("us", "UTC")),
+    }
     records = spark.createDataFrame(pa.table(columns)).withColumn("partition_no", F.lit(0))
 
     expected, last = [], {}

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from logloom.batch.exchanging import incomplete_table, publish_table
 from logloom.operators.formats import encode_string_log
 from logloom.operators.publishing import delivery_receipts, publish_records
-from logloom.schemas import MESSAGE, MESSAGE_SCHEMA
+from logloom.schemas import MESSAGE, MESSAGE_SCHEMA, POSITION
 from logloom.sinks import tables
 from logloom.sinks.tables import AppendTable, KeyedTable
 from logloom.sources.logs import ParquetLog
 from logloom.workspace import Scratch, new_folder
-from tests.support.samples import land, record
+from tests.support.samples import land
 from tests.support.tables import rows_of
 from tests.support.wire import partition_of
 
@@ -26,14 +26,18 @@ def test_a_token_is_written_once(spark, at):
     table.append(spark.range(2), "job-0")
     table.append(spark.range(5), "job-0")
     table.append(spark.range(1), "job-1")
-    assert rows_of(table.read(spark)) == rows_of(spark.read.parquet(table.path), "id") == [(0,), (0,), (1,)]
+    assert rows_of(table.read(spark)) == rows_of(
+        spark.read.parquet(table.path), "id"
+    ) == [(0,), (0,), (1,)]
     assert rows_of(table.read(spark, ["job-1"])) == [(0,)]
 
 
 def test_a_failed_write_adds_nothing(spark, at):
     table = AppendTable(at("table"), "id BIGINT")
     with pytest.raises(PySparkException):
-        table.append(spark.range(0, 8, 1, 4).where(F.assert_true(F.col("id") < 7).isNull()), "job-0")
+        table.append(
+            spark.range(0, 8, 1, 4).where(F.assert_true(F.col("id") < 7).isNull()), "job-0"
+        )
     assert rows_of(table.read(spark)) == []
     table.append(spark.range(1), "job-0")
     assert rows_of(spark.read.parquet(table.path), "id") == [(0,)]
@@ -53,16 +57,28 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, at, monkeypat
     assert len(list(Path(table.path, "snapshots").glob("commit=*"))) == 2
 
 
+def test_a_table_is_not_mixed_with_what_its_folder_already_holds(spark, at):
+    with pytest.raises(FileExistsError):
+        AppendTable(land(at("landed"), []), "id BIGINT").append(spark.range(1))
+
+    table = AppendTable(at("table"), "id BIGINT")
+    for _ in range(2):
+        table.create(spark.range(1), "rebuild")
+    with pytest.raises(FileExistsError):
+        table.create(spark.range(1))
+
+
 def test_later_appends_continue_each_partition(spark, at):
-    first, second = sorted("ad", key=lambda key: partition_of(key, 2))
-    assert (partition_of(first, 2), partition_of(second, 2)) == (0, 1)
-    log = ParquetLog(land(at("log"), [record(41, first, "landed")]), "greetings", partitions=2)
-    for keys in ([first, second, first], [first], [second]):
-        rows = spark.createDataFrame([(n, key, "hi") for n, key in enumerate(keys)], "n LONG, key_text STRING, value_text STRING")
-        publish_records(encode_string_log(rows), log, ["n"])
+    keys = {partition_of(key, 2): key for key in "abcd"}
+    log = ParquetLog(at("log"), "greetings", partitions=2)
+    for partitions in ([0, 1, 0], [0], [1]):
+        rows = [(n, keys[partition], "hi") for n, partition in enumerate(partitions)]
+        texts = spark.createDataFrame(rows, "n BIGINT, key_text STRING, value_text STRING")
+        publish_records(encode_string_log(texts), log, ["n"])
 
-    receipts = delivery_receipts(log.read(spark)).where("topic = 'greetings' AND written_at IS NOT NULL")
-    assert rows_of(receipts, "partition_no", "offset_no") == [(0, 42), (0, 43), (0, 44), (1, 0), (1, 1)]
+    receipts = delivery_receipts(log.read(spark)).where("written_at IS NOT NULL")
+    assert set(rows_of(receipts, "topic")) == {("greetings",)}
+    assert rows_of(receipts, *POSITION) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
 
 
 def test_incomplete_rows_are_set_aside_or_fail_the_job(spark, at):
@@ -75,7 +91,9 @@ def test_incomplete_rows_are_set_aside_or_fail_the_job(spark, at):
     for _ in range(2):
         publish_table(spark, store, MESSAGE, log, at("incomplete"), token="export")
     assert rows_of(log.read(spark), "rec_key") == [(b"1",)]
-    assert rows_of(incomplete_table(at("incomplete"), MESSAGE).read(spark)) == [("2", "a", None, None, "to")]
+    assert rows_of(incomplete_table(at("incomplete"), MESSAGE).read(spark)) == [
+        ("2", "a", None, None, "to")
+    ]
 
 
 def test_scratch_lives_in_the_shared_folder_and_removes_only_itself(spark):
