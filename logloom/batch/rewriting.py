@@ -3,15 +3,22 @@
 from pyspark.sql import SparkSession
 
 from logloom.operators import counts, history, log_upkeep
-from logloom.operators.avro_logs import DECODABLE, UNDECODABLE, decode_avro_log, migrate_avro_log
+from logloom.operators.avro_logs import (
+    DECODABLE,
+    UNDECODABLE,
+    dead_letters,
+    decode_avro_log,
+    migrate_avro_log,
+)
 from logloom.operators.formats import decode_count_log
 from logloom.operators.publishing import republish_records
 from logloom.operators.records import key_by_name
 from logloom.schemas import PERSON, POSITION, RecordType
 from logloom.sinks.tables import AppendTable
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.avro_source import AvroSource
+from logloom.workspace import Scratch
 
 
 def compact_log(spark: SparkSession, source: Log, sink: Log, token: str | None = None) -> None:
@@ -25,7 +32,7 @@ def clean_log(
     """Quarantines the records that would stop a consumer, and copies all others unchanged."""
     decoded = source.read(spark, record)
     sound = decoded.where(f"NOT {UNDECODABLE}")
-    source.write_checked(decoded, lambda: sink.append(sound, token), token)
+    source.write_checked(dead_letters(decoded), lambda: sink.append(sound, token), token)
 
 
 def migrate_log(
@@ -34,7 +41,7 @@ def migrate_log(
     """Rewrites a log under one schema, filling in defaults, so that older ones can be retired."""
     decoded = source.read(spark, record)
     migrated = migrate_avro_log(decoded, record)
-    source.write_checked(decoded, lambda: sink.append(migrated, token), token)
+    source.write_checked(dead_letters(decoded), lambda: sink.append(migrated, token), token)
 
 
 def rekey_by_name(
@@ -77,4 +84,5 @@ def build_history(
 ) -> None:
     """Turns a person log into a new table of each id's versions."""
     people = decode_avro_log(source.read(spark), PERSON, registry)
-    history_table(table).create(history.person_history(people), token)
+    with Scratch(spark) as scratch:
+        history_table(table).create(history.person_history(people, scratch), token)

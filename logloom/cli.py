@@ -20,6 +20,7 @@ from logloom.plans.listing import all_queries
 from logloom.schemas import RECORD_TYPES, REQUEST_SCHEMA, RecordType
 from logloom.session import build_session
 from logloom.sinks.endpoints import Endpoint, http_endpoint
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.kafka import KafkaTopic
 from logloom.sources.landing import LandedTable
 from logloom.sources.logs import Log, ParquetLog
@@ -34,7 +35,6 @@ from logloom.streaming import (
     replay,
     transforms,
 )
-from logloom.streaming.avro_source import AvroSource
 from logloom.streaming.runner import finish
 
 JOBS = (

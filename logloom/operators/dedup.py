@@ -22,7 +22,8 @@ def dedup_first(rows: DataFrame, key: Sequence[str], order: Sequence[str] = POSI
     if not rows.isStreaming:
         return first_per_key(rows, key, order)
     rest = [column for column in rows.columns if column not in (*key, *order)]
-    # The batch's time is saved in the checkpoint, so a replayed batch has the same one.
+    # Each batch has a time of its own, which the checkpoint saves for a replay. A key is new if all
+    # its rows so far have the same one.
     stamped = rows.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*key).agg(
         F.min(F.struct("batch_time", *order, *rest)).alias("kept"),

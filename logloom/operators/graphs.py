@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.joins import lookup_join
 from logloom.session import shuffle_width
-from logloom.workspace import Scratch
+from logloom.workspace import Scratch, materialize
 
 # Once contraction leaves no more links than this, one task resolves the rest.
 LINKS_FOR_ONE_TASK = 200_000
@@ -29,30 +29,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     first in a fresh pseudo-random order. Each step removes a constant share of the nodes whatever
     the graph's shape, so even one long chain takes a logarithmic number of steps.
     """
-    scratch = Scratch(links.sparkSession)
-    links, _ = _keep_counted(_undirected(links), scratch)
-    steps = []
-    while True:
-        leaders = scratch.keep(_choose_leaders(links, seed=len(steps)))
-        steps.append(leaders)
-        links, remaining = _keep_counted(_contract(links, leaders), scratch)
-        if remaining <= LINKS_FOR_ONE_TASK:
-            break
-
     node_type = links.schema["src"].dataType.simpleString()
-    resolved = links.coalesce(1).mapInPandas(_resolve, f"node {node_type}, component {node_type}")
-    for leaders in reversed(steps):
-        above = scratch.keep(resolved.withColumnRenamed("node", "leader"))
-        resolved = lookup_join(leaders, above, ["leader"], "left", ["node"]).selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return scratch.keep(resolved)
+    with Scratch(links.sparkSession) as scratch:
+        links, steps = scratch.keep(_undirected(links)), []
+        while not steps or links.count() > LINKS_FOR_ONE_TASK:
+            steps.append(scratch.keep(_choose_leaders(links, seed=len(steps))))
+            links = scratch.keep(_contract(links, steps[-1]))
+
+        labels = links.coalesce(1).mapInPandas(_resolve, f"node {node_type}, component {node_type}")
+        for leaders in reversed(steps):
+            above = scratch.keep(labels.withColumnRenamed("node", "leader"))
+            labels = lookup_join(leaders, above, ["leader"], "left", ["node"]).selectExpr(
+                "node", "coalesce(component, leader) AS component"
+            )
+        return materialize(labels)
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """Each ``node`` with its component's lowest node, number of nodes and number of link rows."""
-    scratch = Scratch(links.sparkSession)
-    counted = scratch.keep(links.groupBy("src", "dst").count())
+    counted = materialize(links.groupBy("src", "dst").count())
     members = connected_components(counted)
     leaving = counted.groupBy(F.col("src").alias("node")).agg(F.sum("count").alias("links"))
     groups = (
@@ -64,9 +59,8 @@ def linked_groups(links: DataFrame) -> DataFrame:
             F.sum("links").alias("links"),
         )
     )
-    return lookup_join(members, scratch.keep(groups), ["component"], "inner", ["node"]).drop(
-        "component"
-    )
+    described = lookup_join(members, materialize(groups), ["component"], "inner", ["node"])
+    return described.drop("component")
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -75,30 +69,22 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     What nodes without links hand to everyone is not passed around: it is whatever the others'
     scores lack of summing to one, which each iteration observes while it is written.
     """
-    spark = links.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(links.sparkSession) as scratch:
         weighted = scratch.keep(links.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-        nodes, node_count = _keep_counted(_nodes(weighted), scratch)
+        nodes = scratch.keep(_nodes(weighted))
+        even_share = 1 / max(nodes.count(), 1)
+        scores = nodes.withColumn("score", F.lit(even_share))
         shares = _shares(weighted, nodes).persist()
         try:
-            nothing = nodes.select("node", "slices", F.lit(0.0).alias("received"))
-            scores = nothing.withColumn("score", F.lit(1 / max(node_count, 1)))
-            holder = Scratch(spark)
             for _ in range(iterations):
-                previous, holder, passed = holder, Scratch(spark), Observation()
-                received = _pass_scores(scores, shares, nothing)
-                received = holder.keep(received.observe(passed, F.sum("received").alias("total")))
-                base = (1 - damping * (passed.get["total"] or 0)) / max(node_count, 1)
+                passed = Observation()
+                received = _pass_scores(scores, shares, nodes)
+                received = scratch.keep(received.observe(passed, F.sum("received").alias("total")))
+                base = (1 - damping * (passed.get["total"] or 0)) * even_share
                 scores = received.withColumn("score", base + damping * F.col("received"))
-                previous.discard()
         finally:
             shares.unpersist()
-    return scores.select("node", "score")
-
-
-def _keep_counted(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    kept = scratch.keep(rows)
-    return kept, kept.count()
+        return materialize(scores.select("node", "score"))
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -162,7 +148,7 @@ def _shares(weighted: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _pass_scores(scores: DataFrame, shares: DataFrame, nothing: DataFrame) -> DataFrame:
+def _pass_scores(scores: DataFrame, shares: DataFrame, nodes: DataFrame) -> DataFrame:
     senders = scores.where("slices > 0").selectExpr(
         "node AS src", "explode(sequence(0L, slices - 1)) AS slice", "score"
     )
@@ -170,7 +156,7 @@ def _pass_scores(scores: DataFrame, shares: DataFrame, nothing: DataFrame) -> Da
         "dst AS node", "0L AS slices", "score * share AS received"
     )
     return (
-        passed.unionByName(nothing)
+        passed.unionByName(nodes.selectExpr("node", "slices", "0D AS received"))
         .groupBy("node")
         .agg(F.max("slices").alias("slices"), F.sum("received").alias("received"))
     )

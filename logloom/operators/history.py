@@ -7,22 +7,23 @@ from logloom.operators.avro_logs import DECODABLE, TOMBSTONE
 from logloom.operators.ordered import block_of
 from logloom.operators.records import KEYED_BY_OWN_ID
 from logloom.schemas import POSITION
-from logloom.workspace import materialize
+from logloom.workspace import Scratch
 
 _BLOCK = ["person_id", "partition_no", "block_no"]
 _VERSION = ("person_id", "version_no", "names.*", "records", "valid_from", "valid_to", "is_current")
 
 
-def person_history(people: DataFrame) -> DataFrame:
+def person_history(people: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per version of each id in a decoded person log.
 
     In log order, a correctly keyed person opens a version unless it repeats the names before it.
     The next different person or tombstone closes it. Times are copied from those two records.
 
     Equal records are collapsed into runs within blocks of offsets. Only a block's first and last
-    run can go on in another block, so only those meet in one task, however busy an id is.
+    run can go on in another block, so only those meet in one task, however busy an id is. The
+    result reads from ``scratch``.
     """
-    runs = materialize(_runs_within_blocks(people))
+    runs = scratch.keep(_runs_within_blocks(people))
     outer = _link_across_blocks(runs.where("is_first OR is_last"))
 
     merged = (

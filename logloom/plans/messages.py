@@ -10,6 +10,7 @@ from logloom.operators.dedup import first_people
 from logloom.plans.run import Run
 from logloom.schemas import MESSAGE
 from logloom.sinks.endpoints import function_endpoint, stand_in_endpoint
+from logloom.sinks.journal import Journal
 from logloom.sinks.message_store import SEED, InsertOnlyStore, editable_store, message_list
 from logloom.sources.catalog import Catalog
 from logloom.streaming import delivery, loading
@@ -72,7 +73,7 @@ def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     source, registry = run.tables.log("message_log"), run.tables.registry
     journal = run.path("journal")
     finish(delivery.post_messages(spark, source, registry, endpoint, journal, run.checkpoint))
-    return delivery.Journal(journal).calls(spark).drop("possible_repeat")
+    return Journal(journal).calls(spark).drop("possible_repeat")
 
 
 def post_redelivery_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:

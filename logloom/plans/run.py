@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.catalog import Catalog
 from logloom.sources.logs import ParquetLog
-from logloom.streaming.avro_source import AvroSource
 from logloom.workspace import new_folder
 
 

@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logloom.schemas import LOG_SCHEMA
 from logloom.sinks.tables import AppendTable, empty_frame
@@ -62,9 +63,11 @@ class ParquetLog:
     def stream(self, spark: SparkSession) -> DataFrame:
         # Columns that name folders come last and are declared, so that a stream which starts on an
         # empty log keeps its schema when the first folder appears.
-        folders = ["commit STRING", *(f"{name} BIGINT" for name in self.table.partition_by)]
-        stored = [column for column in self.table.schema.split(", ") if column not in folders]
-        landed = LandedTable(self.path, ", ".join(stored + folders), self.options)
+        folders = ["commit", *self.table.partition_by]
+        declared = StructType.fromDDL(f"{self.table.schema}, commit STRING")
+        names = [name for name in declared.names if name not in folders] + folders
+        schema = StructType([declared[name] for name in names])
+        landed = LandedTable(self.path, schema.toDDL(), self.options)
         return landed.stream(spark).select(*self.table.columns)
 
     def create(self, spark: SparkSession) -> "ParquetLog":

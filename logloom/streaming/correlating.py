@@ -12,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.times import micros
 from logloom.operators.avro_logs import DECODABLE, decode_avro_log
+from logloom.operators.joins import narrowed
 from logloom.operators.messages import match_publications
 from logloom.operators.sessions import SESSION_KEY, SESSION_SCHEMA, session_changes
 from logloom.operators.validation import accepted_messages
 from logloom.schemas import MESSAGE, POSITION
 from logloom.sinks.tables import AppendTable, KeyedTable
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.landing import LandedTable
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.avro_source import AvroSource
+from logloom.streaming.decoding import start_decoding
 from logloom.streaming.runner import start_job
 
 _PAIRED = "request_id BIGINT, partition_no BIGINT, offset_no BIGINT, msg_id STRING"
@@ -46,7 +48,7 @@ def track_conversations(
         changes = session_changes(decoded.where(DECODABLE), sessions.read(spark), silence)
         sessions.merge(changes, token)
 
-    return source.start(spark, MESSAGE, write_batch, checkpoint, interval)
+    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
 
 
 def matches_table(path: str) -> AppendTable:
@@ -95,6 +97,7 @@ def match_requests(
         matches = pairs(new, new)
         if earlier := [other for other in arrivals.commits(spark) if other != token]:
             old = _around(arrivals.read(spark, earlier), new, max(abs(earliest), abs(latest)))
+            old = narrowed(old, new, ["msg_id"])
             matches = matches.unionByName(pairs(new, old)).unionByName(pairs(old, new))
         matches_table(table).append(matches, token)
 

@@ -22,8 +22,9 @@ from logloom.operators.records import key_by_anagram, key_by_name
 from logloom.operators.sketches import count_min_sketch
 from logloom.schemas import PERSON, POSITION
 from logloom.sinks.tables import KeyedTable
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
-from logloom.streaming.avro_source import AvroSource
+from logloom.streaming.decoding import start_aggregating, without_dead_letters
 from logloom.streaming.runner import BatchWriter, start_job, start_stateful_job
 from logloom.streaming.state import store_location
 from logloom.workspace import SEQUENCE, Scratch
@@ -61,7 +62,7 @@ def count_names(
 ) -> StreamingQuery:
     """Counts the persons of an Avro log per name and publishes the running counts."""
     keys = key_by_name(source.stream(spark, PERSON)).select("key_text", dead_letter())
-    write_runs = source.without_dead_letters(_publisher(sink))
+    write_runs = without_dead_letters(source, _publisher(sink))
     return _start_counting(keys, write_runs, store_location(checkpoint, store), emit, interval)
 
 
@@ -140,7 +141,7 @@ def count_names_hourly(
         return hours.agg(F.count("*").alias("records"))
 
     write_batch = hourly_names_table(table).merge
-    return source.start_stateful(spark, PERSON, aggregate, write_batch, checkpoint, interval)
+    return start_aggregating(spark, source, PERSON, aggregate, write_batch, checkpoint, interval)
 
 
 def name_sketch_table(path: str) -> KeyedTable:
@@ -158,7 +159,7 @@ def sketch_names(
     """Keeps approximate name counts in a summary whose size does not depend on the names."""
     write_batch = name_sketch_table(table).merge
     aggregate = _by_name(count_min_sketch)
-    return source.start_stateful(spark, PERSON, aggregate, write_batch, checkpoint, interval)
+    return start_aggregating(spark, source, PERSON, aggregate, write_batch, checkpoint, interval)
 
 
 def resumed_names_table(path: str) -> KeyedTable:
@@ -194,7 +195,7 @@ def resume_name_counts(
 
     merge(restored.withColumn("total", F.lit(0)), _RESTORED)
     aggregate = _by_name(count_by_key)
-    return source.start_stateful(spark, PERSON, aggregate, write_batch, checkpoint, interval)
+    return start_aggregating(spark, source, PERSON, aggregate, write_batch, checkpoint, interval)
 
 
 def _by_name(aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from logloom.schemas import POSITION
 from logloom.sinks.endpoints import Endpoint
+from logloom.sinks.journal import Journal
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.delivery import WAVE_SIZE, Courier, Journal
+from logloom.streaming.delivery import WAVE_SIZE, Courier
 from logloom.streaming.runner import finish
 
 

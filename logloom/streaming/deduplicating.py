@@ -13,8 +13,9 @@ from logloom.operators.expiry import dedup_with_expiry
 from logloom.operators.records import filter_key_matches_id, key_by_id, upper_fields
 from logloom.schemas import PERSON, POSITION
 from logloom.sinks.tables import KeyedTable
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
-from logloom.streaming.avro_source import AvroSource
+from logloom.streaming.decoding import start_aggregating, start_decoding
 from logloom.streaming.state import store_location
 from logloom.workspace import Scratch
 
@@ -33,7 +34,7 @@ def dedup_people(
         sink.append(encode_avro_log(key_by_id(people, PERSON), PERSON), token)
 
     location = store_location(checkpoint, store)
-    return source.start_stateful(spark, PERSON, first_people, write_batch, location, interval)
+    return start_aggregating(spark, source, PERSON, first_people, write_batch, location, interval)
 
 
 def people_per_name_table(path: str) -> KeyedTable:
@@ -59,7 +60,7 @@ def count_distinct_people(
         counts.merge(summed.agg(F.sum("people").alias("people")), token)
 
     location = store_location(checkpoint, store)
-    return source.start_stateful(spark, PERSON, first_people, write_batch, location, interval)
+    return start_aggregating(spark, source, PERSON, first_people, write_batch, location, interval)
 
 
 def throttle_people(
@@ -87,4 +88,4 @@ def throttle_people(
             newest = passed.groupBy("key_text").agg(F.max("created_at").alias("created_at"))
             last_passed.merge(newest, token)
 
-    return source.start(spark, PERSON, write_batch, f"{checkpoint}/progress", interval)
+    return start_decoding(spark, source, PERSON, write_batch, f"{checkpoint}/progress", interval)

@@ -5,111 +5,30 @@ waves instead: each wave takes a bounded stretch of every partition and is recor
 begins. That bounds both a task's size and the calls that a crash can cause to be made twice.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
-from http import HTTPStatus
-from itertools import batched, groupby
-from operator import itemgetter
-from typing import Any, Literal
 from uuid import uuid4
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.avro_logs import decode_avro_log
 from logloom.operators.formats import messages_to_json
 from logloom.operators.joins import lookup_join
-from logloom.schemas import LOG_SCHEMA, MESSAGE, POSITION
+from logloom.schemas import MESSAGE, POSITION
 from logloom.session import shuffle_width
-from logloom.sinks.endpoints import Endpoint, Send
-from logloom.sinks.tables import AppendTable
+from logloom.sinks.endpoints import Endpoint
+from logloom.sinks.journal import OUTCOME_SCHEMA, Journal
+from logloom.sinks.sending import CALL_COLUMNS, OnConflict, send_calls
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
 from logloom.streaming.runner import start_job
 from logloom.workspace import Scratch
 
-# What a 409 does: stop the partition, pass if the call may have been made before, or always pass.
-OnConflict = Literal["stop", "skip_repeats", "skip"]
-
 # A wave has about this many calls per partition, and never twice as many.
 WAVE_SIZE = 250_000
 
-_CALL_COLUMNS = ("topic", *POSITION, "msg_id", "body", "verdict", "possible_repeat")
-_EVENTS_PER_BATCH = 10_000
-_OUTCOMES = pa.schema(
-    {
-        "partition_no": pa.int64(),
-        "offset_no": pa.int64(),
-        "status_code": pa.int32(),
-        "body": pa.string(),
-        "possible_repeat": pa.bool_(),
-        "cause": pa.string(),
-        "event": pa.string(),
-    }
-)
-_OUTCOME_SCHEMA = from_arrow_schema(_OUTCOMES)
-
-
-@dataclass(frozen=True)
-class Journal:
-    """What a delivery job has done.
-
-    Per wave and partition it holds an ``announced`` event with the last offset about to be sent.
-    Then, in one atomic write, come each ``call`` and the offset that the partition ``reached`` or
-    ``stopped`` at. An announcement without that outcome marks calls that may have been made.
-    """
-
-    path: str
-
-    @property
-    def events(self) -> AppendTable:
-        schema = f"run STRING, wave STRING, {_OUTCOME_SCHEMA.toDDL()}"
-        return AppendTable(f"{self.path}/events", schema, partition_by=("event",))
-
-    @property
-    def backlog(self) -> AppendTable:
-        """The raw records that stopped partitions could not send when they arrived."""
-        return AppendTable(f"{self.path}/backlog", LOG_SCHEMA)
-
-    def record_outcomes(self, outcomes: DataFrame) -> None:
-        self.events.append(outcomes)
-
-    def calls(self, spark: SparkSession) -> DataFrame:
-        made = self.events.read(spark).where("event = 'call'")
-        return made.select(*POSITION, "status_code", "body", "possible_repeat")
-
-    def failures(self, spark: SparkSession) -> DataFrame:
-        """Where and why partitions stopped, in each ``run`` of the job."""
-        return self.events.read(spark).where("event = 'stopped'").select("run", *POSITION, "cause")
-
-    def progress(self, spark: SparkSession, run: str) -> DataFrame:
-        """Per partition: the next offset, the last doubtful call, and if a run stopped it."""
-        waves = (
-            self.events.read(spark)
-            .where("event != 'call'")
-            .groupBy("partition_no", "run", "wave")
-            .agg(
-                F.expr("max(if(event = 'announced', offset_no, NULL)) AS announced"),
-                F.expr("max(if(event != 'announced', offset_no, NULL)) AS next_offset"),
-                F.max("cause").alias("cause"),
-            )
-        )
-        doubtful = """CASE
-            WHEN next_offset IS NULL THEN announced
-            WHEN cause = 'no_reply' THEN next_offset END"""
-        return waves.groupBy("partition_no").agg(
-            F.max("next_offset").alias("next_offset"),
-            F.max(F.expr(doubtful)).alias("doubtful_until"),
-            F.bool_or(F.col("cause").isNotNull() & (F.col("run") == run)).alias("is_stopped"),
-        )
-
 
 @dataclass(frozen=True)
 class Courier:
@@ -145,7 +64,7 @@ class Courier:
             due = lookup_join(due, schedule, ["partition_no", "stretch_no"], "inner", POSITION)
 
             calls = messages_to_json(decode_avro_log(due, MESSAGE, self.registry))
-            calls = self.endpoint.prepare(calls.select(*_CALL_COLUMNS, "wave_no"))
+            calls = self.endpoint.prepare(calls.select(*CALL_COLUMNS, "wave_no"))
             waves = scratch.keep(calls, "wave_no")
             for wave_no in range(schedule.selectExpr("coalesce(max(wave_no) + 1, 0)").first()[0]):
                 wave = waves.where(F.col("wave_no") == wave_no)
@@ -190,9 +109,9 @@ class Courier:
         last = calls.groupBy("partition_no").agg(F.max("offset_no").alias("offset_no"))
         self.journal.events.append(last.withColumns({**labels, "event": F.lit("announced")}))
 
-        send_all = partial(_send_task, self.endpoint.connect, self.on_conflict)
+        send_all = partial(send_calls, self.endpoint.connect, self.on_conflict)
         apart = calls.repartition(shuffle_width(calls.sparkSession), "partition_no")
-        outcomes = apart.sortWithinPartitions(*POSITION).mapInArrow(send_all, _OUTCOME_SCHEMA)
+        outcomes = apart.sortWithinPartitions(*POSITION).mapInArrow(send_all, OUTCOME_SCHEMA)
         self.journal.record_outcomes(outcomes.withColumns(labels))
 
 
@@ -210,46 +129,8 @@ def post_messages(
     """Sends each message as JSON, at least once. Only 201 is success, and nothing is retried.
 
     A failed call or an undecodable record stops its partition for the rest of the run, while the
-    others go on. The next run begins at that very record.
+    others go on. The next run begins at that very record. A partition never goes back, so its
+    records must reach the source in the order of their offsets, batch by batch.
     """
     courier = Courier(endpoint, registry, Journal(journal), on_conflict, wave_size)
     return courier.start(spark, source, checkpoint, interval)
-
-
-def _send_task(
-    connect: Callable[[], AbstractContextManager[Send]],
-    on_conflict: OnConflict,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Sends calls sorted by position. What a stopped partition has left is never unpacked."""
-    pieces = (
-        (partition.as_py(), batch.filter(pc.equal(batch["partition_no"], partition)))
-        for batch in batches
-        for partition in batch["partition_no"].unique()
-    )
-    with connect() as send:
-        for _, of_partition in groupby(pieces, itemgetter(0)):
-            calls = (call for _, piece in of_partition for call in piece.to_pylist())
-            for events in batched(_send_partition(calls, send, on_conflict), _EVENTS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(events, _OUTCOMES)
-
-
-def _send_partition(
-    calls: Iterable[Mapping[str, Any]], send: Send, on_conflict: OnConflict
-) -> Iterator[dict[str, Any]]:
-    """Makes a partition's calls, of which there is at least one, and yields its journal events."""
-    is_retry = TaskContext.get().attemptNumber() > 0
-    for call in calls:
-        position = {name: call[name] for name in POSITION}
-        if call["verdict"] != "ok":
-            yield {**position, "event": "stopped", "cause": call["verdict"]}
-            return
-        status, repeat = send(call), is_retry or call["possible_repeat"]
-        yield {**call, "event": "call", "status_code": status, "possible_repeat": repeat}
-
-        excused = on_conflict == "skip" or (on_conflict == "skip_repeats" and repeat)
-        if status != HTTPStatus.CREATED and not (status == HTTPStatus.CONFLICT and excused):
-            cause = f"status_{status}" if status else "no_reply"
-            yield {**position, "event": "stopped", "cause": cause}
-            return
-    yield {**position, "event": "reached", "offset_no": position["offset_no"] + 1}

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.batch.intake import publish_requests
 from logloom.schemas import MESSAGE
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.landing import LandedTable
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.avro_source import AvroSource
 from logloom.streaming.loading import insert_new_messages
 from logloom.streaming.runner import finish, start_job
 

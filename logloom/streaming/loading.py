@@ -11,7 +11,8 @@ from logloom.operators.records import flatten_messages
 from logloom.schemas import MESSAGE, POSITION
 from logloom.session import side_by_side
 from logloom.sinks.message_store import InsertOnlyStore, editable_store, message_list
-from logloom.streaming.avro_source import AvroSource
+from logloom.sources.avro_source import AvroSource
+from logloom.streaming.decoding import start_decoding
 
 
 def append_messages(
@@ -26,7 +27,7 @@ def append_messages(
     def write_batch(decoded: DataFrame, token: str) -> None:
         message_list(store).append(flatten_messages(decoded.where(DECODABLE)), token)
 
-    return source.start(spark, MESSAGE, write_batch, checkpoint, interval)
+    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
 
 
 def insert_new_messages(
@@ -47,7 +48,7 @@ def insert_new_messages(
         inserted = target.messages.read(spark, [token]).select(*POSITION)
         target.skipped.append(messages.join(inserted, list(POSITION), "left_anti"), token)
 
-    return source.start(spark, MESSAGE, write_batch, checkpoint, interval)
+    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
 
 
 def insert_until_conflict(
@@ -79,7 +80,7 @@ def insert_until_conflict(
             lambda: target.skipped.append(messages.where("offset_no >= halt"), token),
         )
 
-    return source.start(spark, MESSAGE, write_batch, checkpoint, interval)
+    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
 
 
 def upsert_messages(
@@ -94,4 +95,4 @@ def upsert_messages(
     def write_batch(decoded: DataFrame, token: str) -> None:
         editable_store(store).merge(latest_changes(decoded), token)
 
-    return source.start(spark, MESSAGE, write_batch, checkpoint, interval)
+    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)

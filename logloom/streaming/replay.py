@@ -39,19 +39,22 @@ def replay_log(
     group from its start and gives the others nothing twice.
     """
     progress = group_progress_table(table)
+    # Within one checkpoint no record comes twice, so only progress from before it has to be heeded.
+    inherited = AppendTable(f"{checkpoint}/inherited", progress.schema)
+    inherited.create(progress.read(spark), "first_start")
 
     def write_batch(records: DataFrame, token: str) -> None:
         ends = records.groupBy("topic", "partition_no").agg(F.max("offset_no").alias("last_offset"))
-        cursors = saved_positions(commits, ends).join(progress.read(spark), CURSOR, "left")
+        cursors = (
+            saved_positions(commits, ends)
+            .join(inherited.read(spark), CURSOR, "left")
+            .selectExpr(*CURSOR, "last_offset", "coalesce(next_offset, saved_offset) AS due")
+        )
         with Scratch(spark) as scratch:
-            cursors = scratch.keep(
-                cursors.selectExpr(
-                    *CURSOR, "last_offset", "coalesce(next_offset, saved_offset) AS due"
-                )
-            )
+            cursors = scratch.keep(cursors)
             offered = lookup_join(records, cursors, ["topic", "partition_no"], "inner", POSITION)
             deliveries_table(table).append(offered.where("due IS NULL OR offset_no >= due"), token)
             reached = cursors.selectExpr(*CURSOR, "greatest(due, last_offset + 1) AS next_offset")
             progress.merge(reached, token)
 
-    return start_job(source.stream(spark), write_batch, checkpoint, interval)
+    return start_job(source.stream(spark), write_batch, f"{checkpoint}/progress", interval)

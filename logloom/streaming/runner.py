@@ -64,7 +64,7 @@ def start_stateful_job(
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Waits for jobs to end. If one fails, the others are stopped and its error is raised."""
+    """Waits for each job in turn. At one that failed, it stops the rest and raises the error."""
     try:
         for query in queries:
             query.awaitTermination()

@@ -14,9 +14,10 @@ from logloom.operators.records import audit_lines, upper_fields, upper_values
 from logloom.schemas import PERSON
 from logloom.session import side_by_side
 from logloom.sinks.tables import AppendTable
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.avro_source import AvroSource
+from logloom.streaming.decoding import start_decoding
 from logloom.streaming.runner import start_job
 
 
@@ -52,7 +53,7 @@ def uppercase_people(
             lambda: audit_table(audit).append(lines, token),
         )
 
-    return source.start(spark, PERSON, write_batch, checkpoint, interval)
+    return start_decoding(spark, source, PERSON, write_batch, checkpoint, interval)
 
 
 def tap_people(

@@ -8,10 +8,10 @@ from tests.support.harness import tiny_thresholds
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone that is not UTC, on which no result may depend."""
+    """A local session that retries a failed task, in a time zone on which no result may depend."""
     session = build_session(
         "logloom-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Tiny queries end before the JVM's optimizing compiler would pay off.

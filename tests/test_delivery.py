@@ -6,12 +6,14 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from logloom.sinks.endpoints import function_endpoint, http_endpoint
+from logloom.sinks.journal import Journal
 from logloom.sources.logs import ParquetLog
 from logloom.sources.registry import Registry
-from logloom.streaming.delivery import Journal, post_messages
+from logloom.streaming.delivery import post_messages
 from logloom.streaming.runner import finish
 from tests.support import wire
 from tests.support.samples import LAYOUTS, REGISTRY, land, message, record
@@ -29,15 +31,19 @@ class Delivery:
         land(self.folder / "source", records)
 
     def run(self, replies, registry=REGISTRY, **settings):
+        """``replies`` gives an id's status, or a list of one per attempt of the sending task."""
         folder = self.folder
 
         def send(call):
             msg_id = json.loads(call["body"])["id"]
             with open(folder / f"received-{call['partition_no']}", "a") as received:
                 received.write(msg_id)
-            if replies.get(msg_id) == "crash":
+            reply = replies.get(msg_id, 201)
+            if isinstance(reply, list):
+                reply = reply[TaskContext.get().attemptNumber()]
+            if reply == "crash":
                 raise RuntimeError("made-up crash")
-            return replies.get(msg_id, 201)
+            return reply
 
         source = ParquetLog(f"{folder}/source", options={"maxFilesPerTrigger": "1"})
         where = (self.journal.path, f"{folder}/checkpoint")
@@ -94,7 +100,7 @@ def test_after_a_crash_only_the_open_wave_is_repeated_and_its_conflicts_are_excu
         delivery.run({"d": "crash"}, wave_size=2)
     delivery.run({"c": 409, "e": 409}, on_conflict="skip_repeats")
 
-    assert delivery.received() == "abcd" + "cde"
+    assert delivery.received() == "abcd" + "cd" + "cde"
     calls = rows_of(delivery.journal.calls(spark), "offset_no", "status_code", "possible_repeat")
     assert calls == [
         (0, 201, False),
@@ -106,6 +112,15 @@ def test_after_a_crash_only_the_open_wave_is_repeated_and_its_conflicts_are_excu
     assert delivery.failures() == [(0, 4, "status_409")]
 
 
+def test_the_calls_of_a_lost_task_stay_doubtful_for_the_next_run(delivery):
+    delivery.land(messages("abc"))
+    delivery.run({"a": [201, 409], "c": ["crash"]})
+    assert (delivery.received(), delivery.failures()) == ("abc" + "a", [(0, 0, "status_409")])
+
+    delivery.run({"a": 409, "b": 409}, on_conflict="skip_repeats")
+    assert (delivery.received(), delivery.failures()) == ("abca" + "abc", [(0, 0, "status_409")])
+
+
 def test_conflicts_can_be_skipped_but_silence_cannot(delivery):
     delivery.land(messages("abc"))
     delivery.run({"a": 409, "b": None}, on_conflict="skip")

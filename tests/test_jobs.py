@@ -10,6 +10,7 @@ from logloom.operators.formats import decode_count_log, decode_string_log
 from logloom.operators.search import lookup_message
 from logloom.schemas import MESSAGE, PERSON, REQUEST_SCHEMA
 from logloom.sinks.message_store import InsertOnlyStore
+from logloom.sources.avro_source import AvroSource
 from logloom.sources.landing import LandedTable
 from logloom.sources.logs import ParquetLog
 from logloom.streaming import (
@@ -22,7 +23,6 @@ from logloom.streaming import (
     state,
     transforms,
 )
-from logloom.streaming.avro_source import AvroSource
 from logloom.streaming.runner import finish
 from tests.support.samples import (
     REGISTRY,
@@ -223,13 +223,18 @@ def test_a_late_message_merges_two_conversations(spark, at, avro_of):
 
 
 def test_a_new_group_catches_up_and_an_old_one_gets_nothing_twice(spark, at, log_of):
-    source = log_of([record(offset, None, "x") for offset in range(3)])
+    source = log_of(*([record(offset, None, "x")] for offset in (1, 0, 2)))
     commits = [(1, "old", "test", 0, 0, START), (2, "old", "test", 0, 2, START)]
     for checkpoint, known in (
         ("first", commits),
-        ("second", [*commits, (3, "new", "test", 0, 1, START)]),
+        ("second", [*commits, (3, "new", "test", 0, None, START)]),
     ):
         saved = spark.createDataFrame(arrow_table("consumer_commits", known))
         finish(replay.replay_log(spark, source, saved, at("delivered"), at(checkpoint)))
     delivered = replay.deliveries_table(at("delivered")).read(spark)
-    assert rows_of(delivered, "group_name", "offset_no") == [("new", 1), ("new", 2), ("old", 2)]
+    assert rows_of(delivered, "group_name", "offset_no") == [
+        ("new", 0),
+        ("new", 1),
+        ("new", 2),
+        ("old", 2),
+    ]

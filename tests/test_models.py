@@ -69,6 +69,13 @@ def test_the_forecast_follows_growth_and_never_sees_its_horizon(spark):
     assert [row[2] for row in surprising] == [row[2] for row in as_expected]
 
 
+def test_the_forecast_ignores_a_one_off_flood(spark):
+    per_hour = "explode(sequence(1, if(id = 200, 5000, 4)))"
+    hours = spark.range(672).selectExpr("timestamp_seconds(id * 3600) AS created_at", per_hour)
+    forecast = rows_of(models.forecast_traffic(hours), "forecast_records")
+    assert [records for (records,) in forecast] == pytest.approx([4] * 168)
+
+
 def test_runaway_senders_are_flagged_with_their_reason(spark):
     def sending(count, sender, msg_id, recipient, seconds_apart):
         return spark.range(count).selectExpr(

@@ -7,12 +7,16 @@ import pytest
 from logloom.operators.avro_logs import decode_avro_log, encode_avro_log
 from logloom.operators.counts import count_by_key
 from logloom.operators.formats import decode_string_log
+from logloom.operators.joins import narrowed
+from logloom.operators.messages import first_conflicts
 from logloom.operators.records import key_by_anagram, upper_fields
 from logloom.operators.search import lookup_message
 from logloom.plans.listing import all_queries
 from logloom.schemas import MESSAGE, PERSON, PRIORITY_MESSAGE, SUBSCRIBER
 from logloom.session import default_settings
+from logloom.sinks.tables import empty_frame
 from logloom.sources.catalog import Catalog
+from tests.support.tables import rows_of
 
 # The JVM interprets, and never compiles, a method with more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -54,6 +58,21 @@ def test_filters_do_not_repeat_a_json_parse_or_a_letter_sort(plan_of, tables):
     assert plan_of(anagrams).count("sort_array") == 1
 
 
+def test_repeats_of_a_key_are_cut_down_before_the_shuffle(spark, plan_of, tables):
+    taken = empty_frame(spark, "msg_id STRING, cause STRING")
+    assert "row_number(), 2, Partial" in plan_of(
+        first_conflicts(tables.decoded("message_log"), taken)
+    )
+    assert "partial_min" in plan_of("people_directory")
+
+
+def test_a_small_batch_filters_a_large_table_where_it_is_read(spark, plan_of):
+    table, batch = spark.range(5_000_000), spark.range(3)
+    assert rows_of(narrowed(table, batch, ["id"])) == [(0,), (1,), (2,)]
+    assert "BroadcastHashJoin" in plan_of(narrowed(table, batch, ["id"]))
+    assert narrowed(table, table, ["id"]) is table
+
+
 def test_scans_read_only_what_is_needed(plan_of, tables):
     assert "ReadSchema: struct<rec_value:binary>" in plan_of("count_by_name")
     assert "rec_value" not in plan_of("offset_gaps") + plan_of("late_records")

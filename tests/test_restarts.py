@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logloom.plans import run as runs
+from logloom.plans.run import Run
 from logloom.sources import files
 from logloom.sources.catalog import Catalog
 from tests.support import samples
@@ -80,7 +80,7 @@ def restarted(request, spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "rename", rename_then_crash)
-        patch.setattr(runs.Run, "__init__", work_beside_data)
+        patch.setattr(Run, "__init__", work_beside_data)
         return run_ahead(request, run_with_crashes)
 
 
