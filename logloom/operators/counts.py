@@ -27,15 +27,16 @@ def count_changelog(keyed: DataFrame, order: Sequence[str] = POSITION) -> DataFr
     return placed.withColumn("running_count", F.col("running_count") + 1)
 
 
-def unroll_counts(runs: DataFrame) -> DataFrame:
+def unroll_counts(runs: DataFrame, all_updates: int) -> DataFrame:
     """Spells out runs of count updates, one record for each.
 
     A run is the last ``updates`` counts up to a key's ``total``, at offsets from ``offset_no`` on.
-    Long runs are cut into pieces that different tasks spell out.
+    Long runs are cut into pieces that different tasks spell out. The number of tasks follows from
+    ``all_updates``, since adaptive execution would go by the size of the few runs.
     """
-    pieces = runs.withColumn(
-        "_first", F.expr(f"explode(sequence(0L, updates - 1, {UPDATES_PER_PIECE}L))")
-    ).repartition(shuffle_width(runs.sparkSession), "key_text", "_first")
+    tasks = min(all_updates // UPDATES_PER_PIECE + 1, shuffle_width(runs.sparkSession))
+    firsts = F.expr(f"explode(sequence(0L, updates - 1, {UPDATES_PER_PIECE}L))")
+    pieces = runs.withColumn("_first", firsts).repartition(tasks, "key_text", "_first")
     steps = f"sequence(_first, least(_first + {UPDATES_PER_PIECE}, updates) - 1)"
     return pieces.withColumn("_step", F.expr(f"explode({steps})")).selectExpr(
         "partition_no",

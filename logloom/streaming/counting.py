@@ -94,9 +94,10 @@ def _start_counting(
 def _publisher(sink: Log) -> BatchWriter:
     def write_runs(runs: DataFrame, token: str) -> None:
         keyed = runs.where("key_text IS NOT NULL")
-        updates = unroll_counts(place_records(keyed, sink, [SEQUENCE], size=F.col("updates")))
-        records = encode_count_log(updates).withColumn("created_at", F.current_timestamp())
-        sink.append(records, token)
+        all_updates = keyed.agg(F.sum("updates")).first()[0] or 0
+        placed = place_records(keyed, sink, [SEQUENCE], size=F.col("updates"))
+        records = encode_count_log(unroll_counts(placed, all_updates))
+        sink.append(records.withColumn("created_at", F.current_timestamp()), token)
 
     return write_runs
 

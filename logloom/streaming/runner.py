@@ -16,6 +16,7 @@ from logloom.workspace import Scratch
 # Gets a batch and a token that names it. A batch that is replayed after a stop has the same token.
 BatchWriter = Callable[[DataFrame, str], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,10 +27,21 @@ def start_job(
     """Starts a stream. Unless the session says otherwise, state is kept on disk, in RocksDB."""
     spark = stream.sparkSession
     # The id lasts as long as the checkpoint, so tokens differ between jobs that share a sink.
-    job_id = Future()
+    job_id, adaptive = Future(), spark.conf.get(_ADAPTIVE)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        # Spark plans state without adaptive execution. That is done, so the writer may use it.
+        settings = batch.sparkSession.conf
+        for_state = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, adaptive)
+        try:
+            write_batch(batch, f"{job_id.result()}-{number}")
+        finally:
+            settings.set(_ADAPTIVE, for_state)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: write_batch(batch, f"{job_id.result()}-{number}"))
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )

@@ -65,7 +65,7 @@ def test_one_long_run_of_counts_is_spelled_out_by_all_tasks(spark):
     run = spark.sql(
         "SELECT 0L partition_no, 5L offset_no, 'hot' key_text, 1010L total, 1000L updates"
     )
-    updates = unroll_counts(run)
+    updates = unroll_counts(run, 1000)
     assert rows_of(updates, "offset_no", "count_value") == [(5 + n, 11 + n) for n in range(1000)]
     assert largest_task_share(updates) < 0.4
 
