@@ -1,13 +1,17 @@
 """Lets each key pass at most once per waiting time.
 
 Whether a record passes depends on the last one that did, so a key's records have to be walked in
-order. To keep a crowded key from filling one task, its records are first summarized per minute. The
-summary bounds when each pass can happen, and records outside those bounds, which the walk would
-certainly suppress, are left out of it. The result is exact.
+order. To keep a crowded key from filling one task, its records are first summarized per short
+period. The summary bounds when each pass can happen, and records outside those bounds, which the
+walk would certainly suppress, are left out of it. The result is exact.
+
+The periods per wait grow with the square root of a key's records. Both its summary and what is
+left of its records then grow only with that root.
 """
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.times import micros, period_no
+from logloom.functions.times import micros
 from logloom.operators.joins import lookup_join
 from logloom.operators.ordered import first_per_key
 from logloom.schemas import POSITION
@@ -25,7 +29,10 @@ from logloom.workspace import Scratch
 # A key with more records than this is thinned out before the walk.
 CROWDED_RECORDS = 50_000
 
-_MINUTE = timedelta(minutes=1)
+# At least one period per minute of a day's wait.
+_MIN_PERIODS_PER_WAIT = 1440
+
+_KEY = ["key_text"]
 
 
 def dedup_with_expiry(
@@ -37,89 +44,117 @@ def dedup_with_expiry(
     passes. ``last_passed`` has those two columns for passes that came before these records. The
     result reads from ``scratch``.
     """
+    if wait <= timedelta(0):
+        raise ValueError("the wait must be positive")
     timed = scratch.keep(records.where("key_text IS NOT NULL AND created_at IS NOT NULL"))
     if last_passed is not None:
         # An earlier pass has no position, so it sorts first and passes again, starting its wait.
-        relevant = last_passed.join(timed.select("key_text").distinct(), "key_text", "left_semi")
+        relevant = last_passed.join(timed.select(*_KEY).distinct(), _KEY, "left_semi")
         timed = timed.unionByName(relevant, allowMissingColumns=True)
+    timed = timed.withColumn("_time", F.unix_micros("created_at"))
 
-    wait_micros = micros(wait)
-    ordered = (
-        thin_crowded_keys(timed, wait_micros, scratch)
-        .repartition("key_text")
-        .sortWithinPartitions("key_text", *POSITION)
-    )
-    passed = ordered.mapInArrow(lambda batches: _walk(batches, wait_micros), ordered.schema)
-    return passed.where("offset_no IS NOT NULL").select(*records.columns)
+    crowded = scratch.keep(timed.groupBy(*_KEY).count().where(F.col("count") > CROWDED_RECORDS))
+    quiet = lookup_join(timed, crowded, _KEY, "left_anti", POSITION)
+    found = [_walk(quiet, micros(wait))]
+    if not crowded.isEmpty():
+        found += _crowded_passes(timed, crowded, micros(wait), scratch)
+    passed = reduce(DataFrame.unionByName, (some.select(*records.columns) for some in found))
+    return passed.where("offset_no IS NOT NULL")
 
 
-def thin_crowded_keys(records: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
-    """Leaves out records of crowded keys that cannot pass after a wait of so many microseconds."""
-    counted = records.groupBy("key_text").count()
-    crowded = scratch.keep(counted.where(F.col("count") > CROWDED_RECORDS).drop("count"))
-    if crowded.isEmpty():
-        return records
+def _crowded_passes(
+    timed: DataFrame, crowded: DataFrame, wait: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The passes of the crowded keys, which usually come in one go.
 
-    quiet = lookup_join(records, crowded, ["key_text"], "left_anti", POSITION)
-    busy = lookup_join(records, crowded, ["key_text"], "left_semi", POSITION).withColumns(
-        {"_time": F.unix_micros("created_at"), "_minute": period_no("created_at", _MINUTE)}
-    )
-    minutes = (
-        busy.groupBy("key_text", "_minute")
-        .agg(F.min(F.struct(*POSITION, "_time")).alias("first"), F.max("_time").alias("_latest"))
+    Bounds get looser from pass to pass. Where they would let in too much, the search stops and
+    starts afresh after the last pass, whose time is then known exactly.
+    """
+    due = crowded.withColumn("_due", F.lit(None).cast("long"))
+    while True:
+        pending = lookup_join(timed, due, _KEY, "inner", POSITION)
+        pending = pending.where("_due IS NULL OR _time >= _due")
+        if pending.isEmpty():
+            return
+        passed = scratch.keep(_walk(_thin_out(pending, wait, scratch), wait))
+        yield passed
+        waits_end = (F.max("_time") + wait).alias("_due")
+        due = scratch.keep(passed.groupBy(*crowded.columns).agg(waits_end))
+
+
+def _thin_out(records: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
+    """Few enough of each key's records for one task, among them all of its first passes."""
+    period = F.expr(f"_time div ceil({wait} / greatest(sqrt(count), {_MIN_PERIODS_PER_WAIT}))")
+    records = records.withColumn("_period", period)
+    periods = (
+        records.groupBy(*_KEY, "_period")
+        .agg(
+            F.min(F.struct(*POSITION, "_time")).alias("first"),
+            F.max("_time").alias("latest"),
+            F.count("*").alias("records"),
+        )
         .selectExpr(
-            "key_text",
-            "_minute",
-            "first._time AS _opening",
-            "_latest",
-            "row_number() OVER (PARTITION BY key_text ORDER BY first) AS _arrival",
+            *_KEY,
+            "_period",
+            "first._time AS opening",
+            "latest",
+            "records",
+            "row_number() OVER (PARTITION BY key_text ORDER BY first) AS arrival",
         )
     )
-    bounds = minutes.groupBy("key_text").applyInPandas(
-        lambda summary: _possible_passes(summary, wait),
-        "key_text STRING, _minute BIGINT, _from BIGINT, _to BIGINT",
+    bounds = periods.groupBy(*_KEY).applyInPandas(
+        lambda summary: _possible_passes(summary, wait, CROWDED_RECORDS),
+        "key_text STRING, _period BIGINT, _from BIGINT, _to BIGINT",
     )
-    possible = lookup_join(busy, scratch.keep(bounds), ["key_text", "_minute"], "inner", POSITION)
-    possible = possible.where("_time BETWEEN _from AND _to").select(*records.columns)
-    return quiet.unionByName(first_per_key(possible, ["key_text", "created_at"], POSITION))
+    bounded = lookup_join(records, scratch.keep(bounds), [*_KEY, "_period"], "inner", POSITION)
+    return first_per_key(bounded.where("_time BETWEEN _from AND _to"), [*_KEY, "_time"], POSITION)
 
 
-def _possible_passes(minutes: pd.DataFrame, wait: int) -> pd.DataFrame:
-    """From one key's summary per minute, the stretch of each minute in which a record might pass.
+def _possible_passes(periods: pd.DataFrame, wait: int, budget: int) -> pd.DataFrame:
+    """From one key's summary, the stretch of each period in which a record might pass.
 
-    Only a record that is later than all before it can pass, so only minutes that open before every
-    later minute count. The next pass is no earlier than the end of the shortest possible wait, and
-    no later than the first minute that opens after the longest.
+    Only a record that is later than all before it can pass, so only periods that open before every
+    later period count. The next pass is no earlier than the end of the shortest possible wait, and
+    no later than the first opening after the longest. Passes are followed for as long as their
+    stretches cannot contain two passes, and their records fit a budget to which each pass adds the
+    square root of all.
     """
-    minutes = minutes.sort_values("_arrival")
-    minutes = minutes[minutes["_minute"] == minutes["_minute"].cummax()]
-    opening, latest = minutes["_opening"].to_numpy(), minutes["_latest"].to_numpy()
+    allowance = np.sqrt(periods["records"].sum())
+    periods = periods.sort_values("arrival")
+    periods = periods[periods["_period"] == periods["_period"].cummax()]
+    opening, latest, records = (periods[c].to_numpy() for c in ("opening", "latest", "records"))
     lowest, highest = latest + 1, opening - 1
 
     early = late = opening[0]
-    while True:
+    while late - early < wait:
         reached = slice(latest.searchsorted(early), opening.searchsorted(late, side="right"))
-        lowest[reached] = np.minimum(lowest[reached], early)
-        highest[reached] = late
+        budget += allowance - (records[reached].sum() if early < late else 0)
+        if budget < 0:
+            break
+        lowest[reached], highest[reached] = np.minimum(lowest[reached], early), late
         if early + wait > latest[-1]:
             break
         early = max(early + wait, opening[latest.searchsorted(early + wait)])
         after = opening[opening.searchsorted(late + wait) :]
         late = after[0] if len(after) else latest[-1]
-    return minutes[["key_text", "_minute"]].assign(_from=lowest, _to=highest)[lowest <= highest]
-
-
-def _walk(batches: Iterator[pa.RecordBatch], wait: int) -> Iterator[pa.RecordBatch]:
-    """Filters records sorted by key and position, holding only one batch at a time."""
-    key, due = None, 0
-    for batch in batches:
-        keys = batch["key_text"]
-        new_keys = [keys[0].as_py() != key, *np.asarray(pc.not_equal(keys[1:], keys[:-1])).tolist()]
-        times = batch["created_at"].cast(pa.int64()).to_numpy().tolist()
-        passed = []
-        for place, (is_new, time) in enumerate(zip(new_keys, times)):
-            if is_new or time >= due:
-                passed.append(place)
-                due = time + wait
-        key = keys[-1].as_py()
-        yield batch.take(np.array(passed, np.int64))
+    return periods[[*_KEY, "_period"]].assign(_from=lowest, _to=highest)[lowest <= highest]
+
+
+def _walk(records: DataFrame, wait: int) -> DataFrame:
+    """Applies the rule to each key's records in log order, holding one Arrow batch at a time."""
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, due = None, 0
+        for batch in batches:
+            keys, times = batch["key_text"], batch["_time"].to_numpy().tolist()
+            changes = np.asarray(pc.not_equal(keys[1:], keys[:-1])).tolist()
+            places = []
+            for place, (is_new, time) in enumerate(zip([keys[0].as_py() != key, *changes], times)):
+                if is_new or time >= due:
+                    places.append(place)
+                    due = time + wait
+            key = keys[-1].as_py()
+            yield batch.take(np.array(places, np.int64))
+
+    ordered = records.repartition(*_KEY).sortWithinPartitions(*_KEY, *POSITION)
+    return ordered.mapInArrow(passing, ordered.schema)

@@ -7,6 +7,7 @@ from logloom.functions import strict_json
 from logloom.operators.barrier import with_fields_of
 from logloom.schemas import MESSAGE, RecordType
 
+# The HTTP statuses with which a posted message is answered.
 ACCEPTED_STATUS = 202
 REJECTED_STATUS = 400
 

@@ -13,12 +13,13 @@ from logloom.plans import (
     messages,
     names,
     people,
+    steps,
     stores,
     texts,
     upkeep,
 )
 
-_MODULES = (texts, people, names, stores, gateway, messages, exchange, upkeep, insights)
+_MODULES = (texts, people, names, stores, gateway, messages, exchange, upkeep, insights, steps)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -14,7 +14,8 @@ from logloom.streaming.transforms import uppercase_text
 
 def decode_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the string log, with its key and value as text."""
-    return _texts(spark, data_dir).select(*POSITION, "created_at", "key_text", "value_text")
+    texts = Catalog(spark, data_dir).texts()
+    return texts.select(*POSITION, "created_at", "key_text", "value_text")
 
 
 def uppercase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +55,16 @@ def caseless_anagram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anagram_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anagram classes with at least two spellings, each with its most common one."""
-    return counts.anagram_classes(_texts(spark, data_dir))
+    return counts.anagram_classes(Catalog(spark, data_dir).texts())
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records of each key. Records without a key or value do not count."""
-    valued = _texts(spark, data_dir).where("rec_value IS NOT NULL")
+    valued = Catalog(spark, data_dir).texts().where("rec_value IS NOT NULL")
     return counts.count_by_key(valued).withColumnRenamed("total", "records")
 
 
 def find_first_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each phrase lookup, the first record in log order with exactly that value."""
-    lookups = Catalog(spark, data_dir).lookups("phrase")
-    return search.find_first_by_value(lookups, _texts(spark, data_dir))
-
-
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_string_log(Catalog(spark, data_dir).table("text_log"))
+    tables = Catalog(spark, data_dir)
+    return search.find_first_by_value(tables.lookups("phrase"), tables.texts())

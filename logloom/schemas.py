@@ -13,6 +13,8 @@ POSITION = ("partition_no", "offset_no")
 
 MESSAGE_SCHEMA = "msg_id STRING, msg_from STRING, msg_to STRING, msg_text STRING"
 MESSAGE_CONTENT = ("msg_from", "msg_to", "msg_text")
+
+# The topic that accepted messages are published to.
 MESSAGE_TOPIC = "events-message-v1"
 
 REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, client_app STRING, body STRING"
@@ -50,6 +52,7 @@ class RecordType:
         return tuple((field.name, field.kind) for field in self.fields)
 
 
+# The record types of the logs, each with its registered schema id and its fields in written order.
 PERSON = RecordType(
     1,
     (

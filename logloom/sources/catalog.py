@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.avro_logs import DECODABLE, decode_avro_log
+from logloom.operators.formats import decode_string_log
 from logloom.schemas import LOG_SCHEMA, MESSAGE, MESSAGE_SCHEMA, PERSON, REQUEST_SCHEMA, SUBSCRIBER
 from logloom.sources.landing import LandedTable
 from logloom.sources.logs import ParquetLog
@@ -60,6 +61,10 @@ class Catalog:
         """The decodable records of an Avro log."""
         return self.decoded(name).where(DECODABLE)
 
+    def texts(self) -> DataFrame:
+        """Every record of the string log, with its key and value as text."""
+        return decode_string_log(self.table("text_log"))
+
     def all_logs(self) -> DataFrame:
         """The raw records of every log, each with its ``log_name``."""
         return stack({name: self.table(name) for name in LOGS}, "log_name")

@@ -27,9 +27,8 @@ def approx_state_size(data, rows):
     assert [row[0] for row in rows] == ["anagrams", "names", "people"]
     for store, records, entries in rows:
         truth = naive.key_counts(data, store)
-        assert records == truth.total() and near(
-            entries, len(truth)
-        ) and bool(entries) == bool(truth)
+        assert records == truth.total()
+        assert near(entries, len(truth)) and bool(entries) == bool(truth)
 
 
 def hot_state_keys(data, rows):
@@ -94,9 +93,8 @@ def log_traffic_forecast(data, rows):
     assert all(0 <= row[2] < math.inf for row in rows)
     if all(sum(counts[hour - 168 * back] for hour in horizon) >= 1000 for back in (1, 2, 3)):
         last_week_again = sum((counts[hour] - counts[hour - 168]) ** 2 for hour in horizon)
-        assert sum(
-            (actual - forecast) ** 2 for _, actual, forecast in rows
-        ) <= 0.9 * last_week_again
+        error = sum((actual - forecast) ** 2 for _, actual, forecast in rows)
+        assert error <= 0.9 * last_week_again
 
 
 def subscriber_flag_model(data, rows):

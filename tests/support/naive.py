@@ -601,3 +601,42 @@ def correspondent_rank(data):
             received[to] += scores[sender] / sent[sender]
         scores = {party: 0.15 / len(parties) + 0.85 * received[party] for party in parties}
     return scores.items()
+
+
+def upper_values(data):
+    return uppercase_stream(data)
+
+
+def upper_fields(data):
+    return [(*r.position, r.key, *map(str.upper, r.fields)) for r in data.people]
+
+
+def key_by_anagram(data):
+    return [(*r.position, anagram(value), value) for value, r in phrases(data)]
+
+
+def key_by_name(data):
+    return [(*r.position, r.fields[1], *r.fields) for r in data.people]
+
+
+def key_by_id(data):
+    return [(key, *fields) for key, fields in data.stored.items()]
+
+
+def filter_key_matches_id(data):
+    return [(*r.position, *r.fields) for r in data.people if r.key == r.id]
+
+
+def flatten_messages(data):
+    return materialize_messages(data)
+
+
+def encode_string_log(data):
+    for r in data.text_log:
+        parts = (r.key, text(r.rec_value))
+        yield *r.position, *(None if part is None else upper_hex(part.encode()) for part in parts)
+
+
+def encode_count_log(data):
+    for name, total in key_counts(data, "names").items():
+        yield upper_hex(name.encode()), upper_hex(wire.count_bytes(total))

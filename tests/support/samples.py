@@ -1,9 +1,7 @@
-"""Builds small logs and data folders. All names, messages and damage are made up for the tests."""
+"""Builds small logs and data folders. All names and messages are made up for the tests."""
 
 import json
 import os
-import random
-from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +10,7 @@ import pyarrow.parquet as pq
 from logloom.sources.catalog import SCHEMAS
 from logloom.sources.registry import Registry
 from tests.support import wire
-from tests.support.tables import DAY, HOUR, MINUTE
+from tests.support.tables import DAY
 
 START = 20_000 * DAY
 
@@ -28,38 +26,6 @@ LAYOUTS = {
 }
 REGISTRY = Registry(LAYOUTS)
 
-ODD_TEXTS = (
-    "",
-    " ",
-    "null",
-    "Ann",
-    "ann",
-    "straße",
-    "STRASSE",
-    "ﬁn",
-    "é",
-    "é",
-    "😀￿",
-    'a"\\\n\x1f\t/',
-)
-ILL_FORMED = (b"\xff", b"\xfe", b"\xed\xa0\x80", b"a\xe2\x82")
-ODD_BODIES = (
-    None,
-    "",
-    "null",
-    "[]",
-    "{}",
-    '{"to":"null"}',
-    '{"id":1.50,"from":-0,"to":1E+5,"text":true}',
-    '{"id":"m1","from":"a","to":"b","text":"{x"} ',
-    '{"id":"m1","from":"a","to":"b","text":"t"}]',
-    '{"id":"m1","from":"a","to":"b","text":"t",}',
-    '{"id":[],"from":"a","to":"b","text":"t","\\u0069d":"m2"}',
-    '{"id":"m1","from":"a","to":"b","text":"t","from":null}',
-    '{"id":null,"from":"a","to":"b","text":{"a":1,"a":2}}',
-    '{"id":"m1","from":"a","to":"b","text":"t","Text":[]}',
-)
-
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "BIGINT": pa.int64(),
@@ -128,124 +94,3 @@ def write_folder(folder, tables):
         if not Path(folder, f"{name}.parquet").exists():
             pq.write_table(arrow_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
-
-
-def odd_tables(seed, size=400):
-    """Tables full of corner cases, in which one key and one partition hold a third of the rows."""
-    rng = random.Random(seed)
-
-    def skewed(pool):
-        return pool[0] if rng.random() < 1 / 3 else rng.choice(pool)
-
-    def sometimes(value, others=(None,), chance=0.08):
-        return rng.choice(others) if rng.random() < chance else value
-
-    def instant(step):
-        on_time = START + step * 10 * MINUTE + rng.choice((0, 0, 1, -1, MINUTE))
-        return sometimes(on_time, (on_time - DAY, on_time + HOUR, -HOUR - 1))
-
-    ids = [f"p{n}" for n in range(25)] + ["", "P1", "�"]
-    msg_ids = [f"m{n}" for n in range(size)] + ["", "M1", "1.50"]
-    words = ("magic", "cigma", "ma gic", *ODD_TEXTS, *ILL_FORMED, "long " * 4000)
-
-    def framed(schema_ids, **fields):
-        fallback = {"string": skewed(words), "int": rng.choice((0, 34, -(2**31), 2**31 - 1))}
-        schema_id = sometimes(rng.choice(schema_ids), (12,), 0.01)
-        values = (fields.get(n, fallback.get(t, rng.random() < 0.5)) for n, t in LAYOUTS[schema_id])
-        value = wire.frame(schema_id, *values)
-        damaged = (b"", b"\1" + value, value[:-1], value[:5] + b"\1", wire.frame(99, "x"))
-        return sometimes(sometimes(value, (None, value + b"extra")), damaged, 0.02)
-
-    def keyed(key, schema_ids, **fields):
-        return sometimes(key, (None, *ids, *ILL_FORMED)), framed(schema_ids, id=key, **fields)
-
-    def log(topic, make):
-        offsets = [count(start) for start in (0, 2**32 - 50, 7, 1000)]
-        for step in range(size):
-            partition = skewed(range(4))
-            for _ in range(sometimes(1, (2, 30))):
-                offset = next(offsets[partition])
-            yield record(offset, *make(step), partition, sometimes(instant(step)), topic)
-
-    def content(step):
-        msg_id = msg_ids[step] if step < size // 4 else skewed([msg_ids[step], *msg_ids[-6:]])
-        return {"id": msg_id, "from": skewed(ids), "to": skewed(ids[:3]), "text": skewed(ODD_TEXTS)}
-
-    sent = [content(step) for step in range(size)]
-
-    def logged_message(step):
-        fields = dict(sometimes(sent[step], [content(step)], 0.2))
-        return keyed(fields.pop("id"), (3, 14), **fields)
-
-    def count_update(step):
-        total = sometimes(step // 4 + rng.randint(0, 2), (-1, -(2**63), 2**63 - 1), 0.2)
-        return sometimes(skewed(words)), sometimes(
-            wire.count_bytes(total), (None, b"", b"123456789")
-        )
-
-    def dump(number):
-        entries = [
-            sometimes(json.dumps(rng.choice(sent)), ODD_BODIES[2:], 0.3) for _ in range(number % 5)
-        ]
-        document = '{"messages": 1,\n "messages": [' + ", ".join(entries) + '], "more": {}}'
-        return number, sometimes(
-            document, (None, document + "x", '{"messages": "[]"}', f"[{document}]")
-        )
-
-    def commit(number):
-        partition, topic = rng.randrange(5), rng.choice(("messages", "people", "unheard-of"))
-        offset = sometimes(
-            (0, 2**32 - 50, 7, 1000, 0)[partition] + rng.randrange(-5, 300), chance=0.2
-        )
-        return number, skewed(
-            ("loader", "Loader", f"rare-{number}")
-        ), topic, partition, offset, START
-
-    def lookup(number):
-        kind, pool = rng.choice([("message", msg_ids[::-1]), ("person", ids), *(
-            (kind, words[:15]) for kind in ("name", "phrase")
-        )])
-        return number, kind, sometimes(skewed(pool), (None, "absent", "�"))
-
-    def repeated(rows):
-        return rows + rows[::3]
-
-    chain = [(f"chain-{n}", f"c{n * 7 % 61}", f"c{(n + 1) * 7 % 61}", "next") for n in range(60)]
-    stored = [
-        (key, *(sometimes(skewed(pool)) for pool in (ids, ids, ODD_TEXTS)))
-        for key in msg_ids[size // 5 :: 2]
-    ]
-    export = [
-        tuple(
-            sometimes(skewed(pool))
-            for pool in (ids, ODD_TEXTS, (34, 0, 64, -(2**31)), (True, False))
-        )
-        for _ in range(size // 4)
-    ]
-    tables = {
-        "person_log": log(
-            "people",
-            lambda _: keyed(
-                skewed(ids), (1, 11, 13), name=skewed(words[:5]), lastname=sometimes("Lee", words)
-            ),
-        ),
-        "text_log": log("texts", lambda _: (sometimes(skewed(words)), sometimes(skewed(words)))),
-        "message_log": log("messages", logged_message),
-        "subscriber_log": log("subscribers", lambda _: keyed(skewed(ids), (2, -7))),
-        "count_log": log("counts", count_update),
-        "message_requests": [
-            (
-                step * 3 - 9,
-                instant(step),
-                sometimes("app"),
-                sometimes(json.dumps(fields), ODD_BODIES, 0.3),
-            )
-            for step, fields in enumerate(sent)
-        ],
-        "message_store": [*stored, *chain, ("note", "loner", "loner", "to self")],
-        "store_dumps": repeated([dump(number) for number in range(size // 4)]),
-        "subscribers": repeated(export),
-        "consumer_commits": repeated([commit(number) for number in range(size // 5)]),
-        "lookups": repeated([lookup(number) for number in range(size)]),
-    }
-    return {name: sorted(rows, key=lambda _: rng.random()) for name, rows in tables.items()}

@@ -128,7 +128,7 @@ def test_migrating_twice_changes_nothing(spark):
 
     once = migrate(log_frame(spark, [record(0, b"\xff", wire.frame(3, "m", "a", "b", b"\xff"))]))
     assert rows_of(once, "rec_key", "rec_value") == [
-        (b"\xff", wire.frame(70001, "m", "a", "b", 3, "�", False))
+        (b"\xff", wire.frame(70001, "m", "a", "b", 3, "\ufffd", False))
     ]
     assert rows_of(migrate(once)) == rows_of(once)
 

@@ -20,7 +20,7 @@ def test_anagram_keys_ignore_only_order_and_spaces(spark):
         "": "",
         "  ": "",
         "b\ta": "\tab",
-        "😁￿😀": "￿😀😁",
+        "😁\uffff😀": "\uffff😀😁",
         None: None,
     }
     assert apply(spark, anagram_key, "STRING", keys) == list(keys.values())

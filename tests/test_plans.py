@@ -30,10 +30,9 @@ def tables(spark, data_root):
 @pytest.fixture
 def plan_of(capsys, tables):
     def explained(query, mode="simple"):
-        frame = all_queries()[query](
-            tables.spark, tables.folder
-        ) if isinstance(query, str) else query
-        frame.explain(mode)
+        if isinstance(query, str):
+            query = all_queries()[query](tables.spark, tables.folder)
+        query.explain(mode)
         return capsys.readouterr().out
 
     return explained

@@ -10,6 +10,7 @@ from logloom.plans.listing import all_queries, plain_sql
 from logloom.sources.catalog import SCHEMAS
 from tests.support import samples, tables
 from tests.support.harness import check_rows, query_rows, run_ahead, tiny_thresholds
+from tests.support.odd import odd_tables
 
 WITH_SQL = sorted(file.stem for file in (resources.files("logloom.plans") / "sql").iterdir())
 
@@ -22,7 +23,7 @@ def landed(request, spark, data_root):
 
 @pytest.fixture(scope="module")
 def odd(request, spark, tmp_path_factory):
-    folder = samples.write_folder(tmp_path_factory.mktemp("odd"), samples.odd_tables(seed=1))
+    folder = samples.write_folder(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
     with tiny_thresholds(spark):
         return folder, run_ahead(request, lambda name: query_rows(spark, name, folder))
 

@@ -14,6 +14,7 @@ from logloom.sources import files
 from logloom.sources.catalog import Catalog
 from tests.support import samples
 from tests.support.harness import check_rows, query_rows, run_ahead
+from tests.support.odd import odd_tables
 
 STREAMING_QUERIES = (
     "uppercase_stream",
@@ -47,7 +48,7 @@ CRASH = "made-up crash after a commit"
 
 @pytest.fixture(scope="module")
 def restarted(request, spark, tmp_path_factory):
-    root, tables = tmp_path_factory.mktemp("restarts"), samples.odd_tables(seed=2)
+    root, tables = tmp_path_factory.mktemp("restarts"), odd_tables(seed=2)
     arriving = {name: sorted(tables.pop(name), key=lambda row: row[:3]) for name in STREAMED_TABLES}
     crashing, rename = set(), files.rename
 

@@ -26,9 +26,8 @@ def test_a_token_is_written_once(spark, at):
     table.append(spark.range(2), "job-0")
     table.append(spark.range(5), "job-0")
     table.append(spark.range(1), "job-1")
-    assert rows_of(table.read(spark)) == rows_of(
-        spark.read.parquet(table.path), "id"
-    ) == [(0,), (0,), (1,)]
+    assert rows_of(table.read(spark)) == [(0,), (0,), (1,)]
+    assert rows_of(spark.read.parquet(table.path), "id") == [(0,), (0,), (1,)]
     assert rows_of(table.read(spark, ["job-1"])) == [(0,)]
 
 
