@@ -11,6 +11,14 @@ from pyspark.sql import SparkSession
 # Spark's default form of timestamps is slower to write and has no statistics to skip files by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_SESSION_SETTINGS = {
+    **PARQUET_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    # Jobs build and compile much the same plans for every batch. These two make that cheaper.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _SETTINGS_LOCK = RLock()
 
 
@@ -21,8 +29,7 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    chosen = {"spark.sql.session.timeZone": "UTC", **PARQUET_SETTINGS, **(settings or {})}
-    return builder.config(map=chosen).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             # Tiny queries end before the JVM's optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
