@@ -4,10 +4,6 @@ Every step of either is written to the shared folder, so plans stay short and a
 one step at most.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,9 +11,6 @@ from logloom.operators.joins import lookup_join
 from logloom.session import shuffle_width
 from logloom.workspace import Scratch, materialize
 
-# Once contraction leaves no more links than this, one task resolves the rest.
-LINKS_FOR_ONE_TASK = 200_000
-
 # The links that leave one node are split into slices of about this many.
 LINKS_PER_SLICE = 50_000
 
@@ -25,18 +18,17 @@ LINKS_PER_SLICE = 50_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph, with a ``component`` that is one of its members.
 
-    The graph is contracted step by step: every node joins the neighbour, or itself, that comes
-    first in a fresh pseudo-random order. Each step removes a constant share of the nodes whatever
-    the graph's shape, so even one long chain takes a logarithmic number of steps.
+    The graph is contracted until no link remains: every node joins the neighbour, or itself, that
+    comes first in a fresh pseudo-random order. Each step removes a constant share of the nodes
+    whatever the graph's shape, so even one long chain takes a logarithmic number of steps.
     """
-    node_type = links.schema["src"].dataType.simpleString()
     with Scratch(links.sparkSession) as scratch:
-        links, steps = scratch.keep(_undirected(links)), []
-        while not steps or links.count() > LINKS_FOR_ONE_TASK:
+        links, steps = scratch.keep(links.select("src", "dst")), []
+        while not steps or not links.isEmpty():
             steps.append(scratch.keep(_choose_leaders(links, seed=len(steps))))
             links = scratch.keep(_contract(links, steps[-1]))
 
-        labels = links.coalesce(1).mapInPandas(_resolve, f"node {node_type}, component {node_type}")
+        labels = steps.pop().withColumnRenamed("leader", "component")
         for leaders in reversed(steps):
             above = scratch.keep(labels.withColumnRenamed("node", "leader"))
             labels = lookup_join(leaders, above, ["leader"], "left", ["node"]).selectExpr(
@@ -110,22 +102,6 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return _undirected(between_leaders.where("src != dst"))
 
 
-def _resolve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Labels a small graph by hooking each tree under its lowest neighbour and flattening it."""
-    parts = list(batches)
-    if not parts:
-        return
-    links = pd.concat(parts)
-    codes, nodes = pd.factorize(pd.concat([links["src"], links["dst"]]))
-    ends = codes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-
 def _nodes(weighted: DataFrame) -> DataFrame:
     """Each node with the weight it sends and the number of slices its links are split into."""
     return (

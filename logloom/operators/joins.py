@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # A key is split into slices of about this many rows.
 ROWS_PER_SLICE = 50_000
 
-# Bounds the broadcast list of crowded keys, at two numbers each. Any others are joined unsplit.
-MAX_CROWDED_KEYS = 100_000
+# A slice holds at least this share of all rows. So fewer than 100,000 keys can need more than one,
+# which bounds the broadcast list of them at two numbers each.
+MIN_SLICE_SHARE = 1e-5
 
 
 def lookup_join(
@@ -79,12 +80,11 @@ class _Slices:
         self._column = column
         # Equal keys of different types, such as 1 and 1L, must hash alike on both sides.
         self._key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+        counts = rows.groupBy(self._key_hash.alias("_key_hash")).agg(F.count("*").alias("_rows"))
+        total = counts.agg(F.sum("_rows")).scalar()
+        slices = F.ceil(F.col("_rows") / F.greatest(F.lit(ROWS_PER_SLICE), total * MIN_SLICE_SHARE))
         self._crowded = F.broadcast(
-            rows.groupBy(self._key_hash.alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-            .where("_slices > 1")
-            .orderBy(F.desc("_slices"), "_key_hash")
-            .limit(MAX_CROWDED_KEYS)
+            counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
         )
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

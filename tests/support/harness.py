@@ -18,7 +18,6 @@ def tiny_thresholds(spark):
         patch.setattr(joins, "ROWS_PER_SLICE", 3)
         patch.setattr(counts, "UPDATES_PER_PIECE", 7)
         patch.setattr(expiry, "CROWDED_RECORDS", 10)
-        patch.setattr(graphs, "LINKS_FOR_ONE_TASK", 20)
         patch.setattr(graphs, "LINKS_PER_SLICE", 3)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
