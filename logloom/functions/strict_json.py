@@ -1,9 +1,12 @@
-"""Strict JSON (RFC 8259) on top of ``from_json``.
+"""Strict JSON (RFC 8259) of any size and depth, on top of ``from_json``.
 
 On its own ``from_json`` ignores trailing characters, rewrites numbers (``1.50`` becomes ``1.5``)
 and cannot tell a nested object from a string that looks like one. So one regular expression first
 turns every string, number and boolean into a string that starts with a tag. A parsed member is then
 either tagged text, the text of a nested object or array, or null.
+
+The parser also refuses very long names and very deep values. No job asks for either, so they are
+checked in full and then emptied, which leaves every other member as it is.
 """
 
 from pyspark.sql import Column
@@ -12,32 +15,54 @@ from pyspark.sql import functions as F
 _TAG = "="
 _STRING = r'"((?:[^"\\]+|\\.?)*+)"?+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_LONG_NAME = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){1000,}+"(?=\s*+:)'
 # A bare word in the place of a member name stays bare, and so stays an error.
-_SCALAR = rf"(?s){_STRING}|({_NUMBER}|true|false)(?!\s*+:)"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SCALAR = rf"(?s){_LONG_NAME}|{_STRING}|({_NUMBER}|true|false)(?!\s*+:)"
+
+_SURROGATE = r"\\u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = rf"(?=\\u.[89abAB]..\\u.[c-fC-F]){_SURROGATE}{_SURROGATE}"
+_UP_TO_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|{_SURROGATE_PAIR}|(?!{_SURROGATE})\\.)*+){_SURROGATE}"
+
+_UNLIMITED = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
+_OPTIONS_SQL = f"map{sum(_OPTIONS.items(), ())}"
 
+# The parser reads past values of any depth, but copies out only those of up to 1,000 levels.
+_KEPT_DEPTH = 500
+_BRACKET_OR_REST = r'(?s)(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++|.'
 
-def parse_object(document: Column | str) -> Column:
-    """A document's members as a map; null unless it is exactly one JSON object.
+
+def parse_object(document: str) -> Column:
+    """The members of a column's document as a map; null unless it is exactly one JSON object.
 
     The document is parsed as the first item of an array. The second item has an untagged member,
-    which no document can contain, so finding it there proves that nothing trails the first.
+    which no document can contain, so finding it there proves that nothing trails the first. An
+    escape of half a surrogate pair reads as U+FFFD.
     """
-    tagged = F.regexp_replace(document, _SCALAR, f'"{_TAG}$1$2"')
-    pair = F.concat(F.lit("["), tagged, F.lit(',{"end":""}]'))
-    items = F.from_json(pair, "ARRAY<MAP<STRING, STRING>>", _STRICT)
-    complete = F.filter(F.array(items), lambda parsed: F.get(parsed, 1)["end"].isNotNull())
-    return F.get(F.get(complete, 0), 0)
+    repaired = f"regexp_replace({document}, r'{_UP_TO_LONE_SURROGATE}', '$1\ufffd')"
+    tagged = f"""regexp_replace({repaired}, r'{_SCALAR}', '"{_TAG}$1$2"')"""
+    members, only_checked = "MAP<STRING, STRING>", "STRUCT<end: STRING>"
+    parsed = f"""coalesce(
+        {_first_item("pair", members)},
+        CASE WHEN octet_length(pair) > {_KEPT_DEPTH}
+            AND {_first_item("pair", only_checked)} IS NOT NULL
+            THEN {_first_item(_emptied_below(_KEPT_DEPTH, "pair"), members)} END)"""
+    return F.expr(_let("pair", f"""concat('[', {tagged}, ',{{"end":""}}]')""", parsed))
 
 
 def nested_object(item: Column) -> Column:
     """The members of a member or array item; null unless it is an object."""
-    return F.when(item.startswith("{"), F.from_json(item, "MAP<STRING, STRING>"))
+    return F.when(item.startswith("{"), F.from_json(item, "MAP<STRING, STRING>", _OPTIONS))
 
 
 def nested_array(item: Column) -> Column:
     """The items of a member or array item; null unless it is an array."""
-    return F.when(item.startswith("["), F.from_json(item, "ARRAY<STRING>"))
+    return F.when(item.startswith("["), F.from_json(item, "ARRAY<STRING>", _OPTIONS))
 
 
 def member(members: str, name: str) -> Column:
@@ -60,3 +85,32 @@ def scalar_text(item: str) -> Column:
 def is_nested(item: str) -> Column:
     """Whether a member is an object or array; null if it is null."""
     return F.expr(f"NOT startswith({item}, '{_TAG}')")
+
+
+def _first_item(pair: str, item_type: str) -> str:
+    items = f"from_json({pair}, 'ARRAY<{item_type}>', {_OPTIONS_SQL})"
+    return _let("items", items, "if(get(items, 1)['end'] IS NULL, NULL, get(items, 0))")
+
+
+def _emptied_below(depth: int, text: str) -> str:
+    """Valid JSON in which the objects and arrays at some depth have lost their content."""
+    change = "CASE WHEN piece IN ('[', '{') THEN 1 WHEN piece IN (']', '}') THEN -1 ELSE 0 END"
+    edges = f"""aggregate(
+        transform(pieces, piece -> {change}),
+        struct(0 AS depth, 1 AS place, array(1) AS edges),
+        (walk, change) -> struct(
+            walk.depth + change AS depth,
+            walk.place + 1 AS place,
+            if(change != 0 AND walk.depth + greatest(change, 0) = {depth},
+                concat(walk.edges, array(walk.place)), walk.edges) AS edges),
+        walk -> concat(walk.edges, array(size(pieces))))"""
+    kept = """array_join(flatten(transform(
+        sequence(0, size(edges) - 1, 2), n -> slice(pieces, edges[n], edges[n + 1] - edges[n] + 1)
+    )), '')"""
+    pieces = f"regexp_extract_all({text}, r'{_BRACKET_OR_REST}', 0)"
+    return _let("pieces", pieces, _let("edges", edges, kept))
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """An SQL expression in which a name stands for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
