@@ -11,6 +11,11 @@ from logloom.workspace import materialize
 
 WEEK_HOURS = 168
 
+# A week's say in the trend halves with this age. With little more than one week's worth of records,
+# the floor under the weeks' variance draws the slope to zero.
+_HALF_LIFE_WEEKS = 26
+_LEAST_WEEK_VARIANCE = 0.2
+
 # Ages outside 0 to this are too odd to learn from one by one, and share the class after it.
 OLDEST_AGE = 119
 _AGE_WEIGHTS = (1 / 3, 2 / 3, 1, 2 / 3, 1 / 3)
@@ -28,8 +33,11 @@ _SENDER_TRAITS = {
 _LEAST_SPREAD = 0.35
 
 
-def forecast_traffic(log: DataFrame, history_weeks: int = 3) -> DataFrame:
-    """The log's last 168 hours, each with its records and a forecast made from the weeks before."""
+def forecast_traffic(log: DataFrame) -> DataFrame:
+    """The log's last 168 hours, each with its records and a forecast made from all hours before.
+
+    The forecast is the trend of the weekly totals, shared out over the hours of a week.
+    """
     hourly = materialize(
         log.where("created_at IS NOT NULL")
         .groupBy(period_no("created_at", HOUR).alias("hour_no"))
@@ -37,11 +45,15 @@ def forecast_traffic(log: DataFrame, history_weeks: int = 3) -> DataFrame:
     )
     last_hour = hourly.agg(F.max("hour_no")).first()[0]
     start, end = (0, 0) if last_hour is None else (last_hour + 1 - WEEK_HOURS, last_hour + 1)
-    first = start - history_weeks * WEEK_HOURS
 
-    counts = dict(hourly.where(F.col("hour_no").between(first, start - 1)).collect())
-    history = np.array([counts.get(hour, 0) for hour in range(first, start)], float)
-    forecast = _next_week(history.reshape(history_weeks, WEEK_HOURS), first_hour_of_day=start % 24)
+    history = hourly.where(F.col("hour_no") < start).selectExpr(
+        f"floor((hour_no - {start}) / {WEEK_HOURS}) AS week_no",
+        f"pmod(hour_no - {start}, {WEEK_HOURS}) AS slot",
+        "actual_records AS records",
+    )
+    history = materialize(_without_floods(history))
+    shares = _hourly_shares(history, first_hour_of_day=start % 24)
+    forecast = _next_weekly_total(history, shares) * shares
 
     horizon = log.sparkSession.range(start, end, numPartitions=1).toDF("hour_no")
     return horizon.join(hourly, "hour_no", "left").select(
@@ -51,25 +63,53 @@ def forecast_traffic(log: DataFrame, history_weeks: int = 3) -> DataFrame:
     )
 
 
-def _next_week(weeks: np.ndarray, first_hour_of_day: int) -> np.ndarray:
-    """The weekly totals' straight-line trend, shared out over the hours of a week.
+def _without_floods(history: DataFrame) -> DataFrame:
+    """An hour far above what is usual for its week and its place in it counts as that."""
+    level = "median(records) OVER (PARTITION BY week_no) AS level"
+    usual = "level * median(records / level) OVER (PARTITION BY slot) AS usual"
+    calmed = "if(records > 2 * usual + 5 * sqrt(usual + 1), usual, records) AS records"
+    compared = history.selectExpr("*", level).selectExpr("*", usual)
+    return compared.selectExpr("week_no", "slot", calmed)
+
+
+def _hourly_shares(history: DataFrame, first_hour_of_day: int) -> np.ndarray:
+    """Each hour's share of a week.
 
-    An hour's share is half its own past share, which is noisy, and half that of its weekday times
-    that of its time of day, which is smooth. Weeks before the log began are left out, and so are
-    one-off floods: an hour far above its median over the weeks counts as that median.
+    It is half its own past share, which is noisy, and half that of its weekday times that of its
+    time of day, which is smooth.
     """
-    weeks = weeks[weeks.sum(axis=1).cumsum() > 0]
-    if not len(weeks):
-        return np.zeros(WEEK_HOURS)
-    usual = np.median(weeks, axis=0)
-    weeks = np.where(weeks > 2 * usual + 5 * np.sqrt(usual + 1), usual, weeks)
-    totals = weeks.sum(axis=1)
-    trend = np.polyfit(np.arange(len(totals)), totals, deg=min(1, len(totals) - 1))
-    level = max(np.polyval(trend, len(totals)), 0.0)
-
-    own = np.roll(weeks.sum(axis=0) / max(totals.sum(), 1), first_hour_of_day).reshape(7, 24)
+    sums = np.zeros(WEEK_HOURS)
+    for slot, records in history.groupBy("slot").sum("records").collect():
+        sums[slot] = records
+    own = np.roll(sums / max(sums.sum(), 1), first_hour_of_day).reshape(7, 24)
     smooth = np.outer(own.sum(axis=1), own.sum(axis=0))
-    return level * np.roll(((own + smooth) / 2).ravel(), -first_hour_of_day)
+    return np.roll(((own + smooth) / 2).ravel(), -first_hour_of_day)
+
+
+def _next_weekly_total(history: DataFrame, shares: np.ndarray) -> float:
+    """The value at week 0 of a weighted straight line through the totals of all earlier weeks.
+
+    A log may begin in mid-week, so each week's total is scaled up from its first busy hour on. A
+    week weighs by its records, by how much of it was seen and by its age, which keeps a few stray
+    timestamps from bending the line.
+    """
+    typical = "percentile(records, 0.5, bigint(ceil(records))) OVER (PARTITION BY week_no)"
+    weeks = (
+        history.selectExpr("*", f"4 * records >= {typical} AS busy")
+        .selectExpr("*", "min(if(busy, slot, NULL)) OVER (PARTITION BY week_no) AS opening")
+        .groupBy("week_no", _pick(shares[::-1].cumsum()[::-1], F.col("opening")).alias("seen"))
+        .agg(F.expr("sum(if(slot >= opening, records, 0)) AS records"))
+        .selectExpr(
+            "week_no AS x",
+            "records / seen AS y",
+            f"records * seen * pow(2, week_no / {_HALF_LIFE_WEEKS}) AS weight",
+        )
+    )
+    terms = ("x", "y", "x * x", "x * y")
+    means = (f"try_divide(sum(weight * {term}), sum(weight))" for term in terms)
+    x, y, xx, xy = (mean or 0.0 for mean in weeks.selectExpr(*means).first())
+    slope = (xy - x * y) / max(xx - x * x, _LEAST_WEEK_VARIANCE)
+    return max(y - slope * x, 0.0)
 
 
 def fit_key_growth(keys: DataFrame, group: str, key: str, factor: float = 10.0) -> DataFrame:

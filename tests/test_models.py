@@ -69,6 +69,24 @@ def test_the_forecast_follows_growth_and_never_sees_its_horizon(spark):
     assert [row[2] for row in surprising] == [row[2] for row in as_expected]
 
 
+def test_every_earlier_week_has_a_say_in_the_forecast(spark):
+    def forecast(early_factor):
+        per_hour = f"explode(sequence(1, if(id < 6 * 168, 2 * {early_factor}, 6)))"
+        hours = spark.range(1848).selectExpr("timestamp_seconds(id * 3600) AS created_at", per_hour)
+        return models.forecast_traffic(hours).agg(F.avg("forecast_records")).first()[0]
+
+    assert forecast(early_factor=3) == pytest.approx(6)
+    assert forecast(early_factor=1) > 6.5
+
+
+def test_the_forecast_allows_for_a_start_in_mid_week_and_for_stray_times(spark):
+    steady = spark.range(500_100, 500_000 + 5 * 168).selectExpr("id", "explode(sequence(1, 20))")
+    hours = steady.select("id").union(spark.sql("VALUES 0L, 499900L, 500050L"))
+    log = hours.selectExpr("timestamp_seconds(id * 3600) AS created_at")
+    forecast = models.forecast_traffic(log).agg(F.avg("forecast_records")).first()[0]
+    assert forecast == pytest.approx(20, rel=0.05)
+
+
 def test_the_forecast_ignores_a_one_off_flood(spark):
     per_hour = "explode(sequence(1, if(id = 200, 5000, 4)))"
     hours = spark.range(672).selectExpr("timestamp_seconds(id * 3600) AS created_at", per_hour)
