@@ -125,36 +125,37 @@ def _with_tail(
 ) -> DataFrame:
     """Adds the ``records`` from each mark's ``from_offset`` on, and the ``oldest_at`` among them.
 
-    A null offset stands for the whole partition. Later blocks are summed from their summaries, so a
-    mark meets only the records of its own block.
+    A null offset stands for the whole partition. Later blocks are summed from their summaries, and
+    a mark's own block is sorted together with its marks, so no mark is paired with a record.
     """
     columns = marks.columns
     marks = materialize(marks.withColumn("block_no", block_of("from_offset")))
-
-    later_first = (
-        Window.partitionBy(*partition)
-        .orderBy(F.desc_nulls_last("block_no"), F.asc_nulls_first("records"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_later_blocks = (
-        marks.unionByName(blocks, allowMissingColumns=True)
-        .select(
+    block = [*partition, "block_no"]
+    records = log.select(
+        *partition,
+        block_of("offset_no").alias("block_no"),
+        F.expr("offset_no + 1 AS from_offset"),
+        F.expr("1L AS records"),
+        F.expr("created_at AS oldest_at"),
+    ).join(marks, block, "left_semi")
+
+    def beyond_marks(counted: DataFrame, within: Sequence[str], place: str) -> DataFrame:
+        later_first = (
+            Window.partitionBy(*within)
+            .orderBy(F.desc_nulls_last(place), F.asc_nulls_first("records"))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        summed = marks.unionByName(counted, allowMissingColumns=True).select(
             *columns,
             F.col("records").isNull().alias("is_mark"),
             F.sum("records").over(later_first).alias("records"),
             F.min("oldest_at").over(later_first).alias("oldest_at"),
         )
-        .where("is_mark")
-        .drop("is_mark")
-    )
-    in_own_block = (
-        log.select(*partition, block_of("offset_no").alias("block_no"), "offset_no", "created_at")
-        .join(marks, [*partition, "block_no"])
-        .where("offset_no >= from_offset")
-        .selectExpr(*columns, "1L AS records", "created_at AS oldest_at")
-    )
+        return summed.where("is_mark").drop("is_mark")
+
     return (
-        in_later_blocks.unionByName(in_own_block)
+        beyond_marks(blocks, partition, "block_no")
+        .unionByName(beyond_marks(records, block, "from_offset"))
         .groupBy(*columns)
         .agg(F.expr("coalesce(sum(records), 0) AS records"), F.min("oldest_at").alias("oldest_at"))
     )
