@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.avro_logs import encode_avro_log
-from logloom.operators.publishing import publish_records
+from logloom.operators.ordered import even_blocks
+from logloom.operators.publishing import place_records, with_partition
 from logloom.operators.records import key_by_id
 from logloom.operators.validation import ACCEPTED, REJECTED, validate_messages
 from logloom.schemas import MESSAGE, MESSAGE_SCHEMA, REQUEST_SCHEMA
-from logloom.session import side_by_side
+from logloom.sinks.outputs import to_table, to_writer, write_outputs
 from logloom.sinks.tables import AppendTable
 from logloom.sources.logs import Log
-from logloom.workspace import Scratch
+from logloom.workspace import SEQUENCE
 
 
 def accepted_table(path: str) -> AppendTable:
@@ -27,12 +28,20 @@ def rejects_table(path: str) -> AppendTable:
     return AppendTable(path, f"{REQUEST_SCHEMA}, status_code INT, reason STRING")
 
 
+def rejected_lines_table(path: str) -> AppendTable:
+    """The refused lines of files, each as ``body`` with its file, status and reason."""
+    return AppendTable(path, "source_file STRING, body STRING, status_code INT, reason STRING")
+
+
 def validate_requests(
     spark: SparkSession, requests: DataFrame, accepted: str, rejects: str, token: str | None = None
 ) -> None:
     """Writes the valid requests to one table and the others, with their reasons, to another."""
-    table = accepted_table(accepted)
-    _route(spark, requests, lambda valid: table.append(valid, token), rejects, token)
+    outputs = [
+        to_table(rejects_table(rejects), REJECTED),
+        to_table(accepted_table(accepted), ACCEPTED),
+    ]
+    write_outputs(validate_messages(requests), outputs, token)
 
 
 def publish_requests(
@@ -40,25 +49,37 @@ def publish_requests(
 ) -> None:
     """Publishes valid requests by message id, in order of arrival, and sets the rest aside."""
 
-    def publish(valid: DataFrame) -> None:
-        publish_records(encode_avro_log(key_by_id(valid), MESSAGE), sink, ["request_id"], token)
+    def place(valid: DataFrame) -> DataFrame:
+        return place_records(valid, sink, ["request_id"], blocks=even_blocks(valid, "request_id"))
+
+    _publish(requests, sink, place, rejects_table(rejects), token)
 
-    _route(spark, requests, publish, rejects, token)
 
+def publish_lines(
+    spark: SparkSession, lines: DataFrame, sink: Log, rejects: str, token: str | None = None
+) -> None:
+    """Publishes valid lines by message id, in the order read, and sets the rest aside."""
+
+    def place(valid: DataFrame) -> DataFrame:
+        return place_records(valid, sink, [SEQUENCE])
 
-def _route(
-    spark: SparkSession,
-    requests: DataFrame,
-    write_valid: Callable[[DataFrame], object],
-    rejects: str,
+    numbered = lines.withColumn(SEQUENCE, F.monotonically_increasing_id())
+    _publish(numbered, sink, place, rejected_lines_table(rejects), token)
+
+
+def _publish(
+    bodies: DataFrame,
+    sink: Log,
+    place: Callable[[DataFrame], DataFrame],
+    rejects: AppendTable,
     token: str | None,
 ) -> None:
-    """Parses each body once for both outputs. A valid body is not kept beside its fields."""
-    judged = validate_messages(requests).withColumn("body", F.expr(f"if({REJECTED}, body, NULL)"))
-    with Scratch(spark) as scratch:
-        judged = scratch.keep(judged)
-        side_by_side(
-            spark,
-            lambda: write_valid(judged.where(ACCEPTED)),
-            lambda: rejects_table(rejects).append(judged.where(REJECTED), token),
-        )
+    """Parses each body, encodes its message and hashes its key once."""
+
+    def append(valid: DataFrame, token: str | None) -> None:
+        sink.append(place(valid), token)
+
+    carried = [*bodies.drop("body").columns, "partition_no", "rec_key", "rec_value"]
+    judged = with_partition(encode_avro_log(key_by_id(validate_messages(bodies)), MESSAGE), sink)
+    outputs = [to_table(rejects, REJECTED), to_writer(append, carried, ACCEPTED)]
+    write_outputs(judged, outputs, token)

@@ -3,17 +3,12 @@
 from pyspark.sql import SparkSession
 
 from logloom.operators import counts, history, log_upkeep
-from logloom.operators.avro_logs import (
-    DECODABLE,
-    UNDECODABLE,
-    dead_letters,
-    decode_avro_log,
-    migrate_avro_log,
-)
+from logloom.operators.avro_logs import DECODABLE, UNDECODABLE, decode_avro_log, with_framed_value
 from logloom.operators.formats import decode_count_log
 from logloom.operators.publishing import republish_records
 from logloom.operators.records import key_by_name
 from logloom.schemas import PERSON, POSITION, RecordType
+from logloom.sinks.outputs import to_log, write_outputs
 from logloom.sinks.tables import AppendTable
 from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
@@ -30,18 +25,17 @@ def clean_log(
     spark: SparkSession, source: AvroSource, record: RecordType, sink: Log, token: str | None = None
 ) -> None:
     """Quarantines the records that would stop a consumer, and copies all others unchanged."""
-    decoded = source.read(spark, record)
-    sound = decoded.where(f"NOT {UNDECODABLE}")
-    source.write_checked(dead_letters(decoded), lambda: sink.append(sound, token), token)
+    sound = to_log(sink, f"NOT {UNDECODABLE}")
+    write_outputs(source.read(spark, record), [source.dead_letter_output, sound], token)
 
 
 def migrate_log(
     spark: SparkSession, source: AvroSource, record: RecordType, sink: Log, token: str | None = None
 ) -> None:
     """Rewrites a log under one schema, filling in defaults, so that older ones can be retired."""
-    decoded = source.read(spark, record)
-    migrated = migrate_avro_log(decoded, record)
-    source.write_checked(dead_letters(decoded), lambda: sink.append(migrated, token), token)
+    rewritten = with_framed_value(source.read(spark, record), record)
+    sound = to_log(sink, f"NOT {UNDECODABLE}", rec_value="framed_value")
+    write_outputs(rewritten, [source.dead_letter_output, sound], token)
 
 
 def rekey_by_name(

@@ -2,7 +2,7 @@
 
 A job's options are the parameters of its function. A log is given as a folder or as
 ``kafka://servers/topic``, a registry or other table as its Parquet path, and a time span in
-seconds.
+seconds. A job that fails ends the process with a non-zero status.
 """
 
 import argparse
@@ -15,14 +15,14 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.batch import exchanging, intake, rewriting
+from logloom.batch import exchanging, intake, retention, rewriting
 from logloom.plans.listing import all_queries
 from logloom.schemas import RECORD_TYPES, REQUEST_SCHEMA, RecordType
 from logloom.session import build_session
 from logloom.sinks.endpoints import Endpoint, http_endpoint
 from logloom.sources.avro_source import AvroSource
 from logloom.sources.kafka import KafkaTopic
-from logloom.sources.landing import LandedTable
+from logloom.sources.landing import LandedLines, LandedTable
 from logloom.sources.logs import Log, ParquetLog
 from logloom.sources.registry import Registry
 from logloom.streaming import (
@@ -52,8 +52,10 @@ JOBS = (
     deduplicating.count_distinct_people,
     deduplicating.throttle_people,
     ingest.ingest_messages,
+    ingest.ingest_json_lines,
     ingest.ingest_and_store,
     loading.append_messages,
+    loading.recover_messages,
     loading.insert_new_messages,
     loading.insert_until_conflict,
     loading.upsert_messages,
@@ -61,6 +63,7 @@ JOBS = (
     replay.replay_log,
     correlating.track_conversations,
     correlating.match_requests,
+    retention.trim_log,
     rewriting.compact_log,
     rewriting.clean_log,
     rewriting.migrate_log,
@@ -171,13 +174,15 @@ def _argument(
     if kind is Log:
         return _open_log(given, options=reading)
     if kind is AvroSource:
-        registry = Registry.from_table(spark.read.parquet(options.registry))
+        registry = Registry.following(spark, options.registry)
         log = _open_log(given, options=reading)
         return AvroSource(log, registry, options.quarantine, options.strict)
     if kind is Registry:
-        return Registry.from_table(spark.read.parquet(given))
+        return Registry.following(spark, given)
     if kind is LandedTable:
         return LandedTable(given, REQUEST_SCHEMA, reading)
+    if kind is LandedLines:
+        return LandedLines(given, reading)
     if kind is DataFrame:
         return spark.read.parquet(given)
     if kind is RecordType:

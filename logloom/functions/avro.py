@@ -1,4 +1,4 @@
-"""Framed Avro values: a zero byte, a 4-byte schema id and a flat record in binary encoding.
+"""Framed Avro values: a zero byte, a 4-byte schema id and a record in binary encoding.
 
 Writing uses built-in expressions. Reading must walk each value field by field, and as one SQL
 expression that walk outgrows what the JVM will compile. So a vectorized helper finds where the
@@ -12,16 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logloom.functions.avro_types import read_varints, skip_values
 from logloom.schemas import Field, Layout, RecordType
 
 HEADER_BYTES = 5
-KINDS = ("string", "int", "boolean")
 
 VERDICTS = ("ok", "tombstone", "bad_header", "unknown_schema", "wrong_schema", "bad_body")
 _OK, _TOMBSTONE, _BAD_HEADER, _UNKNOWN_SCHEMA, _WRONG_SCHEMA, _BAD_BODY = range(len(VERDICTS))
 
-_MAX_VARINT_BYTES = 5
-
 
 def framed_value(record: RecordType) -> Column:
     """A record's columns as a framed value; null if any of them is null."""
@@ -111,30 +109,18 @@ def _walk(
     for name, kind in layout:
         if kind == "boolean":
             found[name, kind], at = data.take(at, mode="clip") == 1, at + 1
-            continue
-        number, at, fits = _read_ints(data, at)
-        sound &= fits
-        if kind == "string":
-            sound &= number >= 0
-            number, at = (at - starts) << 32 | number, at + np.maximum(number, 0)
-        found[name, kind] = number
+        elif kind == "int":
+            found[name, kind], at, fits = read_varints(data, at)
+            sound &= fits
+        elif kind == "string":
+            length, at, fits = read_varints(data, at)
+            sound &= fits & (length >= 0)
+            found[name, kind], at = (at - starts) << 32 | length, at + np.maximum(length, 0)
+        else:
+            at = skip_values(data, at, ends, kind)
     return found, sound & (at <= ends)
 
 
-def _read_ints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The zigzag varints at some places, the places after them, and whether they fit an int."""
-    bits, after = np.zeros(len(at), np.int64), at.copy()
-    unfinished = np.arange(len(at))
-    for place in range(_MAX_VARINT_BYTES):
-        byte = data.take(after[unfinished], mode="clip").astype(np.int64)
-        bits[unfinished] |= (byte & 0x7F) << 7 * place
-        after[unfinished] += 1
-        unfinished = unfinished[byte >= 0x80]
-    fits = bits < 2**32
-    fits[unfinished] = False
-    return (bits >> 1) ^ -(bits & 1), after, fits
-
-
 def _field_bytes_sql(field: Field) -> str:
     column = f"`{field.column}`"
     if field.kind == "boolean":

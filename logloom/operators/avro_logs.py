@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logloom.functions import avro
 from logloom.functions.text import as_text
 from logloom.operators.barrier import with_fields_of
-from logloom.schemas import LOG_COLUMNS, LOG_SCHEMA, Field, RecordType
+from logloom.schemas import LOG_SCHEMA, Field, RecordType
 from logloom.sources.registry import Registry
 
 DEAD_LETTER_SCHEMA = f"{LOG_SCHEMA}, fault STRING"
@@ -47,21 +47,9 @@ def encode_avro_log(rows: DataFrame, record: RecordType) -> DataFrame:
     )
 
 
-def migrate_avro_log(decoded: DataFrame, record: RecordType) -> DataFrame:
-    """Rewrites a decoded log's values under one schema. Keys and tombstones stay as they are."""
-    readable = decoded.where(f"NOT {UNDECODABLE}")
-    return readable.withColumn("rec_value", avro.framed_value(record)).select(*LOG_COLUMNS)
-
-
-def dead_letters(decoded: DataFrame) -> DataFrame:
-    """The undecodable records of a decoded log, unchanged, each with its fault."""
-    return decoded.where(UNDECODABLE).selectExpr(*LOG_COLUMNS, "verdict AS fault")
-
-
-def dead_letter() -> Column:
-    """A row of :func:`dead_letters` as the struct ``dead_letter``; null for a sound record."""
-    record = ", ".join(LOG_COLUMNS)
-    return F.expr(f"if({UNDECODABLE}, struct({record}, verdict AS fault), NULL) AS dead_letter")
+def with_framed_value(rows: DataFrame, record: RecordType) -> DataFrame:
+    """Adds the record's columns as ``framed_value``, which is null for a decoded tombstone."""
+    return rows.withColumn("framed_value", avro.framed_value(record))
 
 
 def _read_field(field: Field) -> Column:

@@ -13,24 +13,11 @@ from logloom.schemas import PERSON, POSITION
 
 
 def dedup_first(rows: DataFrame, key: Sequence[str], order: Sequence[str] = POSITION) -> DataFrame:
-    """The first row of each key, in batch or, in update mode, on a stream.
+    """The first row of each key.
 
-    On a stream an earlier batch comes first, and ``order`` decides within a batch. The row stays in
-    the state for good, as the struct ``kept``. An aggregate does this job rather than
-    ``dropDuplicates``, which keeps an arbitrary row and shuffles every repeat of a key to one task.
+    An aggregate does this job rather than ``dropDuplicates``, which keeps an arbitrary row.
     """
-    if not rows.isStreaming:
-        return first_per_key(rows, key, order)
-    rest = [column for column in rows.columns if column not in (*key, *order)]
-    # Each batch has a time of its own, which the checkpoint saves for a replay. A key is new if all
-    # its rows so far have the same one.
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*key).agg(
-        F.min(F.struct("batch_time", *order, *rest)).alias("kept"),
-        F.max("batch_time").alias("last_batch_time"),
-    )
-    new = seen.where("kept.batch_time = last_batch_time")
-    return new.select(*key, "kept.*").select(*rows.columns)
+    return first_per_key(rows, key, order)
 
 
 def first_people(people: DataFrame) -> DataFrame:

@@ -1,38 +1,25 @@
-"""Lets each key pass at most once per waiting time.
+"""Lets each key pass at most once per waiting time, without walking any key's records in turn.
 
-Whether a record passes depends on the last one that did, so a key's records have to be walked in
-order. To keep a crowded key from filling one task, its records are first summarized per short
-period. The summary bounds when each pass can happen, and records outside those bounds, which the
-walk would certainly suppress, are left out of it. The result is exact.
+After a pass at some time, the next is the first record in log order among those created at least a
+wait later. That depends on the time alone, so it is found for all times at once, and gives each a
+*link* to the pass that would follow it. A key's passes are the chain of links from its first one.
 
-The periods per wait grow with the square root of a key's records. Both its summary and what is
-left of its records then grow only with that root.
+Chains are followed by doubling the links' reach, so n passes take log2(n) steps. A key whose
+records span less than one wait has no links. Only keys, times and positions take part.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.times import micros
 from logloom.operators.joins import lookup_join
-from logloom.operators.ordered import first_per_key
+from logloom.operators.ordered import even_blocks, with_preceding
 from logloom.schemas import POSITION
 from logloom.workspace import Scratch
 
-# A key with more records than this is thinned out before the walk.
-CROWDED_RECORDS = 50_000
-
-# At least one period per minute of a day's wait.
-_MIN_PERIODS_PER_WAIT = 1440
-
-_KEY = ["key_text"]
+_MOMENT = ["key_text", "time"]
 
 
 def dedup_with_expiry(
@@ -42,119 +29,46 @@ def dedup_with_expiry(
 
     Records need a ``key_text`` and a ``created_at`` and are taken in log order; a key's first one
     passes. ``last_passed`` has those two columns for passes that came before these records. The
-    result reads from ``scratch``.
+    records are read twice, and the result reads from ``scratch``.
     """
     if wait <= timedelta(0):
         raise ValueError("the wait must be positive")
-    timed = scratch.keep(records.where("key_text IS NOT NULL AND created_at IS NOT NULL"))
-    if last_passed is not None:
-        # An earlier pass has no position, so it sorts first and passes again, starting its wait.
-        relevant = last_passed.join(timed.select(*_KEY).distinct(), _KEY, "left_semi")
-        timed = timed.unionByName(relevant, allowMissingColumns=True)
-    timed = timed.withColumn("_time", F.unix_micros("created_at"))
-
-    crowded = scratch.keep(timed.groupBy(*_KEY).count().where(F.col("count") > CROWDED_RECORDS))
-    quiet = lookup_join(timed, crowded, _KEY, "left_anti", POSITION)
-    found = [_walk(quiet, micros(wait))]
-    if not crowded.isEmpty():
-        found += _crowded_passes(timed, crowded, micros(wait), scratch)
-    passed = reduce(DataFrame.unionByName, (some.select(*records.columns) for some in found))
-    return passed.where("offset_no IS NOT NULL")
-
-
-def _crowded_passes(
-    timed: DataFrame, crowded: DataFrame, wait: int, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """The passes of the crowded keys, which usually come in one go.
-
-    Bounds get looser from pass to pass. Where they would let in too much, the search stops and
-    starts afresh after the last pass, whose time is then known exactly.
-    """
-    due = crowded.withColumn("_due", F.lit(None).cast("long"))
-    while True:
-        pending = lookup_join(timed, due, _KEY, "inner", POSITION)
-        pending = pending.where("_due IS NULL OR _time >= _due")
-        if pending.isEmpty():
-            return
-        passed = scratch.keep(_walk(_thin_out(pending, wait, scratch), wait))
-        yield passed
-        waits_end = (F.max("_time") + wait).alias("_due")
-        due = scratch.keep(passed.groupBy(*crowded.columns).agg(waits_end))
-
-
-def _thin_out(records: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
-    """Few enough of each key's records for one task, among them all of its first passes."""
-    period = F.expr(f"_time div ceil({wait} / greatest(sqrt(count), {_MIN_PERIODS_PER_WAIT}))")
-    records = records.withColumn("_period", period)
-    periods = (
-        records.groupBy(*_KEY, "_period")
-        .agg(
-            F.min(F.struct(*POSITION, "_time")).alias("first"),
-            F.max("_time").alias("latest"),
-            F.count("*").alias("records"),
-        )
-        .selectExpr(
-            *_KEY,
-            "_period",
-            "first._time AS opening",
-            "latest",
-            "records",
-            "row_number() OVER (PARTITION BY key_text ORDER BY first) AS arrival",
-        )
+    timed = records.where("key_text IS NOT NULL AND created_at IS NOT NULL")
+    # An earlier pass has no position, so it sorts first and starts its key's chain.
+    known = timed if last_passed is None else timed.unionByName(last_passed, True)
+    time = F.unix_micros("created_at").alias("time")
+    moments = scratch.keep(known.select("key_text", *POSITION, time))
+    moments = moments.withColumn("record", F.struct(*POSITION, "time"))
+
+    passes = scratch.keep(moments.groupBy("key_text").agg(F.min("record").alias("record")))
+    links = scratch.keep(_links(moments, micros(wait), scratch))
+    while not (reached := scratch.keep(_follow(passes, links, "record"))).isEmpty():
+        passes = passes.unionByName(reached)
+        links = scratch.keep(_follow(links, links, "origin"))
+    passed = timed.join(passes.select("key_text", "record.*"), ["key_text", *POSITION], "left_semi")
+    return passed.select(*records.columns)
+
+
+def _links(moments: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
+    """For each key and time of ``origin``, the ``record`` that would pass next, if any."""
+    marks = f"""stack(2,
+        -time, if(offset_no IS NULL, NULL, record), NULL,
+        -time - {wait}, NULL, time) AS (countdown, record, origin)"""
+    timeline = scratch.keep(
+        moments.selectExpr("key_text", marks)
+        .groupBy("key_text", "countdown")
+        .agg(F.min("record").alias("record"), F.min("origin").alias("origin"))
     )
-    bounds = periods.groupBy(*_KEY).applyInPandas(
-        lambda summary: _possible_passes(summary, wait, CROWDED_RECORDS),
-        "key_text STRING, _period BIGINT, _from BIGINT, _to BIGINT",
+    blocks = even_blocks(timeline, "countdown")
+    scanned = with_preceding(
+        timeline, "later", F.min, F.col("record"), ["key_text"], ["countdown"], blocks
     )
-    bounded = lookup_join(records, scratch.keep(bounds), [*_KEY, "_period"], "inner", POSITION)
-    return first_per_key(bounded.where("_time BETWEEN _from AND _to"), [*_KEY, "_time"], POSITION)
-
-
-def _possible_passes(periods: pd.DataFrame, wait: int, budget: int) -> pd.DataFrame:
-    """From one key's summary, the stretch of each period in which a record might pass.
-
-    Only a record that is later than all before it can pass, so only periods that open before every
-    later period count. The next pass is no earlier than the end of the shortest possible wait, and
-    no later than the first opening after the longest. Passes are followed for as long as their
-    stretches cannot contain two passes, and their records fit a budget to which each pass adds the
-    square root of all.
-    """
-    allowance = np.sqrt(periods["records"].sum())
-    periods = periods.sort_values("arrival")
-    periods = periods[periods["_period"] == periods["_period"].cummax()]
-    opening, latest, records = (periods[c].to_numpy() for c in ("opening", "latest", "records"))
-    lowest, highest = latest + 1, opening - 1
-
-    early = late = opening[0]
-    while late - early < wait:
-        reached = slice(latest.searchsorted(early), opening.searchsorted(late, side="right"))
-        budget += allowance - (records[reached].sum() if early < late else 0)
-        if budget < 0:
-            break
-        lowest[reached], highest[reached] = np.minimum(lowest[reached], early), late
-        if early + wait > latest[-1]:
-            break
-        early = max(early + wait, opening[latest.searchsorted(early + wait)])
-        after = opening[opening.searchsorted(late + wait) :]
-        late = after[0] if len(after) else latest[-1]
-    return periods[[*_KEY, "_period"]].assign(_from=lowest, _to=highest)[lowest <= highest]
-
-
-def _walk(records: DataFrame, wait: int) -> DataFrame:
-    """Applies the rule to each key's records in log order, holding one Arrow batch at a time."""
+    return scanned.selectExpr("key_text", "origin", "least(record, later) AS record").dropna()
 
-    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, due = None, 0
-        for batch in batches:
-            keys, times = batch["key_text"], batch["_time"].to_numpy().tolist()
-            changes = np.asarray(pc.not_equal(keys[1:], keys[:-1])).tolist()
-            places = []
-            for place, (is_new, time) in enumerate(zip([keys[0].as_py() != key, *changes], times)):
-                if is_new or time >= due:
-                    places.append(place)
-                    due = time + wait
-            key = keys[-1].as_py()
-            yield batch.take(np.array(places, np.int64))
 
-    ordered = records.repartition(*_KEY).sortWithinPartitions(*_KEY, *POSITION)
-    return ordered.mapInArrow(passing, ordered.schema)
+def _follow(rows: DataFrame, links: DataFrame, told_apart_by: str) -> DataFrame:
+    """Moves each row's ``record`` along its link, and drops the rows whose chain ends before."""
+    onward = links.selectExpr("key_text", "origin AS time", "record AS next")
+    leaving = rows.withColumn("time", F.col("record.time"))
+    moved = lookup_join(leaving, onward, _MOMENT, "inner", [told_apart_by])
+    return moved.withColumn("record", F.col("next")).select(*rows.columns)

@@ -1,6 +1,7 @@
 """Equi-joins that split crowded keys over several tasks."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ ROWS_PER_SLICE = 50_000
 # which bounds the broadcast list of them at two numbers each.
 MIN_SLICE_SHARE = 1e-5
 
+# Bounds a batch's broadcast key filter at 4 million words. With 10 million keys it passes about one
+# other key in 500, and with 30 million one in 35.
+FILTER_WORD_BITS = 22
+
 
 def lookup_join(
     rows: DataFrame,
@@ -54,13 +59,20 @@ def grid_join(
 def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least those rows of a stored table whose keys occur in a batch.
 
-    If only the batch's keys are small enough to broadcast, they filter the table where it is read.
-    A small batch then never causes a large table to be shuffled.
+    A Bloom filter of the batch's keys thins the table out where it is read, so what is shuffled
+    follows the batch and not the table. Each key sets four bits of one word, and only the words in
+    use are broadcast. A table that can be broadcast itself needs no filter.
     """
-    keys = batch.select(*on).distinct()
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if fits_broadcast(table):
         return table
-    return table.join(F.broadcast(keys), list(on), "left_semi")
+    key_hash = _key_hash(table, on)
+    word_no = F.shiftrightunsigned(key_hash, 64 - FILTER_WORD_BITS)
+    places = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+    single_bits = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), single_bits)
+    words = batch.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.expr("~_bits")) == 0)
+    return table.join(F.broadcast(words), may_occur, "left_semi")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -70,6 +82,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Equal keys of different types, such as 1 and 1L, must hash alike on both sides of a join."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+
+
 class _Slices:
     """The number of slices for each key that is crowded in a frame, to salt both sides of a join.
 
@@ -78,8 +95,7 @@ class _Slices:
 
     def __init__(self, column: str, rows: DataFrame, on: Sequence[str]):
         self._column = column
-        # Equal keys of different types, such as 1 and 1L, must hash alike on both sides.
-        self._key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+        self._key_hash = _key_hash(rows, on)
         counts = rows.groupBy(self._key_hash.alias("_key_hash")).agg(F.count("*").alias("_rows"))
         total = counts.agg(F.sum("_rows")).scalar()
         slices = F.ceil(F.col("_rows") / F.greatest(F.lit(ROWS_PER_SLICE), total * MIN_SLICE_SHARE))

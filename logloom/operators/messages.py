@@ -95,14 +95,14 @@ def first_conflicts(decoded: DataFrame, taken_ids: DataFrame) -> DataFrame:
 
 
 def latest_changes(decoded: DataFrame) -> DataFrame:
-    """Per id, what its last record asks for: this content, or for a tombstone to be ``deleted``."""
+    """Per id, its last record's position and content, or for a tombstone that it is ``deleted``."""
     changes = decoded.selectExpr(
         f"if({TOMBSTONE}, key_text, msg_id) AS msg_id",
         *MESSAGE_CONTENT,
         f"{TOMBSTONE} AS deleted",
         *POSITION,
     )
-    return last_per_key(changes.where("msg_id IS NOT NULL"), ["msg_id"], POSITION).drop(*POSITION)
+    return last_per_key(changes.where("msg_id IS NOT NULL"), ["msg_id"], POSITION)
 
 
 def with_change_kind(current: DataFrame, original: DataFrame) -> DataFrame:

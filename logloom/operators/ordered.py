@@ -10,15 +10,32 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A block holds at most 65,536 rows.
+from logloom.session import shuffle_width
+
+# A block of a dense sequence holds at most 65,536 rows.
 BLOCK_BITS = 16
 
+# A sequence with wide gaps is cut into at least this many blocks for each task.
+_EVEN_BLOCKS_PER_TASK = 4
+
 
 def block_of(sequence: Column | str) -> Column:
     """The number of the block in which an offset or other sequence number lies."""
     return F.shiftright(sequence, BLOCK_BITS)
 
 
+def even_blocks(rows: DataFrame, sequence: str) -> Column:
+    """Ascending block numbers that share the rows out evenly, however their integers are spaced."""
+    steps = (_EVEN_BLOCKS_PER_TASK * shuffle_width(rows.sparkSession) - 1).bit_length()
+    count = 1 << steps
+    shares = f"array({', '.join(f'{block / count}D' for block in range(count))})"
+    starts = rows.selectExpr(f"percentile_approx({sequence}, {shares}, {8 * count})").first()[0]
+    listed = ", ".join(f"{start}L" for start in starts or [0] * count)
+    strides = ", ".join(str(1 << step) for step in reversed(range(steps)))
+    return F.expr(f"""aggregate(array({strides}), 0, (block, stride) ->
+        if(array({listed})[block + stride] <= {sequence}, block + stride, block))""")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key. Each task passes on at most one row per key."""
     return _extreme_per_key(rows, key, order, F.min)
@@ -36,11 +53,13 @@ def with_preceding(
     value: Column,
     group: Sequence[str],
     order: Sequence[str],
+    blocks: Column | None = None,
 ) -> DataFrame:
     """Adds the ``fold`` (``F.sum``, ``F.min`` or ``F.max``) of a value over each row's forerunners.
 
     It is null for the first row of a group. What earlier blocks add up to enters each block as one
-    extra leading row, so the rows are shuffled once and never joined. They are read twice.
+    extra leading row, so the rows are shuffled once and never joined. They are read twice. Unless
+    the sequence is dense, give ``blocks`` from :func:`even_blocks`.
     """
     *coarse, sequence = order
     block = [*group, *coarse, "_block"]
@@ -48,7 +67,8 @@ def with_preceding(
     earlier_blocks = Window.partitionBy(*group).orderBy(*coarse, "_block").rowsBetween(*before)
     earlier_rows = Window.partitionBy(*block).orderBy(sequence).rowsBetween(*before)
 
-    blocked = rows.withColumns({"_block": block_of(sequence), "_value": value})
+    blocks = block_of(sequence) if blocks is None else blocks
+    blocked = rows.withColumns({"_block": blocks, "_value": value})
     carried = (
         blocked.groupBy(*block)
         .agg(fold(F.col("_value")).alias("_value"))
@@ -69,10 +89,11 @@ def with_place(
     group: Sequence[str],
     order: Sequence[str],
     size: Column | None = None,
+    blocks: Column | None = None,
 ) -> DataFrame:
     """Adds each row's place in its group, from 0. A row takes up ``size`` places, or else one."""
     size = F.lit(1) if size is None else size
-    counted = with_preceding(rows, name, F.sum, size.cast("long"), group, order)
+    counted = with_preceding(rows, name, F.sum, size.cast("long"), group, order, blocks)
     return counted.fillna(0, [name])
 
 

@@ -13,21 +13,32 @@ from logloom.sources.logs import Log
 from logloom.workspace import SEQUENCE, Scratch
 
 
+def with_partition(records: DataFrame, log: Log) -> DataFrame:
+    """Adds the ``partition_no`` that follows from ``key_text``. Records without a key take turns.
+
+    Write the result down before using it: the hash is costly, and the turns depend on the task.
+    """
+    partition = F.when(F.col("key_text").isNotNull(), key_partition("key_text", log.partitions))
+    in_turn = F.monotonically_increasing_id() % log.partitions
+    return records.withColumn("partition_no", partition.otherwise(in_turn))
+
+
 def place_records(
-    records: DataFrame, log: Log, order: Sequence[str], size: Column | None = None
+    records: DataFrame,
+    log: Log,
+    order: Sequence[str],
+    size: Column | None = None,
+    blocks: Column | None = None,
 ) -> DataFrame:
-    """Adds the ``partition_no`` and ``offset_no`` that records would get at the end of a log.
+    """Adds the ``offset_no`` that records would get at the end of their ``partition_no``.
 
-    The partition follows from ``key_text``; records without a key are spread evenly. Offsets go on
-    without gaps in the given order (see ``operators.ordered``). With ``size``, a row stands for
-    that many records and gets the first of their offsets.
+    Offsets go on without gaps in the given order (see ``operators.ordered``). With ``size``, a row
+    stands for that many records and gets the first of their offsets. Records without ``created_at``
+    get the time of writing.
     """
-    partition = F.when(
-        F.col("key_text").isNotNull(), key_partition("key_text", log.partitions)
-    ).otherwise(F.pmod(F.xxhash64(*order), F.lit(log.partitions)))
-    placed = with_place(
-        records.withColumn("partition_no", partition), "offset_no", ["partition_no"], order, size
-    )
+    placed = with_place(records, "offset_no", ["partition_no"], order, size, blocks)
+    if "created_at" not in records.columns:
+        placed = placed.withColumn("created_at", F.current_timestamp())
     # One row per partition of the log, which bounds the broadcast.
     ends = log.end_offsets(records.sparkSession).where(F.col("partition_no") < log.partitions)
     return (
@@ -42,15 +53,11 @@ def publish_records(
 ) -> None:
     """Appends encoded records at new positions. A failed write raises and adds nothing.
 
-    Records without ``created_at`` get the time of writing. Without ``order`` they get an arbitrary
-    one, which is written down first so that a retried task sees the same.
+    Without ``order`` they get an arbitrary one, which a retried task finds written down.
     """
-    if "created_at" not in records.columns:
-        records = records.withColumn("created_at", F.current_timestamp())
     with Scratch(records.sparkSession) as scratch:
-        if order is None:
-            records, order = scratch.keep_numbered(records), [SEQUENCE]
-        log.append(place_records(records, log, order), token)
+        assigned = scratch.keep_numbered(with_partition(records, log).drop("key_text"))
+        log.append(place_records(assigned, log, order or [SEQUENCE]), token)
 
 
 def republish_records(records: DataFrame, log: Log, token: str | None = None) -> None:

@@ -50,6 +50,6 @@ def flatten_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*POSITION, *MESSAGE.columns)
 
 
-def audit_lines(people: DataFrame) -> DataFrame:
-    """The position of each person with the ``audit_line`` 'id name lastname'."""
-    return people.select(*POSITION, F.concat_ws(" ", *PERSON.columns).alias("audit_line"))
+def with_audit_line(people: DataFrame) -> DataFrame:
+    """Adds each person's ``audit_line``, 'id name lastname'."""
+    return people.withColumn("audit_line", F.concat_ws(" ", *PERSON.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.times import micros, period_no
 
 PAIR = ["party_a", "party_b"]
+PAIR_OF_MESSAGE = ("least(msg_from, msg_to) AS party_a", "greatest(msg_from, msg_to) AS party_b")
 SESSION_KEY = (*PAIR, "started_at")
 SESSION_SCHEMA = (
     "party_a STRING, party_b STRING, started_at TIMESTAMP, ended_at TIMESTAMP, "
@@ -56,8 +57,7 @@ def _pieces(messages: DataFrame, silence: timedelta) -> DataFrame:
     return (
         messages.where("created_at IS NOT NULL")
         .selectExpr(
-            "least(msg_from, msg_to) AS party_a",
-            "greatest(msg_from, msg_to) AS party_b",
+            *PAIR_OF_MESSAGE,
             "created_at AS started_at",
             "created_at AS ended_at",
             "1L AS messages",

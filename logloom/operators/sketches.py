@@ -127,10 +127,9 @@ def _cells(key: str) -> Column:
 
 def _newest_filter(spark: SparkSession, path: str) -> DataFrame:
     versions = AppendTable(path, _FILTER_SCHEMA)
-    saved = list(versions.commits(spark))
-    if not saved:
+    if not versions.commit_count(spark):
         raise FileNotFoundError(f"no filter is saved at {path}")
-    return versions.read(spark, saved[-1:])
+    return versions.read_last(spark)
 
 
 def _word_no(key: str, words: int) -> Column:

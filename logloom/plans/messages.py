@@ -24,7 +24,7 @@ def materialize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "message-list")
     store = run.path("messages")
     finish(loading.append_messages(spark, run.avro_source("message_log"), store, run.checkpoint))
-    return message_list(store).read(spark)
+    return message_list(store).read(spark).drop("route")
 
 
 def insert_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def upsert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     store.merge(original, SEED)
     source = run.avro_source("message_log")
     finish(loading.upsert_messages(spark, source, store.path, run.checkpoint))
-    return messages.with_change_kind(store.read(spark), original)
+    return messages.with_change_kind(store.read(spark).select(*MESSAGE.columns), original)
 
 
 def message_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,18 +77,18 @@ def post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_redelivery_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each decodable message is sent when delivery crashes in mid-batch and is restarted.
+    """How often each message is sent when delivery crashes in mid-batch and is restarted.
 
-    The endpoint accepts everything. Waves are sized so that the largest partition takes several.
+    The endpoint accepts everything. Undecodable records are skipped and listed with their fault.
+    Waves are sized so that the largest partition takes several.
     """
     run = Run(spark, data_dir, "crash-drill")
-    readable = run.new_log("readable-messages")
-    readable.append(run.tables.records("message_log"))
-    sizes = readable.read(spark).groupBy("partition_no").count()
+    source = run.tables.log("message_log")
+    sizes = source.read(spark).groupBy("partition_no").count()
     quarter = sizes.agg(F.expr("coalesce(ceil(max(count) / 4), 1)")).first()[0]
     endpoint = function_endpoint(lambda call: HTTPStatus.CREATED.value)
     wave_size = min(quarter, delivery.WAVE_SIZE)
-    return run_crash_drill(spark, readable, run.tables.registry, endpoint, run.folder, wave_size)
+    return run_crash_drill(spark, source, run.tables.registry, endpoint, run.folder, wave_size)
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.batch import rewriting
+from logloom.batch import retention, rewriting
 from logloom.operators import log_upkeep, offsets
 from logloom.operators.formats import with_hex
 from logloom.plans.run import Run
 from logloom.schemas import MESSAGE_TOPIC, POSITION, PRIORITY_MESSAGE
 from logloom.session import side_by_side
-from logloom.sources.catalog import AVRO_LOGS, Catalog, stack
+from logloom.sources.catalog import AVRO_LOGS, LOGS, Catalog, stack
 from logloom.sources.logs import ParquetLog
 from logloom.streaming import replay
 from logloom.streaming.runner import finish
@@ -62,6 +62,20 @@ def migrate_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hex(log.read(spark)).select(*POSITION, "created_at", "key_hex", "value_hex")
 
 
+def trim_consumed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each partition keeps and loses when copies of the logs shed what is old and was read."""
+    run = Run(spark, data_dir, "retention")
+    commits = run.tables.table("consumer_commits")
+
+    def trim(name: str) -> None:
+        sink = ParquetLog(run.path(name)).create(spark)
+        retention.trim_log(spark, run.tables.log(name), commits, sink, run.path(f"reports/{name}"))
+
+    side_by_side(spark, *(partial(trim, name) for name in LOGS))
+    reports = {name: retention.trim_report(run.path(f"reports/{name}")) for name in LOGS}
+    return stack({name: report.read(spark) for name, report in reports.items()}, "log_name")
+
+
 def schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The writer schemas that each Avro log uses, and how many of their records can be read."""
     tables = Catalog(spark, data_dir)

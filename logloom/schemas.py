@@ -1,5 +1,6 @@
 """The columns of a raw log and the record types that its values hold."""
 
+from collections.abc import Hashable
 from dataclasses import dataclass
 
 LOG_SCHEMA = (
@@ -20,7 +21,7 @@ MESSAGE_TOPIC = "events-message-v1"
 REQUEST_SCHEMA = "request_id BIGINT, received_at TIMESTAMP, client_app STRING, body STRING"
 
 # The (name, type) of each field of a writer's record, in the order they are written.
-Layout = tuple[tuple[str, str], ...]
+Layout = tuple[tuple[str, Hashable], ...]
 
 
 @dataclass(frozen=True)

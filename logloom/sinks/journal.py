@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from logloom.operators.joins import narrowed
 from logloom.schemas import LOG_SCHEMA, POSITION
+from logloom.sinks.summaries import rolling_summary
 from logloom.sinks.tables import AppendTable
 
 # The events that a sending task reports.
@@ -24,14 +26,19 @@ OUTCOMES = pa.schema(
 )
 OUTCOME_SCHEMA = from_arrow_schema(OUTCOMES)
 
+_PROGRESS_SCHEMA = (
+    "partition_no BIGINT, next_offset BIGINT, doubtful_until BIGINT, stopped_run STRING"
+)
+
 
 @dataclass(frozen=True)
 class Journal:
     """What a delivery job has done.
 
     Per wave and partition it holds an ``announced`` event with the last offset about to be sent.
-    Then, in one atomic write, come each ``call`` and the offset that the partition ``reached`` or
-    ``stopped`` at. An announcement without that outcome marks calls that may have been made.
+    Then, in one atomic write, come each ``call``, each undecodable record ``skipped``, and the
+    offset that the partition ``reached`` or ``stopped`` at. An announcement without that outcome
+    marks calls that may have been made.
     """
 
     path: str
@@ -46,6 +53,11 @@ class Journal:
         """The raw records that stopped partitions could not send when they arrived."""
         return AppendTable(f"{self.path}/backlog", LOG_SCHEMA)
 
+    @property
+    def late(self) -> AppendTable:
+        """The raw records that landed too late to be sent in their order."""
+        return AppendTable(f"{self.path}/late", LOG_SCHEMA)
+
     def record_outcomes(self, outcomes: DataFrame) -> None:
         self.events.append(outcomes)
 
@@ -57,27 +69,68 @@ class Journal:
         """Where and why partitions stopped, in each ``run`` of the job."""
         return self.events.read(spark).where("event = 'stopped'").select("run", *POSITION, "cause")
 
-    def progress(self, spark: SparkSession, run: str) -> DataFrame:
-        """Per partition: the next offset, the last doubtful call, and if a run stopped it.
+    def skipped(self, spark: SparkSession) -> DataFrame:
+        """The undecodable records that were passed over, each with its ``fault``."""
+        passed_over = self.events.read(spark).where("event = 'skipped'")
+        return passed_over.selectExpr(*POSITION, "cause AS fault")
+
+    def unknown_among(self, records: DataFrame) -> DataFrame:
+        """Those of some records that were neither sent nor skipped."""
+        handled = self.events.read(records.sparkSession).where("event IN ('call', 'skipped')")
+        handled = narrowed(handled.select(*POSITION), records, POSITION)
+        return records.join(handled, list(POSITION), "left_anti")
+
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """One row per partition: its next offset, last doubtful call and last run that stopped it.
 
-        A call is doubtful if it got no reply, or if the job or a task was lost during its wave.
+        A call is doubtful if it got no reply, or if the job or a task was lost during its wave. So
+        this is not to be asked while a wave is open.
         """
-        waves = (
-            self.events.read(spark)
-            .where("event != 'call'")
-            .groupBy("partition_no", "run", "wave")
-            .agg(
-                F.expr("max(if(event = 'announced', offset_no, NULL)) AS announced"),
-                F.expr("max(if(event != 'announced', offset_no, NULL)) AS next_offset"),
-                F.bool_or("possible_repeat").alias("was_retried"),
-                F.max("cause").alias("cause"),
-            )
+        return rolling_summary(spark, self.events, "progress", _PROGRESS_SCHEMA, _advance)
+
+    def open_backlog(self, spark: SparkSession) -> range:
+        """The backlog's commits, from the first that has an unsent record."""
+        if not (count := self.backlog.commit_count(spark)):
+            return range(0)
+        progress = self.progress(spark)
+
+        def unsent(ends: DataFrame) -> DataFrame:
+            marked = ends.join(progress, "partition_no").where("offset_no >= next_offset")
+            return marked.select(*ends.columns)
+
+        def fold(known: DataFrame, added: DataFrame) -> DataFrame:
+            ends = added.groupBy(F.col("commit").alias("commit_no"), "partition_no")
+            return unsent(known.union(ends.agg(F.max("offset_no"))))
+
+        schema = "commit_no BIGINT, partition_no BIGINT, offset_no BIGINT"
+        ends = rolling_summary(spark, self.backlog, "ends", schema, fold)
+        (first,) = unsent(ends).selectExpr(f"coalesce(min(commit_no), {count})").first()
+        return range(first, count)
+
+
+def _advance(progress: DataFrame, events: DataFrame) -> DataFrame:
+    doubtful = """CASE
+        WHEN next_offset IS NULL OR was_retried THEN announced
+        WHEN cause = 'no_reply' THEN next_offset END AS doubtful_until"""
+    stopped = "if(cause IS NULL, NULL, run) AS stopped_run"
+    waves = (
+        events.where("event IN ('announced', 'reached', 'stopped')")
+        .groupBy("partition_no", "run", "wave")
+        .agg(
+            F.expr("max(if(event = 'announced', offset_no, NULL)) AS announced"),
+            F.expr("max(if(event != 'announced', offset_no, NULL)) AS next_offset"),
+            F.bool_or("possible_repeat").alias("was_retried"),
+            F.max("cause").alias("cause"),
+            F.max("commit").alias("commit"),
         )
-        doubtful = """CASE
-            WHEN next_offset IS NULL OR was_retried THEN announced
-            WHEN cause = 'no_reply' THEN next_offset END"""
-        return waves.groupBy("partition_no").agg(
+        .selectExpr("partition_no", "next_offset", doubtful, stopped, "commit")
+    )
+    return (
+        waves.unionByName(progress.withColumn("commit", F.lit(-1)))
+        .groupBy("partition_no")
+        .agg(
             F.max("next_offset").alias("next_offset"),
-            F.max(F.expr(doubtful)).alias("doubtful_until"),
-            F.bool_or(F.col("cause").isNotNull() & (F.col("run") == run)).alias("is_stopped"),
+            F.max("doubtful_until").alias("doubtful_until"),
+            F.max_by("stopped_run", "commit").alias("stopped_run"),
         )
+    )

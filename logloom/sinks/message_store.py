@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.schemas import MESSAGE_SCHEMA
+from logloom.schemas import MESSAGE_SCHEMA, POSITION
+from logloom.sinks.outputs import to_table, write_outputs
+from logloom.sinks.summaries import rolling_summary
 from logloom.sinks.tables import AppendTable, KeyedTable
 
 # The token of a store's first rows, which makes seeding a store twice harmless.
@@ -15,13 +17,13 @@ _POSITIONED = f"partition_no BIGINT, offset_no BIGINT, {MESSAGE_SCHEMA}"
 
 
 def message_list(path: str) -> AppendTable:
-    """A store that keeps every message it gets, repeats too, with the position it came from."""
-    return AppendTable(path, _POSITIONED)
+    """Every message, repeats too, with its position and its ``route``: direct or recovered."""
+    return AppendTable(path, f"{_POSITIONED}, route STRING")
 
 
 def editable_store(path: str) -> KeyedTable:
-    """A store with one message per id, which can be overwritten or deleted."""
-    return KeyedTable(path, MESSAGE_SCHEMA, ("msg_id",))
+    """One message per id, which a record at a higher position overwrites or deletes."""
+    return KeyedTable(path, _POSITIONED, ("msg_id",), version=POSITION)
 
 
 @dataclass(frozen=True)
@@ -50,9 +52,23 @@ class InsertOnlyStore:
         """Gives the store its first rows, which must have unique ids."""
         self.messages.append(messages.withColumn("origin", F.lit("store")), SEED)
 
-    def insert(self, messages: DataFrame, token: str) -> None:
-        """Adds logged messages, whose ids must be new."""
-        self.messages.append(messages.withColumn("origin", F.lit("log")), token)
+    def load(self, messages: DataFrame, is_new: str, token: str) -> None:
+        """Inserts the logged messages that meet a condition, after setting the others aside."""
+        outputs = [
+            to_table(self.skipped, f"NOT ({is_new})"),
+            to_table(self.messages, is_new, origin="'log'"),
+        ]
+        write_outputs(messages, outputs, token)
+
+    def halts(self, spark: SparkSession) -> DataFrame:
+        """Each halted partition with its lowest failed offset as ``halt``."""
+
+        def fold(known: DataFrame, added: DataFrame) -> DataFrame:
+            halts = known.union(added.select(*POSITION))
+            return halts.groupBy("partition_no").agg(F.min("halt").alias("halt"))
+
+        schema = "partition_no BIGINT, halt BIGINT"
+        return rolling_summary(spark, self.failures, "halts", schema, fold)
 
     def taken_ids(self, spark: SparkSession) -> DataFrame:
         """The ids met so far, each with the ``cause`` of a halt at another record that has it."""

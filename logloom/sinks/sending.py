@@ -18,6 +18,9 @@ from logloom.sinks.journal import OUTCOMES
 # What a 409 does: stop the partition, pass if the call may have been made before, or always pass.
 OnConflict = Literal["stop", "skip_repeats", "skip"]
 
+# What an undecodable record does: stop its partition, or leave only its fault in the journal.
+OnFault = Literal["stop", "skip"]
+
 CALL_COLUMNS = ("topic", *POSITION, "msg_id", "body", "verdict", "possible_repeat")
 
 _EVENTS_PER_BATCH = 10_000
@@ -26,6 +29,7 @@ _EVENTS_PER_BATCH = 10_000
 def send_calls(
     connect: Callable[[], AbstractContextManager[Send]],
     on_conflict: OnConflict,
+    on_fault: OnFault,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Sends calls that are sorted by position, and yields the events for the journal.
@@ -40,17 +44,21 @@ def send_calls(
     with connect() as send:
         for _, of_partition in groupby(pieces, itemgetter(0)):
             calls = (call for _, piece in of_partition for call in piece.to_pylist())
-            for events in batched(_send_partition(calls, send, on_conflict), _EVENTS_PER_BATCH):
+            outcomes = _send_partition(calls, send, on_conflict, on_fault)
+            for events in batched(outcomes, _EVENTS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(events, OUTCOMES)
 
 
 def _send_partition(
-    calls: Iterable[Mapping[str, Any]], send: Send, on_conflict: OnConflict
+    calls: Iterable[Mapping[str, Any]], send: Send, on_conflict: OnConflict, on_fault: OnFault
 ) -> Iterator[dict[str, Any]]:
     """Makes a partition's calls, of which there is at least one, up to the first that fails."""
     is_retry = TaskContext.get().attemptNumber() > 0
     for call in calls:
         ending = {**{name: call[name] for name in POSITION}, "possible_repeat": is_retry}
+        if call["verdict"] != "ok" and on_fault == "skip":
+            yield {**ending, "event": "skipped", "cause": call["verdict"]}
+            continue
         if call["verdict"] != "ok":
             yield {**ending, "event": "stopped", "cause": call["verdict"]}
             return

@@ -1,12 +1,13 @@
 """Parquet tables that a stream can write to safely, although Spark may hand it a batch twice.
 
-A write goes to a hidden folder, which is renamed to ``commit=<number>-<token>`` once complete. So
-readers never see half a write, and a write whose token is already there is skipped. Nothing is ever
-overwritten or removed. Like Spark's own checkpoints, this needs a file system that renames
-atomically, and one writer at a time.
+A write goes to a hidden folder, which is renamed to ``commit=<number>`` once complete. So readers
+never see half a write, and a write whose token is already there is skipped. Nothing is ever
+overwritten or removed, and no write lists the table. Like Spark's own checkpoints, this needs a
+file system that renames atomically, and one writer at a time.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logloom.operators.joins import narrowed
 from logloom.operators.ordered import last_per_key
 from logloom.sources import files
 
-_PREFIX = "commit="
-
 # A keyed table is not folded into a snapshot while it has fewer layers of changes than this.
 MIN_LAYERS_TO_FOLD = 8
 
+# What it costs a reader to open one more layer, in bytes that it could have read instead.
+LAYER_OPENING_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -35,42 +38,64 @@ class AppendTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def append(self, rows: DataFrame, token: str | None = None) -> str:
-        """Adds rows, unless rows were added under the same token before. Returns the token."""
-        spark = rows.sparkSession
-        token = token or uuid4().hex
-        commits = self.commits(spark)
-        if token not in commits:
-            staged = f"{self.path}/_staged-{uuid4().hex}"
-            conformed = rows.to(StructType.fromDDL(self.schema))
-            conformed.write.partitionBy(*self.partition_by).parquet(staged)
-            files.rename(spark, staged, f"{self.path}/{_PREFIX}{len(commits):010d}-{token}")
-        return token
+    def append(self, rows: DataFrame, token: str | None = None) -> int:
+        """Adds rows, unless some were added under the same token. Returns their commit's number."""
+        return self.commit(rows.sparkSession, lambda folder: self.write(rows, folder), token)
 
     def create(self, rows: DataFrame, token: str | None = None) -> None:
         """Like :meth:`append`, for rows that must be the table's only ones."""
-        if self.commits(rows.sparkSession).keys() - {token}:
+        if self.last_token(rows.sparkSession) not in (None, token):
             raise FileExistsError(f"{self.path} already holds a table")
         self.append(rows, token)
 
-    def commits(self, spark: SparkSession) -> dict[str, str]:
-        """The folder of each write by its token, oldest first."""
-        names = [name for name in files.children(spark, self.path) if name[0] not in "_."]
-        if not all(name.startswith(_PREFIX) for name in names):
+    def write(self, rows: DataFrame, folder: str) -> None:
+        conformed = rows.to(StructType.fromDDL(self.schema))
+        conformed.write.partitionBy(*self.partition_by).parquet(folder)
+
+    def commit(self, spark: SparkSession, fill: Callable[[str], object], token: str | None) -> int:
+        """Adds the folder that ``fill`` makes. A token counts if the commit it names has it."""
+        token = token or uuid4().hex
+        for number in map(int, files.children(spark, f"{self.path}/_tokens/{token}")):
+            if files.exists(spark, f"{self.folder(number)}/_token/{token}"):
+                return number
+        number, staged = self.commit_count(spark), f"{self.path}/_staged-{uuid4().hex}"
+        if not number and any(name[0] not in "_." for name in files.children(spark, self.path)):
             # Spark would no longer read the other files once a commit's folder lay beside them.
             raise FileExistsError(f"{self.path} holds files that are not part of a table")
-        return {name.partition("-")[2]: f"{self.path}/{name}" for name in names}
-
-    def read(self, spark: SparkSession, tokens: Sequence[str] | None = None) -> DataFrame:
-        """The rows as of now: all of them, or those written under the given tokens."""
-        return self.read_with_commit(spark, tokens).drop("commit")
-
-    def read_with_commit(self, spark: SparkSession, tokens: Sequence[str] | None) -> DataFrame:
-        """Like :meth:`read`, with a column ``commit`` that sorts rows by when they were written."""
-        commits = self.commits(spark)
-        folders = [commits[token] for token in (commits if tokens is None else tokens)]
-        schema = f"{self.schema}, commit STRING"
-        if not folders:
+        fill(staged)
+        files.make_folder(spark, f"{staged}/_token/{token}")
+        files.make_folder(spark, f"{self.path}/_tokens/{token}/{number}")
+        files.rename(spark, staged, self.folder(number))
+        return number
+
+    def folder(self, number: int) -> str:
+        return f"{self.path}/commit={number:010d}"
+
+    def commit_count(self, spark: SparkSession) -> int:
+        def is_free(number: int) -> bool:
+            return not files.exists(spark, self.folder(number))
+
+        free = 0
+        while not is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, lo=(free + 1) // 2, key=is_free)
+
+    def last_token(self, spark: SparkSession) -> str | None:
+        count = self.commit_count(spark)
+        return files.children(spark, f"{self.folder(count - 1)}/_token")[0] if count else None
+
+    def read(self, spark: SparkSession, commits: Sequence[int] | None = None) -> DataFrame:
+        """The rows as of now: all of them, or those of the given commits."""
+        return self.read_with_commit(spark, commits).drop("commit")
+
+    def read_last(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark, range(self.commit_count(spark))[-1:])
+
+    def read_with_commit(self, spark: SparkSession, commits: Sequence[int] | None) -> DataFrame:
+        """Like :meth:`read`, with the number of each row's ``commit``."""
+        schema = f"{self.schema}, commit BIGINT"
+        folders = [self.path] if commits is None else list(map(self.folder, commits))
+        if not (folders and files.exists(spark, self.folder(0))):
             return empty_frame(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.columns, "commit")
@@ -80,66 +105,62 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per non-null key, which takes inserts, updates and deletes.
 
-    A merge writes only its changes, and a read lays them over the last snapshot. A new snapshot is
-    taken once the changes outweigh the old one, so all snapshots together cost no more than a small
-    multiple of the changes.
+    The change with the highest ``version`` columns counts, and then the latest. A merge writes only
+    its changes, and a read lays them over the last snapshot. A new snapshot is taken once the
+    changes cost more to read than the old one.
     """
 
     path: str
     schema: str
     key: tuple[str, ...]
+    version: tuple[str, ...] = ()
 
-    def merge(self, changes: DataFrame, token: str | None = None) -> None:
+    @property
+    def changes(self) -> AppendTable:
+        return AppendTable(f"{self.path}/changes", f"{self.schema}, deleted BOOLEAN")
+
+    def merge(self, changes: DataFrame, token: str | None = None) -> int:
         """Sets one row per key, or removes the key where the optional ``deleted`` is true."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        self._changes.append(changes, token)
-        self._fold_if_due(changes.sparkSession)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows as of now."""
-        return self._current(spark).drop("deleted")
+        number = self.changes.append(changes, token)
+        if number and number % MIN_LAYERS_TO_FOLD == 0:
+            self._fold_if_due(changes.sparkSession)
+        return number
 
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(f"{self.path}/changes", f"{self.schema}, deleted BOOLEAN")
+    def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Given values of some key columns, little more than their rows."""
+        return self._latest(spark, keys).where("NOT deleted").drop("deleted")
 
     @property
     def _snapshots(self) -> AppendTable:
-        return AppendTable(f"{self.path}/snapshots", self._changes.schema)
-
-    def _layers(self, spark: SparkSession) -> tuple[AppendTable, list[str], list[str]]:
-        """The table holding the bottom layer, that layer's token if any, and the later tokens.
-
-        A snapshot carries the token of the last changes it includes.
-        """
-        changes = list(self._changes.commits(spark))
-        snapshots = list(self._snapshots.commits(spark))
-        if not snapshots:
-            return self._changes, changes[:1], changes[1:]
-        return self._snapshots, snapshots[-1:], changes[changes.index(snapshots[-1]) + 1 :]
-
-    def _current(self, spark: SparkSession) -> DataFrame:
-        holder, bottom, later = self._layers(spark)
-        rows = holder.read(spark, bottom)
-        if later:
-            changes = self._changes.read_with_commit(spark, later)
-            untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-            newest = last_per_key(changes, self.key, ["commit"]) if later[1:] else changes
-            rows = untouched.unionByName(newest.drop("commit")).select(*rows.columns)
-        return rows.where("NOT deleted")
+        """A snapshot's token is the number of merges that it includes."""
+        return AppendTable(f"{self.path}/snapshots", self.changes.schema)
+
+    def _unfolded(self, spark: SparkSession) -> range:
+        return range(int(self._snapshots.last_token(spark) or 0), self.changes.commit_count(spark))
+
+    def _latest(self, spark: SparkSession, keys: DataFrame | None) -> DataFrame:
+        later = self._unfolded(spark)
+        rows = self.changes.read_with_commit(spark, later)
+        if later.start:
+            rows = rows.unionByName(self._snapshots.read_last(spark), allowMissingColumns=True)
+        if keys is not None:
+            rows = narrowed(rows, keys, keys.columns)
+        if len(later) + bool(later.start) > 1:
+            rows = last_per_key(rows, self.key, [*self.version, "commit"])
+        return rows.drop("commit")
 
     def _fold_if_due(self, spark: SparkSession) -> None:
-        holder, bottom, later = self._layers(spark)
-        if len(later) < MIN_LAYERS_TO_FOLD:
-            return
-        folders = self._changes.commits(spark)
-        changed_bytes = sum(files.size_in_bytes(spark, folders[token]) for token in later)
-        if changed_bytes >= files.size_in_bytes(spark, holder.commits(spark)[bottom[0]]):
-            self._snapshots.append(self._current(spark), later[-1])
+        later, taken = self._unfolded(spark), self._snapshots.commit_count(spark)
+        sizes = (files.size_in_bytes(spark, self.changes.folder(number)) for number in later)
+        old = taken and files.size_in_bytes(spark, self._snapshots.folder(taken - 1))
+        if sum(size + LAYER_OPENING_BYTES for size in sizes) > old:
+            # With versions, a deletion must stay in order to outrank an older change that is late.
+            rows = self._latest(spark, None).where("true" if self.version else "NOT deleted")
+            self._snapshots.append(rows, str(later.stop))
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the planner drop the joins and unions they take part in."""
-    nothing = F.lit(None).cast(f"STRUCT<{schema}>").alias("row")
-    return spark.range(1).where("false").select(nothing).select("row.*")
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) row) WHERE false")

@@ -1,14 +1,13 @@
 """An Avro log as the input of a job, with a rule for records that cannot be decoded."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators.avro_logs import DEAD_LETTER_SCHEMA, decode_avro_log
+from logloom.operators.avro_logs import UNDECODABLE, decode_avro_log
 from logloom.schemas import POSITION, RecordType
-from logloom.session import side_by_side
-from logloom.sinks.tables import AppendTable
+from logloom.sinks.outputs import Output, to_table, to_writer
+from logloom.sinks.quarantine import Quarantine
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
 
@@ -35,27 +34,24 @@ class AvroSource:
             raise ValueError("give a quarantine location, or set strict to fail on bad records")
 
     def read(self, spark: SparkSession, record: RecordType) -> DataFrame:
-        return decode_avro_log(self.log.read(spark), record, self.registry)
+        return decode_avro_log(self.log.read(spark), record, self.registry.current(spark))
 
     def stream(self, spark: SparkSession, record: RecordType) -> DataFrame:
-        return decode_avro_log(self.log.stream(spark), record, self.registry)
+        return decode_avro_log(self.log.stream(spark), record, self.registry.current(spark))
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return self._dead_letter_table.read(spark)
-
-    def write_checked(self, dead: DataFrame, write: Callable[[], None], token: str | None) -> None:
-        """Runs a write, and applies the rule to the dead letters that the write leaves out."""
-        if not self.strict:
-            quarantine = self._dead_letter_table
-            side_by_side(dead.sparkSession, write, lambda: quarantine.append(dead, token))
-            return
-        first = dead.select(*POSITION, "fault").orderBy(*POSITION).first()
-        if first:
-            raise UndecodableRecordError(
-                f"{first.fault} at partition {first.partition_no}, offset {first.offset_no}"
-            )
-        write()
+        return Quarantine(self.quarantine).read(spark)
 
     @property
-    def _dead_letter_table(self) -> AppendTable:
-        return AppendTable(self.quarantine, DEAD_LETTER_SCHEMA)
+    def dead_letter_output(self) -> Output:
+        """Applies the rule to a decoded log. It belongs before a job's other outputs."""
+        if self.strict:
+            return to_writer(_refuse, [*POSITION, "verdict"], UNDECODABLE)
+        return to_table(Quarantine(self.quarantine).arrivals, UNDECODABLE, fault="verdict")
+
+
+def _refuse(dead: DataFrame, token: str | None) -> None:
+    first = dead.orderBy(*POSITION).first()
+    raise UndecodableRecordError(
+        f"{first.verdict} at partition {first.partition_no}, offset {first.offset_no}"
+    )

@@ -1,5 +1,8 @@
 """The few folder operations that jobs need, on any file system that Spark can read."""
 
+from collections.abc import Callable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +11,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.isFile(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder is missing."""
     system, location = resolve(spark, folder)
@@ -21,15 +29,41 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Moves a folder to a name that is not taken."""
-    system, old = resolve(spark, source)
-    _, new = resolve(spark, target)
-    if system.exists(new) or not system.rename(old, new):
+    if not try_to_move(spark, source, target):
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def try_to_move(spark: SparkSession, source: str, target: str) -> bool:
+    """Like :func:`rename`, but says whether it could, which it cannot between file systems."""
+    system, old = resolve(spark, source)
+    other, new = resolve(spark, target)
+    if not system.getUri().equals(other.getUri()) or system.exists(new):
+        return False
+    return system.mkdirs(new.getParent()) and system.rename(old, new)
+
+
+def remember(spark: SparkSession, path: str, decide: Callable[[], str]) -> str:
+    """A short text that is decided once and kept in a file, so that a replay gets the same."""
+    system, location = resolve(spark, path)
+    if system.exists(location):
+        with closing(system.open(location)) as saved:
+            return saved.readAllBytes().decode()
+    text, draft = decide(), location.suffix(".draft")
+    with closing(system.create(draft)) as saving:
+        saving.write(text.encode())
+    if not system.rename(draft, location):
+        raise OSError(f"cannot write {path}")
+    return text
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

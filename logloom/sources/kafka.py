@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.schemas import POSITION
 from logloom.sinks.tables import empty_frame
@@ -32,14 +33,15 @@ class KafkaTopic:
         return _as_log(spark.readStream.format("kafka").options(**self._reader_options).load())
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
-        """Sends each partition's records through one producer, as only that keeps their order."""
+        """Sends each key's records through one producer, as only that keeps their order."""
+        producer = F.expr("nvl2(rec_key, xxhash64(rec_key), xxhash64(partition_no, offset_no))")
         settings = {
             "kafka.bootstrap.servers": self.servers,
             "topic": self.topic,
             "kafka.acks": "all",
         }
         (
-            records.repartition("partition_no")
+            records.repartition(producer)
             .sortWithinPartitions(*POSITION)
             .selectExpr("rec_key AS key", "rec_value AS value")
             .write.format("kafka")

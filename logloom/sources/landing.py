@@ -1,21 +1,32 @@
-"""Parquet files that another system lands, read in batch or as a stream."""
+"""Files that another system lands, read in batch or as a stream.
 
-from collections.abc import Mapping
+``options`` go to the stream reader. ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds the
+size of a batch, and the latter may have a unit, as in ``500g``.
+"""
+
+import math
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logloom.sources import files
 
+_MAX_FILES, _MAX_BYTES = "maxfilespertrigger", "maxbytespertrigger"
+
+# By default a stream passes over any file that is dated a week before the newest it has seen.
+_STREAM_DEFAULTS = {"maxfileage": "36500d"}
+
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 @dataclass(frozen=True)
 class LandedTable:
-    """A Parquet file or folder with a declared schema.
-
-    ``options`` go to the stream reader; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
+    """A Parquet file or folder with a declared schema."""
 
     path: str
     schema: str
@@ -25,14 +36,53 @@ class LandedTable:
         return spark.read.schema(self.schema).parquet(self.path).select(*self._columns)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).options(**self.options)
+        reader = _stream_reader(spark, self.options).schema(self.schema)
         return reader.parquet(_stream_path(spark, self.path)).select(*self._columns)
 
+    @property
+    def is_bounded(self) -> bool:
+        return bool(_normalized(self.options).keys() & {_MAX_FILES, _MAX_BYTES})
+
+    def batches_for(self, file_sizes: Sequence[int]) -> int:
+        """Into how many batches the bounds would cut some files."""
+        bounds, amounts = _normalized(self.options), (len(file_sizes), sum(file_sizes))
+        limits = (float(bounds.get(name, math.inf)) for name in (_MAX_FILES, _MAX_BYTES))
+        return max(1, *(math.ceil(amount / limit) for amount, limit in zip(amounts, limits)))
+
+    def stream_of_files(self, spark: SparkSession) -> DataFrame:
+        """The ``path`` and ``length`` of the files as they land, whatever the bounds."""
+        options = _normalized(self.options)
+        unbounded = {name: options[name] for name in options.keys() - {_MAX_FILES, _MAX_BYTES}}
+        reader = _stream_reader(spark, unbounded).option("recursiveFileLookup", True)
+        listed = reader.load(_stream_path(spark, self.path), "binaryFile", _FILE_SCHEMA)
+        return listed.select("path", "length")
+
+    def read_files(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        if files.is_file(spark, self.path):
+            return self.read(spark)
+        literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths)
+        reader = spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*literal).select(*self._columns)
+
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
 
+@dataclass(frozen=True)
+class LandedLines:
+    """UTF-8 text files. Only a line feed ends a line; a file may open with a byte order mark."""
+
+    path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Each line as ``body``, with its ``source_file``."""
+        reader = _stream_reader(spark, self.options)
+        lines = reader.text(_stream_path(spark, self.path), lineSep="\n", recursiveFileLookup=True)
+        return lines.selectExpr("_metadata.file_path AS source_file", "value AS body")
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: its location as ``dump_id`` and its whole text as ``dump_json``."""
     return spark.read.text(path, wholetext=True).select(
@@ -40,9 +90,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _stream_reader(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    return spark.readStream.options(**(_STREAM_DEFAULTS | _normalized(options)))
+
+
+def _normalized(options: Mapping[str, str]) -> dict[str, str]:
+    """With names in lower case, as Spark compares them, and the bound on bytes as a number."""
+    normal = {name.lower(): str(value) for name, value in options.items()}
+    if size := re.fullmatch(r"(\d+)([kmgt])b?", normal.get(_MAX_BYTES, "").lower()):
+        normal[_MAX_BYTES] = str(int(size[1]) * 1024 ** ("kmgt".index(size[2]) + 1))
+    return normal
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """A file stream refuses the name of a single file, but takes a pattern that matches it."""
-    system, location = files.resolve(spark, path)
-    if not system.isFile(location):
-        return path
-    return f"{path[:-1]}[{path[-1]}]"
+    return f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.schemas import LOG_SCHEMA
-from logloom.sinks.tables import AppendTable, empty_frame
+from logloom.sinks.summaries import rolling_summary
+from logloom.sinks.tables import AppendTable
 from logloom.sources import files
 from logloom.sources.landing import LandedTable
 
@@ -57,8 +58,12 @@ class ParquetLog:
         schema = ", ".join([LOG_SCHEMA, *self.extra_columns])
         return AppendTable(self.path, schema, ("partition_no",) if self.by_partition else ())
 
+    @property
+    def landed(self) -> LandedTable:
+        return LandedTable(self.path, self.table.schema, self.options)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return LandedTable(self.path, self.table.schema).read(spark)
+        return self.landed.read(spark)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         # Columns that name folders come last and are declared, so that a stream which starts on an
@@ -72,8 +77,7 @@ class ParquetLog:
 
     def create(self, spark: SparkSession) -> "ParquetLog":
         """Makes the log's folder, so that it can be read before anything is written to it."""
-        system, location = files.resolve(spark, self.path)
-        system.mkdirs(location)
+        files.make_folder(spark, self.path)
         return self
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
@@ -83,17 +87,8 @@ class ParquetLog:
         self.table.append(records, token)
 
     def end_offsets(self, spark: SparkSession) -> DataFrame:
-        """Looks only at the appends since the last call, whose answer is saved beside the log."""
-        saved = AppendTable(f"{self.path}/_end_offsets", END_OFFSETS_SCHEMA)
-        appends, known = list(self.table.commits(spark)), list(saved.commits(spark))[-1:]
-        if not appends:
-            return empty_frame(spark, END_OFFSETS_SCHEMA)
-        unseen = appends[appends.index(known[0]) + 1 :] if known else appends
-        ends = (
-            self.table.read(spark, unseen)
-            .selectExpr("partition_no", "offset_no + 1 AS end_offset")
-            .unionByName(saved.read(spark, known))
-            .groupBy("partition_no")
-            .agg(F.max("end_offset").alias("end_offset"))
-        )
-        return saved.read(spark, [saved.append(ends, appends[-1])])
+        def fold(known: DataFrame, added: DataFrame) -> DataFrame:
+            ends = added.selectExpr("partition_no", "offset_no + 1 AS end_offset").union(known)
+            return ends.groupBy("partition_no").agg(F.max("end_offset").alias("end_offset"))
+
+        return rolling_summary(spark, self.table, "end_offsets", END_OFFSETS_SCHEMA, fold)

@@ -1,12 +1,11 @@
 """Writer schemas by id, as a schema registry holds them."""
 
-import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from logloom.functions.avro import KINDS
+from logloom.functions.avro_types import layout_of
 from logloom.schemas import Layout, RecordType
 
 # The schemas are sent to every task, so their number is checked.
@@ -15,9 +14,10 @@ MAX_SCHEMAS = 10_000
 
 @dataclass(frozen=True)
 class Registry:
-    """A snapshot of the registered schemas. A restarted job picks up new ones."""
+    """The registered schemas. With a ``path``, jobs look there for new ones before each batch."""
 
     layouts: Mapping[int, Layout]
+    path: str | None = None
 
     @classmethod
     def of(cls, *records: RecordType) -> "Registry":
@@ -27,7 +27,7 @@ class Registry:
     @classmethod
     def from_schemas(cls, schemas: Mapping[int, str]) -> "Registry":
         """From Avro schemas in their JSON form, by schema id."""
-        return cls({schema_id: _layout(text) for schema_id, text in schemas.items()})
+        return cls({schema_id: layout_of(text) for schema_id, text in schemas.items()})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Registry":
@@ -37,24 +37,22 @@ class Registry:
             raise ValueError(f"more than {MAX_SCHEMAS} schemas; pass only the subjects in use")
         return cls.from_schemas(dict(rows))
 
+    @classmethod
+    def following(cls, spark: SparkSession, path: str) -> "Registry":
+        """From such a table in Parquet, to which schemas may be added at any time."""
+        return cls(cls.from_table(spark.read.parquet(path)).layouts, path)
+
+    def current(self, spark: SparkSession) -> "Registry":
+        return self.following(spark, self.path) if self.path else self
+
+    def restricted_to(self, schema_ids: Iterable[int]) -> "Registry":
+        return Registry({known: self.layouts[known] for known in self.layouts.keys() & schema_ids})
+
     def readable_as(self, record: RecordType) -> dict[int, Layout]:
-        """The flat layouts that have every required field of a record type, by name and type."""
+        """The layouts that have every required field of a record type, by name and type."""
         required = {(field.name, field.kind) for field in record.fields if field.default is None}
         return {
             schema_id: layout
             for schema_id, layout in sorted(self.layouts.items())
-            if required <= set(layout) and all(kind in KINDS for _, kind in layout)
+            if required <= set(layout)
         }
-
-
-def _layout(schema_json: str) -> Layout:
-    schema = json.loads(schema_json)
-    fields = schema.get("fields", ()) if isinstance(schema, dict) else ()
-    return tuple((field["name"], _kind(field["type"])) for field in fields)
-
-
-def _kind(declared: str | dict | list) -> str:
-    """A type's name. Code generators write ``string`` as ``{"type": "string", ...}``."""
-    if isinstance(declared, dict):
-        return _kind(declared["type"])
-    return declared if isinstance(declared, str) else "union"

@@ -14,9 +14,10 @@ from logloom.functions.times import micros
 from logloom.operators.avro_logs import DECODABLE, decode_avro_log
 from logloom.operators.joins import narrowed
 from logloom.operators.messages import match_publications
-from logloom.operators.sessions import SESSION_KEY, SESSION_SCHEMA, session_changes
+from logloom.operators.sessions import PAIR_OF_MESSAGE, SESSION_KEY, SESSION_SCHEMA, session_changes
 from logloom.operators.validation import accepted_messages
 from logloom.schemas import MESSAGE, POSITION
+from logloom.sinks.outputs import to_writer
 from logloom.sinks.tables import AppendTable, KeyedTable
 from logloom.sources.avro_source import AvroSource
 from logloom.sources.landing import LandedTable
@@ -44,11 +45,12 @@ def track_conversations(
     """Keeps a table of conversations. A late message may extend one, or merge two into one."""
     sessions = sessions_table(table)
 
-    def write_batch(decoded: DataFrame, token: str) -> None:
-        changes = session_changes(decoded.where(DECODABLE), sessions.read(spark), silence)
-        sessions.merge(changes, token)
+    def write_batch(messages: DataFrame, token: str) -> None:
+        known = sessions.read(spark, messages.selectExpr(*PAIR_OF_MESSAGE))
+        sessions.merge(session_changes(messages, known, silence), token)
 
-    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
+    output = to_writer(write_batch, ["msg_from", "msg_to", "created_at"], DECODABLE)
+    return start_decoding(spark, source, MESSAGE, [output], checkpoint, interval, in_order=False)
 
 
 def matches_table(path: str) -> AppendTable:
@@ -92,10 +94,10 @@ def match_requests(
         )
 
     def write_batch(batch: DataFrame, token: str) -> None:
-        arrivals.append(batch, token)
-        new = arrivals.read(spark, [token])
+        commit = arrivals.append(batch, token)
+        new = arrivals.read(spark, [commit])
         matches = pairs(new, new)
-        if earlier := [other for other in arrivals.commits(spark) if other != token]:
+        if earlier := range(commit):
             old = _around(arrivals.read(spark, earlier), new, max(abs(earliest), abs(latest)))
             old = narrowed(old, new, ["msg_id"])
             matches = matches.unionByName(pairs(new, old)).unionByName(pairs(old, new))

@@ -1,7 +1,8 @@
 """Jobs that count records per key for all time.
 
-Counts live in Spark's state store behind a partial aggregate, so a batch costs in proportion to its
-own keys and a busy key reaches the store as one number per task.
+A partial aggregate comes first, so a busy key reaches its store as one number per task. Jobs that
+only keep totals current leave them to Spark's state. Jobs that publish every count also need each
+key's total from before the batch, so they keep their store as a table that they can ask.
 """
 
 from collections.abc import Callable
@@ -13,21 +14,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.batch.rewriting import restore_counts, restored_counts_table
 from logloom.functions.times import utc_hour
-from logloom.operators.avro_logs import dead_letter
+from logloom.operators.avro_logs import DECODABLE
 from logloom.operators.counts import count_by_key, unroll_counts
 from logloom.operators.formats import decode_string_log, encode_count_log
 from logloom.operators.joins import narrowed
-from logloom.operators.publishing import place_records
+from logloom.operators.publishing import place_records, with_partition
 from logloom.operators.records import key_by_anagram, key_by_name
 from logloom.operators.sketches import count_min_sketch
 from logloom.schemas import PERSON, POSITION
+from logloom.sinks.outputs import to_writer
 from logloom.sinks.tables import KeyedTable
 from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
-from logloom.streaming.decoding import start_aggregating, without_dead_letters
-from logloom.streaming.runner import BatchWriter, start_job, start_stateful_job
-from logloom.streaming.state import store_location
-from logloom.workspace import SEQUENCE, Scratch
+from logloom.streaming.decoding import start_aggregating, start_decoding
+from logloom.streaming.runner import BatchWriter, start_keeping_batches
+from logloom.streaming.state import count_store, store_location
+from logloom.workspace import SEQUENCE
 
 # "each" publishes one update per record, "latest" one per key that changed in a batch.
 Emit = Literal["each", "latest"]
@@ -46,9 +48,8 @@ def count_anagrams(
 ) -> StreamingQuery:
     """Counts the values of a string log per anagram class and publishes the running counts."""
     keys = key_by_anagram(decode_string_log(source.stream(spark))).select("key_text")
-    return _start_counting(
-        keys, _publisher(sink), store_location(checkpoint, store), emit, interval
-    )
+    write_batch = _publisher(count_store(checkpoint, store), sink, emit)
+    return start_keeping_batches(keys, write_batch, store_location(checkpoint, store), interval)
 
 
 def count_names(
@@ -61,45 +62,41 @@ def count_names(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Counts the persons of an Avro log per name and publishes the running counts."""
-    keys = key_by_name(source.stream(spark, PERSON)).select("key_text", dead_letter())
-    write_runs = without_dead_letters(source, _publisher(sink))
-    return _start_counting(keys, write_runs, store_location(checkpoint, store), emit, interval)
+    write_batch = _publisher(count_store(checkpoint, store), sink, emit)
+    output = to_writer(write_batch, ["key_text"], DECODABLE, key_text="person_name")
+    location = store_location(checkpoint, store)
+    return start_decoding(spark, source, PERSON, [output], location, interval, in_order=False)
 
 
-def _start_counting(
-    keys: DataFrame, write_runs: BatchWriter, checkpoint: str, emit: Emit, interval: str | None
-) -> StreamingQuery:
-    """Hands on each changed key's ``total`` and the number of ``updates`` to publish for it.
+def _publisher(store: KeyedTable, sink: Log, emit: Emit) -> BatchWriter:
+    """A writer that adds a batch of keys to the store, and publishes what the store then says.
 
-    A key that arrives n times in a batch has passed through the last n counts up to its new total.
-    So the arrivals travel beside the totals only to be counted, and no key's records are ordered.
+    A key that arrives n times has passed through the last n counts up to its new total, so no key's
+    records are ever ordered. A replay finds its totals in the store and publishes the same.
     """
     if emit not in ("each", "latest"):
         raise ValueError(f"emit must be 'each' or 'latest', not {emit!r}")
-    stream = count_by_key(keys)
-    if emit == "each":
-        stream = stream.unionByName(keys, allowMissingColumns=True)
-    elif "dead_letter" in keys.columns:
-        stream = stream.unionByName(keys.where("key_text IS NULL"), allowMissingColumns=True)
-    updates = F.expr("count_if(total IS NULL)" if emit == "each" else "1L").alias("updates")
-
-    def write_batch(batch: DataFrame, token: str) -> None:
-        runs = batch.groupBy(*keys.columns).agg(F.max("total").alias("total"), updates)
-        with Scratch(batch.sparkSession) as scratch:
-            write_runs(scratch.keep_numbered(runs), token)
-
-    return start_job(stream, write_batch, checkpoint, interval)
-
-
-def _publisher(sink: Log) -> BatchWriter:
-    def write_runs(runs: DataFrame, token: str) -> None:
-        keyed = runs.where("key_text IS NOT NULL")
-        all_updates = keyed.agg(F.sum("updates")).first()[0] or 0
-        placed = place_records(keyed, sink, [SEQUENCE], size=F.col("updates"))
+
+    def write_batch(keys: DataFrame, token: str) -> None:
+        spark = keys.sparkSession
+        before = store.read(spark, keys).selectExpr("key_text", "total AS before")
+        runs = (
+            count_by_key(keys)
+            .join(before, "key_text", "left")
+            .selectExpr(
+                "key_text",
+                "total + coalesce(before, 0) AS total",
+                f"{'total' if emit == 'each' else '1L'} AS updates",
+                f"monotonically_increasing_id() AS {SEQUENCE}",
+            )
+        )
+        runs = store.changes.read(spark, [store.merge(with_partition(runs, sink), token)])
+        placed = place_records(runs, sink, [SEQUENCE], size=F.col("updates"))
+        all_updates = runs.agg(F.sum("updates")).first()[0] or 0
         records = encode_count_log(unroll_counts(placed, all_updates))
         sink.append(records.withColumn("created_at", F.current_timestamp()), token)
 
-    return write_runs
+    return write_batch
 
 
 def anagram_totals_table(path: str) -> KeyedTable:
@@ -118,7 +115,7 @@ def total_anagrams(
         .agg(F.count("*").alias("total"), F.max(F.struct(*POSITION)).alias("last"))
         .select("anagram_key", "total", "last.*")
     )
-    return start_stateful_job(totals, anagram_totals_table(table).merge, checkpoint, interval)
+    return start_keeping_batches(totals, anagram_totals_table(table).merge, checkpoint, interval)
 
 
 def hourly_names_table(path: str) -> KeyedTable:

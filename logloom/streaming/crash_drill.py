@@ -43,17 +43,18 @@ def run_crash_drill(
 
     One row per record sent: the ``calls_made`` that the endpoint saw, and the ``status_code`` and
     ``possible_repeat`` that the job recorded. Every call made twice is marked as a possible repeat.
+    An undecodable record has no calls, and its ``fault`` instead.
     """
 
     def deliver(journal: Journal, size: int) -> None:
-        courier = Courier(endpoint, registry, journal, "skip_repeats", size)
+        courier = Courier(endpoint, registry, journal, "skip_repeats", size, on_fault="skip")
         finish(courier.start(spark, source, f"{folder}/checkpoint"))
 
     crashing, recovered = _CrashingJournal(f"{folder}/journal"), Journal(f"{folder}/journal")
     try:
         deliver(crashing, wave_size)
     except StreamingQueryException:
-        if not crashing.unrecorded.events.commits(spark):
+        if not crashing.unrecorded.events.commit_count(spark):
             raise
         deliver(recovered, WAVE_SIZE)
 
@@ -67,4 +68,5 @@ def run_crash_drill(
             F.max("status_code").alias("status_code"),
             F.bool_or("possible_repeat").alias("possible_repeat"),
         )
+        .unionByName(recovered.skipped(spark).selectExpr("*", "0L AS calls_made"), True)
     )

@@ -1,40 +1,49 @@
 """Starts jobs on an Avro source, dealing with its undecodable records batch by batch."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.operators.avro_logs import (
-    DECODABLE,
-    UNDECODABLE,
-    dead_letter,
-    dead_letters,
-    decode_avro_log,
-)
-from logloom.schemas import RecordType
+from logloom.operators.avro_logs import DECODABLE, UNDECODABLE, decode_avro_log
+from logloom.schemas import LOG_COLUMNS, RecordType
+from logloom.sinks.outputs import Output, to_writer, write_outputs
+from logloom.sources import files
 from logloom.sources.avro_source import AvroSource
-from logloom.streaming.runner import BatchWriter, start_job, start_stateful_job
+from logloom.streaming.in_order import start_in_order
+from logloom.streaming.runner import BatchWriter, start_job
 
 
 def start_decoding(
     spark: SparkSession,
     source: AvroSource,
     record: RecordType,
-    write_batch: BatchWriter,
+    outputs: Sequence[Output],
     checkpoint: str,
     interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda decoded: decoded,
+    in_order: bool = True,
 ) -> StreamingQuery:
-    """Hands each batch to a writer, decoded, with the records of every verdict.
+    """Reads and decodes each batch once, for the quarantine and all the given outputs.
 
-    Each output decodes the fields it needs anew, which is faster than caching the batch.
+    Each batch uses the schemas registered by then. A replay uses the same ones, so that it cannot
+    deliver a record which the first attempt has quarantined.
     """
 
-    def write_decoded(batch: DataFrame, token: str) -> None:
-        decoded = decode_avro_log(batch, record, source.registry)
-        source.write_checked(dead_letters(decoded), lambda: write_batch(decoded, token), token)
+    def write_batch(batch: DataFrame, token: str) -> None:
+        registry = source.registry.current(spark)
+        known = files.remember(
+            spark, f"{checkpoint}/schemas/{token}", lambda: json.dumps(list(registry.layouts))
+        )
+        if not source.strict:
+            registry = registry.restricted_to(json.loads(known))
+        decoded = prepare(decode_avro_log(batch, record, registry))
+        write_outputs(decoded, [source.dead_letter_output, *outputs], token)
 
-    return start_job(source.log.stream(spark), write_decoded, checkpoint, interval)
+    if in_order:
+        return start_in_order(spark, source.log, write_batch, checkpoint, interval)
+    return start_job(source.log.stream(spark), write_batch, checkpoint, interval)
 
 
 def start_aggregating(
@@ -46,21 +55,17 @@ def start_aggregating(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Aggregates the decodable records in state and hands each batch's updates to a writer."""
-    decoded = source.stream(spark, record)
-    stream = aggregate(decoded.where(DECODABLE)).unionByName(
-        decoded.where(UNDECODABLE).select(dead_letter()), allowMissingColumns=True
-    )
-    write_updates = without_dead_letters(source, write_batch)
-    return start_stateful_job(stream, write_updates, checkpoint, interval)
-
+    """Aggregates the decodable records in Spark's state and hands each batch's updates to a writer.
 
-def without_dead_letters(source: AvroSource, write_batch: BatchWriter) -> BatchWriter:
-    """A writer that deals with the rows that have a ``dead_letter`` and hands on the others."""
+    Decoding is part of the stream's plan here, so it uses the schemas registered at the start.
+    """
+    decoded = source.stream(spark, record)
+    updates = aggregate(decoded.where(DECODABLE))
+    dead = decoded.where(UNDECODABLE).select(*LOG_COLUMNS, "verdict")
+    sound = to_writer(write_batch, updates.columns, "verdict IS NULL")
 
     def write_apart(batch: DataFrame, token: str) -> None:
-        dead = batch.where("dead_letter IS NOT NULL").select("dead_letter.*")
-        sound = batch.where("dead_letter IS NULL").drop("dead_letter")
-        source.write_checked(dead, lambda: write_batch(sound, token), token)
+        write_outputs(batch, [source.dead_letter_output, sound], token)
 
-    return write_apart
+    both = updates.unionByName(dead, allowMissingColumns=True)
+    return start_job(both, write_apart, checkpoint, interval)

@@ -8,17 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.times import DAY
 from logloom.operators.avro_logs import encode_avro_log
-from logloom.operators.dedup import first_people
+from logloom.operators.dedup import dedup_first
 from logloom.operators.expiry import dedup_with_expiry
-from logloom.operators.records import filter_key_matches_id, key_by_id, upper_fields
+from logloom.operators.records import KEYED_BY_OWN_ID, key_by_id, upper_fields
 from logloom.schemas import PERSON, POSITION
+from logloom.sinks.outputs import to_writer
 from logloom.sinks.tables import KeyedTable
 from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
-from logloom.streaming.decoding import start_aggregating, start_decoding
-from logloom.streaming.state import store_location
+from logloom.streaming.decoding import start_decoding
+from logloom.streaming.runner import BatchWriter
+from logloom.streaming.state import people_store, store_location
 from logloom.workspace import Scratch
 
+_PERSON_RECORD = (*PERSON.columns, *POSITION, "created_at")
+
 
 def dedup_people(
     spark: SparkSession,
@@ -33,8 +37,7 @@ def dedup_people(
     def write_batch(people: DataFrame, token: str) -> None:
         sink.append(encode_avro_log(key_by_id(people, PERSON), PERSON), token)
 
-    location = store_location(checkpoint, store)
-    return start_aggregating(spark, source, PERSON, first_people, write_batch, location, interval)
+    return _start_on_new_people(spark, source, write_batch, checkpoint, store, interval)
 
 
 def people_per_name_table(path: str) -> KeyedTable:
@@ -55,12 +58,12 @@ def count_distinct_people(
 
     def write_batch(people: DataFrame, token: str) -> None:
         added = upper_fields(people).groupBy("person_name").agg(F.count("*").alias("people"))
-        before = counts.read(spark).join(added, "person_name", "left_semi")
+        names = added.select("person_name")
+        before = counts.read(spark, names).join(names, "person_name", "left_semi")
         summed = added.unionByName(before).groupBy("person_name")
         counts.merge(summed.agg(F.sum("people").alias("people")), token)
 
-    location = store_location(checkpoint, store)
-    return start_aggregating(spark, source, PERSON, first_people, write_batch, location, interval)
+    return _start_on_new_people(spark, source, write_batch, checkpoint, store, interval)
 
 
 def throttle_people(
@@ -77,15 +80,38 @@ def throttle_people(
     )
 
     def write_batch(people: DataFrame, token: str) -> None:
-        candidates = filter_key_matches_id(people).select(
-            "key_text", *POSITION, "created_at", "person_name", "lastname"
-        )
+        people = key_by_id(people, PERSON)
+        waiting = last_passed.read(spark, people.select("key_text"))
         with Scratch(spark) as scratch:
-            passed = dedup_with_expiry(candidates, wait, scratch, last_passed.read(spark))
-            passed = scratch.keep(passed).withColumn("person_id", F.col("key_text"))
+            passed = scratch.keep(dedup_with_expiry(people, wait, scratch, waiting))
             sink.append(encode_avro_log(passed, PERSON), token)
             # Waits are saved last, so a batch cut short is replayed against those it began with.
             newest = passed.groupBy("key_text").agg(F.max("created_at").alias("created_at"))
             last_passed.merge(newest, token)
 
-    return start_decoding(spark, source, PERSON, write_batch, f"{checkpoint}/progress", interval)
+    output = to_writer(write_batch, _PERSON_RECORD, KEYED_BY_OWN_ID)
+    return start_decoding(spark, source, PERSON, [output], f"{checkpoint}/progress", interval)
+
+
+def _start_on_new_people(
+    spark: SparkSession,
+    source: AvroSource,
+    write_new: BatchWriter,
+    checkpoint: str,
+    store: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Stores the first record of each id that the store lacks, and hands those on.
+
+    Only positions and the store decide. A replay finds its people there and hands on the same.
+    """
+    kept = people_store(checkpoint, store)
+
+    def write_batch(people: DataFrame, token: str) -> None:
+        known = kept.read(spark, people.select("person_id"))
+        new = dedup_first(people, ["person_id"]).join(known, "person_id", "left_anti")
+        write_new(kept.changes.read(people.sparkSession, [kept.merge(new, token)]), token)
+
+    output = to_writer(write_batch, _PERSON_RECORD, KEYED_BY_OWN_ID)
+    location = store_location(checkpoint, store)
+    return start_decoding(spark, source, PERSON, [output], location, interval)

@@ -7,6 +7,7 @@ begins. That bounds both a task's size and the calls that a crash can cause to b
 
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,19 +17,29 @@ from pyspark.sql.streaming import StreamingQuery
 from logloom.operators.avro_logs import decode_avro_log
 from logloom.operators.formats import messages_to_json
 from logloom.operators.joins import lookup_join
-from logloom.schemas import MESSAGE, POSITION
-from logloom.session import shuffle_width
+from logloom.schemas import LOG_COLUMNS, MESSAGE, POSITION
 from logloom.sinks.endpoints import Endpoint
 from logloom.sinks.journal import OUTCOME_SCHEMA, Journal
-from logloom.sinks.sending import CALL_COLUMNS, OnConflict, send_calls
+from logloom.sinks.sending import CALL_COLUMNS, OnConflict, OnFault, send_calls
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
-from logloom.streaming.runner import start_job
+from logloom.streaming.in_order import start_in_order
+from logloom.streaming.runner import raise_if_halted
 from logloom.workspace import Scratch
 
 # A wave has about this many calls per partition, and never twice as many.
 WAVE_SIZE = 250_000
 
+# Each partition is sent by a task of its own. Beyond this many, partitions share tasks.
+MAX_SENDERS = 10_000
+
+# What follows once an unsent record that landed behind its partition's mark has been recorded.
+OnLate = Literal["fail", "go_on"]
+
+
+class LateRecordError(Exception):
+    """A record landed after later records of its partition had been sent."""
+
 
 @dataclass(frozen=True)
 class Courier:
@@ -39,43 +50,85 @@ class Courier:
     journal: Journal
     on_conflict: OnConflict = "stop"
     wave_size: int = WAVE_SIZE
+    on_fault: OnFault = "stop"
+    on_late: OnLate = "fail"
+    fail_on_halt: bool = False
     run: str = field(default_factory=lambda: uuid4().hex)
 
     def start(
         self, spark: SparkSession, source: Log, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Takes up stopped partitions at their failed record, then follows the log."""
-        if self.journal.backlog.commits(spark):
-            self.deliver(self.journal.backlog.read(spark))
-
-        def write_batch(records: DataFrame, token: str) -> None:
-            self.deliver(records)
+        if waiting := self.journal.open_backlog(spark):
             with Scratch(spark) as scratch:
-                self.journal.backlog.append(self._unsent(records, scratch), token)
-
-        return start_job(source.stream(spark), write_batch, checkpoint, interval)
-
-    def deliver(self, records: DataFrame) -> None:
-        """Sends those raw records that are unsent and whose partition this run has not stopped."""
-        with Scratch(records.sparkSession) as scratch:
-            due = self._unsent(records, scratch).where("NOT is_stopped")
-            due = due.withColumn("stretch_no", F.expr(f"offset_no div {self.wave_size}"))
-            schedule = scratch.keep(self._schedule(due))
-            due = lookup_join(due, schedule, ["partition_no", "stretch_no"], "inner", POSITION)
-
-            calls = messages_to_json(decode_avro_log(due, MESSAGE, self.registry))
-            calls = self.endpoint.prepare(calls.select(*CALL_COLUMNS, "wave_no"))
-            waves = scratch.keep(calls, "wave_no")
-            for wave_no in range(schedule.selectExpr("coalesce(max(wave_no) + 1, 0)").first()[0]):
-                wave = waves.where(F.col("wave_no") == wave_no)
-                if wave_no and (wave := self._still_going(wave, scratch)).isEmpty():
-                    break
-                self._send_wave(wave)
+                self._deliver(self._marked(self.journal.backlog.read(spark, waiting)), scratch)
+            self._report_halts(spark)
+        return start_in_order(spark, source, self._write_batch, checkpoint, interval)
+
+    def _write_batch(self, records: DataFrame, token: str) -> None:
+        spark = records.sparkSession
+        with Scratch(spark) as scratch:
+            records = scratch.keep(self._marked(records.where("rec_value IS NOT NULL")))
+            self._report_late(records.where("is_passed"), token)
+            self._deliver(records, scratch)
+            if not self._stopped(spark).isEmpty():
+                self.journal.backlog.append(self._marked(records).where("NOT is_passed"), token)
+                self._report_halts(spark)
+
+    def _marked(self, records: DataFrame) -> DataFrame:
+        """Raw records with what their partition's progress means for them."""
+        progress = self.journal.progress(records.sparkSession)
+        return lookup_join(records, progress, ["partition_no"], "left", POSITION).selectExpr(
+            *LOG_COLUMNS,
+            "coalesce(offset_no < next_offset, false) AS is_passed",
+            f"stopped_run <=> '{self.run}' AS is_stopped",
+            "coalesce(offset_no <= doubtful_until, false) AS possible_repeat",
+        )
 
-    def _still_going(self, calls: DataFrame, scratch: Scratch) -> DataFrame:
-        failures = self.journal.failures(calls.sparkSession).where(F.col("run") == self.run)
-        stopped = scratch.keep(failures.select("partition_no"))
-        return lookup_join(calls, stopped, ["partition_no"], "left_anti", POSITION)
+    def _stopped(self, spark: SparkSession) -> DataFrame:
+        return self.journal.progress(spark).where(F.col("stopped_run") == self.run)
+
+    def _report_halts(self, spark: SparkSession) -> None:
+        if self.fail_on_halt:
+            raise_if_halted(self.journal.failures(spark).where(F.col("run") == self.run))
+
+    def _report_late(self, passed: DataFrame, token: str) -> None:
+        """Records behind the mark are usually a replayed batch's, and then the journal has them."""
+        if passed.isEmpty():
+            return
+        late = self.journal.unknown_among(passed)
+        if first := late.orderBy(*POSITION).first():
+            self.journal.late.append(late, token)
+            if self.on_late == "fail":
+                raise LateRecordError(
+                    f"offset {first.offset_no} landed behind the mark of partition "
+                    f"{first.partition_no}; such records are kept in {self.journal.late.path}"
+                )
+
+    def _deliver(self, marked: DataFrame, scratch: Scratch) -> None:
+        """Sends the records that are unsent and whose partition this run has not stopped."""
+        spark = marked.sparkSession
+        due = marked.where("NOT is_passed AND NOT is_stopped")
+        due = due.withColumn("stretch_no", F.expr(f"offset_no div {self.wave_size}"))
+        schedule = scratch.keep(self._schedule(due))
+        n_waves, n_senders = schedule.selectExpr(
+            "max(wave_no) + 1", f"least(max(partition_no) - min(partition_no) + 1, {MAX_SENDERS})"
+        ).first()
+        if not n_waves:
+            return
+
+        due = lookup_join(due, schedule, ["partition_no", "stretch_no"], "inner", POSITION)
+        calls = messages_to_json(decode_avro_log(due, MESSAGE, self.registry.current(spark)))
+        calls = self.endpoint.prepare(calls.select(*CALL_COLUMNS, "wave_no"))
+        waves = scratch.keep(calls, "wave_no")
+        for wave_no in range(n_waves):
+            wave = waves.where(F.col("wave_no") == wave_no)
+            if wave_no:
+                stopped = self._stopped(spark)
+                wave = lookup_join(wave, stopped, ["partition_no"], "left_anti", POSITION)
+                if wave.isEmpty():
+                    break
+            self._send_wave(wave, n_senders)
 
     def _schedule(self, due: DataFrame) -> DataFrame:
         """Gives each stretch of offsets its ``wave_no``. Thinly filled stretches share a wave."""
@@ -87,30 +140,14 @@ class Courier:
             .selectExpr("partition_no", "stretch_no", f"earlier div {self.wave_size} AS wave_no")
         )
 
-    def _unsent(self, records: DataFrame, scratch: Scratch) -> DataFrame:
-        """The records, other than tombstones, that their partition has not got past."""
-        spark = records.sparkSession
-        progress = self.journal.progress(spark, self.run)
-        if self.journal.events.commits(spark):
-            progress = scratch.keep(progress)
-        return (
-            lookup_join(records, progress, ["partition_no"], "left", POSITION)
-            .where("rec_value IS NOT NULL AND (next_offset IS NULL OR offset_no >= next_offset)")
-            .selectExpr(
-                *records.columns,
-                "coalesce(is_stopped, false) AS is_stopped",
-                "coalesce(offset_no <= doubtful_until, false) AS possible_repeat",
-            )
-        )
-
-    def _send_wave(self, calls: DataFrame) -> None:
+    def _send_wave(self, calls: DataFrame, n_senders: int) -> None:
         """Announces, makes and records calls."""
         labels = {"run": F.lit(self.run), "wave": F.lit(uuid4().hex)}
         last = calls.groupBy("partition_no").agg(F.max("offset_no").alias("offset_no"))
         self.journal.events.append(last.withColumns({**labels, "event": F.lit("announced")}))
 
-        send_all = partial(send_calls, self.endpoint.connect, self.on_conflict)
-        apart = calls.repartition(shuffle_width(calls.sparkSession), "partition_no")
+        send_all = partial(send_calls, self.endpoint.connect, self.on_conflict, self.on_fault)
+        apart = calls.repartitionById(n_senders, F.expr(f"int(pmod(partition_no, {n_senders}))"))
         outcomes = apart.sortWithinPartitions(*POSITION).mapInArrow(send_all, OUTCOME_SCHEMA)
         self.journal.record_outcomes(outcomes.withColumns(labels))
 
@@ -125,12 +162,17 @@ def post_messages(
     on_conflict: OnConflict = "stop",
     wave_size: int = WAVE_SIZE,
     interval: str | None = None,
+    on_fault: OnFault = "stop",
+    on_late: OnLate = "fail",
+    fail_on_halt: bool = False,
 ) -> StreamingQuery:
     """Sends each message as JSON, at least once. Only 201 is success, and nothing is retried.
 
     A failed call or an undecodable record stops its partition for the rest of the run, while the
-    others go on. The next run begins at that very record. A partition never goes back, so its
-    records must reach the source in the order of their offsets, batch by batch.
+    others go on; with ``fail_on_halt`` the job then fails at the end of the batch. The next run
+    begins at that very record. A partition never goes back: a record that lands after later ones
+    were sent is kept in the journal's ``late`` table, and fails the job unless told to go on.
     """
-    courier = Courier(endpoint, registry, Journal(journal), on_conflict, wave_size)
+    rules = (on_conflict, wave_size, on_fault, on_late, fail_on_halt)
+    courier = Courier(endpoint, registry, Journal(journal), *rules)
     return courier.start(spark, source, checkpoint, interval)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.batch.intake import publish_requests
+from logloom.batch.intake import publish_lines, publish_requests
 from logloom.schemas import MESSAGE
 from logloom.sources.avro_source import AvroSource
-from logloom.sources.landing import LandedTable
+from logloom.sources.landing import LandedLines, LandedTable
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
+from logloom.streaming.in_order import start_in_order
 from logloom.streaming.loading import insert_new_messages
 from logloom.streaming.runner import finish, start_job
 
@@ -26,7 +27,26 @@ def ingest_messages(
     def write_batch(batch: DataFrame, token: str) -> None:
         publish_requests(spark, batch, sink, rejects, token)
 
-    return start_job(requests.stream(spark), write_batch, checkpoint, interval)
+    return start_in_order(spark, requests, write_batch, checkpoint, interval, ["request_id"])
+
+
+def ingest_json_lines(
+    spark: SparkSession,
+    lines: LandedLines,
+    sink: Log,
+    rejects: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Takes in files with one JSON body per line, such as an export. Each file is read once.
+
+    Every line, even an empty or repeated one, is either published or rejected.
+    """
+
+    def write_batch(batch: DataFrame, token: str) -> None:
+        publish_lines(spark, batch, sink, rejects, token)
+
+    return start_job(lines.stream(spark), write_batch, checkpoint, interval)
 
 
 def ingest_and_store(

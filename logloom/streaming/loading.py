@@ -1,18 +1,23 @@
 """Jobs that load a message log into a store. They differ in what they do about a known id."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.operators.avro_logs import DECODABLE
-from logloom.operators.dedup import dedup_first
+from logloom.operators.avro_logs import DECODABLE, TOMBSTONE, UNDECODABLE, decode_avro_log
 from logloom.operators.joins import lookup_join, narrowed
 from logloom.operators.messages import first_conflicts, latest_changes
-from logloom.operators.records import flatten_messages
+from logloom.operators.ordered import first_per_key
 from logloom.schemas import MESSAGE, POSITION
-from logloom.session import side_by_side
 from logloom.sinks.message_store import InsertOnlyStore, editable_store, message_list
+from logloom.sinks.outputs import to_table, to_writer
+from logloom.sinks.quarantine import Quarantine
 from logloom.sources.avro_source import AvroSource
+from logloom.sources.registry import Registry
 from logloom.streaming.decoding import start_decoding
+from logloom.streaming.runner import raise_if_halted
+
+_MESSAGE_COLUMNS = (*POSITION, *MESSAGE.columns)
 
 
 def append_messages(
@@ -23,11 +28,28 @@ def append_messages(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Appends every message to a table, whatever its id. Record keys are ignored."""
+    output = to_table(message_list(store), DECODABLE, route="'direct'")
+    return start_decoding(spark, source, MESSAGE, [output], checkpoint, interval, in_order=False)
 
-    def write_batch(decoded: DataFrame, token: str) -> None:
-        message_list(store).append(flatten_messages(decoded.where(DECODABLE)), token)
 
-    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
+def recover_messages(spark: SparkSession, quarantine: str, registry: Registry, store: str) -> None:
+    """Moves the quarantined messages that can now be read into the table of ``append_messages``.
+
+    It needs no log, and may be run any number of times, though not while the table is being written
+    to. A run first completes one that was cut short, so each message is stored once.
+    """
+    held, registry = Quarantine(quarantine), registry.current(spark)
+
+    def store_last_released() -> None:
+        if token := held.reviews.last_token(spark):
+            messages = decode_avro_log(held.last_released(spark), MESSAGE, registry)
+            readable = F.assert_true(F.expr(DECODABLE), "a released record's schema is gone")
+            recovered = messages.where(readable.isNull()).withColumn("route", F.lit("recovered"))
+            message_list(store).append(recovered, token)
+
+    store_last_released()
+    held.review(spark, MESSAGE, registry)
+    store_last_released()
 
 
 def insert_new_messages(
@@ -40,15 +62,14 @@ def insert_new_messages(
     """Inserts the first message of each new id and sets the others aside, so replays are safe."""
     target = InsertOnlyStore(store)
 
-    def write_batch(decoded: DataFrame, token: str) -> None:
-        messages = flatten_messages(decoded.where(DECODABLE))
+    def write_batch(messages: DataFrame, token: str) -> None:
         stored_ids = narrowed(target.messages.read(spark).select("msg_id"), messages, ["msg_id"])
-        new = dedup_first(messages, ["msg_id"]).join(stored_ids, "msg_id", "left_anti")
-        target.insert(new, token)
-        inserted = target.messages.read(spark, [token]).select(*POSITION)
-        target.skipped.append(messages.join(inserted, list(POSITION), "left_anti"), token)
+        firsts = first_per_key(messages.select("msg_id", *POSITION), ["msg_id"], POSITION)
+        new = firsts.join(stored_ids, "msg_id", "left_anti").selectExpr(*POSITION, "true AS is_new")
+        target.load(messages.join(new, list(POSITION), "left"), "is_new IS NOT NULL", token)
 
-    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
+    output = to_writer(write_batch, _MESSAGE_COLUMNS, DECODABLE)
+    return start_decoding(spark, source, MESSAGE, [output], checkpoint, interval)
 
 
 def insert_until_conflict(
@@ -57,30 +78,31 @@ def insert_until_conflict(
     store: str,
     checkpoint: str,
     interval: str | None = None,
+    fail_on_halt: bool = False,
 ) -> StreamingQuery:
     """Inserts each partition's messages up to its first known id or unreadable record.
 
     The partition then stays halted and is listed in the store's failures, while the others go on.
-    An id is known once it is stored or has occurred in the log, even behind a halt.
+    With ``fail_on_halt`` the job fails once that batch is complete, and so does every restart. An
+    id is known once it is stored or has occurred in the log, even behind a halt.
     """
     target = InsertOnlyStore(store)
 
     def write_batch(decoded: DataFrame, token: str) -> None:
         # Halts are saved first and the rest follows from them, so no replay meets its own rows.
-        halted = target.failures.read(spark)
-        halting = first_conflicts(decoded, narrowed(target.taken_ids(spark), decoded, ["msg_id"]))
-        target.failures.append(halting.join(halted, "partition_no", "left_anti"), token)
+        found = first_conflicts(decoded, narrowed(target.taken_ids(spark), decoded, ["msg_id"]))
+        found = found.join(target.halts(spark), "partition_no", "left")
+        before_halt = "halt IS NULL OR offset_no < halt"
+        target.failures.append(found.where(before_halt), token)
 
-        halts = target.failures.read(spark).selectExpr("partition_no", "offset_no AS halt")
-        messages = flatten_messages(decoded.where(DECODABLE))
-        messages = lookup_join(messages, halts, ["partition_no"], "left", POSITION)
-        side_by_side(
-            spark,
-            lambda: target.insert(messages.where("halt IS NULL OR offset_no < halt"), token),
-            lambda: target.skipped.append(messages.where("offset_no >= halt"), token),
-        )
+        messages = decoded.where(DECODABLE)
+        messages = lookup_join(messages, target.halts(spark), ["partition_no"], "left", POSITION)
+        target.load(messages, before_halt, token)
+        if fail_on_halt and not target.halts(spark).isEmpty():
+            raise_if_halted(target.failures.read(spark))
 
-    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
+    output = to_writer(write_batch, [*_MESSAGE_COLUMNS, "verdict"], f"NOT {TOMBSTONE}")
+    return start_decoding(spark, source, MESSAGE, [output], checkpoint, interval)
 
 
 def upsert_messages(
@@ -90,9 +112,14 @@ def upsert_messages(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merges a log into a store: a message sets its id's row and a tombstone deletes its key's."""
+    """Merges a log into a store: a message sets its id's row and a tombstone deletes its key's.
+
+    The highest position decides, in whichever batch it comes.
+    """
 
     def write_batch(decoded: DataFrame, token: str) -> None:
         editable_store(store).merge(latest_changes(decoded), token)
 
-    return start_decoding(spark, source, MESSAGE, write_batch, checkpoint, interval)
+    columns = [*_MESSAGE_COLUMNS, "key_text", "verdict"]
+    output = to_writer(write_batch, columns, f"NOT {UNDECODABLE}")
+    return start_decoding(spark, source, MESSAGE, [output], checkpoint, interval, in_order=False)

@@ -9,7 +9,7 @@ from logloom.operators.offsets import CURSOR, saved_positions
 from logloom.schemas import LOG_SCHEMA, POSITION
 from logloom.sinks.tables import AppendTable, KeyedTable
 from logloom.sources.logs import Log
-from logloom.streaming.runner import start_job
+from logloom.streaming.in_order import start_in_order
 from logloom.workspace import Scratch
 
 
@@ -57,4 +57,4 @@ def replay_log(
             reached = cursors.selectExpr(*CURSOR, "greatest(due, last_offset + 1) AS next_offset")
             progress.merge(reached, token)
 
-    return start_job(source.stream(spark), write_batch, f"{checkpoint}/progress", interval)
+    return start_in_order(spark, source, write_batch, f"{checkpoint}/progress", interval)

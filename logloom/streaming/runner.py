@@ -10,6 +10,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.schemas import POSITION
 from logloom.session import PARQUET_SETTINGS, default_settings, shuffle_width
 from logloom.workspace import Scratch
 
@@ -17,10 +18,15 @@ from logloom.workspace import Scratch
 BatchWriter = Callable[[DataFrame, str], None]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class HaltedError(Exception):
+    """A job that was asked to has failed, because one of its partitions cannot go on."""
+
+
 def start_job(
     stream: DataFrame, write_batch: BatchWriter, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -30,8 +36,10 @@ def start_job(
     job_id, adaptive = Future(), spark.conf.get(_ADAPTIVE)
 
     def handle(batch: DataFrame, number: int) -> None:
-        # Spark plans state without adaptive execution. That is done, so the writer may use it.
+        # A task that keeps a file open for each of a few outputs need not sort its rows by output.
         settings = batch.sparkSession.conf
+        settings.set(_OPEN_FILES, settings.get(_OPEN_FILES, "4"))
+        # Spark plans state without adaptive execution. That is done, so the writer may use it.
         for_state = settings.get(_ADAPTIVE)
         settings.set(_ADAPTIVE, adaptive)
         try:
@@ -59,13 +67,13 @@ def start_job(
     return query
 
 
-def start_stateful_job(
+def start_keeping_batches(
     stream: DataFrame, write_batch: BatchWriter, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Starts a stream that has state.
+    """Starts a stream whose every batch is computed once, up front, and kept for the writer.
 
-    State advances whenever a batch is computed. Each batch is therefore computed once, up front,
-    whether the writer then reads it twice or, having written it before a stop, not at all.
+    The writer may then read it twice or, having written it before a stop, not at all. A stream with
+    state needs that, as its state advances whenever a batch is computed.
     """
 
     def write_kept(batch: DataFrame, token: str) -> None:
@@ -75,6 +83,23 @@ def start_stateful_job(
     return start_job(stream, write_kept, checkpoint, interval)
 
 
+def raise_if_halted(failures: DataFrame) -> None:
+    """Raises for the first of some recorded failures, each a position and a ``cause``."""
+    if first := failures.orderBy(*POSITION).first():
+        raise HaltedError(
+            f"partition {first.partition_no} halted at offset {first.offset_no}: {first.cause}"
+        )
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Waits until a running job has dealt with all that landed before this call.
+
+    Spark's wait ends with the first poll that finds nothing, which may have begun before the call.
+    """
+    for _ in range(2):
+        query.processAllAvailable()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Waits for each job in turn. At one that failed, it stops the rest and raises the error."""
     try:

@@ -1,10 +1,12 @@
-"""Reads the named stores of stateful jobs, running or stopped, without changing them."""
+"""The named stores of the counting and deduplicating jobs. Reading one never changes it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.sinks.tables import empty_frame
+from logloom.schemas import PERSON
+from logloom.sinks.tables import KeyedTable
 from logloom.sources import files
+from logloom.workspace import SEQUENCE
 
 
 def store_location(checkpoint: str, store: str) -> str:
@@ -12,32 +14,41 @@ def store_location(checkpoint: str, store: str) -> str:
     return f"{checkpoint}/{store}"
 
 
+def count_store(checkpoint: str, store: str) -> KeyedTable:
+    """Each key's ``total``, with how many ``updates`` its last batch published, and where."""
+    published = f"updates BIGINT, partition_no BIGINT, {SEQUENCE} BIGINT"
+    schema = f"key_text STRING, total BIGINT, {published}"
+    return KeyedTable(f"{store_location(checkpoint, store)}/counts", schema, ("key_text",))
+
+
+def people_store(checkpoint: str, store: str) -> KeyedTable:
+    """The first record of each id, whole."""
+    schema = (
+        "person_id STRING, person_name STRING, lastname STRING, "
+        "partition_no BIGINT, offset_no BIGINT, created_at TIMESTAMP"
+    )
+    return KeyedTable(f"{store_location(checkpoint, store)}/people", schema, ("person_id",))
+
+
 def stored_counts(spark: SparkSession, checkpoint: str, store: str) -> DataFrame:
     """The ``key_text`` and ``total`` of each key in a counting job's store."""
-    schema = "key STRUCT<key_text: STRING>, value STRUCT<count: BIGINT>"
-    return _entries(spark, checkpoint, store, schema).selectExpr("key.*", "value.count AS total")
+    _require(spark, checkpoint, store)
+    return count_store(checkpoint, store).read(spark).select("key_text", "total")
 
 
 def stored_people(spark: SparkSession, checkpoint: str, store: str) -> DataFrame:
     """The person that the deduplicating job kept for each id."""
-    schema = (
-        "key STRUCT<person_id: STRING>, "
-        "value STRUCT<min: STRUCT<person_name: STRING, lastname: STRING>>"
-    )
-    entries = _entries(spark, checkpoint, store, schema)
-    return entries.select("key.person_id", "value.min.person_name", "value.min.lastname")
+    _require(spark, checkpoint, store)
+    return people_store(checkpoint, store).read(spark).select(*PERSON.columns)
 
 
 def state_size(spark: SparkSession, checkpoint: str, store: str) -> DataFrame:
-    """One row with the exact number of ``entries`` in any store."""
-    return _entries(spark, checkpoint, store, "key STRING").agg(F.count("*").alias("entries"))
+    """One row with the exact number of ``entries`` in a store of either kind."""
+    counted = stored_counts(spark, checkpoint, store).select("key_text")
+    kept = stored_people(spark, checkpoint, store).select("person_id")
+    return counted.union(kept).agg(F.count("*").alias("entries"))
 
 
-def _entries(spark: SparkSession, checkpoint: str, store: str, schema_if_empty: str) -> DataFrame:
-    """The state after the last finished batch. Spark names its fields after their aggregates."""
-    location = store_location(checkpoint, store)
-    if not files.exists(spark, location):
+def _require(spark: SparkSession, checkpoint: str, store: str) -> None:
+    if not files.exists(spark, store_location(checkpoint, store)):
         raise FileNotFoundError(f"no store named {store} under {checkpoint}")
-    if not files.children(spark, f"{location}/commits"):
-        return empty_frame(spark, schema_if_empty)
-    return spark.read.format("statestore").load(location)

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.text import as_text
-from logloom.operators.avro_logs import DECODABLE, UNDECODABLE, decode_avro_log, encode_avro_log
+from logloom.operators.avro_logs import DECODABLE, UNDECODABLE, decode_avro_log, with_framed_value
 from logloom.operators.formats import decode_string_log, encode_string_log
 from logloom.operators.publishing import republish_records
-from logloom.operators.records import audit_lines, upper_fields, upper_values
+from logloom.operators.records import upper_fields, upper_values, with_audit_line
 from logloom.schemas import PERSON
-from logloom.session import side_by_side
+from logloom.sinks.outputs import to_log, to_table, write_outputs
 from logloom.sinks.tables import AppendTable
 from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
 from logloom.streaming.decoding import start_decoding
-from logloom.streaming.runner import start_job
+from logloom.streaming.in_order import start_in_order
 
 
 def audit_table(path: str) -> AppendTable:
@@ -30,8 +30,11 @@ def uppercase_text(
     spark: SparkSession, source: Log, sink: Log, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upper-cases every value of a string log."""
-    upper = encode_string_log(upper_values(decode_string_log(source.stream(spark))))
-    return start_job(upper.drop("key_text", "value_text"), sink.append, checkpoint, interval)
+
+    def write_batch(records: DataFrame, token: str) -> None:
+        sink.append(encode_string_log(upper_values(decode_string_log(records))), token)
+
+    return start_in_order(spark, source, write_batch, checkpoint, interval)
 
 
 def uppercase_people(
@@ -44,16 +47,14 @@ def uppercase_people(
 ) -> StreamingQuery:
     """Upper-cases every field of each person, auditing what was read. Tombstones pass through."""
 
-    def write_batch(people: DataFrame, token: str) -> None:
-        upper = encode_avro_log(upper_fields(people.where(f"NOT {UNDECODABLE}")), PERSON)
-        lines = audit_lines(people.where(DECODABLE))
-        side_by_side(
-            spark,
-            lambda: sink.append(upper, token),
-            lambda: audit_table(audit).append(lines, token),
-        )
+    def prepare(people: DataFrame) -> DataFrame:
+        return with_framed_value(upper_fields(with_audit_line(people)), PERSON)
 
-    return start_decoding(spark, source, PERSON, write_batch, checkpoint, interval)
+    outputs = [
+        to_table(audit_table(audit), DECODABLE),
+        to_log(sink, f"NOT {UNDECODABLE}", rec_value="framed_value"),
+    ]
+    return start_decoding(spark, source, PERSON, outputs, checkpoint, interval, prepare)
 
 
 def tap_people(
@@ -68,14 +69,10 @@ def tap_people(
     """Passes every record on byte for byte, and writes an audit line for each person among them."""
 
     def write_batch(records: DataFrame, token: str) -> None:
-        lines = audit_lines(decode_avro_log(records, PERSON, registry).where(DECODABLE))
-        side_by_side(
-            spark,
-            lambda: sink.append(records, token),
-            lambda: audit_table(audit).append(lines, token),
-        )
+        people = with_audit_line(decode_avro_log(records, PERSON, registry.current(spark)))
+        write_outputs(people, [to_table(audit_table(audit), DECODABLE), to_log(sink)], token)
 
-    return start_job(source.stream(spark), write_batch, checkpoint, interval)
+    return start_in_order(spark, source, write_batch, checkpoint, interval)
 
 
 def relay_log(
@@ -89,4 +86,4 @@ def relay_log(
     def write_batch(records: DataFrame, token: str) -> None:
         republish_records(records.withColumn("key_text", as_text("rec_key")), sink, token)
 
-    return start_job(source.stream(spark), write_batch, checkpoint, interval)
+    return start_in_order(spark, source, write_batch, checkpoint, interval)

@@ -45,11 +45,15 @@ class Scratch:
         system, location = files.resolve(self._spark, self._folder)
         system.delete(location, True)
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Computes the rows once and returns them as a table whose size the planner knows."""
+    def write(self, rows: DataFrame, *partition_by: str) -> str:
+        """Writes the rows as a new Parquet table and returns its path."""
         path = f"{self._folder}/{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return path
+
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Computes the rows once and returns them as a table whose size the planner knows."""
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.write(rows, *partition_by))
 
     def keep_numbered(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`keep`, adding a unique ``sequence_no`` that orders even equal rows."""

@@ -81,8 +81,10 @@ def relay_message_log(data, rows):
 
 
 def post_redelivery_after_crash(data, rows):
-    assert [row[:2] for row in rows] == [r.position for r in data.messages]
-    outcomes = {row[2:] for row in rows}
+    valued = [r for r in data.message_log if r.verdict != "tombstone"]
+    assert [(row[:2], row[5] or "ok") for row in rows] == [(r.position, r.verdict) for r in valued]
+    assert all(row[2:5] == (0, None, None) for row in rows if row[5])
+    outcomes = {row[2:5] for row in rows if not row[5]}
     assert outcomes == ({(1, 201, False), (2, 201, True)} if rows else set())
 
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from logloom.operators import counts, expiry, graphs, joins, ordered
+from logloom.operators import counts, graphs, joins, ordered
 from logloom.plans.listing import all_queries
 from tests.support import bounds, naive, tables
 
@@ -17,7 +17,6 @@ def tiny_thresholds(spark):
         patch.setattr(ordered, "BLOCK_BITS", 4)
         patch.setattr(joins, "ROWS_PER_SLICE", 3)
         patch.setattr(counts, "UPDATES_PER_PIECE", 7)
-        patch.setattr(expiry, "CROWDED_RECORDS", 10)
         patch.setattr(graphs, "LINKS_PER_SLICE", 3)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:

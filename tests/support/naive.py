@@ -508,6 +508,22 @@ def migrate_message_schema(data):
             yield *r.position, r.created_at, upper_hex(r.rec_key), upper_hex(value)
 
 
+def trim_consumed_logs(data):
+    positions = grouped(cursors(data), lambda cursor: cursor[0][1:])
+    for name, log in grouped(data.records, lambda r: r.log_name).items():
+        cutoff = max(times_of(log), default=0) - 7 * DAY
+        for partition, records in grouped(log, lambda r: r.partition_no).items():
+            needed = (
+                r.offset_no
+                for r in records
+                if (r.created_at is not None and r.created_at >= cutoff)
+                or any(s is None or s <= r.offset_no for _, s, _ in positions[r.topic, partition])
+            )
+            start = next(needed, records[-1].offset_no + 1)
+            removed = [len(r.rec_value or b"") for r in records if r.offset_no < start]
+            yield name, partition, start, len(records) - len(removed), len(removed), sum(removed)
+
+
 def schema_usage(data):
     registered = {row.schema_id: (row.subject, row.version_no) for row in data.schema_registry}
     framed = (

@@ -5,13 +5,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.batch.rewriting import migrate_log
 from logloom.functions.avro import framed_value
-from logloom.operators.avro_logs import decode_avro_log, migrate_avro_log
+from logloom.operators.avro_logs import decode_avro_log
 from logloom.schemas import DETAILED_PERSON, MESSAGE, PERSON, PRIORITY_MESSAGE, SUBSCRIBER
 from logloom.sources import registry
+from logloom.sources.avro_source import AvroSource
+from logloom.sources.logs import ParquetLog
 from logloom.sources.registry import Registry
 from tests.support import wire
-from tests.support.samples import LAYOUTS, REGISTRY, log_frame, record
+from tests.support.samples import LAYOUTS, REGISTRY, land, log_frame, record
 from tests.support.tables import rows_of
 
 
@@ -120,20 +123,23 @@ def test_defaults_fill_fields_that_are_absent_or_of_another_type(spark):
     ]
 
 
-def test_migrating_twice_changes_nothing(spark):
+def test_migrating_twice_changes_nothing(spark, at):
     schemas = Registry({**LAYOUTS, **Registry.of(PRIORITY_MESSAGE).layouts})
 
-    def migrate(log):
-        return migrate_avro_log(decode_avro_log(log, PRIORITY_MESSAGE, schemas), PRIORITY_MESSAGE)
+    def migrate(old, new):
+        source = AvroSource(ParquetLog(at(old)), schemas, strict=True)
+        migrate_log(spark, source, PRIORITY_MESSAGE, ParquetLog(at(new)))
+        return ParquetLog(at(new)).read(spark)
 
-    once = migrate(log_frame(spark, [record(0, b"\xff", wire.frame(3, "m", "a", "b", b"\xff"))]))
+    land(at("mixed"), [record(0, b"\xff", wire.frame(3, "m", "a", "b", b"\xff"))])
+    once = migrate("mixed", "once")
     assert rows_of(once, "rec_key", "rec_value") == [
         (b"\xff", wire.frame(70001, "m", "a", "b", 3, "\ufffd", False))
     ]
-    assert rows_of(migrate(once)) == rows_of(once)
+    assert rows_of(migrate("once", "twice")) == rows_of(once)
 
 
-def test_registry_reads_annotated_types_and_refuses_nested_records(spark):
+def test_registry_reads_annotated_types_and_refuses_retyped_fields(spark):
     def schema(last_type):
         return (
             '{"fields": [{"name": "id", "type": {"type": "string", "avro.java.string": "String"}},'

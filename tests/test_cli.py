@@ -1,20 +1,22 @@
 """The command line."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from logloom.cli import JOBS, build_parser, main
 from logloom.sources.logs import ParquetLog
-from tests.support.samples import START, land, person, record, write_folder
+from tests.support.samples import START, land, message, person, record, write_folder
 from tests.support.tables import MINUTE, rows_of
 
 
-def test_a_job_is_started_from_locations(spark, tmp_path, at):
+@pytest.mark.parametrize("bound", ["maxFilesPerTrigger=1", "maxBytesPerTrigger=500g"])
+def test_a_job_is_started_from_locations(spark, tmp_path, at, bound):
     write_folder(tmp_path, {})
     land(at("people"), [person(n, "p1", at=START + n * MINUTE) for n in range(3)])
     main(
         f"job throttle_people --source {at('people')} --registry {at('schema_registry.parquet')} "
         f"--strict --sink {at('calm')} --checkpoint {at('checkpoint')} --wait 120 "
-        "--read-option maxFilesPerTrigger=1".split()
+        f"--read-option {bound}".split()
     )
     assert rows_of(ParquetLog(at("calm")).read(spark), "topic", "offset_no") == [
         ("calm", 0),
@@ -22,6 +24,19 @@ def test_a_job_is_started_from_locations(spark, tmp_path, at):
     ]
 
 
+def test_a_halt_is_an_error_when_asked_and_bounds_may_have_units(spark, tmp_path, at):
+    write_folder(tmp_path, {"message_log": [message(0, "m1"), message(1, "m1")]})
+
+    def load(job, *flags):
+        source = f"--source {at('message_log.parquet')} --registry {at('schema_registry.parquet')}"
+        places = f"--store {at(job)} --checkpoint {at(job)}-progress"
+        main([*f"job {job} {source} --strict {places}".split(), *flags])
+
+    load("append_messages", "--read-option", "maxBytesPerTrigger=50g")
+    with pytest.raises(StreamingQueryException, match="halted at offset 1"):
+        load("insert_until_conflict", "--fail-on-halt", "--read-option", "maxBytesPerTrigger=1k")
+
+
 def test_a_query_writes_its_result(spark, tmp_path, at):
     write_folder(tmp_path, {"text_log": [record(0, "feed", "a"), record(1, "feed", "b")]})
     main(["query", "count_by_key", "--data", str(tmp_path), "--output", at("counts")])

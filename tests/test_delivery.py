@@ -127,6 +127,29 @@ def test_conflicts_can_be_skipped_but_silence_cannot(delivery):
     assert (delivery.received(), delivery.failures()) == ("ab", [(0, 1, "no_reply")])
 
 
+def test_a_refused_call_can_fail_the_job_once_it_is_recorded(delivery):
+    delivery.land(messages("abc"))
+    with pytest.raises(StreamingQueryException, match="halted at offset 1: status_409"):
+        delivery.run({"b": 409}, fail_on_halt=True)
+    assert (delivery.received(), delivery.failures()) == ("ab", [(0, 1, "status_409")])
+
+    delivery.run({}, fail_on_halt=True)
+    assert delivery.received() == "ab" + "bc"
+    assert not delivery.journal.open_backlog(delivery.spark)
+
+
+def test_a_record_behind_the_mark_is_reported_and_kept(spark, delivery):
+    delivery.land(messages("b", first_offset=5))
+    delivery.run({})
+    delivery.land(messages("a") + messages("c", first_offset=6))
+    with pytest.raises(StreamingQueryException, match="offset 0 landed behind the mark"):
+        delivery.run({})
+
+    delivery.run({}, on_late="go_on")
+    assert delivery.received() == "bc"
+    assert rows_of(delivery.journal.late.read(spark), "offset_no", "rec_key") == [(0, b"a")]
+
+
 def test_http_calls_share_one_connection(monkeypatch):
     opened = Mock()
     monkeypatch.setattr(http.client, "HTTPConnection", opened)

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -33,26 +34,25 @@ def clocks():
     }
 
 
-def test_passes_are_exact_although_few_records_are_walked(spark, monkeypatch):
+@pytest.mark.parametrize(("wait", "steps"), [(DAY, 4), (20 * DAY, 0)])
+def test_passes_are_exact_and_take_few_steps(spark, monkeypatch, wait, steps):
     rows = [(key, n, time) for key, times in clocks().items() for n, time in enumerate(times)]
     expected, last = [], {}
     for key, offset, time in rows:
-        if key not in last or time >= last[key] + DAY:
+        if key not in last or time >= last[key] + wait:
             expected.append((key, offset))
             last[key] = time
 
-    walked, walk = [], expiry._walk
-    monkeypatch.setattr(expiry, "CROWDED_RECORDS", 100)
-    monkeypatch.setattr(expiry, "_walk", lambda some, wait: walked.append(some) or walk(some, wait))
+    follow = Mock(wraps=expiry._follow)
+    monkeypatch.setattr(expiry, "_follow", follow)
     table = pa.table(dict(zip(["key_text", "offset_no", "created_at"], zip(*rows))))
     records = spark.createDataFrame(table).withColumns(
         {"partition_no": F.lit(0), "created_at": F.timestamp_micros("created_at")}
     )
     with Scratch(spark) as scratch:
-        passed = expiry.dedup_with_expiry(records, timedelta(days=1), scratch)
+        passed = expiry.dedup_with_expiry(records, timedelta(microseconds=wait), scratch)
         assert rows_of(passed, "key_text", "offset_no") == sorted(expected)
-        assert len(walked) > 2, "the pause must make the search start afresh"
-        assert sum(some.count() for some in walked) < len(rows) / 100
+        assert follow.call_count == 2 * steps + 1
 
 
 def test_the_wait_must_be_positive(spark):

@@ -1,17 +1,22 @@
 """The streaming jobs on a few records each. All records are made up for the tests."""
 
+import re
+import time
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logloom.batch.intake import rejects_table
+from logloom.batch.intake import rejected_lines_table, rejects_table
 from logloom.operators.avro_logs import decode_avro_log
 from logloom.operators.counts import restore_counts
 from logloom.operators.formats import decode_count_log, decode_string_log
 from logloom.operators.search import lookup_message
 from logloom.schemas import MESSAGE, PERSON, REQUEST_SCHEMA
-from logloom.sinks.message_store import InsertOnlyStore
+from logloom.sinks.message_store import InsertOnlyStore, editable_store
 from logloom.sources.avro_source import AvroSource
-from logloom.sources.landing import LandedTable
+from logloom.sources.landing import LandedLines, LandedTable
 from logloom.sources.logs import ParquetLog
 from logloom.streaming import (
     correlating,
@@ -111,13 +116,30 @@ def test_a_tap_passes_every_record_on_unchanged(spark, at, log_of, sink):
     assert rows_of(sink.read(spark)) == [("out", *row[1:]) for row in records]
 
 
-def test_the_first_valid_person_is_kept_whatever_comes_later(spark, at, avro_of, sink):
-    first_batch = [
-        person(2, "id-1", "Third", partition=1),
-        person(1, "id-1", "Second", partition=1),
-        person(0, "id-1", "First", partition=1, key="someone-else"),
-    ]
-    source = avro_of(first_batch, [person(0, "id-1", "Later", partition=0)])
+def set_clock_back(checkpoint, milliseconds):
+    """Dates the second batch, which is pending, relative to the first."""
+    first, second = (Path(checkpoint, "offsets", name) for name in ("0", "1"))
+    saved_time = r'(?<="batchTimestampMs":)\d+'
+    earlier = int(re.search(saved_time, first.read_text())[0]) - milliseconds
+    second.write_text(re.sub(saved_time, str(earlier), second.read_text()))
+    for checksum in second.parent.glob("*1.crc*"):
+        checksum.unlink()
+
+
+@pytest.mark.parametrize("clock_falls_by", [0, 1000])
+def test_the_first_valid_person_is_kept_whatever_follows(spark, at, avro_of, sink, clock_falls_by):
+    source = avro_of(
+        [person(2, "id-1", "Third", partition=1)],
+        [person(1, "id-1", "Second", partition=1)],
+        [person(0, "id-1", "First", partition=1, key="someone-else")],
+    )
+    finish(deduplicating.dedup_people(spark, source, sink, at("checkpoint")))
+
+    source = avro_of([person(0, "id-1", "Later", partition=0), record(1, None, "junk")])
+    failing = replace(source, strict=True)
+    with pytest.raises(StreamingQueryException):
+        finish(deduplicating.dedup_people(spark, failing, sink, at("checkpoint")))
+    set_clock_back(state.store_location(at("checkpoint"), "people"), clock_falls_by)
     finish(deduplicating.dedup_people(spark, source, sink, at("checkpoint")))
     assert people_in(spark, sink) == [("id-1", "id-1", "Second", "Lee")]
     assert rows_of(state.stored_people(spark, at("checkpoint"), "people")) == [
@@ -139,6 +161,31 @@ def test_a_strict_job_fails_on_the_first_undecodable_record(spark, at, log_of, s
     assert sink.read(spark).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "outputs"),
+    [
+        (counting.count_names, ["sink"]),
+        (counting.count_anagrams, ["sink"]),
+        (deduplicating.dedup_people, ["sink"]),
+        (deduplicating.throttle_people, ["sink"]),
+        (transforms.uppercase_people, ["sink", "audit"]),
+        (loading.append_messages, ["store"]),
+        (loading.insert_new_messages, ["store"]),
+        (loading.insert_until_conflict, ["store"]),
+        (correlating.track_conversations, ["table"]),
+    ],
+)
+def test_a_batch_is_read_once(spark, at, sink, job, outputs):
+    records = [person(0, "p1"), person(1, "p1"), message(2, "m1"), record(3, "k", "junk")]
+    source = ParquetLog(land(at("source"), records))
+    if job is not counting.count_anagrams:
+        source = AvroSource(source, REGISTRY, at("quarantine"))
+    targets = (sink if name == "sink" else at(name) for name in outputs)
+    query = job(spark, source, *targets, at("checkpoint"))
+    finish(query)
+    assert [progress.numInputRows for progress in query.recentProgress] == [4]
+
+
 def test_undecodable_records_cannot_be_dropped_silently(sink):
     with pytest.raises(ValueError, match="quarantine"):
         AvroSource(sink, REGISTRY)
@@ -167,8 +214,9 @@ def test_chained_jobs_keep_running_from_empty_logs(spark, at, sink, by_partition
     try:
         for offset, word in enumerate(["magic", "straße"]):
             land(source.path, [record(offset, None, word, partition=3)])
-            for job in jobs:
-                job.processAllAvailable()
+            deadline = time.monotonic() + 120
+            while sink.read(spark).count() <= offset and time.monotonic() < deadline:
+                time.sleep(0.1)
     finally:
         for job in jobs:
             job.stop()
@@ -197,6 +245,18 @@ def test_a_posted_message_can_be_read_back_and_a_bad_one_is_rejected(spark, at,
     assert rows_of(store.skipped.read(spark), "msg_text") == [("edited",)]
 
 
+def test_lines_are_taken_once_and_a_later_run_takes_only_new_files(spark, at, sink):
+    folder, body = Path(at("lines")), request(0, "m1")[3]
+    (folder / "day-2").mkdir(parents=True)
+    for name, text in (("a.jsonl", f"\ufeff{body}\r\n\n{body}\n"), ("day-2/b", f"{body}\nx\ry")):
+        (folder / name).write_bytes(text.encode())
+        lines = LandedLines(str(folder))
+        finish(ingest.ingest_json_lines(spark, lines, sink, at("rejects"), at("checkpoint")))
+    assert rows_of(sink.read(spark), "offset_no", "rec_key") == [(n, b"m1") for n in range(3)]
+    rejects = rejected_lines_table(at("rejects")).read(spark)
+    assert rows_of(rejects, "body", "reason") == [("", "malformed"), ("x\ry", "malformed")]
+
+
 def test_a_load_halts_at_a_repeat_and_stays_halted(spark, at, avro_of):
     source = avro_of(
         [message(n, "m1") for n in range(3)], [message(3, "m2"), message(0, "m3", partition=1)]
@@ -207,6 +267,29 @@ def test_a_load_halts_at_a_repeat_and_stays_halted(spark, at, avro_of):
     assert rows_of(store.failures.read(spark)) == [(0, 1, "repeated_id")]
 
 
+def test_a_halt_can_fail_the_load_once_it_is_recorded(spark, at, avro_of):
+    source, store = avro_of([message(n, "m1") for n in range(3)]), InsertOnlyStore(at("store"))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="halted at offset 1: repeated_id"):
+            finish(loading.insert_until_conflict(spark, source, store.path, at("job"), None, True))
+        assert rows_of(store.attempts(spark), "outcome") == [("inserted",), ("repeated_id",)]
+
+
+def test_a_record_that_lands_below_a_halt_is_still_checked(spark, at, avro_of):
+    store = InsertOnlyStore(at("store"))
+    for records in ([message(1, "m1"), message(5, "m1")], [message(0, "m1")]):
+        finish(loading.insert_until_conflict(spark, avro_of(records), store.path, at("checkpoint")))
+    assert rows_of(store.messages.read(spark), "offset_no", "msg_id") == [(1, "m1")]
+    assert rows_of(store.failures.read(spark), "offset_no") == [(0,), (5,)]
+
+
+def test_an_older_record_that_lands_later_overwrites_nothing(spark, at, avro_of):
+    newer = [message(5, "m1", text="new"), record(6, "m2", None)]
+    for records in (newer, [message(0, "m1", text="old"), message(1, "m2")]):
+        finish(loading.upsert_messages(spark, avro_of(records), at("store"), at("checkpoint")))
+    assert rows_of(editable_store(at("store")).read(spark), "msg_id", "msg_text") == [("m1", "new")]
+
+
 def test_loading_a_log_again_inserts_nothing(spark, at, avro_of):
     source = avro_of([message(0, "m1"), message(1, "m1", text="edited")])
     for checkpoint in ("first", "second"):

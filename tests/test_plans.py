@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from logloom.functions.strict_json import parse_object
 from logloom.operators.avro_logs import decode_avro_log, encode_avro_log
 from logloom.operators.counts import count_by_key
 from logloom.operators.formats import decode_string_log
@@ -52,7 +53,8 @@ def test_filters_do_not_repeat_the_avro_walk(plan_of, name):
 
 
 def test_filters_do_not_repeat_a_json_parse_or_a_letter_sort(plan_of, tables):
-    assert plan_of("read_json_messages").count("from_json") == 1
+    one_parse = plan_of(tables.table("message_requests").withColumn("parsed", parse_object("body")))
+    assert plan_of("read_json_messages").count("from_json") == one_parse.count("from_json")
     anagrams = count_by_key(key_by_anagram(decode_string_log(tables.table("text_log"))))
     assert plan_of(anagrams).count("sort_array") == 1
 
@@ -65,11 +67,13 @@ def test_repeats_of_a_key_are_cut_down_before_the_shuffle(spark, plan_of, tables
     assert "partial_min" in plan_of("people_directory")
 
 
-def test_a_small_batch_filters_a_large_table_where_it_is_read(spark, plan_of):
+def test_any_batch_filters_a_large_table_where_it_is_read(spark, plan_of):
     table, batch = spark.range(5_000_000), spark.range(3)
     assert rows_of(narrowed(table, batch, ["id"])) == [(0,), (1,), (2,)]
     assert "BroadcastHashJoin" in plan_of(narrowed(table, batch, ["id"]))
-    assert narrowed(table, table, ["id"]) is table
+    kept = narrowed(table, spark.range(2_000_000), ["id"])
+    wanted, others = kept.selectExpr("count_if(id < 2000000)", "count_if(id >= 2000000)").first()
+    assert wanted == 2_000_000 and others < 3000
 
 
 def test_scans_read_only_what_is_needed(plan_of, tables):

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logloom.operators import joins
 from logloom.operators.counts import unroll_counts
 from logloom.operators.graphs import linked_groups
 from logloom.operators.joins import grid_join, lookup_join
-from logloom.operators.ordered import with_place, with_preceding
+from logloom.operators.ordered import even_blocks, with_place, with_preceding
 from tests.support.tables import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "uncoalesced")
@@ -40,6 +41,22 @@ def test_blocked_scans_equal_a_window_over_the_whole_group(skewed):
     assert largest_task_share(placed.where("found >= 0")) < 0.4
 
 
+def test_a_sequence_with_wide_gaps_is_cut_into_few_even_blocks(spark):
+    spaced = "if(id < 1000, id - shiftleft(1L, 50), id << 40) AS seq"
+    rows = spark.range(2000).selectExpr("id", spaced)
+    blocks = even_blocks(rows, "seq")
+    sizes = [size for _, size in rows.groupBy(blocks).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 200
+    assert with_place(rows, "found", [], ["seq"], blocks=blocks).where("found = id").count() == 2000
+
+
+def test_slices_grow_with_the_rows_so_that_no_crowded_key_is_left_out(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_SLICE_SHARE", 0.01)
+    rows = spark.range(2000).selectExpr("if(id < 1500, id % 30, id div 5) AS key")
+    copies = joins._Slices("slice", rows, ["key"]).copy(rows.distinct()).groupBy("key").count()
+    assert rows_of(copies.where("count > 1")) == [(key, 3) for key in range(30)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_split_lookup_equals_a_plain_join(spark, skewed, how):
     table = spark.range(0, 1000, 20).selectExpr("id AS key", "-id AS found")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,9 @@ from logloom.operators.formats import encode_string_log
 from logloom.operators.publishing import delivery_receipts, publish_records
 from logloom.schemas import MESSAGE, MESSAGE_SCHEMA, POSITION
 from logloom.sinks import tables
+from logloom.sinks.outputs import to_table, write_outputs
 from logloom.sinks.tables import AppendTable, KeyedTable
+from logloom.sources import files
 from logloom.sources.logs import ParquetLog
 from logloom.workspace import Scratch, new_folder
 from tests.support.samples import land
@@ -28,7 +31,42 @@ def test_a_token_is_written_once(spark, at):
     table.append(spark.range(1), "job-1")
     assert rows_of(table.read(spark)) == [(0,), (0,), (1,)]
     assert rows_of(spark.read.parquet(table.path), "id") == [(0,), (0,), (1,)]
-    assert rows_of(table.read(spark, ["job-1"])) == [(0,)]
+    assert rows_of(table.read(spark, [1])) == [(0,)]
+
+
+def test_an_append_does_not_list_a_long_table(spark, at, monkeypatch):
+    table = AppendTable(at("table"), "id BIGINT")
+    table.append(spark.range(1), "first")
+    for number in range(1, 5000):
+        Path(table.folder(number)).mkdir()
+    probes, listings = Mock(wraps=files.exists), Mock(wraps=files.children)
+    monkeypatch.setattr(files, "exists", probes)
+    monkeypatch.setattr(files, "children", listings)
+    assert [table.append(spark.range(1), token) for token in ("first", "next")] == [0, 5000]
+    assert probes.call_count < 30
+    assert table.path not in [call.args[1] for call in listings.call_args_list]
+
+
+def test_a_token_whose_commit_never_came_is_written_later(spark, at, monkeypatch):
+    table = AppendTable(at("table"), "id BIGINT")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "rename", Mock(side_effect=OSError))
+        table.append(spark.range(1), "cut-short")
+    table.append(spark.range(1, 2), "other")
+    table.append(spark.range(1), "cut-short")
+    assert rows_of(table.read(spark)) == [(0,), (1,)]
+
+
+def test_outputs_reach_tables_that_cannot_take_their_folder(spark, at, tmp_path):
+    mount = "fs.viewfs.mounttable.elsewhere.link./tables"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    elsewhere = AppendTable("viewfs://elsewhere/tables/even", "id BIGINT")
+    partitioned = AppendTable(at("all"), "id BIGINT, parity INT", ("parity",))
+    outputs = [to_table(elsewhere, "id % 2 = 0", id="-id"), to_table(partitioned, parity="id % 2")]
+    for _ in range(2):
+        write_outputs(spark.range(3), outputs, "once")
+    assert rows_of(elsewhere.read(spark)) == [(-2,), (0,)]
+    assert rows_of(partitioned.read(spark)) == [(0, 0), (1, 1), (2, 0)]
 
 
 def test_a_failed_write_adds_nothing(spark, at):
@@ -56,6 +94,14 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, at, monkeypat
     assert len(list(Path(table.path, "snapshots").glob("commit=*"))) == 2
 
 
+def test_the_highest_version_counts_across_snapshots(spark, at, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_LAYERS_TO_FOLD", 1)
+    table = KeyedTable(at("table"), "id INT, version INT", ("id",), ("version",))
+    for changes in ("(1, 5, false)", "(2, 5, true)", "(1, 0, true), (2, 0, false), (3, 0, false)"):
+        table.merge(spark.sql(f"VALUES {changes} AS changes(id, version, deleted)"))
+    assert rows_of(table.read(spark)) == [(1, 5), (3, 0)]
+
+
 def test_a_table_is_not_mixed_with_what_its_folder_already_holds(spark, at):
     with pytest.raises(FileExistsError):
         AppendTable(land(at("landed"), []), "id BIGINT").append(spark.range(1))
