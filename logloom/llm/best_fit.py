@@ -28,7 +28,7 @@ class CapacityTree:
             node >>= 1
 
     def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Removes the bin with the least room for a positive length, and returns it and its room."""
+        """Removes the bin with the least room for a positive length; returns it and its room."""
         node, largest = 1, self._largest
         if largest[node] < length:
             return None

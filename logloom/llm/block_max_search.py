@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.llm.text_blocks import bounds_of
 from logloom.workspace import SEQUENCE, Scratch
 
 # A task holds about this many components of indexed vectors, and this many of queries.
@@ -94,16 +95,20 @@ class Shard:
 
     def __init__(self, blocks: pa.Table, width: int, largest_query_value: int):
         ids = blocks["ids"].combine_chunks()
-        self._ids, self._bounds = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        self._ids = ids.flatten().to_numpy()
+        self._bounds = bounds_of(ids.value_lengths().to_numpy())
         forward = _matrix(blocks["forward"].combine_chunks().flatten(), width)
         # Doubles multiply fastest, and are exact as long as no sum can pass 53 bits.
-        self._number = float if _largest(forward) * largest_query_value * width < 1 << 53 else object
+        largest_sum = _largest(forward) * largest_query_value * width
+        self._number = float if largest_sum < 1 << 53 else object
         self._forward = forward.astype(self._number)
         self._maxima = _matrix(blocks["maxima"].combine_chunks(), width).astype(self._number)
         self._minima = _matrix(blocks["minima"].combine_chunks(), width).astype(self._number)
         self.scored = 0
 
-    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The best scores of each query and their ids. Places that stay empty have no score."""
         queries = queries.astype(self._number)
         bounds = np.maximum(queries, 0) @ self._maxima.T + np.minimum(queries, 0) @ self._minima.T
@@ -152,8 +157,8 @@ class Shard:
         ids[rows] = np.take_along_axis(all_ids, best, 1)
 
 
-def _beats(score: np.ndarray, vec_id: np.ndarray, kth: np.ndarray, kth_id: np.ndarray) -> np.ndarray:
-    return (score > kth) | ((score == kth) & (vec_id < kth_id))
+def _beats(scores: np.ndarray, ids: np.ndarray, kth: np.ndarray, kth_ids: np.ndarray) -> np.ndarray:
+    return (scores > kth) | ((scores == kth) & (ids < kth_ids))
 
 
 def _search_tile(k: int, queries: pa.Table, blocks: pa.Table) -> pa.Table:
@@ -176,13 +181,15 @@ def _make_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in batches:
         vectors = _matrix(batch["vector"])
         starts = np.arange(0, len(batch), block_size)
-        by_block, by_width = np.append(starts, len(batch)), np.arange(len(starts) + 1) * vectors.shape[1]
+        maxima, minima = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
+        by_block = np.append(starts, len(batch))
+        by_width = np.arange(len(starts) + 1) * vectors.shape[1]
         yield pa.record_batch(
             {
                 "ids": pa.ListArray.from_arrays(by_block, batch["vec_id"]),
                 "forward": pa.ListArray.from_arrays(by_block, batch["vector"]),
-                "maxima": pa.ListArray.from_arrays(by_width, np.maximum.reduceat(vectors, starts).ravel()),
-                "minima": pa.ListArray.from_arrays(by_width, np.minimum.reduceat(vectors, starts).ravel()),
+                "maxima": pa.ListArray.from_arrays(by_width, maxima.ravel()),
+                "minima": pa.ListArray.from_arrays(by_width, minima.ravel()),
             }
         )
 

@@ -80,7 +80,9 @@ class _Grower:
         moments = np.stack([gradients, curvatures, np.ones(len(gradients))])
         return self._grow(moments, np.arange(len(gradients)), self._settings.depth, -np.inf, np.inf)
 
-    def _grow(self, moments: np.ndarray, rows: np.ndarray, depth: int, low: float, high: float) -> int:
+    def _grow(
+        self, moments: np.ndarray, rows: np.ndarray, depth: int, low: float, high: float
+    ) -> int:
         """A subtree whose leaves stay between ``low`` and ``high``, which keeps it monotonic."""
         split = self._best_split(moments, rows, low, high) if depth else None
         if split is None:
@@ -116,7 +118,9 @@ class _Grower:
             return None
         return int(best[0]), int(best[1]), (left_value[best] + right_value[best]) / 2
 
-    def _best_value(self, sums: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+    def _best_value(
+        self, sums: np.ndarray, low: float, high: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         gradient, curvature = sums[0], sums[1] + self._settings.ridge
         value = np.clip(-gradient / curvature, low, high)
         return value, -value * (gradient + curvature * value / 2)

@@ -1,9 +1,9 @@
 """Packs documents into sequences, and proves how far the result can be from the best one.
 
-Pieces are dealt into partitions of bounded size, and each is packed best-fit-decreasing. A partition
-whose bins are no more than its lower bound is *certified*: nothing can be gained within it. The
-others hand in all bins that have room left. Those bins are dealt anew, so that documents of
-different partitions meet, and are packed again. Only lengths take part; no token is shuffled.
+Pieces are dealt into partitions of bounded size, and each is packed best-fit-decreasing. One whose
+bins are no more than its lower bound is *certified*: nothing can be gained within it. The others
+hand in all bins that have room left. Those bins are dealt anew, so that documents of different
+partitions meet, and are packed again. Only lengths take part; no token is shuffled.
 """
 
 import math

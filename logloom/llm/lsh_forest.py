@@ -1,9 +1,9 @@
 """Candidate pairs from an LSH forest (Bawa, Condie and Ganesan 2005), kept as one sorted table.
 
-Each tree is the sets sorted by another rotation of their signatures, so that sets with a long common
-prefix lie together. Sets that share the first four values form a *region*. Within a region the
-prefix is lengthened until at most ``leaf_size`` sets share it, so dense places are searched deeper
-than sparse ones. The candidates are the sets of one leaf, and neighbours in the sorted order.
+Each tree is the sets sorted by another rotation of their signatures, so that sets with a long
+common prefix lie together. Sets that share the first four values form a *region*. Within a region
+the prefix is lengthened until at most ``leaf_size`` sets share it, so dense places are searched
+deeper than sparse ones. The candidates are the sets of one leaf, and neighbours in sorted order.
 
 All trees are sorted in one range shuffle, which splits even the largest region. A region that is
 larger than a leaf, or may go on in another batch, is reported as *crowded*: not all its pairs are
@@ -27,15 +27,17 @@ from logloom.llm.shingles import HASHES_PER_WORD, PARITY_BITS, PARITY_COLUMNS
 _LEVELS = 8
 _EVEN_BYTES = 0x00FF00FF00FF00FF
 
+_FINDING = ("node", "other", "depth", "region")
+
 
 @dataclass(frozen=True)
 class Forest:
     """What counts as a near duplicate, and how thoroughly those are looked for.
 
-    Two sets of ``shingle_words``-word shingles are linked if they share at least ``percent`` of their
-    union. The forest is sized so that a pair right at that threshold is missed with a chance of at
-    most ``miss_chance``; more similar pairs are far safer. A set counts as crowded if it lies in
-    at least ``crowded_trees`` crowded regions.
+    Two sets of ``shingle_words``-word shingles are linked if they share at least ``percent`` of
+    their union. The forest is sized so that a pair right at that threshold is missed with a chance
+    of at most ``miss_chance``; more similar pairs are far safer. A set counts as crowded if it lies
+    in at least ``crowded_trees`` crowded regions.
     """
 
     shingle_words: int = 5
@@ -87,7 +89,7 @@ def search_forest(sketches: DataFrame, forest: Forest) -> DataFrame:
         .select("region", path.alias("path"), "node", "n_shingles", *PARITY_COLUMNS)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_walk, forest), "node BIGINT, other BIGINT, depth BIGINT, region BIGINT")
+        .mapInArrow(partial(_walk, forest), ", ".join(f"{name} BIGINT" for name in _FINDING))
     )
 
 
@@ -145,8 +147,7 @@ def _neighbours(shared: np.ndarray, depths: np.ndarray, leaf_size: int) -> np.nd
 
 def _findings(**columns: np.ndarray) -> pa.RecordBatch:
     absent = pa.nulls(len(columns["node"]), pa.int64())
-    names = ("node", "other", "depth", "region")
-    return pa.record_batch({name: columns.get(name, absent) for name in names})
+    return pa.record_batch({name: columns.get(name, absent) for name in _FINDING})
 
 
 def _at_most(successes: int, trials: int, chance: float) -> float:

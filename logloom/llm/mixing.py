@@ -1,9 +1,9 @@
 """Mixes sources to target weights by capped water-filling. Spark SQL only.
 
-A budget of words is shared by weight. A source that would be repeated more than ``max_epochs`` times
-is clamped there, and its excess is shared among the others, until none is above. Every document is
-then taken for its source's whole epochs, and once more if it comes early in a seeded order, up to
-the point where the source's target is met.
+A budget of words is shared by weight. A source that would be repeated more than ``max_epochs``
+times is clamped there, and its excess is shared among the others, until none is above. Every
+document is then taken for its source's whole epochs, and once more if it comes early in a seeded
+order, up to the point where the source's target is met.
 
 That point is found from histograms of the order, so no source is ever sorted or held by one task.
 """
@@ -61,7 +61,8 @@ def weights_in_turn(cycle: Sequence[float]) -> Callable[[DataFrame], DataFrame]:
 
     def weigh(sources: DataFrame) -> DataFrame:
         ordered = sources.orderBy(F.asc_nulls_last("source"))
-        placed = with_place(Scratch(sources.sparkSession).keep_numbered(ordered), "place", [], [SEQUENCE])
+        numbered = Scratch(sources.sparkSession).keep_numbered(ordered)
+        placed = with_place(numbered, "place", [], [SEQUENCE])
         weight = F.lit([float(weight) for weight in cycle])[F.col("place") % len(cycle)]
         return placed.select(*sources.columns, weight.alias("weight"))
 
@@ -189,7 +190,8 @@ def _in_border(measured: DataFrame, borders: DataFrame) -> DataFrame:
 
 def _narrow(border_documents: DataFrame) -> DataFrame:
     """Splits each border cell, and keeps the part in which the words still needed run out."""
-    bits = f"least(greatest(ceil(log2(documents / {BORDER_DOCUMENTS})), 0), {HISTOGRAM_BITS}, shift)"
+    excess = f"greatest(ceil(log2(documents / {BORDER_DOCUMENTS})), 0)"
+    bits = f"least({excess}, {HISTOGRAM_BITS}, shift)"
     earlier = Window.partitionBy("key").orderBy("cell")
     return (
         border_documents.withColumn("shift", F.expr(f"int(shift - {bits})"))

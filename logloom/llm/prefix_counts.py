@@ -44,8 +44,9 @@ def with_prefix_counts(
 
     def describe(block: TextBlock) -> pa.Array:
         steps = counter.get().steps(block)
-        answers = np.array([(counts[-1], _last_within(counts, budget)) for counts in _counts(steps)])
-        return struct_array(token_steps=steps, n_tokens=answers[:, 0], chars_in_budget=answers[:, 1])
+        answers = [(counts[-1], _last_within(counts, budget)) for counts in _counts(steps)]
+        totals, lengths = np.transpose(answers)
+        return struct_array(token_steps=steps, n_tokens=totals, chars_in_budget=lengths)
 
     fields = "token_steps BINARY, n_tokens BIGINT, chars_in_budget BIGINT"
     described = map_blocks(text, describe, fields, CHUNKED_BLOCK_BYTES)

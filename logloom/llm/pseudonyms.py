@@ -121,7 +121,8 @@ def _card(value: Column, permute: Feistel) -> Column:
 
     def luhn_rest(digits: Column) -> Column:
         doubled = F.transform(F.reverse(digits), lambda digit, place: digit * (1 + place % 2))
-        return F.aggregate(doubled, F.lit(0), lambda s, d: s + F.when(d > 9, d - 9).otherwise(d)) % 10
+        digit_sums = F.transform(doubled, lambda n: F.when(n > 9, n - 9).otherwise(n))
+        return F.aggregate(digit_sums, F.lit(0), lambda total, n: total + n) % 10
 
     def with_check_digit(body: Column) -> Column:
         return F.array_append(body, (10 - luhn_rest(F.array_append(body, 0))) % 10)
@@ -206,7 +207,8 @@ def _permute_from(lows: Column, values: Column, radices: Column, permute: Feiste
 # The written forms that are recognized. Where several match at one place, the first counts.
 FORMATS = (
     Format("email", r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
+    Format("iban", r"[A-Z]{2}\d\d[A-Z\d]{11,30}", _iban),
+    Format("iban", r"[A-Z]{2}\d\d [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
     Format("phone", r"\+1(?:[ .()-]{0,2}\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}", _phone),

@@ -17,8 +17,8 @@ from logloom.llm.text_statistics import STATISTICS, text_statistics
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# Each feature is one statistic over another. With -1, more of it can never raise a document's score,
-# so that junk beyond anything in the labels is still junk.
+# Each feature is one statistic over another. With -1, more of it can never raise a document's
+# score, so that junk beyond anything in the labels is still junk.
 FEATURES = (
     ("n_symbols", "word_chars", -1),
     ("n_capitals", "word_chars", -1),
@@ -48,7 +48,9 @@ def train(
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(draw).limit(max_rows)
-    counts = map_blocks("text", lambda block: struct_array(**text_statistics(block)), _STATISTIC_FIELDS)
+    counts = map_blocks(
+        "text", lambda block: struct_array(**text_statistics(block)), _STATISTIC_FIELDS
+    )
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

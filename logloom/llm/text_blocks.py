@@ -74,7 +74,8 @@ class TextBlock:
         values = at_any_byte[np.repeat(spans.starts, lanes) + (place << 3)]
         values[first_lane[1:] - 1] <<= ((-lengths & 7) << 3).view(np.uint64)
         values += (place + 1).view(np.uint64) * _GOLDEN
-        return scramble(np.add.reduceat(scramble(values), first_lane[:-1]) + lengths.view(np.uint64))
+        sums = np.add.reduceat(scramble(values), first_lane[:-1])
+        return scramble(sums + lengths.view(np.uint64))
 
 
 def blocks_of(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:

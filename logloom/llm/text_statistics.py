@@ -1,4 +1,4 @@
-"""Counts that describe whole texts in any language. Words and lines are told apart by 64-bit hashes.
+"""Counts that describe whole texts. Words and lines are told apart by 64-bit hashes.
 
 - ``n_words``, ``word_chars``: the runs between white space, and the code points in them.
 - ``n_symbols``, ``n_capitals``, ``n_exclamations``, ``n_stops``: characters of those classes.

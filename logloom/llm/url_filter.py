@@ -67,10 +67,9 @@ def judge_urls(
     listed = materialize(
         block_list.select(canonical).dropna().distinct().withColumn("listed", F.lit(True))
     )
-    parsed = with_fields_of(
-        wrap(pages, url=F.col("url")),
-        F.struct(_host(F.col("url")).alias("host"), _part(F.col("url"), 2).alias("path"), canonical),
-    )
+    url = F.col("url")
+    parts = F.struct(_host(url).alias("host"), _part(url, 2).alias("path"), canonical)
+    parsed = with_fields_of(wrap(pages, url=url), parts)
     bloom = BlockedBloom.of(listed, "canonical_url", bits_per_key)
     possible, cleared = bloom.split(parsed, F.col("canonical_url"))
     checked = lookup_join(

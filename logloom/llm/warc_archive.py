@@ -27,6 +27,7 @@ BLANK_LINE = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
+_GZIP_MAGIC = b"\x1f\x8b"
 _RECORDS_PER_BATCH = 256
 
 
@@ -49,8 +50,8 @@ class Archive:
 
     def add_records(self, records: DataFrame, token: str | None = None) -> None:
         """Stores existing records, given as ``header`` and ``payload`` by :func:`read_warc`."""
-        addressed = records.select("header", "payload", _digest(), F.lit(True).alias("holds_payload"))
-        self._add(addressed, addressed, token)
+        addressed = records.select("header", "payload", _digest())
+        self._add(addressed.withColumn("holds_payload", F.lit(True)), addressed, token)
 
     def add_pages(
         self,
@@ -165,14 +166,16 @@ def _new_headers(captures: DataFrame, captured_at: str) -> DataFrame:
 def _record_id(page_id: Column, captured_at: str) -> Column:
     """A UUID of version 8 made from what was captured, so that a repeated task makes the same."""
     hashed = F.sha2(F.concat_ws(" ", F.lit(captured_at), "digest", page_id.cast("string")), 256)
-    return F.regexp_replace(hashed, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(hashed, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for content in (file.as_buffer() for batch in batches for file in batch["content"]):
         stream = io.BufferedReader(pa.BufferReader(content))
-        plain = gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == b"\x1f\x8b" else stream
-        for records in batched(_parse_records(plain), _RECORDS_PER_BATCH):
+        if stream.peek(2).startswith(_GZIP_MAGIC):
+            stream = gzip.GzipFile(fileobj=stream, mode="rb")
+        for records in batched(_parse_records(stream), _RECORDS_PER_BATCH):
             columns = [pa.array(values, pa.binary()) for values in zip(*records)]
             yield pa.record_batch(columns, ["header", "payload"])
 
@@ -180,7 +183,7 @@ def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     blank = BLANK_LINE.encode()
     while header := stream.readline():
-        while not header.endswith(blank) and header.startswith(b"WARC/") and (line := stream.readline()):
+        while not header.endswith(blank) and (line := stream.readline()):
             header += line
         length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)", header)
         block = stream.read(int(length[1])) if length else b""

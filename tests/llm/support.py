@@ -1,4 +1,4 @@
-"""Inputs and plain versions that several corpus tests share. All texts are made up for the tests."""
+"""Inputs and checks that several corpus tests share. All texts are made up for the tests."""
 
 import random
 from collections import Counter
@@ -15,7 +15,8 @@ DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source"
 # Pieces that meet every rule of the tokenizers and every kind of white space.
 FRAGMENTS = (
     *("a", "The", "word", "ing", "ß", "İ", "ΟΔΟΣ", "é", "e\u0301", "\u0301", "語", "🙂", "7", "2025"),
-    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"),
+    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c"),
+    *("\x85", "\xa0", "\u2003", "\u3000"),
     *(".", ",", "!!", "$$$", "|", "'", "'s", "'re", "'ll", "'R", "\x00", "-" * 40),
     *("<|endoftext|>", "<|startoftext|>", "<|end", "<|ENDOFTEXT|>"),
 )
@@ -74,6 +75,7 @@ def assert_matches_sql(result: DataFrame, sql: str, **tables: str | pa.Table) ->
     """Compares the columns that a DuckDB statement gives, over Parquet files or Arrow tables."""
     with duckdb.connect() as database:
         for name, table in tables.items():
-            database.register(name, database.read_parquet(table) if isinstance(table, str) else table)
+            rows = database.read_parquet(table) if isinstance(table, str) else table
+            database.register(name, rows)
         expected = database.sql(sql)
         assert bag(result, *expected.columns) == Counter(expected.fetchall())

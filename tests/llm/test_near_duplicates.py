@@ -63,7 +63,9 @@ def test_no_link_is_lost_in_crowds(spark, monkeypatch, tries):
     assert bag(result) == plain_groups(rows, 4)
 
 
-@pytest.mark.parametrize("rows", [[*odd_documents(), (7, "A b"), (8, "a\tB "), (9, "É"), (6, "é")], []])
+@pytest.mark.parametrize(
+    "rows", [[*odd_documents(), (7, "A b"), (8, "a\tB "), (9, "É"), (6, "é")], []]
+)
 def test_odd_documents_are_grouped(spark, as_if_large, rows):
     docs = with_clashing_columns(documents(spark, rows), "row_key", "kept", "node")
     assert bag(near_duplicate_groups(docs)) == plain_groups(rows, 5)
@@ -71,7 +73,7 @@ def test_odd_documents_are_grouped(spark, as_if_large, rows):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    kept = [(1, text, "a"), (3, prose(2, 50), None), (4, None, "a"), (5, None, "a"), (None, "x", "a")]
+    kept = [(1, text, "a"), (3, prose(2, 50)), (4, None, "a"), (5, None, "a"), (None, "x", "a")]
     rows = [*kept, kept[1], (2, edited(text, 1, 1), "b"), (None, text, "b")]
     docs = with_clashing_columns(documents(spark, rows), "identity", "row_key")
     expected = with_clashing_columns(documents(spark, kept), "identity", "row_key")
@@ -91,7 +93,7 @@ def test_dense_regions_are_searched_deeper():
 
 def test_pairs_at_the_threshold_meet_in_as_many_trees_as_planned(spark):
     forest = Forest(shingle_words=1)
-    rows = [(2 * seed + n, prose(seed, size)) for seed in range(500) for n, size in enumerate((80, 100))]
+    rows = enumerate(prose(seed, size) for seed in range(500) for size in (80, 100))
     sketched = documents(spark, rows).select("doc_id", sketch("text", 1, forest.trees)["signature"])
     signatures = np.array([signature for _, signature in sorted(sketched.collect())])
     meetings = (signatures[::2] == signatures[1::2]).sum(axis=1)

@@ -132,7 +132,9 @@ def test_packing_of_the_documents_table(spark, data_root):
     assert count_sequences(result, 4096) <= result.first().lower_bound + 1
 
 
-@pytest.mark.parametrize(("rows", "end_id"), [(odd_documents(), 9), (odd_documents(), 70_000), ([], 9)])
+@pytest.mark.parametrize(
+    ("rows", "end_id"), [(odd_documents(), 9), (odd_documents(), 70_000), ([], 9)]
+)
 def test_written_matrices_give_every_document_back(spark, at, rows, end_id):
     docs = with_clashing_columns(documents(spark, rows), "matrix_id", "starts")
     layout = MatrixLayout(end_id, width=96, n_rows=5, window_ids=2000)

@@ -14,7 +14,7 @@ from tests.llm.support import bag, documents, odd_documents, with_clashing_colum
 
 KEY = "test key"
 CARDS = ("4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005")
-PHONES = ("+1 (415) 555-0132", "415-555-0132", "+14155550132", "+49 30 901820", "+44 (20) 7946 0958")
+PHONES = ("+1 (415) 555-0132", "415-555-0132", "+14155550132", "+44 (20) 7946 0958", "+4930901820")
 DATES = ("2024-02-29", "29.02.2024", "02/29/2024", "February 29, 2024", "29 February 2024")
 ADDRESSES = ("192.0.2.255", "10.20.30.40")
 IBANS = ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32")
@@ -49,8 +49,9 @@ def pseudonym(spark):
 
 def test_the_network_is_a_permutation_that_its_inverse_undoes(spark):
     symbols, radices = F.expr("array(id % 7, id DIV 7 % 3, id DIV 21)"), F.lit([7, 3, 11])
-    moved = spark.range(231).select(symbols.alias("old"), Feistel(KEY, "x")(symbols, radices).alias("new"))
-    rows = moved.withColumn("back", Feistel(KEY, "x", inverse=True)(F.col("new"), radices)).collect()
+    forth, back = Feistel(KEY, "x"), Feistel(KEY, "x", inverse=True)
+    moved = spark.range(231).withColumns({"old": symbols, "new": forth(symbols, radices)})
+    rows = moved.withColumn("back", back(F.col("new"), radices)).collect()
     assert sorted(row.new for row in rows) == sorted(row.old for row in rows)
     assert all(row.back == row.old for row in rows)
     assert sum(row.new == row.old for row in rows) < 6
@@ -105,6 +106,6 @@ def test_the_key_restores_every_text(spark, data_root, at):
 
     result.unionByName(pseudonymize(made_up, queries.TRIAL_KEY), True).write.parquet(at("hidden"))
     hidden = spark.read.parquet(at("hidden"))
-    originals = queries.read_table(spark, folder, "documents").select("doc_id", "text").union(made_up)
+    originals = queries.read_table(spark, folder, "documents")["doc_id", "text"].union(made_up)
     assert hidden.where("changed").count() > 10
     assert bag(restore(hidden, queries.TRIAL_KEY), "doc_id", "text") == bag(originals)

@@ -43,7 +43,7 @@ def test_constrained_features_move_the_score_one_way_only():
     assert steps(model, 0).min() >= -1e-12 and steps(model, 1).max() <= 1e-12
     assert steps(boosted_trees.fit(features, labels, [0, 0, 0]), 0).min() < -0.1
     assert ((model.probability(features) > 0.5) == labels).mean() > 0.7
-    assert model.probability(features[:20]) == pytest.approx([walk(model, row) for row in features[:20]])
+    assert model.probability(features) == pytest.approx([walk(model, row) for row in features])
 
 
 def test_statistics_of_odd_documents_and_a_model_without_labels(spark):
@@ -77,7 +77,8 @@ def test_no_documents_give_no_verdicts(spark):
 
 
 def test_verdicts_agree_with_held_out_labels(spark, data_root):
-    docs, labels = (queries.read_table(spark, f"{data_root}/sf0.1", n) for n in ("documents", "labels"))
+    docs = queries.read_table(spark, f"{data_root}/sf0.1", "documents")
+    labels = queries.read_table(spark, f"{data_root}/sf0.1", "labels")
     model = quality.train(docs, labels.where("doc_id % 2 = 0"), max_rows=1000)
     held_out = quality.judge(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), model)
     outcomes = bag(held_out.where("NOT base_failed"), "quality", "kept")

@@ -24,7 +24,8 @@ def plain_search(vectors, asked, k):
             for vec_id, vector in vectors
             if own_id == query_id != vec_id
         )
-        found.update((query_id, n + 1, vec_id, -loss) for n, (loss, vec_id) in enumerate(scored[:k]))
+        best = enumerate(scored[:k], start=1)
+        found.update((query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in best)
     return found
 
 
@@ -35,7 +36,7 @@ def test_odd_vectors_are_searched_exactly_across_many_tiles(spark, monkeypatch):
     usable = [(n - 40, row) for n, row in enumerate(tying.tolist())]
     usable += [(n, [0.25] * 4) for n in range(200, 260)]
     usable += [usable[40], usable[41], (300, []), (301, [9.0]), (320, [-0.001, 0, 0, 0, 0, 5.0])]
-    unusable = [(400, None), (420, [None, 1.0]), (440, [math.nan]), (460, [-math.inf]), (None, [9.0])]
+    unusable = [(400, None), (420, [None, 1]), (440, [math.nan]), (460, [-math.inf]), (None, [9])]
     embeddings = frame(spark, usable + unusable, EMBEDDING_SCHEMA)
     vectors = quantize(with_clashing_columns(embeddings, "vector", "score"), 64)
 
@@ -45,7 +46,8 @@ def test_odd_vectors_are_searched_exactly_across_many_tiles(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "rows", [[], [(0, [1])], [(0, [2**31, 1]), (1, [2**31, 1]), (2, [2**31, 2]), (3, [-(2**31), 0])]]
+    "rows",
+    [[], [(0, [1])], [(0, [2**31, 1]), (1, [2**31, 1]), (2, [2**31, 2]), (3, [-(2**31), 0])]],
 )
 def test_few_vectors_and_scores_too_fine_for_doubles(spark, rows):
     vectors = frame(spark, rows, VECTOR_SCHEMA)

@@ -12,7 +12,14 @@ from tokenizers import Tokenizer
 from logloom.llm import queries, tokenizing
 from logloom.llm.prefix_counts import PrefixCounter, tokens_in_prefix, truncate, with_prefix_counts
 from logloom.llm.tokenizing import Encoder, splits_at_words, tokenizer_file
-from tests.llm.support import bag, documents, jumble, odd_documents, one_block, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    documents,
+    jumble,
+    odd_documents,
+    one_block,
+    with_clashing_columns,
+)
 
 
 def definition(name):

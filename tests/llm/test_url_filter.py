@@ -1,5 +1,7 @@
 """Rules, canonical URLs and the Bloom filter before the exact join."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -18,15 +20,16 @@ def urls(spark, values):
 
 def test_spellings_of_one_page_share_a_canonical_url(spark):
     expected = {
-        "HTTPS://user@WWW.Example.org.:443//a/./b/?z=1&utm_source=x&a=2#top": "example.org/a/b?a=2&z=1",
-        "http://example.org/a/b?a=2&&z=1": "example.org/a/b?a=2&z=1",
+        "HTTPS://user@WWW.Example.org.:443//a/./b/#top": "example.org/a/b",
+        "http://example.org/a/b?z=1&utm_source=x&&a=2": "example.org/a/b?a=2&z=1",
         "http://example.org:8080/A/.hidden?ref=x": "example.org:8080/A/.hidden",
         "http://example.org#/x?y": "example.org",
         "http:///path": None,
         "example.org/a": None,
         None: None,
     }
-    assert dict(urls(spark, expected).select("url", canonical_url(F.col("url"))).collect()) == expected
+    found = urls(spark, expected).select("url", canonical_url(F.col("url")))
+    assert dict(found.collect()) == expected
 
 
 def test_the_longest_rule_decides_and_then_the_list(spark):
@@ -44,7 +47,8 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    block_list = urls(spark, ["http://listed.com", "https://listed.com", "//x", None, "ftp://listed.org/a\nb"])
+    listed = ["http://listed.com", "https://listed.com", "//x", None, "ftp://listed.org/a\nb"]
+    block_list = urls(spark, listed)
     pages = with_clashing_columns(urls(spark, [*expected, *expected]), "Host", "listed", "spread")
     judged = judge_urls(pages, block_list, RULES)
     assert bag(judged, "url", "host", "path", "rule", "verdict", "spread") == {
@@ -60,11 +64,12 @@ def test_the_join_removes_false_positives_however_full_the_filter(
     pages = [f"http://example.org/{n}" for n in (*range(2000), *[0] * 50)] + ["a://" + "b" * 10**6]
     listed = set(pages[:2000:2])
     judged = judge_urls(urls(spark, pages), urls(spark, listed))
-    assert sorted(bag(judged, "url", "listed").elements()) == sorted((u, u in listed) for u in pages)
+    assert bag(judged, "url", "listed") == Counter((url, url in listed) for url in pages)
 
 
 def test_the_filter_misses_no_key_and_passes_few_others(spark):
-    possible, cleared = BlockedBloom.of(spark.range(5000), "id").split(spark.range(105_000), F.col("id"))
+    first_ids = BlockedBloom.of(spark.range(5000), "id")
+    possible, cleared = first_ids.split(spark.range(105_000), F.col("id"))
     assert cleared.where("id < 5000").count() == 0
     assert 5000 <= possible.count() == 105_000 - cleared.count() < 5300
 
