@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes what the one before it kept. Its result is written as Parquet under the shared folder
-and read back, so a failure costs one stage at most. All stages but the last return documents.
+Each stage takes what the one before it kept. Its result is written as Parquet under the shared
+folder and read back, so a lost executor costs no finished stage. All but the last return documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
