@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import models, sketches
+from logloom.operators.avro_logs import DECODABLE, decode_avro_log
 from logloom.operators.graphs import linked_groups, page_rank
+from logloom.operators.runaways import find_runaways
+from logloom.schemas import MESSAGE
 from logloom.sources.catalog import Catalog
 
 _BOTH_NAMED = "src != '' AND dst != ''"
@@ -41,6 +44,13 @@ def abnormal_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.flag_abnormal_senders(Catalog(spark, data_dir).records("message_log"))
 
 
+def runaway_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender of the latest week, held against their own habits in the weeks before."""
+    tables = Catalog(spark, data_dir)
+    recent = decode_avro_log(tables.table("recent_message_log"), MESSAGE, tables.registry)
+    return find_runaways(tables.records("message_log"), recent.where(DECODABLE))
+
+
 def log_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person log's last week by the hour, beside a forecast learned from the weeks before."""
     return models.forecast_traffic(Catalog(spark, data_dir).table("person_log"))

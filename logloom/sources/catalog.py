@@ -18,6 +18,7 @@ AVRO_LOGS = {"person_log": PERSON, "message_log": MESSAGE, "subscriber_log": SUB
 
 SCHEMAS = {
     **dict.fromkeys(LOGS, LOG_SCHEMA),
+    "recent_message_log": LOG_SCHEMA,
     "schema_registry": "schema_id BIGINT, subject STRING, version_no INT, schema_json STRING",
     "message_requests": REQUEST_SCHEMA,
     "message_store": MESSAGE_SCHEMA,

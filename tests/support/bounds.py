@@ -130,3 +130,19 @@ def abnormal_senders(data, rows):
     if len(rows) >= 100:
         assert max(rows, key=lambda row: row[1])[6]
         assert sum(row[6] for row in rows) <= 0.05 * len(rows)
+
+
+def runaway_senders(data, rows):
+    recent, expected = (r for r in data.recent_message_log if r.verdict == "ok"), []
+    acquainted = {r.fields[1:3] for r in data.messages}
+    for sender, sent in grouped(recent, lambda r: r.fields[1]).items():
+        pairs = Counter(r.fields[1:3] for r in sent)
+        retries, strangers = len(sent) - len({r.id for r in sent}), len(pairs.keys() - acquainted)
+        expected.append((sender, len(sent), max(pairs.values()), retries, strangers))
+    assert_same_rows((row[:5] for row in rows), expected)
+    assert all(is_runaway == bool(reasons) for *_, is_runaway, reasons in rows)
+    if len(rows) >= 100:
+        flagged = {row[0]: row[1] for row in rows if row[-2]}
+        service, _ = naive.most_common(Counter(r.fields[1] for r in data.messages))
+        assert service not in flagged and len(flagged) <= 0.15 * len(rows)
+        assert sum(flagged.values()) >= 0.4 * sum(row[1] for row in rows)

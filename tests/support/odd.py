@@ -47,6 +47,7 @@ def odd_tables(seed, size=400):
         "subscribers": _with_repeats(make.exported_subscriber, size // 4),
         "consumer_commits": _with_repeats(make.commit, size // 5),
         "lookups": _with_repeats(make.lookup, size),
+        "recent_message_log": make.log("messages", make.message),
     }
     return {name: sorted(rows, key=lambda _: make.rng.random()) for name, rows in tables.items()}
 

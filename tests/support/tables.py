@@ -17,6 +17,7 @@ AVRO_LOGS = {
     "message_log": wire.MESSAGE,
     "subscriber_log": wire.SUBSCRIBER,
 }
+RECENT = "recent_message_log"
 OTHERS = (
     "schema_registry",
     "message_requests",
@@ -73,20 +74,21 @@ def grouped(items, key):
 @cache
 def load(folder):
     """All tables of a folder. Log records are in log order and carry their decoded form."""
-    data = SimpleNamespace(**{name: _read(folder, name) for name in LOGS + OTHERS})
+    data = SimpleNamespace(**{name: _read(folder, name) for name in (*LOGS, RECENT, *OTHERS)})
     layouts = {
         row.schema_id: [(f["name"], f["type"]) for f in json.loads(row.schema_json)["fields"]]
         for row in data.schema_registry
     }
-    for name in LOGS:
+    required = {**AVRO_LOGS, RECENT: wire.MESSAGE}
+    for name in (*LOGS, RECENT):
         for record in getattr(data, name):
             record.log_name, record.key = name, wire.text(record.rec_key)
             record.position = (record.partition_no, record.offset_no)
-            if name in AVRO_LOGS:
+            if name in required:
                 record.verdict, record.written = wire.unframe(
-                    record.rec_value, AVRO_LOGS[name], layouts
+                    record.rec_value, required[name], layouts
                 )
-                record.fields = tuple(record.written.get(field) for field in AVRO_LOGS[name])
+                record.fields = tuple(record.written.get(field) for field in required[name])
                 record.id = record.fields[0]
         getattr(data, name).sort(key=lambda record: record.position)
 

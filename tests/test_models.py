@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators import models, sketches
+from logloom.operators.runaways import find_runaways
 from tests.support.tables import rows_of
 
 
@@ -94,8 +95,9 @@ def test_the_forecast_ignores_a_one_off_flood(spark):
     assert [records for (records,) in forecast] == pytest.approx([4] * 168)
 
 
-def test_runaway_senders_are_flagged_with_their_reason(spark):
-    def sending(count, sender, msg_id, recipient, seconds_apart):
+@pytest.fixture
+def sending(spark):
+    def messages(count, sender, msg_id, recipient, seconds_apart):
         return spark.range(count).selectExpr(
             f"string({sender}) AS msg_from",
             f"string({msg_id}) AS msg_id",
@@ -103,6 +105,30 @@ def test_runaway_senders_are_flagged_with_their_reason(spark):
             f"timestamp_seconds(id * {seconds_apart}) AS created_at",
         )
 
+    return messages
+
+
+def test_only_senders_who_leave_their_own_habits_are_runaways(sending):
+    def usual(count, seed):
+        sender = f"if(id % 10 = 0, 'service', string(pmod(hash(id, {seed}), 300)))"
+        return sending(count, sender, "id", f"if(id % 10 = 0, hash(id, {seed}), id % 7)", 300)
+
+    recent = (
+        usual(2000, seed=2)
+        .union(sending(60, "1", "-id", "0", 10))
+        .union(sending(10, "2", "-1", "id % 7", 3600))
+        .union(sending(18, "3", "-id", "100 + id", 3600))
+        .union(sending(6, "'newcomer'", "-id", "id", 3600))
+    )
+    flagged = find_runaways(usual(8000, seed=1), recent).where("is_runaway")
+    assert rows_of(flagged, "sender", "reasons") == [
+        ("1", "messages,to_one_recipient"),
+        ("2", "retries"),
+        ("3", "strangers"),
+    ]
+
+
+def test_runaway_senders_are_flagged_with_their_reason(sending):
     messages = (
         sending(2000, "pmod(hash(id), 200)", "id", "id % 7", 600)
         .union(sending(10, "'stuck'", "0", "id % 5", 7200))
