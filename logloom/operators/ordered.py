@@ -15,25 +15,36 @@ from logloom.session import shuffle_width
 # A block of a dense sequence holds at most 65,536 rows.
 BLOCK_BITS = 16
 
-# A sequence with wide gaps is cut into at least this many blocks for each task.
+# A sequence with wide gaps is cut into this many blocks for each task.
 _EVEN_BLOCKS_PER_TASK = 4
 
+# Cuts are chosen from this many rows per part, which evens the parts out to about 10%.
+_SAMPLED_PER_PART = 100
+
 
 def block_of(sequence: Column | str) -> Column:
     """The number of the block in which an offset or other sequence number lies."""
     return F.shiftright(sequence, BLOCK_BITS)
 
 
+def even_cuts(rows: DataFrame, order: Sequence[str], count: int) -> list[tuple[int, ...]]:
+    """Where all but the first of at most ``count`` parts with about equally many rows begin."""
+    if count == 1:
+        return []
+    share = min(1.0, _SAMPLED_PER_PART * count / max(rows.count(), 1))
+    drawn = rows.select(*order).sample(share, seed=0).toArrow()
+    sample = drawn.sort_by([(name, "ascending") for name in order])
+    places = {len(sample) * part // count for part in range(count)} - {0}
+    return sorted({tuple(sample[name][place].as_py() for name in order) for place in places})
+
+
 def even_blocks(rows: DataFrame, sequence: str) -> Column:
     """Ascending block numbers that share the rows out evenly, however their integers are spaced."""
-    steps = (_EVEN_BLOCKS_PER_TASK * shuffle_width(rows.sparkSession) - 1).bit_length()
-    count = 1 << steps
-    shares = f"array({', '.join(f'{block / count}D' for block in range(count))})"
-    starts = rows.selectExpr(f"percentile_approx({sequence}, {shares}, {8 * count})").first()[0]
-    listed = ", ".join(f"{start}L" for start in starts or [0] * count)
-    strides = ", ".join(str(1 << step) for step in reversed(range(steps)))
+    cuts = even_cuts(rows, [sequence], _EVEN_BLOCKS_PER_TASK * shuffle_width(rows.sparkSession))
+    listed = ", ".join(f"{start}L" for (start,) in cuts)
+    strides = ", ".join(str(1 << step) for step in range(len(cuts).bit_length(), -1, -1))
     return F.expr(f"""aggregate(array({strides}), 0, (block, stride) ->
-        if(array({listed})[block + stride] <= {sequence}, block + stride, block))""")
+        if(get(array({listed}), block + stride - 1) <= {sequence}, block + stride, block))""")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -54,6 +54,8 @@ class InsertOnlyStore:
 
     def load(self, messages: DataFrame, is_new: str, token: str) -> None:
         """Inserts the logged messages that meet a condition, after setting the others aside."""
+        if self.messages.commit_of(messages.sparkSession, token) is not None:
+            return
         outputs = [
             to_table(self.skipped, f"NOT ({is_new})"),
             to_table(self.messages, is_new, origin="'log'"),

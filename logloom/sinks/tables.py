@@ -53,11 +53,10 @@ class AppendTable:
         conformed.write.partitionBy(*self.partition_by).parquet(folder)
 
     def commit(self, spark: SparkSession, fill: Callable[[str], object], token: str | None) -> int:
-        """Adds the folder that ``fill`` makes. A token counts if the commit it names has it."""
+        """Like :meth:`append`, for the files that ``fill`` puts in a given folder."""
         token = token or uuid4().hex
-        for number in map(int, files.children(spark, f"{self.path}/_tokens/{token}")):
-            if files.exists(spark, f"{self.folder(number)}/_token/{token}"):
-                return number
+        if (number := self.commit_of(spark, token)) is not None:
+            return number
         number, staged = self.commit_count(spark), f"{self.path}/_staged-{uuid4().hex}"
         if not number and any(name[0] not in "_." for name in files.children(spark, self.path)):
             # Spark would no longer read the other files once a commit's folder lay beside them.
@@ -68,6 +67,12 @@ class AppendTable:
         files.rename(spark, staged, self.folder(number))
         return number
 
+    def commit_of(self, spark: SparkSession, token: str) -> int | None:
+        """A token is noted before its commit, so it only counts if that commit has it too."""
+        noted = map(int, files.children(spark, f"{self.path}/_tokens/{token}"))
+        made = (n for n in noted if files.exists(spark, f"{self.folder(n)}/_token/{token}"))
+        return next(made, None)
+
     def folder(self, number: int) -> str:
         return f"{self.path}/commit={number:010d}"
 

@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system that Spark can read."""
 
+import json
 from collections.abc import Callable
 from contextlib import closing
 
@@ -49,18 +50,18 @@ def try_to_move(spark: SparkSession, source: str, target: str) -> bool:
     return system.mkdirs(new.getParent()) and system.rename(old, new)
 
 
-def remember(spark: SparkSession, path: str, decide: Callable[[], str]) -> str:
-    """A short text that is decided once and kept in a file, so that a replay gets the same."""
+def remember(spark: SparkSession, path: str, decide: Callable[[], list]) -> list:
+    """A short list that is decided once and kept as a JSON file, so that a replay gets the same."""
     system, location = resolve(spark, path)
     if system.exists(location):
         with closing(system.open(location)) as saved:
-            return saved.readAllBytes().decode()
-    text, draft = decide(), location.suffix(".draft")
+            return json.loads(saved.readAllBytes())
+    decided, draft = decide(), location.suffix(".draft")
     with closing(system.create(draft)) as saving:
-        saving.write(text.encode())
+        saving.write(json.dumps(decided).encode())
     if not system.rename(draft, location):
         raise OSError(f"cannot write {path}")
-    return text
+    return decided
 
 
 def resolve(spark: SparkSession, path: str):

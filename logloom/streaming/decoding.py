@@ -1,6 +1,5 @@
 """Starts jobs on an Avro source, dealing with its undecodable records batch by batch."""
 
-import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +32,9 @@ def start_decoding(
 
     def write_batch(batch: DataFrame, token: str) -> None:
         registry = source.registry.current(spark)
-        known = files.remember(
-            spark, f"{checkpoint}/schemas/{token}", lambda: json.dumps(list(registry.layouts))
-        )
         if not source.strict:
-            registry = registry.restricted_to(json.loads(known))
+            noted, known = f"{checkpoint}/schemas/{token}", list(registry.layouts)
+            registry = registry.restricted_to(files.remember(spark, noted, lambda: known))
         decoded = prepare(decode_avro_log(batch, record, registry))
         write_outputs(decoded, [source.dead_letter_output, *outputs], token)
 

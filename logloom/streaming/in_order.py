@@ -6,13 +6,13 @@ and cut by position into as many parts as the bound asks for. The cuts and the f
 noted in the checkpoint, so a restart goes on with the next part, even under another bound.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.operators.ordered import even_cuts
 from logloom.schemas import POSITION
 from logloom.sources import files
 from logloom.sources.landing import LandedTable
@@ -20,9 +20,6 @@ from logloom.sources.logs import Log, ParquetLog
 from logloom.streaming.runner import BatchWriter, start_job
 from logloom.workspace import Scratch
 
-# The cuts are chosen from this many positions per part, which evens parts out to about 10%.
-_SAMPLED_PER_PART = 100
-
 
 def start_in_order(
     spark: SparkSession,
@@ -40,8 +37,8 @@ def start_in_order(
 
     def write_parts(rows: DataFrame, token: str, count: int = 1) -> None:
         plan = f"{checkpoint}/parts/{token}"
-        cuts = files.remember(spark, f"{plan}.cuts", lambda: json.dumps(_cuts(rows, order, count)))
-        if not (cuts := json.loads(cuts)):
+        cuts = files.remember(spark, f"{plan}.cuts", lambda: even_cuts(rows, order, count))
+        if not cuts:
             write_batch(rows, token)
             return
         begun = [F.lit(True), *(_from(cut, order) for cut in cuts), F.lit(False)]
@@ -63,16 +60,6 @@ def start_in_order(
     return start_job(source.stream(spark), write_parts, checkpoint, interval)
 
 
-def _cuts(rows: DataFrame, order: Sequence[str], count: int) -> list[tuple[int, ...]]:
-    """Where each part but the first begins."""
-    if count == 1:
-        return []
-    drawn = rows.select(*order).orderBy(F.xxhash64(*order)).take(_SAMPLED_PER_PART * count)
-    sample = sorted(map(tuple, drawn))
-    places = {len(sample) * part // count for part in range(count)} - {0}
-    return sorted({sample[place] for place in places})
-
-
 def _from(cut: Sequence[int], order: Sequence[str]) -> Column:
     """Whether a row is at or after a cut, in a form by which Parquet can skip files."""
     column = F.col(order[0])
