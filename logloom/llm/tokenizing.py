@@ -5,23 +5,24 @@ a following space or comma. Texts are cut there into *chunks*, and the result fo
 chunks' results end to end. Most chunks were met before, so they cost one lookup.
 """
 
+import gc
 import json
 import os
 import string
 import sys
 from collections.abc import Callable
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from logloom.llm.text_blocks import TextBlock, binary_array, bounds_of, flat_bytes
 
-# Every block is looked up together with the remembered chunks, so blocks are large here.
-CHUNKED_BLOCK_BYTES = 6 << 20
+# All remembered chunks are looked for in every block, so blocks are large here.
+CHUNKED_BLOCK_BYTES = 3 << 20
 
 # A worker remembers this many bytes of chunks and results, then forgets the least used half.
 MEMORY_BYTES = 24 << 20
@@ -54,6 +55,8 @@ class PerWorker[T]:
     def get(self) -> T:
         held = self._shared.value
         if "built" not in held:
+            # What an earlier job built here is garbage by now, and must not add to this one's.
+            gc.collect()
             held["built"] = self._build(held["definition"])
         return held["built"]
 
@@ -61,25 +64,44 @@ class PerWorker[T]:
 class ChunkMemory:
     """Maps each text to the bytes that ``compute`` gives for its chunks, joined."""
 
-    def __init__(self, compute: Callable[[tuple[str, ...]], pa.Array], cut: bool = True):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], cut: bool = True):
         self._compute, self._cut = compute, cut
         self._chunks = self._results = pa.array([], pa.binary())
-        self._uses = np.zeros(0, np.int64)
+        self._blocks_met = np.zeros(0, np.int32)
         self._space_tails = _space_tails()
 
     def __call__(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts' results, and their bounds."""
         cuts = self._chunk_bounds(block) if self._cut else np.unique(block.bounds)
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, binary_array(block.data, cuts)]).dictionary_encode()
-        fresh = coded.dictionary[known:].view(pa.string()).to_numpy(zero_copy_only=False)
-        computed = [self._compute(chunks) for chunks in batched(fresh, _CHUNKS_PER_CALL)]
-        self._chunks, self._results = coded.dictionary, pa.concat_arrays([self._results, *computed])
-
-        data, bounds = flat_bytes(self._results.take(coded.indices[known:]))
-        self._note_uses(coded.indices[known:].to_numpy())
+        coded = binary_array(block.data, cuts).dictionary_encode()
+        places = self._learn(coded.dictionary)
+        data, bounds = flat_bytes(self._results.take(places).take(coded.indices))
+        self._blocks_met[places] += 1
+        self._forget()
+        pa.default_memory_pool().release_unused()
         return data, bounds[np.searchsorted(cuts, block.bounds)]
 
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct chunks is remembered. Only they are put in a hash table."""
+        matches = pc.index_in(self._chunks, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        fresh = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(fresh))
+
+        texts, starts = fresh.view(pa.string()), range(0, len(fresh), _CHUNKS_PER_CALL)
+        computed = [self._compute(texts.slice(at, _CHUNKS_PER_CALL).to_pylist()) for at in starts]
+        self._chunks = pa.concat_arrays([self._chunks, fresh])
+        self._results = pa.concat_arrays([self._results, *computed])
+        self._blocks_met = np.pad(self._blocks_met, (0, len(fresh)))
+        return places
+
+    def _forget(self) -> None:
+        while self._chunks.nbytes + self._results.nbytes > MEMORY_BYTES:
+            kept = np.argsort(-self._blocks_met, kind="stable")[: len(self._chunks) // 2]
+            self._chunks, self._results = self._chunks.take(kept), self._results.take(kept)
+            self._blocks_met = self._blocks_met[kept]
+
     def _chunk_bounds(self, block: TextBlock) -> np.ndarray:
         cut = np.zeros(len(block.data) + 1, bool)
         cut[1:-1] = block.mask(string.ascii_letters.encode())[:-1] & block.mask(_MARKS)[1:]
@@ -89,15 +111,6 @@ class ChunkMemory:
         cut[block.bounds] = True
         return np.flatnonzero(cut)
 
-    def _note_uses(self, used: np.ndarray) -> None:
-        uses = np.bincount(used, minlength=len(self._chunks))
-        uses[: len(self._uses)] += self._uses
-        while self._chunks.nbytes + self._results.nbytes > MEMORY_BYTES:
-            kept = np.argsort(-uses, kind="stable")[: len(uses) // 2]
-            self._chunks, self._results = self._chunks.take(kept), self._results.take(kept)
-            uses = uses[kept]
-        self._uses = uses
-
 
 class Encoder:
     """The ids that a ``tokenizers`` definition gives, without added special tokens.
@@ -118,7 +131,7 @@ class Encoder:
         bounds = byte_bounds // 4
         return np.insert(data.view("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_chunks(self, chunks: tuple[str, ...]) -> pa.Array:
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
         encoded = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunks))
         return binary_array(np.array(encoded.ids, "<u4"), 4 * bounds_of(counts))
@@ -151,10 +164,11 @@ def _is_byte_level(config: dict) -> bool:
 def _marks_word_ends(config: dict) -> bool:
     match config["normalizer"], config["pre_tokenizer"]:
         case (
-            {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}, "content": " "}, last]},
+            {"normalizers": [first, {"pattern": {"Regex": r"\s+"}, "content": " "}, last]},
             {"pretokenizers": [{"behavior": "Removed", "invert": True} as split, _]},
         ):
-            return last == {"type": "Lowercase"} and split["pattern"] == {"Regex": WORD_END_PATTERN}
+            plain = (first["type"], last["type"]) == ("NFC", "Lowercase")
+            return plain and split["pattern"] == {"Regex": WORD_END_PATTERN}
     return False
 
 
