@@ -25,19 +25,21 @@ def lookup_join(
     how: str,
     spread_by: Sequence[str],
     keys_from: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Joins rows, whose keys may be crowded, with a table that has few rows per key.
 
     A table within the session's broadcast threshold is broadcast. Otherwise the rows of each
     crowded key are dealt into slices by ``spread_by``, columns that tell them apart, and only those
     keys' table rows are copied to every slice. ``how`` is an inner, left, semi or anti join.
-    ``keys_from`` is a cheaper frame with the same keys as ``rows``, in which to count them.
+    ``keys_from`` is a cheaper frame with the same keys as ``rows``, in which to count them. With
+    ``hashed``, a task holds its part of the table in memory and sorts neither side.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     slices = _Slices("_slice", rows if keys_from is None else keys_from, on)
-    joined = slices.deal(rows, spread_by).join(slices.copy(table), [*on, "_slice"], how)
-    return joined.drop("_slice")
+    copies = slices.copy(table).hint("shuffle_hash") if hashed else slices.copy(table)
+    return slices.deal(rows, spread_by).join(copies, [*on, "_slice"], how).drop("_slice")
 
 
 def grid_join(

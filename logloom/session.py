@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # Spark's default form of timestamps is slower to write and has no statistics to skip files by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# For folders that are only ever read after their write has returned.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _SESSION_SETTINGS = {
     **PARQUET_SETTINGS,
     "spark.sql.session.timeZone": "UTC",

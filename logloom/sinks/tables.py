@@ -6,7 +6,6 @@ overwritten or removed, and no write lists the table. Like Spark's own checkpoin
 file system that renames atomically, and one writer at a time.
 """
 
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -17,8 +16,11 @@ from pyspark.sql.types import StructType
 
 from logloom.operators.joins import narrowed
 from logloom.operators.ordered import last_per_key
+from logloom.session import WITHOUT_SUCCESS_FILE
 from logloom.sources import files
 
+_COMMIT = "commit={:010d}"
+
 # A keyed table is not folded into a snapshot while it has fewer layers of changes than this.
 MIN_LAYERS_TO_FOLD = 8
 
@@ -49,8 +51,8 @@ class AppendTable:
         self.append(rows, token)
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        conformed = rows.to(StructType.fromDDL(self.schema))
-        conformed.write.partitionBy(*self.partition_by).parquet(folder)
+        writer = rows.to(StructType.fromDDL(self.schema)).write.options(**WITHOUT_SUCCESS_FILE)
+        writer.partitionBy(*self.partition_by).parquet(folder)
 
     def commit(self, spark: SparkSession, fill: Callable[[str], object], token: str | None) -> int:
         """Like :meth:`append`, for the files that ``fill`` puts in a given folder."""
@@ -74,16 +76,10 @@ class AppendTable:
         return next(made, None)
 
     def folder(self, number: int) -> str:
-        return f"{self.path}/commit={number:010d}"
+        return f"{self.path}/{_COMMIT.format(number)}"
 
     def commit_count(self, spark: SparkSession) -> int:
-        def is_free(number: int) -> bool:
-            return not files.exists(spark, self.folder(number))
-
-        free = 0
-        while not is_free(free):
-            free = 2 * free + 1
-        return bisect_left(range(free), True, lo=(free + 1) // 2, key=is_free)
+        return files.count_numbered(spark, self.path, _COMMIT)
 
     def last_token(self, spark: SparkSession) -> str | None:
         count = self.commit_count(spark)

@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can read."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import closing
 
@@ -25,6 +26,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_numbered(spark: SparkSession, folder: str, name_format: str) -> int:
+    """How many entries, numbered from 0 without gaps, a folder has. It is probed, never listed."""
+    system, location = resolve(spark, folder)
+
+    def is_free(number: int) -> bool:
+        return not system.exists(location.suffix(f"/{name_format.format(number)}"))
+
+    free = 0
+    while not is_free(free):
+        free = 16 * free + 1
+    return bisect_left(range(free), True, lo=free and free // 16 + 1, key=is_free)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()

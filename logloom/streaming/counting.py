@@ -65,7 +65,9 @@ def count_names(
     write_batch = _publisher(count_store(checkpoint, store), sink, emit)
     output = to_writer(write_batch, ["key_text"], DECODABLE, key_text="person_name")
     location = store_location(checkpoint, store)
-    return start_decoding(spark, source, PERSON, [output], location, interval, in_order=False)
+    return start_decoding(
+        spark, source, PERSON, [output], location, interval, in_order=False, widened=True
+    )
 
 
 def _publisher(store: KeyedTable, sink: Log, emit: Emit) -> BatchWriter:

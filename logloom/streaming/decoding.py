@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.avro_logs import DECODABLE, UNDECODABLE, decode_avro_log
-from logloom.schemas import LOG_COLUMNS, RecordType
+from logloom.schemas import LOG_COLUMNS, POSITION, RecordType
 from logloom.sinks.outputs import Output, to_writer, write_outputs
 from logloom.sources import files
 from logloom.sources.avro_source import AvroSource
 from logloom.streaming.in_order import start_in_order
-from logloom.streaming.runner import BatchWriter, start_job
+from logloom.streaming.runner import BatchWriter, on_idle_cores, start_job
 
 
 def start_decoding(
@@ -23,11 +23,13 @@ def start_decoding(
     interval: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda decoded: decoded,
     in_order: bool = True,
+    widened: bool = False,
 ) -> StreamingQuery:
     """Reads and decodes each batch once, for the quarantine and all the given outputs.
 
     Each batch uses the schemas registered by then. A replay uses the same ones, so that it cannot
-    deliver a record which the first attempt has quarantined.
+    deliver a record which the first attempt has quarantined. Jobs that do much for each record ask
+    for their batches ``widened``.
     """
 
     def write_batch(batch: DataFrame, token: str) -> None:
@@ -35,7 +37,8 @@ def start_decoding(
         if not source.strict:
             noted, known = f"{checkpoint}/schemas/{token}", list(registry.layouts)
             registry = registry.restricted_to(files.remember(spark, noted, lambda: known))
-        decoded = prepare(decode_avro_log(batch, record, registry))
+        records = on_idle_cores(batch, POSITION) if widened else batch
+        decoded = prepare(decode_avro_log(records, record, registry))
         write_outputs(decoded, [source.dead_letter_output, *outputs], token)
 
     if in_order:

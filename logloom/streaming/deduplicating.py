@@ -114,4 +114,4 @@ def _start_on_new_people(
 
     output = to_writer(write_batch, _PERSON_RECORD, KEYED_BY_OWN_ID)
     location = store_location(checkpoint, store)
-    return start_decoding(spark, source, PERSON, [output], location, interval)
+    return start_decoding(spark, source, PERSON, [output], location, interval, widened=True)

@@ -11,7 +11,7 @@ from logloom.sources.logs import Log
 from logloom.sources.registry import Registry
 from logloom.streaming.in_order import start_in_order
 from logloom.streaming.loading import insert_new_messages
-from logloom.streaming.runner import finish, start_job
+from logloom.streaming.runner import finish, on_idle_cores, start_job
 
 
 def ingest_messages(
@@ -25,7 +25,7 @@ def ingest_messages(
     """Validates requests as they land. Each is either published or rejected, once."""
 
     def write_batch(batch: DataFrame, token: str) -> None:
-        publish_requests(spark, batch, sink, rejects, token)
+        publish_requests(spark, on_idle_cores(batch, ["request_id"]), sink, rejects, token)
 
     return start_in_order(spark, requests, write_batch, checkpoint, interval, ["request_id"])
 

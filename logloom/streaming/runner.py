@@ -4,7 +4,7 @@ Every job takes a ``checkpoint``, where it saves its progress and state, and an
 ``"10 seconds"`` to keep running. Without an interval it catches up with its source and stops.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from logloom.workspace import Scratch
 # Gets a batch and a token that names it. A batch that is replayed after a stop has the same token.
 BatchWriter = Callable[[DataFrame, str], None]
 
+_WIDENING = 4
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -83,6 +85,16 @@ def start_keeping_batches(
     return start_job(stream, write_kept, checkpoint, interval)
 
 
+def on_idle_cores(batch: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Deals out a batch that would leave most cores idle, before costly work on each of its rows.
+
+    Spark splits large files by itself, so this shuffles only small batches and narrow topics.
+    """
+    tasks = _WIDENING * batch.rdd.getNumPartitions()
+    has_room = 0 < tasks <= batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(tasks, *spread_by) if has_room else batch
+
+
 def raise_if_halted(failures: DataFrame) -> None:
     """Raises for the first of some recorded failures, each a position and a ``cause``."""
     if first := failures.orderBy(*POSITION).first():

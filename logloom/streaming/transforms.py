@@ -1,6 +1,6 @@
 """Jobs that turn one log into another, record by record.
 
-A Parquet sink keeps each record's position, so these jobs need no shuffle, except for the relay.
+A Parquet sink keeps each record's position, so only the relay has to shuffle a large batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +54,9 @@ def uppercase_people(
         to_table(audit_table(audit), DECODABLE),
         to_log(sink, f"NOT {UNDECODABLE}", rec_value="framed_value"),
     ]
-    return start_decoding(spark, source, PERSON, outputs, checkpoint, interval, prepare)
+    return start_decoding(
+        spark, source, PERSON, outputs, checkpoint, interval, prepare, widened=True
+    )
 
 
 def tap_people(

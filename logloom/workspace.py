@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.session import is_local
+from logloom.session import WITHOUT_SUCCESS_FILE, is_local
 from logloom.sources import files
 
 SEQUENCE = "sequence_no"
@@ -48,7 +48,7 @@ class Scratch:
     def write(self, rows: DataFrame, *partition_by: str) -> str:
         """Writes the rows as a new Parquet table and returns its path."""
         path = f"{self._folder}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**WITHOUT_SUCCESS_FILE).partitionBy(*partition_by).parquet(path)
         return path
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
