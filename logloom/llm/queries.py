@@ -4,6 +4,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each ``<name>.parquet``.
 """
 
+import warnings
 from datetime import UTC, datetime
 from importlib import resources
 
@@ -44,7 +45,10 @@ def plain_sql(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"anyone can undo these pseudonyms; set {KEY_SETTING}", stacklevel=2)
+    return key
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:

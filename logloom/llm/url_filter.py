@@ -72,13 +72,8 @@ def judge_urls(
     parsed = with_fields_of(wrap(pages, url=url), parts)
     bloom = BlockedBloom.of(listed, "canonical_url", bits_per_key)
     possible, cleared = bloom.split(parsed, F.col("canonical_url"))
-    checked = lookup_join(
-        possible.withColumn("spread", F.xxhash64(F.col("row").cast("string"))),
-        listed.hint("shuffle_hash"),
-        ["canonical_url"],
-        "left",
-        ["spread"],
-    )
+    possible = possible.withColumn("spread", F.xxhash64(F.col("row").cast("string")))
+    checked = lookup_join(possible, listed, ["canonical_url"], "left", ["spread"], hashed=True)
 
     rule, is_listed = _deciding_rule(rules), F.col("listed").isNotNull()
     judged = checked.unionByName(cleared, allowMissingColumns=True).withColumns(
