@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes what the one before it kept. Its result is written as Parquet under the shared
-folder and read back, so a lost executor costs no finished stage. All but the last return documents.
+Each stage takes what the one before it kept. Its result is written as Parquet and read back, so a
+lost executor costs no finished stage. All stages but the last return documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from logloom.llm.mixing import mix
 from logloom.llm.near_duplicates import drop_near_duplicates
 from logloom.llm.pseudonyms import pseudonymize
 from logloom.llm.queries import RECIPE, pack_documents, pseudonym_key, read_table
-from logloom.workspace import Scratch, materialize
+from logloom.session import build_session
+from logloom.workspace import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +54,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to the folder's documents, and returns the packed pieces."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Applies the stages to the documents in ``sf_dir``, and returns the packed pieces.
+
+    Every stage's table stays in ``folder``, by default a new one on shared storage. The pieces
+    refer to the texts in its ``mixing`` table.
+    """
+    folder = folder or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
-        for _, stage in STAGES[:-1]:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        _, last_stage = STAGES[-1]
-        return materialize(last_stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the stages' tables")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
