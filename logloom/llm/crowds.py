@@ -27,17 +27,19 @@ BLOCK_WEIGHT = 1 << 19
 _WEIGHT_PER_SET = 256
 
 
-def remaining_links(sets: DataFrame, regions: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def remaining_links(
+    sets: DataFrame, labels: DataFrame, regions: DataFrame, percent: int, scratch: Scratch
+) -> DataFrame:
     """Links ``src`` and ``dst`` between components, enough to connect all that belong together.
 
-    ``sets`` has the ``node``, ``component`` and ``shingles`` of each crowded set, and ``regions``
-    has each crowded ``region`` of a ``node``.
+    For each crowded ``node``, ``sets`` has its ``shingles``, ``labels`` its ``component`` so far,
+    and ``regions`` each crowded ``region`` that it lies in.
     """
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, percent)
 
-    viable = scratch.keep(_sharing_enough(sets, percent))
+    viable = scratch.keep(_sharing_enough(sets, percent).join(labels, "node"))
     present = scratch.keep(regions.join(viable, "node").select("region", "component").distinct())
     contested = scratch.keep(
         present.groupBy("region")
@@ -69,15 +71,15 @@ def _sharing_enough(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.count("*").alias("own"))
     )
     return (
-        sets.select("node", "component", F.size("shingles").cast("long").alias("size"))
+        sets.select("node", F.size("shingles").cast("long").alias("size"))
         .join(own, "node", "left")
         .where(f"100 * (size - coalesce(own, 0)) >= {percent} * size")
-        .select("node", "component", (F.col("size") + _WEIGHT_PER_SET).alias("weight"))
+        .select("node", (F.col("size") + _WEIGHT_PER_SET).alias("weight"))
     )
 
 
 def _deal_into_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Gives each member a ``block``, the fringe's first. A fringe block probes all from itself on."""
+    """Gives each member a ``block``, the fringe first. A fringe block probes all from itself on."""
     shapes = scratch.keep(
         members.groupBy("crowd", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -123,7 +125,8 @@ class _SetDifferences:
     def __init__(self, sets: pa.ListArray):
         self.sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
         rows = np.repeat(np.arange(len(sets)), self.sizes)
-        _, codes, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shingles = sets.flatten().to_numpy()
+        _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         usual = np.flatnonzero(2 * holders > len(sets))
         is_usual = 2 * holders[codes] > len(sets)
         lacking = np.ones((len(sets), len(usual)), bool)

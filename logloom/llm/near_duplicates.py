@@ -15,6 +15,7 @@ from logloom.llm.crowds import remaining_links
 from logloom.llm.frames import releasing_shuffles, unwrap, wrap
 from logloom.llm.lsh_forest import Forest, search_forest
 from logloom.llm.shingles import PARITY_COLUMNS, shingle_set, sketch
+from logloom.operators.barrier import with_fields_of
 from logloom.operators.graphs import connected_components
 from logloom.operators.joins import lookup_join
 from logloom.workspace import SEQUENCE, Scratch, materialize
@@ -46,9 +47,9 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
         .where("NOT kept OR count > 1")
     )
     suspects, cleared = BlockedBloom.of(doubtful, "row_key").split(docs, _row_key())
-    dropped = doubtful.where("NOT kept").select(F.struct("doc_id", "row_key").alias("identity"))
+    dropped = doubtful.where("NOT kept").select(_identity(F.col("row_key")))
     survivors = (
-        wrap(suspects, identity=F.struct("doc_id", _row_key()))
+        wrap(suspects, identity=_identity(_row_key()))
         .dropDuplicates(["identity"])
         .join(dropped, "identity", "left_anti")
     )
@@ -59,33 +60,41 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def _identity(row_key: Column) -> Column:
+    """Tells rows apart even where ids are null or repeated."""
+    return F.struct("doc_id", row_key).alias("identity")
+
+
 def _group(docs: DataFrame, forest: Forest) -> DataFrame:
     docs = docs.select("doc_id", "text", _row_key())
     with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         sketched = docs.withColumn("sketch", sketch("text", forest.shingle_words, forest.trees))
         rows = scratch.keep_numbered(sketched.select("doc_id", "row_key", "sketch.*"))
         nodes = scratch.keep_numbered(_distinct_sets(rows)).withColumnRenamed(SEQUENCE, "node")
+        labels = _label_nodes(docs, nodes, forest, scratch)
+        return materialize(_name_groups(rows, nodes, labels, scratch))
 
-        findings = scratch.keep(search_forest(nodes, forest))
-        regions = findings.where("other IS NULL").select("node", "region")
-        crowded = scratch.keep(
-            regions.groupBy("node").count().where(F.col("count") >= forest.crowded_trees).select("node")
-        )
-        pairs = scratch.keep(_pairs_to_try(findings.where("other < node"), crowded))
-        needed = pairs.select(F.explode(F.array("node", "other")).alias("node")).union(crowded)
-        sets = _fetch_sets(docs, nodes.join(needed, "node", "left_semi"), forest, scratch)
 
-        labels = connected_components(_confirm(pairs, sets, forest.percent))
-        labels = scratch.keep(
-            labels.join(crowded, "node", "full").selectExpr("node", "nvl(component, node) AS component")
-        )
-        in_crowds = sets.join(crowded, "node", "left_semi").join(labels, "node")
-        rest = scratch.keep(remaining_links(in_crowds, regions, forest.percent, scratch))
-        if not rest.isEmpty():
-            merged = connected_components(rest).toDF("component", "merged")
-            labels = lookup_join(labels, merged, ["component"], "left", ["node"])
-            labels = labels.selectExpr("node", "nvl(merged, component) AS component")
-        return materialize(_name_groups(rows, nodes, labels, scratch))
+def _label_nodes(docs: DataFrame, nodes: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """The ``component`` of at least every ``node`` that has a link."""
+    findings = scratch.keep(search_forest(nodes, forest))
+    regions = findings.where("other IS NULL").select("node", "region")
+    often = regions.groupBy("node").count().where(F.col("count") >= forest.crowded_trees)
+    crowded = scratch.keep(often.select("node"))
+    pairs = scratch.keep(_pairs_to_try(findings.where("other < node"), crowded))
+    needed = pairs.select(F.explode(F.array("node", "other")).alias("node")).union(crowded)
+    texts = _fetch_texts(docs, nodes.join(needed, "node", "left_semi"), scratch)
+
+    linked = connected_components(_confirm(pairs, texts, forest)).join(crowded, "node", "full")
+    labels = scratch.keep(linked.selectExpr("node", "nvl(component, node) AS component"))
+    shingles = shingle_set("text", forest.shingle_words).alias("shingles")
+    sets = scratch.keep(texts.join(crowded, "node", "left_semi").select("node", shingles))
+    rest = scratch.keep(remaining_links(sets, labels, regions, forest.percent, scratch))
+    if rest.isEmpty():
+        return labels
+    merged = connected_components(rest).toDF("component", "merged")
+    relabelled = lookup_join(labels, merged, ["component"], "left", ["node"])
+    return relabelled.selectExpr("node", "nvl(merged, component) AS component")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
         .groupBy("fingerprint")
         .agg(
             F.min("doc_id").alias("first_id"),
-            F.min("row_key").alias("row_key"),
+            F.min(_identity(F.col("row_key"))).alias("identity"),
             F.count("*").alias("copies"),
             *alike,
         )
@@ -103,7 +112,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _pairs_to_try(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Every pair that the search of crowds does not cover, and each node's deepest of the others."""
+    """Every pair that the search of crowds does not cover, and each node's deepest of the rest."""
     votes = candidates.groupBy("node", "other").agg(
         F.sum("depth").alias("votes"), F.min("depth").alias("depth")
     )
@@ -118,30 +127,28 @@ def _pairs_to_try(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _fetch_sets(docs: DataFrame, nodes: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """The full set of each given node, made again from one of its texts and checked."""
-    wanted = scratch.keep(nodes.select("node", "row_key", "fingerprint"))
+def _fetch_texts(docs: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """One text of each given node. A text takes about half the room of its set."""
+    wanted = scratch.keep(nodes.select("node", "identity", "identity.row_key"))
     possible, _ = BlockedBloom.of(wanted, "row_key").split(docs, F.col("row_key"))
-    sets = (
-        possible.select("row_key", "text")
-        .distinct()
-        .join(wanted, "row_key")
-        .withColumn("made", shingle_set("text", forest.shingle_words))
-        .selectExpr("node", "if(made.fingerprint = fingerprint, made.shingles, array()) AS shingles")
-    )
-    return scratch.keep(sets).where("size(shingles) > 0")
+    found = possible.select(_identity(F.col("row_key")), "text").dropDuplicates(["identity"])
+    return scratch.keep(found.join(wanted, "identity").select("node", "text"))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """No node has more candidates than a leaf per tree, so neither join has a crowded key."""
-    both = pairs.join(sets, "node").join(sets.toDF("other", "others"), "other")
-    common = F.size(F.array_intersect("shingles", "others")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("others")
-    linked = (100 + percent) * common >= percent * sizes
-    return both.where(linked).selectExpr("node AS src", "other AS dst")
-
-
-def _name_groups(rows: DataFrame, nodes: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    own, others = (shingle_set(text, forest.shingle_words) for text in ("text", "other_text"))
+    common = F.size(F.array_intersect(own, others)).cast("long")
+    either = F.size(own) - common + F.size(others)
+    linked = 100 * common >= forest.percent * either
+    judged = with_fields_of(both, F.struct(linked.alias("linked")))
+    return judged.where("linked").selectExpr("node AS src", "other AS dst")
+
+
+def _name_groups(
+    rows: DataFrame, nodes: DataFrame, labels: DataFrame, scratch: Scratch
+) -> DataFrame:
     grouped = scratch.keep(
         nodes.join(labels, "node", "left")
         .where("copies > 1 OR component IS NOT NULL")

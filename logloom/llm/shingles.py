@@ -32,16 +32,13 @@ PARITY_COLUMNS = ("parity_0", "parity_1")
 
 
 def shingle_set(text: Column | str, width: int) -> Column:
-    """A struct of the ascending ``shingles`` and their 128-bit ``fingerprint``."""
+    """A text's set, as an ascending array."""
 
     def describe(block: TextBlock) -> pa.Array:
         shingles, bounds = _shingle_sets(block, width)
-        return struct_array(
-            fingerprint=_fingerprints(shingles, bounds),
-            shingles=pa.ListArray.from_arrays(bounds, shingles),
-        )
+        return pa.ListArray.from_arrays(bounds, shingles)
 
-    return map_blocks(text, describe, "fingerprint BINARY, shingles ARRAY<BIGINT>")
+    return map_blocks(text, describe, "ARRAY<BIGINT>")
 
 
 def sketch(text: Column | str, width: int, n_words: int) -> Column:
