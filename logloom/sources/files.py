@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -51,17 +52,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Moves a folder to a name that is not taken."""
-    if not try_to_move(spark, source, target):
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
+    if system.exists(new) or not system.rename(old, new):
         raise OSError(f"cannot rename {source} to {target}")
 
 
 def try_to_move(spark: SparkSession, source: str, target: str) -> bool:
-    """Like :func:`rename`, but says whether it could, which it cannot between file systems."""
+    """Moves a folder to a new path and says whether it could, as it cannot between volumes."""
     system, old = resolve(spark, source)
     other, new = resolve(spark, target)
-    if not system.getUri().equals(other.getUri()) or system.exists(new):
+    if not system.getUri().equals(other.getUri()):
+        return False
+    try:
+        return system.mkdirs(new.getParent()) and system.rename(old, new)
+    except Py4JJavaError:
+        # That is how one file system refuses a move between its mount points or encryption zones.
         return False
-    return system.mkdirs(new.getParent()) and system.rename(old, new)
 
 
 def remember(spark: SparkSession, path: str, decide: Callable[[], list]) -> list:

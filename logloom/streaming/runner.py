@@ -17,6 +17,7 @@ from logloom.workspace import Scratch
 # Gets a batch and a token that names it. A batch that is replayed after a stop has the same token.
 BatchWriter = Callable[[DataFrame, str], None]
 
+# A narrow batch gets this many times its tasks. More would mostly add small files.
 _WIDENING = 4
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -26,7 +27,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class HaltedError(Exception):
-    """A job that was asked to has failed, because one of its partitions cannot go on."""
+    """A partition cannot go on, and its job was asked to fail in that case."""
 
 
 def start_job(
