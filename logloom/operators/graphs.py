@@ -14,18 +14,21 @@ from logloom.workspace import Scratch, materialize
 # The links that leave one node are split into slices of about this many.
 LINKS_PER_SLICE = 50_000
 
+# A star collapses in two steps under one order, but only halves with each step under a new one.
+_STEPS_PER_ORDER = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph, with a ``component`` that is one of its members.
 
     The graph is contracted until no link remains: every node joins the neighbour, or itself, that
-    comes first in a fresh pseudo-random order. Each step removes a constant share of the nodes
+    comes first in a pseudo-random order. Each new order removes a constant share of the nodes
     whatever the graph's shape, so even one long chain takes a logarithmic number of steps.
     """
     with Scratch(links.sparkSession) as scratch:
         links, steps = scratch.keep(links.select("src", "dst")), []
         while not steps or not links.isEmpty():
-            steps.append(scratch.keep(_choose_leaders(links, seed=len(steps))))
+            steps.append(scratch.keep(_choose_leaders(links, len(steps) // _STEPS_PER_ORDER)))
             links = scratch.keep(_contract(links, steps[-1]))
 
         labels = steps.pop().withColumnRenamed("leader", "component")
