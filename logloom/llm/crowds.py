@@ -12,6 +12,8 @@ Only links between components that are still apart matter, and three steps narro
 So the work is the size of a crowd times the size of its fringe, spread over as many tasks.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from logloom.llm.text_blocks import bounds_of
 from logloom.operators.graphs import connected_components
 from logloom.operators.joins import lookup_join
+from logloom.session import shuffle_width
 from logloom.workspace import Scratch
 
-# A tile is two blocks of about this weight. A set weighs its shingles plus a fixed amount.
+# A tile is two blocks of about this weight at most. A set weighs its shingles plus a fixed amount.
 BLOCK_WEIGHT = 1 << 19
 _WEIGHT_PER_SET = 256
 
@@ -79,15 +82,20 @@ def _sharing_enough(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _deal_into_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Gives each member a ``block``, the fringe first. A fringe block probes all from itself on."""
+    """Gives each member a ``block``, the fringe first. A fringe block probes all from itself on.
+
+    Blocks are small enough for one crowd with most of the weight to have a tile for every task.
+    """
+    (total,) = members.agg(F.sum("weight")).first()
+    per_block = min(BLOCK_WEIGHT, total / (2 * math.sqrt(shuffle_width(members.sparkSession))))
     shapes = scratch.keep(
         members.groupBy("crowd", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("crowd")
         .agg(
             F.max_by("component", "weight").alias("core"),
-            F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("core_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("fringe_blocks"),
+            F.ceil(F.max("weight") / per_block).alias("core_blocks"),
+            F.ceil((F.sum("weight") - F.max("weight")) / per_block).alias("fringe_blocks"),
         )
     )
     block = """if(component = core,
