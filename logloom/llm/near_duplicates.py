@@ -81,7 +81,8 @@ def _label_nodes(docs: DataFrame, nodes: DataFrame, forest: Forest, scratch: Scr
     regions = findings.where("other IS NULL").select("node", "region")
     often = regions.groupBy("node").count().where(F.col("count") >= forest.crowded_trees)
     crowded = scratch.keep(often.select("node"))
-    pairs = scratch.keep(_pairs_to_try(findings.where("other < node"), crowded))
+    candidates = findings.where("other < node")
+    pairs = scratch.keep(_pairs_to_try(candidates, crowded))
     needed = pairs.select(F.explode(F.array("node", "other")).alias("node")).union(crowded)
     texts = _fetch_texts(docs, nodes.join(needed, "node", "left_semi"), scratch)
 
@@ -89,7 +90,12 @@ def _label_nodes(docs: DataFrame, nodes: DataFrame, forest: Forest, scratch: Scr
     labels = scratch.keep(linked.selectExpr("node", "nvl(component, node) AS component"))
     shingles = shingle_set("text", forest.shingle_words).alias("shingles")
     sets = scratch.keep(texts.join(crowded, "node", "left_semi").select("node", shingles))
-    rest = scratch.keep(remaining_links(sets, labels, regions, forest.percent, scratch))
+    # Two crowded nodes may have met only in a small region, which must put them in one crowd too.
+    meetings = candidates.where("depth = 1").selectExpr(
+        "explode(array(node, other))", "xxhash64(node, other)"
+    )
+    rest = remaining_links(sets, labels, regions.union(meetings), forest.percent, scratch)
+    rest = scratch.keep(rest)
     if rest.isEmpty():
         return labels
     merged = connected_components(rest).toDF("component", "merged")

@@ -30,9 +30,9 @@ def library_ids(tokenizer, texts):
     return [encoded.ids for encoded in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def assert_encodes_like_the_library(text, rounds_of_texts):
+def assert_encodes_like_the_library(text, blocks_of_texts):
     encoder, tokenizer = Encoder(text), Tokenizer.from_str(text)
-    for texts in rounds_of_texts:
+    for texts in blocks_of_texts:
         ids, bounds = encoder.encode(one_block(texts), end_id=7)
         expected = [[*own, 7] for own in library_ids(tokenizer, texts)]
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
