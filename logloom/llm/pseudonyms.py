@@ -211,7 +211,8 @@ FORMATS = (
     Format("iban", r"[A-Z]{2}\d\d [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
-    Format("phone", r"\+1(?:[ .()-]{0,2}\d){10}|\+[2-9](?:[ .()-]{0,2}\d){7,14}", _phone),
+    Format("phone", r"\+1(?:[ .()-]{0,2}\d){10}", _phone),
+    Format("phone", r"\+[2-9](?:\d{7,14}|(?:[ .()-]{0,2}\d){7,14}(?![-/]\d))", _phone),
     Format("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),

@@ -91,6 +91,13 @@ def test_values_are_found_side_by_side_and_depend_on_the_key(spark, pseudonym):
     assert not rewritten(spark, VALID, "another key").items() & pseudonym.items()
 
 
+def test_a_phone_number_leaves_the_value_after_it_whole(spark, pseudonym):
+    pairs = [(phone, value) for phone in PHONES for value in (*DATES[:3], *ADDRESSES, CARDS[0])]
+    assert rewritten(spark, [" ".join(pair) for pair in pairs]) == {
+        f"{phone} {value}": f"{pseudonym[phone]} {pseudonym[value]}" for phone, value in pairs
+    }
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []])
 def test_documents_without_personal_data_are_untouched(spark, rows):
     docs = with_clashing_columns(documents(spark, rows), "value")
