@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.best_fit import best_fit_decreasing, cut_into_pieces, fewest_bins
+from logloom.llm.frames import small_batches
 from logloom.llm.text_blocks import TextBlock, map_blocks, struct_array
 from logloom.llm.tokenizing import CHUNKED_BLOCK_BYTES, Encoder, PerWorker
 from logloom.workspace import SEQUENCE, Scratch, materialize
@@ -70,7 +71,8 @@ def pack_certified(
         return _repack(partition, capacity)
 
     with Scratch(pieces.sparkSession) as scratch:
-        numbered = scratch.keep_numbered(pieces.select(*PIECE_COLUMNS))
+        with small_batches(pieces.sparkSession):
+            numbered = scratch.keep_numbered(pieces.select(*PIECE_COLUMNS))
         lengths, counts = _length_counts(numbered, capacity)
         lower_bound, n_loose = fewest_bins(lengths, counts, capacity), int(counts.sum())
 

@@ -26,3 +26,8 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(
         spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     )
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python gets texts 8 MiB at a time. Both sides hold copies of a batch."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)})

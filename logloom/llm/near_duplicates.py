@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.bloom import BlockedBloom
 from logloom.llm.crowds import remaining_links
-from logloom.llm.frames import releasing_shuffles, unwrap, wrap
+from logloom.llm.frames import releasing_shuffles, small_batches, unwrap, wrap
 from logloom.llm.lsh_forest import Forest, search_forest
 from logloom.llm.shingles import PARITY_COLUMNS, shingle_set, sketch
 from logloom.operators.barrier import with_fields_of
@@ -66,8 +66,8 @@ def _identity(row_key: Column) -> Column:
 
 
 def _group(docs: DataFrame, forest: Forest) -> DataFrame:
-    docs = docs.select("doc_id", "text", _row_key())
-    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text", _row_key())
+    with releasing_shuffles(spark), small_batches(spark), Scratch(spark) as scratch:
         sketched = docs.withColumn("sketch", sketch("text", forest.shingle_words, forest.trees))
         rows = scratch.keep_numbered(sketched.select("doc_id", "row_key", "sketch.*"))
         nodes = scratch.keep_numbered(_distinct_sets(rows)).withColumnRenamed(SEQUENCE, "node")
