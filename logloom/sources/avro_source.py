@@ -36,9 +36,6 @@ class AvroSource:
     def read(self, spark: SparkSession, record: RecordType) -> DataFrame:
         return decode_avro_log(self.log.read(spark), record, self.registry.current(spark))
 
-    def stream(self, spark: SparkSession, record: RecordType) -> DataFrame:
-        return decode_avro_log(self.log.stream(spark), record, self.registry.current(spark))
-
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return Quarantine(self.quarantine).read(spark)
 

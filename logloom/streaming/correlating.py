@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.functions.times import micros
 from logloom.operators.avro_logs import DECODABLE, decode_avro_log
-from logloom.operators.joins import narrowed
+from logloom.operators.joins import around, narrowed
 from logloom.operators.messages import match_publications
 from logloom.operators.sessions import PAIR_OF_MESSAGE, SESSION_KEY, SESSION_SCHEMA, session_changes
 from logloom.operators.validation import accepted_messages
@@ -71,18 +70,17 @@ def match_requests(
 ) -> StreamingQuery:
     """Pairs accepted requests with the logged messages of the same id around their time.
 
-    A pair is written in the batch in which the later of its two halves arrives.
+    A pair is written in the batch in which the later of its two halves arrives. Each batch is
+    decoded with the schemas registered by then.
     """
     arrivals = AppendTable(
         f"{checkpoint}/arrivals", f"{_PAIRED}, happened_at TIMESTAMP, side STRING", ("side",)
     )
     asked = accepted_messages(requests.stream(spark)).selectExpr(
-        "'request' AS side", "request_id", "msg_id", "received_at AS happened_at"
+        "'request' AS side", "request_id", "msg_id AS requested_id", "received_at AS happened_at"
     )
-    logged = (
-        decode_avro_log(source.stream(spark), MESSAGE, registry)
-        .where(DECODABLE)
-        .selectExpr("'message' AS side", *POSITION, "msg_id", "created_at AS happened_at")
+    logged = source.stream(spark).selectExpr(
+        "'message' AS side", *POSITION, "rec_key", "rec_value", "created_at AS happened_at"
     )
 
     def pairs(with_requests: DataFrame, with_messages: DataFrame) -> DataFrame:
@@ -94,22 +92,20 @@ def match_requests(
         )
 
     def write_batch(batch: DataFrame, token: str) -> None:
-        commit = arrivals.append(batch, token)
+        halves = (
+            decode_avro_log(batch, MESSAGE, registry.current(spark))
+            .where(f"side = 'request' OR {DECODABLE}")
+            .withColumn("msg_id", F.coalesce("requested_id", "msg_id"))
+        )
+        commit = arrivals.append(halves, token)
         new = arrivals.read(spark, [commit])
         matches = pairs(new, new)
         if earlier := range(commit):
-            old = _around(arrivals.read(spark, earlier), new, max(abs(earliest), abs(latest)))
+            margin = max(abs(earliest), abs(latest))
+            old = around(arrivals.read(spark, earlier), new, "happened_at", margin)
             old = narrowed(old, new, ["msg_id"])
             matches = matches.unionByName(pairs(new, old)).unionByName(pairs(old, new))
         matches_table(table).append(matches, token)
 
     both = asked.unionByName(logged, allowMissingColumns=True).where("happened_at IS NOT NULL")
     return start_job(both, write_batch, f"{checkpoint}/progress", interval)
-
-
-def _around(old: DataFrame, new: DataFrame, margin: timedelta) -> DataFrame:
-    """The old arrivals near the new ones' times. Fixed bounds let the scan skip all other files."""
-    times = F.unix_micros("happened_at")
-    first, last = new.agg(F.min(times) - micros(margin), F.max(times) + micros(margin)).first()
-    bounds = (F.timestamp_micros(F.lit(instant).cast("long")) for instant in (first, last))
-    return old.where(F.col("happened_at").between(*bounds))

@@ -1,11 +1,10 @@
 """Jobs that count records per key for all time.
 
-A partial aggregate comes first, so a busy key reaches its store as one number per task. Jobs that
-only keep totals current leave them to Spark's state. Jobs that publish every count also need each
-key's total from before the batch, so they keep their store as a table that they can ask.
+A partial aggregate comes first, so a busy key reaches its store as one number per task. Plain totals
+of a string log are left to Spark's state. Jobs that publish every count, or that decode each batch
+with the schemas known by then, add the batch to a table of totals instead.
 """
 
-from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +16,16 @@ from logloom.functions.times import utc_hour
 from logloom.operators.avro_logs import DECODABLE
 from logloom.operators.counts import count_by_key, unroll_counts
 from logloom.operators.formats import decode_string_log, encode_count_log
-from logloom.operators.joins import narrowed
+from logloom.operators.joins import around
 from logloom.operators.publishing import place_records, with_partition
-from logloom.operators.records import key_by_anagram, key_by_name
+from logloom.operators.records import key_by_anagram
 from logloom.operators.sketches import count_min_sketch
 from logloom.schemas import PERSON, POSITION
-from logloom.sinks.outputs import to_writer
+from logloom.sinks.outputs import Output, to_writer
 from logloom.sinks.tables import KeyedTable
 from logloom.sources.avro_source import AvroSource
 from logloom.sources.logs import Log
-from logloom.streaming.decoding import start_aggregating, start_decoding
+from logloom.streaming.decoding import start_decoding
 from logloom.streaming.runner import BatchWriter, start_keeping_batches
 from logloom.streaming.state import count_store, store_location
 from logloom.workspace import SEQUENCE
@@ -62,12 +61,8 @@ def count_names(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Counts the persons of an Avro log per name and publishes the running counts."""
-    write_batch = _publisher(count_store(checkpoint, store), sink, emit)
-    output = to_writer(write_batch, ["key_text"], DECODABLE, key_text="person_name")
-    location = store_location(checkpoint, store)
-    return start_decoding(
-        spark, source, PERSON, [output], location, interval, in_order=False, widened=True
-    )
+    names = _names_to(_publisher(count_store(checkpoint, store), sink, emit))
+    return _start_counting(spark, source, names, store_location(checkpoint, store), interval)
 
 
 def _publisher(store: KeyedTable, sink: Log, emit: Emit) -> BatchWriter:
@@ -134,14 +129,17 @@ def count_names_hourly(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keeps hourly counts per name. It has no watermark: a late record always corrects its hour."""
+    totals = hourly_names_table(table)
 
-    def aggregate(people: DataFrame) -> DataFrame:
-        timed = people.where("created_at IS NOT NULL")
-        hours = timed.groupBy(utc_hour("created_at").alias("hour_start"), "person_name")
-        return hours.agg(F.count("*").alias("records"))
+    def write_batch(people: DataFrame, token: str) -> None:
+        keys = people.select(utc_hour("created_at").alias("hour_start"), "person_name")
+        counts = keys.groupBy(*totals.key).agg(F.count("*").alias("records"))
+        before = around(totals.read(keys.sparkSession, keys), keys, "hour_start")
+        totals.merge(_added(counts, "records", before), token)
 
-    write_batch = hourly_names_table(table).merge
-    return start_aggregating(spark, source, PERSON, aggregate, write_batch, checkpoint, interval)
+    has_hour = f"{DECODABLE} AND created_at IS NOT NULL"
+    timed = to_writer(write_batch, ["created_at", "person_name"], has_hour)
+    return _start_counting(spark, source, timed, checkpoint, interval)
 
 
 def name_sketch_table(path: str) -> KeyedTable:
@@ -157,9 +155,12 @@ def sketch_names(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keeps approximate name counts in a summary whose size does not depend on the names."""
-    write_batch = name_sketch_table(table).merge
-    aggregate = _by_name(count_min_sketch)
-    return start_aggregating(spark, source, PERSON, aggregate, write_batch, checkpoint, interval)
+    cells = name_sketch_table(table)
+
+    def write_batch(keys: DataFrame, token: str) -> None:
+        cells.merge(_added(count_min_sketch(keys), "total", cells.read(keys.sparkSession)), token)
+
+    return _start_counting(spark, source, _names_to(write_batch), checkpoint, interval)
 
 
 def resumed_names_table(path: str) -> KeyedTable:
@@ -182,21 +183,34 @@ def resume_name_counts(
     restored = restored_counts_table(f"{table}/{_RESTORED}").read(spark)
 
     def merge(counts: DataFrame, token: str) -> None:
-        added = counts.selectExpr(
-            "key_text AS person_name",
-            "coalesce(count_value, 0) AS restored_count",
-            "total AS new_records",
-            "try_add(coalesce(count_value, 0), total) AS total",
-        )
-        totals.merge(added, token)
+        total = F.try_add("restored_count", "new_records")
+        totals.merge(counts.fillna({"restored_count": 0}).withColumn("total", total), token)
 
-    def write_batch(counts: DataFrame, token: str) -> None:
-        merge(counts.join(narrowed(restored, counts, ["key_text"]), "key_text", "left"), token)
+    def write_batch(keys: DataFrame, token: str) -> None:
+        counts = count_by_key(keys).toDF("person_name", "new_records")
+        before = totals.read(keys.sparkSession, keys.toDF("person_name"))
+        merge(_added(counts, "new_records", before), token)
 
-    merge(restored.withColumn("total", F.lit(0)), _RESTORED)
-    aggregate = _by_name(count_by_key)
-    return start_aggregating(spark, source, PERSON, aggregate, write_batch, checkpoint, interval)
+    start = ("key_text AS person_name", "count_value AS restored_count", "0L AS new_records")
+    merge(restored.selectExpr(*start), _RESTORED)
+    return _start_counting(spark, source, _names_to(write_batch), checkpoint, interval)
 
 
-def _by_name(aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    return lambda people: aggregate(key_by_name(people))
+def _added(counts: DataFrame, column: str, stored: DataFrame) -> DataFrame:
+    """Adds the stored ``column`` to a batch's, key by key. Other stored columns come along."""
+    key = [name for name in counts.columns if name != column]
+    both = counts.join(stored.withColumnRenamed(column, "before"), key, "left")
+    return both.withColumn(column, F.col(column) + F.coalesce("before", F.lit(0))).drop("before")
+
+
+def _names_to(write_batch: BatchWriter) -> Output:
+    return to_writer(write_batch, ["key_text"], DECODABLE, key_text="person_name")
+
+
+def _start_counting(
+    spark: SparkSession, source: AvroSource, output: Output, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Counts do not depend on order, so batches are taken as the source cuts them."""
+    return start_decoding(
+        spark, source, PERSON, [output], checkpoint, interval, in_order=False, widened=True
+    )

@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logloom.operators.avro_logs import DECODABLE, UNDECODABLE, decode_avro_log
-from logloom.schemas import LOG_COLUMNS, POSITION, RecordType
-from logloom.sinks.outputs import Output, to_writer, write_outputs
+from logloom.operators.avro_logs import decode_avro_log
+from logloom.schemas import POSITION, RecordType
+from logloom.sinks.outputs import Output, write_outputs
 from logloom.sources import files
 from logloom.sources.avro_source import AvroSource
 from logloom.streaming.in_order import start_in_order
-from logloom.streaming.runner import BatchWriter, on_idle_cores, start_job
+from logloom.streaming.runner import on_idle_cores, start_job
 
 
 def start_decoding(
@@ -44,28 +44,3 @@ def start_decoding(
     if in_order:
         return start_in_order(spark, source.log, write_batch, checkpoint, interval)
     return start_job(source.log.stream(spark), write_batch, checkpoint, interval)
-
-
-def start_aggregating(
-    spark: SparkSession,
-    source: AvroSource,
-    record: RecordType,
-    aggregate: Callable[[DataFrame], DataFrame],
-    write_batch: BatchWriter,
-    checkpoint: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Aggregates the decodable records in Spark's state and hands each batch's updates to a writer.
-
-    Decoding is part of the stream's plan here, so it uses the schemas registered at the start.
-    """
-    decoded = source.stream(spark, record)
-    updates = aggregate(decoded.where(DECODABLE))
-    dead = decoded.where(UNDECODABLE).select(*LOG_COLUMNS, "verdict")
-    sound = to_writer(write_batch, updates.columns, "verdict IS NULL")
-
-    def write_apart(batch: DataFrame, token: str) -> None:
-        write_outputs(batch, [source.dead_letter_output, sound], token)
-
-    both = updates.unionByName(dead, allowMissingColumns=True)
-    return start_job(both, write_apart, checkpoint, interval)

@@ -72,9 +72,11 @@ def land(folder, rows, name="text_log"):
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    pq.write_table(arrow_table(name, rows), path)
-    os.utime(path, (START // 1_000_000 + number,) * 2)
+    # A running stream must not see the file before it is complete.
+    hidden = folder / "_landing"
+    pq.write_table(arrow_table(name, rows), hidden)
+    os.utime(hidden, (START // 1_000_000 + number,) * 2)
+    hidden.rename(folder / f"part-{number}.parquet")
     return str(folder)
 
 

@@ -166,6 +166,8 @@ def test_a_strict_job_fails_on_the_first_undecodable_record(spark, at, log_of, s
     [
         (counting.count_names, ["sink"]),
         (counting.count_anagrams, ["sink"]),
+        (counting.count_names_hourly, ["table"]),
+        (counting.sketch_names, ["table"]),
         (deduplicating.dedup_people, ["sink"]),
         (deduplicating.throttle_people, ["sink"]),
         (transforms.uppercase_people, ["sink", "audit"]),
