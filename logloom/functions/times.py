@@ -1,8 +1,8 @@
-"""Time buckets in UTC, independent of the session's time zone."""
+"""Spans and buckets of time in UTC, independent of the session's time zone."""
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOUR = timedelta(hours=1)
@@ -28,3 +28,13 @@ def utc_hour(column: str) -> Column:
 def utc_day(column: str) -> Column:
     """A timestamp's date."""
     return F.date_from_unix_date(period_no(column, DAY))
+
+
+def around(
+    table: DataFrame, batch: DataFrame, time: str, margin: timedelta = timedelta()
+) -> DataFrame:
+    """The stored rows near a batch's span of time. Fixed bounds let the scan skip other files."""
+    times = F.unix_micros(time)
+    first, last = batch.agg(F.min(times) - micros(margin), F.max(times) + micros(margin)).first()
+    bounds = (F.timestamp_micros(F.lit(instant).cast("long")) for instant in (first, last))
+    return table.where(F.col(time).between(*bounds))

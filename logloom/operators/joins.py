@@ -1,14 +1,11 @@
 """Equi-joins that split crowded keys over several tasks."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.times import micros
-
 # A key is split into slices of about this many rows.
 ROWS_PER_SLICE = 50_000
 
@@ -80,16 +77,6 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame
     return table.join(F.broadcast(words), may_occur, "left_semi")
 
 
-def around(
-    table: DataFrame, batch: DataFrame, time: str, margin: timedelta = timedelta()
-) -> DataFrame:
-    """The stored rows near a batch's span of time. Fixed bounds let the scan skip other files."""
-    times = F.unix_micros(time)
-    first, last = batch.agg(F.min(times) - micros(margin), F.max(times) + micros(margin)).first()
-    bounds = (F.timestamp_micros(F.lit(instant).cast("long")) for instant in (first, last))
-    return table.where(F.col(time).between(*bounds))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size of a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.functions.times import around
 from logloom.operators.avro_logs import DECODABLE, decode_avro_log
-from logloom.operators.joins import around, narrowed
+from logloom.operators.joins import narrowed
 from logloom.operators.messages import match_publications
 from logloom.operators.sessions import PAIR_OF_MESSAGE, SESSION_KEY, SESSION_SCHEMA, session_changes
 from logloom.operators.validation import accepted_messages

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.batch.rewriting import restore_counts, restored_counts_table
-from logloom.functions.times import utc_hour
+from logloom.functions.times import around, utc_hour
 from logloom.operators.avro_logs import DECODABLE
 from logloom.operators.counts import count_by_key, unroll_counts
 from logloom.operators.formats import decode_string_log, encode_count_log
-from logloom.operators.joins import around
 from logloom.operators.publishing import place_records, with_partition
 from logloom.operators.records import key_by_anagram
 from logloom.operators.sketches import count_min_sketch
