@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. Its result is written as Parquet and read back, so a
-lost executor costs no finished stage. All stages but the last return documents.
+lost executor costs no finished stage, and a run that was cut short can be resumed. All stages but
+the last return documents.
 """
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from logloom.llm.near_duplicates import drop_near_duplicates
 from logloom.llm.pseudonyms import pseudonymize
 from logloom.llm.queries import RECIPE, pack_documents, pseudonym_key, read_table
 from logloom.session import build_session
+from logloom.sources import files
 from logloom.workspace import new_folder
 
 
@@ -54,17 +57,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False
+) -> DataFrame:
     """Applies the stages to the documents in ``sf_dir``, and returns the packed pieces.
 
     Every stage's table stays in ``folder``, by default a new one on shared storage. The pieces
-    refer to the texts in its ``mixing`` table.
+    refer to the texts in its ``mixing`` table. A table gets its name only once it is complete, so
+    with ``resume`` a run on the same documents goes on after the last stage that finished.
     """
     folder = folder or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        table, staged = f"{folder}/{name}", f"{folder}/_{name}-{uuid4().hex}"
+        if not files.exists(spark, table):
+            stage(spark, docs, sf_dir).write.parquet(staged)
+            files.rename(spark, staged, table)
+            # A later table, if there is one, was made from other rows than these.
+            resume = False
+        elif not resume:
+            raise FileExistsError(f"{table} is left from an earlier run")
+        docs = spark.read.parquet(table)
     return docs
 
 
@@ -72,8 +85,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the stages' tables")
+    parser.add_argument("--resume", action="store_true", help="keep the stages finished there")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.data, options.output)
+    run(build_session("corpus pipeline"), options.data, options.output, options.resume)
 
 
 if __name__ == "__main__":
