@@ -5,12 +5,15 @@ on. Its pseudonym is valid too and keeps the punctuation. Equal values get equal
 document, however they are punctuated, and different values never share one. No table of values is
 kept and nothing is shuffled.
 
+Some ways of writing suit only some dates, such as 3/4/2020, or 25/12/2020 with the day first. Such
+dates have a permutation of their own: they are linked with each other, but not with 2020-12-25.
+
 Pseudonyms are not anonymous: whoever has the key can restore them, and one may be someone else's
 real number. Keys derived from the key appear in query plans, so guard event logs like the key.
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,12 +23,15 @@ from pyspark.sql import functions as F
 from logloom.llm.feistel import Feistel, bind
 
 # Dates are permuted within the years 1900 to 2099, whose 73,049 days are 17 times 4,297.
-_FIRST_DAY = "1900-01-01"
+_FIRST_YEAR, _FIRST_LEAP_YEAR, _LAST_YEAR = 1900, 1904, 2099
 _DAY_RADICES = (17, 4297)
 
-# A value is no part of a longer word or decimal number, though a time of day may follow it.
+# A value is no part of a longer word or decimal number, though a time or extension may follow it.
 _BEFORE = r"(?<![A-Za-z0-9])(?<!\d\.)"
-_AFTER = r"(?!(?!T\d)[A-Za-z0-9]|\.\d)"
+_AFTER = r"(?!(?![Tx]\d)[A-Za-z0-9]|\.\d)"
+
+# A year in front of four groups of digits, such as a card's expiry, is not the card's first group.
+_NO_YEAR = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
 
 _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -34,12 +40,16 @@ _MONTH = (
 
 @dataclass(frozen=True)
 class Format:
-    """A way of writing one kind of value. ``rewrite`` gives the pseudonym, or null if invalid."""
+    """How one kind of value is written. ``rewrite`` gives the pseudonym, or null if invalid."""
 
     kind: str
-    pattern: str
+    patterns: Collection[str]
     rewrite: Callable[[Column, Feistel], Column]
 
+    @property
+    def pattern(self) -> str:
+        return "|".join(self.patterns)
+
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replaces every valid value of ``FORMATS`` in a text column.
@@ -61,10 +71,7 @@ def _rewrite_text(text: Column, key: str, inverse: bool) -> Column:
 
     def replacement(value: Column) -> Column:
         attempts = (
-            F.when(
-                value.rlike(rf"\A(?:{form.pattern})\z"),
-                form.rewrite(value, Feistel(key, form.kind, inverse)),
-            )
+            F.when(_is(value, form.pattern), form.rewrite(value, Feistel(key, form.kind, inverse)))
             for form in FORMATS
         )
         return F.coalesce(*attempts, value)
@@ -83,6 +90,10 @@ def _may_hold_values(text: Column) -> Column:
     return text.rlike("[0-9@]")
 
 
+def _is(value: Column, pattern: str) -> Column:
+    return value.rlike(rf"\A(?:{pattern})\z")
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
@@ -117,7 +128,7 @@ def _email(value: Column, permute: Feistel) -> Column:
 
 
 def _card(value: Column, permute: Feistel) -> Column:
-    """Keeps the first digit, which names the industry, and computes a new check digit."""
+    """Keeps the first two digits, which name the network, and computes a new check digit."""
 
     def luhn_rest(digits: Column) -> Column:
         doubled = F.transform(F.reverse(digits), lambda digit, place: digit * (1 + place % 2))
@@ -128,8 +139,8 @@ def _card(value: Column, permute: Feistel) -> Column:
         return F.array_append(body, (10 - luhn_rest(F.array_append(body, 0))) % 10)
 
     def rewrite(digits: Column) -> Column:
-        middle = permute.digits(F.slice(digits, 2, F.size(digits) - 2))
-        renewed = bind(F.concat(F.slice(digits, 1, 1), middle), with_check_digit)
+        middle = permute.digits(F.slice(digits, 3, F.size(digits) - 3))
+        renewed = bind(F.concat(F.slice(digits, 1, 2), middle), with_check_digit)
         return F.when(luhn_rest(digits) == 0, _refill(value, r"\d", renewed))
 
     return bind(_numbers(value), rewrite)
@@ -184,18 +195,64 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
     return bind(_numbers(value, r"\d+"), rewrite)
 
 
-def _date(layout: str, value: Column, permute: Feistel) -> Column:
-    coarse, fine = _DAY_RADICES
-    first = F.lit(_FIRST_DAY).cast("date")
+def _date(
+    layouts: Mapping[str, str],
+    move: Callable[[Column, Feistel], Column],
+    value: Column,
+    permute: Feistel,
+) -> Column:
+    """Reads a date by the first layout in which it is valid, and writes its pseudonym in that."""
+    readings = {
+        layout: F.when(_is(value, pattern), F.try_to_date(value, layout))
+        for layout, pattern in layouts.items()
+    }
 
     def written(new: Column) -> Column:
-        return F.date_format(F.date_add(first, new[0] * fine + new[1]), layout)
+        forms = (F.when(old.isNotNull(), F.date_format(new, way)) for way, old in readings.items())
+        return F.coalesce(*forms)
+
+    def rewrite(date: Column) -> Column:
+        in_range = F.year(date).between(_FIRST_YEAR, _LAST_YEAR)
+        return F.when(in_range, bind(move(date, permute), written))
+
+    return bind(F.coalesce(*readings.values()), rewrite)
+
+
+def _among_all_days(date: Column, permute: Feistel) -> Column:
+    coarse, fine = _DAY_RADICES
+    first = F.expr(f"DATE'{_FIRST_YEAR}-01-01'")
+    day = F.datediff(date, first)
+    moved = permute(F.array(F.floor(day / fine), day % fine), F.lit([coarse, fine]))
+    return bind(moved, lambda new: F.date_add(first, new[0] * fine + new[1]))
+
+
+def _among_days_written_alike(date: Column, permute: Feistel) -> Column:
+    """Day and month keep their widths, and a day that cannot be read as a month stays such a day.
+
+    So the pseudonym is read by the same layout as the value. A leap day only changes its year.
+    """
 
-    def rewrite(day: Column) -> Column:
-        moved = permute(F.array(F.floor(day / fine), day % fine), F.lit([coarse, fine]))
-        return F.when(day.between(0, coarse * fine - 1), bind(moved, written))
+    def is_leap_day(day: Column) -> Column:
+        return (F.month(day) == 2) & (F.day(day) == 29)
 
-    return bind(F.datediff(F.try_to_date(value, layout), first), rewrite)
+    def look(day: Column) -> Column:
+        return F.array(F.month(day) > 9, F.day(day) > 9, F.day(day) > 12, is_leap_day(day))
+
+    def in_year(year: Column, day: Column) -> Column:
+        return F.make_date(year, F.month(day), F.day(day))
+
+    calendar = F.expr(f"sequence(DATE'{_FIRST_LEAP_YEAR}-01-01', DATE'{_FIRST_LEAP_YEAR}-12-31')")
+    leap_years = F.expr(f"sequence({_FIRST_LEAP_YEAR}, {_LAST_YEAR}, 4)")
+    all_years = F.expr(f"sequence({_FIRST_YEAR}, {_LAST_YEAR})")
+    years = F.when(is_leap_day(date), leap_years).otherwise(all_years)
+
+    def move(days: Column) -> Column:
+        day_no = F.array_position(days, in_year(F.lit(_FIRST_LEAP_YEAR), date)) - 1
+        year_no = F.array_position(years, F.year(date)) - 1
+        moved = permute(F.array(day_no, year_no), F.array(F.size(days), F.size(years)))
+        return bind(moved, lambda new: in_year(years[new[1]], days[new[0]]))
+
+    return bind(F.filter(calendar, lambda day: look(day) == look(date)), move)
 
 
 def _permute_from(lows: Column, values: Column, radices: Column, permute: Feistel) -> Column:
@@ -204,20 +261,38 @@ def _permute_from(lows: Column, values: Column, radices: Column, permute: Feiste
     return F.zip_with(moved, lows, lambda value, low: value + low)
 
 
-# The written forms that are recognized. Where several match at one place, the first counts.
+# The patterns of what is recognized. Where several match at one place, the first counts.
+_EMAILS = (r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}",)
+_IBANS = (r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?")
+_CARDS = (r"\d{13,19}", _NO_YEAR + r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{4,5}")
+_PHONES = (
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
+    r"\+1(?:[ .()-]{0,2}\d){10}",
+    r"\+[2-9](?:\d{7,14}|(?:[ .()-]{0,2}\d){7,14}(?![-/]\d))",
+)
+_DATES = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, \d{{4}}",
+    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} \d{{4}}",
+}
+_LOOSE_DATES = {
+    "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"[1-9]\d?/[1-9]\d?/\d{4}",
+    "d/M/yyyy": r"[1-9]\d/[1-9]/\d{4}",
+    "d.M.yyyy": r"[1-9]\d?\.[1-9]\d?\.\d{4}",
+}
+
+# A value is of the first kind that it is valid as.
 FORMATS = (
-    Format("email", r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}", _email),
-    Format("iban", r"[A-Z]{2}\d\d[A-Z\d]{11,30}", _iban),
-    Format("iban", r"[A-Z]{2}\d\d [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", _phone),
-    Format("phone", r"\+1(?:[ .()-]{0,2}\d){10}", _phone),
-    Format("phone", r"\+[2-9](?:\d{7,14}|(?:[ .()-]{0,2}\d){7,14}(?![-/]\d))", _phone),
-    Format("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
-    Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
-    Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dd.MM.yyyy")),
-    Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "MM/dd/yyyy")),
-    Format("date", rf"{_MONTH} [1-9]\d?, \d{{4}}", partial(_date, "MMMM d, yyyy")),
-    Format("date", rf"[1-9]\d? {_MONTH} \d{{4}}", partial(_date, "d MMMM yyyy")),
+    Format("email", _EMAILS, _email),
+    Format("iban", _IBANS, _iban),
+    Format("card", _CARDS, _card),
+    Format("phone", _PHONES, _phone),
+    Format("social_security", (r"\d{3}-\d\d-\d{4}",), _social_security),
+    Format("ip_address", (r"\d{1,3}(?:\.\d{1,3}){3}",), _ip_address),
+    Format("date", _DATES.values(), partial(_date, _DATES, _among_all_days)),
+    Format("date", _LOOSE_DATES.values(), partial(_date, _LOOSE_DATES, _among_days_written_alike)),
 )

@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms. All keys, numbers and addresses are made up for the tests."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
@@ -19,11 +19,13 @@ DATES = ("2024-02-29", "29.02.2024", "02/29/2024", "February 29, 2024", "29 Febr
 ADDRESSES = ("192.0.2.255", "10.20.30.40")
 IBANS = ("DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32")
 EMAILS = ("ann.42@mail7.example.com", "ANN.42@MAIL7.EXAMPLE.COM", "zoë+x@example.org")
-OTHERS = ("667-45-6789", "899-99-9999", "1900-01-01", "2099-12-31")
-VALID = (*CARDS, *PHONES, *DATES, *ADDRESSES, *IBANS, *EMAILS, *OTHERS)
+OTHERS = ("667-45-6789", "899-99-9999", "1900-01-01", "2099-12-31", "2099/12/31")
+LOOSE_DATES = ("25/04/1990", "25/4/1990", "4/25/1990", "25.4.1990", "3/4/2020", "31/12/2099")
+VALID = (*CARDS, *PHONES, *DATES, *LOOSE_DATES, *ADDRESSES, *IBANS, *EMAILS, *OTHERS)
 INVALID = (
     *("4111111111111112", "a4111111111111111", "0.4111111111111111", "41111111111111110000000"),
     *("2023-02-29", "1899-12-31", "31.04.2020", "13/13/2020", "February 30, 2020"),
+    *("29/2/1900", "31/04/2020", "25/12/2100", "1/2/1899", "0/5/2020", "10.1.2.2020"),
     *("256.1.1.1", "1.2.3.4.5", "01.2.3.4", "666-45-6789", "123-00-6789", "900-11-1111"),
     *("DE88370400440532013000", "version 4.0.", "@home", "a@b", "+1 234", "1234567"),
 )
@@ -98,6 +100,26 @@ def test_a_phone_number_leaves_the_value_after_it_whole(spark, pseudonym):
     }
 
 
+def test_neither_an_expiry_year_nor_an_extension_hides_a_value(spark, pseudonym):
+    cases = {"12/2027 {}": CARDS[1], "1999 {}": CARDS[2], "{} 2027": CARDS[1], "{}x12": PHONES[1]}
+    expected = {text.format(value): text.format(pseudonym[value]) for text, value in cases.items()}
+    assert rewritten(spark, list(expected)) == expected
+
+
+def test_every_day_of_a_year_is_replaced_and_restored_in_any_numeric_layout(spark, pseudonym):
+    days = [date(1996, 1, 1) + timedelta(n) for n in range(366)]
+    layouts = ("{d:02}/{m:02}/1996", "{d}/{m}/1996", "{m}/{d}/1996", "{d}.{m}.1996")
+    values = sorted({layout.format(d=day.day, m=day.month) for day in days for layout in layouts})
+    found = rewritten(spark, values)
+    assert sum(found[value] == value for value in values) < 5
+
+    restored = restore(documents(spark, enumerate(map(found.get, values))), KEY)
+    assert dict(restored.select("doc_id", "text").collect()) == dict(enumerate(values))
+
+    read_as = zip(LOOSE_DATES, ("%d/%m/%Y", "%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y"))
+    assert len({datetime.strptime(pseudonym[value], layout) for value, layout in read_as}) == 1
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []])
 def test_documents_without_personal_data_are_untouched(spark, rows):
     docs = with_clashing_columns(documents(spark, rows), "value")
