@@ -7,7 +7,7 @@ by a rename, so its files also have the other outputs' columns, all null.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logloom.schemas import LOG_COLUMNS
@@ -17,27 +17,39 @@ from logloom.sources.logs import Log, ParquetLog
 from logloom.workspace import Scratch
 
 
+@dataclass(frozen=True)
+class Written:
+    """The folder with one output's rows. Its files are listed only if somebody reads them."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder)
+
+
 @dataclass(frozen=True)
 class Output:
     """The rows that meet an SQL condition, with an SQL expression for each column.
 
-    ``deliver`` gets those rows, the folder that they lie in and the write's token.
+    ``deliver`` gets those rows, once they are written, and the write's token.
     """
 
     condition: str
     columns: Mapping[str, str]
-    deliver: Callable[[DataFrame, str, str | None], object]
+    deliver: Callable[[Written, str | None], object]
 
 
 def to_table(table: AppendTable, condition: str = "true", **replaced: str) -> Output:
     """Appends to a table the columns of its names, or the expressions given for them."""
 
-    def deliver(rows: DataFrame, folder: str, token: str | None) -> None:
+    def deliver(rows: Written, token: str | None) -> None:
         def fill(staged: str) -> None:
-            if table.partition_by or not files.try_to_move(rows.sparkSession, folder, staged):
-                table.write(rows, staged)
+            if table.partition_by or not files.try_to_move(rows.spark, rows.folder, staged):
+                table.write(rows.read(), staged)
 
-        table.commit(rows.sparkSession, fill, token)
+        table.commit(rows.spark, fill, token)
 
     fields = StructType.fromDDL(table.schema)
     kinds = {field.name: field.dataType.simpleString() for field in fields}
@@ -61,7 +73,7 @@ def to_writer(
 ) -> Output:
     """Hands some columns to a function, which may read them as often as it likes."""
     columns = {name: replaced.get(name, name) for name in names}
-    return Output(condition, columns, lambda rows, _, token: write(rows, token))
+    return Output(condition, columns, lambda rows, token: write(rows.read(), token))
 
 
 def write_outputs(rows: DataFrame, outputs: Sequence[Output], token: str | None) -> None:
@@ -82,4 +94,4 @@ def write_outputs(rows: DataFrame, outputs: Sequence[Output], token: str | None)
         for n, output in enumerate(outputs):
             if files.exists(spark, folder := f"{written}/output_no={n}"):
                 schema = StructType([dealt.schema[name] for name in output.columns])
-                output.deliver(spark.read.schema(schema).parquet(folder), folder, token)
+                output.deliver(Written(spark, folder, schema), token)
