@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path is reached through the operating system, as a local or network disk is."""
+    system, _ = resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder is missing."""
     system, location = resolve(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.schemas import POSITION
 from logloom.session import PARQUET_SETTINGS, default_settings, shuffle_width
+from logloom.sources import files
 from logloom.workspace import Scratch
 
 # Gets a batch and a token that names it. A batch that is replayed after a stop has the same token.
@@ -25,6 +26,15 @@ _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# On a mounted disk, Spark's usual way of renaming a checkpoint file starts several processes to
+# look for links. This way ends in the same rename without them.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 class HaltedError(Exception):
     """A partition cannot go on, and its job was asked to fail in that case."""
@@ -58,6 +68,7 @@ def start_job(
     )
     defaults = {
         **PARQUET_SETTINGS,
+        **(_MOUNTED_CHECKPOINTS if files.is_mounted(spark, checkpoint) else {}),
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
