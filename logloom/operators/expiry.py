Settle most records of dedup_with_expiry in one ordered scan

Symptom: dedup_with_expiry read 25 rows for each record of the log, most of them from its own working tables.
Evidence: On 1,015,000 records, building links for every record read 10.2 million rows, and the doubling loop 11.0 million more, as each step followed all passes found so far.
Fix: One scan in log order settles records that are late or follow a whole wait. Only the rest get links, and the loop follows only passes whose chains go on.
Effect: at 1 GB of input CPU 1187 -> 926 s, shuffle 5.28 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.03 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 4503 -> 2396 s, shuffle 33.10 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 29.07 -> 12.38 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 805 -> 336 MB; with hot keys, at 1 GB of input CPU 1284 -> 747 s, shuffle 5.28 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -1,16 +1,20 @@
 """Lets each key pass at most once per waiting time, without walking any key's records in turn.
 
-After a pass at some time, the next is the first record in log order among those created at least a
-wait later. That depends on the time alone, so it is found for all times at once, and gives each a
-*link* to the pass that would follow it. A key's passes are the chain of links from its first one.
+One scan in log order gives each record the ``latest`` time that its key had before it. A record
+that is no later than that cannot pass, and one that is a whole wait later is *certain* to pass.
+Only for those in between does it matter which of their forerunners passed.
 
-Chains are followed by doubling the links' reach, so n passes take log2(n) steps. A key whose
-records span less than one wait has no links. Only keys, times and positions take part.
+Such a record follows a pass if that pass's wait ends after ``latest`` and by the record's own time.
+That depends on the pass's time alone, so it is found for all times at once, and gives each a *link*
+to the pass that would follow it. The remaining passes are the chains of links from certain ones.
+
+Chains are followed by doubling the links' reach, so a chain of n passes takes log2(n) steps. Any
+pause of one wait ends a chain. Only keys, times and positions take part.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.times import micros
@@ -28,47 +32,66 @@ def dedup_with_expiry(
     """The records whose ``created_at`` is at least ``wait`` after their key's last passed one.
 
     Records need a ``key_text`` and a ``created_at`` and are taken in log order; a key's first one
-    passes. ``last_passed`` has those two columns for passes that came before these records. The
-    records are read twice, and the result reads from ``scratch``.
+    passes. ``last_passed`` has those two columns for each key's last pass before these records,
+    and is read once. The records should be a stored table: their offsets are sampled, their keys
+    and times scanned twice, and only then are whole rows read. The result reads from ``scratch``.
     """
     if wait <= timedelta(0):
         raise ValueError("the wait must be positive")
     timed = records.where("key_text IS NOT NULL AND created_at IS NOT NULL")
     # An earlier pass has no position, so it sorts first and starts its key's chain.
-    known = timed if last_passed is None else timed.unionByName(last_passed, True)
-    time = F.unix_micros("created_at").alias("time")
-    moments = scratch.keep(known.select("key_text", *POSITION, time))
-    moments = moments.withColumn("record", F.struct(*POSITION, "time"))
-
-    passes = scratch.keep(moments.groupBy("key_text").agg(F.min("record").alias("record")))
-    links = scratch.keep(_links(moments, micros(wait), scratch))
-    while not (reached := scratch.keep(_follow(passes, links, "record"))).isEmpty():
-        passes = passes.unionByName(reached)
-        links = scratch.keep(_follow(links, links, "origin"))
+    known = timed if last_passed is None else timed.unionByName(scratch.keep(last_passed), True)
+    blocks = even_blocks(records, "offset_no")
+    advancing = scratch.keep(_advancing(known, micros(wait), blocks), "certain")
+
+    passes = advancing.where("certain").select("key_text", "record")
+    links = scratch.keep(_links(advancing.where("NOT certain"), micros(wait)))
+    going_on = passes.select("key_text", "record.time")
+    while not (reached := scratch.keep(_follow(going_on, links))).isEmpty():
+        passes = passes.unionByName(reached.drop("time"))
+        # A pass that had no link of this reach has no longer one either.
+        going_on = reached.selectExpr("key_text", "explode(array(time, record.time)) AS time")
+        halfway = links.select("key_text", "origin", "record.time")
+        links = scratch.keep(_follow(halfway, links, "origin").drop("time"))
     passed = timed.join(passes.select("key_text", "record.*"), ["key_text", *POSITION], "left_semi")
     return passed.select(*records.columns)
 
 
-def _links(moments: DataFrame, wait: int, scratch: Scratch) -> DataFrame:
-    """For each key and time of ``origin``, the ``record`` that would pass next, if any."""
-    marks = f"""stack(2,
-        -time, if(offset_no IS NULL, NULL, record), NULL,
-        -time - {wait}, NULL, time) AS (countdown, record, origin)"""
-    timeline = scratch.keep(
-        moments.selectExpr("key_text", marks)
-        .groupBy("key_text", "countdown")
-        .agg(F.min("record").alias("record"), F.min("origin").alias("origin"))
+def _advancing(known: DataFrame, wait: int, blocks: Column) -> DataFrame:
+    """Each ``record`` that is later than its key's ``latest``, and whether it is ``certain``."""
+    time = F.unix_micros("created_at").alias("time")
+    moments = known.select("key_text", *POSITION, F.struct(*POSITION, time).alias("record"))
+    order = ["partition_no", "record"]
+    return (
+        with_preceding(moments, "latest", F.max, F.col("record.time"), ["key_text"], order, blocks)
+        .where("latest IS NULL OR record.time > latest")
+        .select("key_text", "record", "latest")
+        .withColumn("certain", F.expr(f"latest IS NULL OR record.time >= latest + {wait}"))
     )
+
+
+def _links(doubtful: DataFrame, wait: int) -> DataFrame:
+    """For each key and time of ``origin``, the doubtful ``record`` that would pass next, if any."""
+    marks = f"""stack(2,
+        -record.time, struct(record, latest), NULL,
+        -latest - {wait}, NULL, latest) AS (countdown, arrival, origin)"""
+    # A record that comes right at the end of a wait has no origin, so it sorts before that end.
+    mark = F.struct("countdown", "origin")
+    timeline = doubtful.selectExpr("key_text", marks).withColumn("mark", mark)
     blocks = even_blocks(timeline, "countdown")
-    scanned = with_preceding(
-        timeline, "later", F.min, F.col("record"), ["key_text"], ["countdown"], blocks
+    return (
+        with_preceding(timeline, "next", F.min, F.col("arrival"), ["key_text"], ["mark"], blocks)
+        .where(f"next.latest < mark.origin + {wait}")
+        .select("key_text", "mark.origin", "next.record")
     )
-    return scanned.selectExpr("key_text", "origin", "least(record, later) AS record").dropna()
 
 
-def _follow(rows: DataFrame, links: DataFrame, told_apart_by: str) -> DataFrame:
-    """Moves each row's ``record`` along its link, and drops the rows whose chain ends before."""
-    onward = links.selectExpr("key_text", "origin AS time", "record AS next")
-    leaving = rows.withColumn("time", F.col("record.time"))
-    moved = lookup_join(leaving, onward, _MOMENT, "inner", [told_apart_by])
-    return moved.withColumn("record", F.col("next")).select(*rows.columns)
+def _follow(rows: DataFrame, links: DataFrame, told_apart_by: str | None = None) -> DataFrame:
+    """Adds the ``record`` that each row's ``time`` links to, and drops the rows without a link.
+
+    Rows that may share a key and time need a column by which they are told apart.
+    """
+    onward = links.withColumnRenamed("origin", "time")
+    if told_apart_by is None:
+        return rows.join(onward, _MOMENT)
+    return lookup_join(rows, onward, _MOMENT, "inner", [told_apart_by])

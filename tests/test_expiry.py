@@ -55,6 +55,64 @@ def test_passes_are_exact_and_take_few_steps(spark, monkeypatch, wait, steps):
         assert follow.call_count == 2 * steps + 1
 
 
+def frame(spark, rows):
+    schema = "key_text STRING, partition_no BIGINT, offset_no BIGINT, created_at BIGINT"
+    made = spark.createDataFrame(rows, schema).coalesce(2)
+    return made.withColumn("created_at", F.timestamp_micros("created_at"))
+
+
+def passing(spark, rows, last_passed=None):
+    if last_passed is not None:
+        earlier = [(key, None, None, time) for key, time in last_passed.items()]
+        last_passed = frame(spark, earlier).select("key_text", "created_at")
+    with Scratch(spark) as scratch:
+        passed = expiry.dedup_with_expiry(frame(spark, rows), timedelta(1), scratch, last_passed)
+        return rows_of(passed, "key_text", "partition_no", "offset_no")
+
+
+def test_only_doubtful_records_take_part_in_the_repeated_steps(spark, monkeypatch):
+    times = {
+        "rare": [n * DAY for n in range(100)],
+        "late": [-n * HOUR for n in range(100)],
+        "bursts": [n // 4 * 2 * DAY + n % 4 * MINUTE for n in range(100)],
+        "busy": [n * 12 * HOUR for n in range(5)],
+    }
+    sizes, follow = [], expiry._follow
+
+    def counted(rows, links, *rest):
+        sizes.append((rows.count(), links.count()))
+        return follow(rows, links, *rest)
+
+    monkeypatch.setattr(expiry, "_follow", counted)
+    rows = [(key, 0, n, time) for key in times for n, time in enumerate(times[key])]
+    assert len(passing(spark, rows)) == 100 + 1 + 25 + 3
+    assert max(links for _, links in sizes) <= len(times["busy"])
+    assert max(rows for rows, _ in sizes[1:]) <= len(times["busy"])
+
+
+def test_odd_rows_across_partitions_and_earlier_passes(spark, as_if_large):
+    rng = random.Random(11)
+    keys = [None, "", *"aaaaaaaabbbbcdefgh"]
+    rows = []
+    for n in range(900):
+        time = (n // 3 + rng.randrange(-4, 5)) * 6 * HOUR + rng.randrange(-1, 2)
+        row = (rng.choice(keys), n // 300, n % 300, None if rng.random() < 0.05 else time)
+        rows += [row] * rng.choice([1, 1, 2])
+    last_passed = {"a": -12 * HOUR, "b": 9 * DAY, "c": -5 * DAY, "d": 999 * DAY, "gone": 0}
+
+    passed, last = set(), dict(last_passed)
+    for key, *position, time in rows:
+        if None not in (key, time) and (key not in last or time >= last[key] + DAY):
+            passed.add((key, *position))
+            last[key] = time
+    assert passing(spark, rows, last_passed) == sorted(r[:3] for r in rows if r[:3] in passed)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, 0, 0, DAY), ("a", 0, 1, None)]])
+def test_nothing_passes_without_usable_records(spark, rows):
+    assert passing(spark, rows, last_passed={}) == []
+
+
 def test_the_wait_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         expiry.dedup_with_expiry(spark.range(0), timedelta(0), Scratch(spark))
