@@ -21,6 +21,17 @@ def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *results)
 
 
+def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Adds the columns of each pair's ``node`` and ``other``, prefixed with those two names.
+
+    Both ends are renamed in full, as only then Spark sees one plan and shuffles the nodes once.
+    """
+    for end in ("node", "other"):
+        renamed = nodes.toDF(*(f"{end}_{name}" for name in nodes.columns))
+        pairs = pairs.join(renamed, F.col(end) == F.col(f"{end}_node")).drop(f"{end}_node")
+    return pairs
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees a write's shuffle files as soon as the write is complete."""
     return default_settings(

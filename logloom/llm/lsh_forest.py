@@ -7,7 +7,8 @@ deeper than sparse ones. The candidates are the sets of one leaf, and neighbours
 
 All trees are sorted in one range shuffle, which splits even the largest region. A region that is
 larger than a leaf, or may go on in another batch, is reported as *crowded*: not all its pairs are
-candidates.
+candidates. That shuffle has a row per set and tree, so it carries nothing but the sort key. Sizes
+and parity bits are looked up afterwards, once per pair.
 """
 
 import math
@@ -21,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.frames import with_both_ends
 from logloom.llm.shingles import HASHES_PER_WORD, PARITY_BITS, PARITY_COLUMNS
+from logloom.session import shuffle_width
 
 # Below its region, a tree has this many levels, each one byte of a further MinHash value.
 _LEVELS = 8
@@ -86,13 +89,33 @@ def search_forest(sketches: DataFrame, forest: Forest) -> DataFrame:
     order = ("region", "path", "node")
     return (
         sketches.select("*", F.posexplode("signature").alias("tree", "region"))
-        .select("region", path.alias("path"), "node", "n_shingles", *PARITY_COLUMNS)
-        .repartitionByRange(*order)
+        .select("region", path.alias("path"), "node")
+        .repartitionByRange(shuffle_width(sketches.sparkSession), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_walk, forest), ", ".join(f"{name} BIGINT" for name in _FINDING))
     )
 
 
+def screen_candidates(findings: DataFrame, sketches: DataFrame, forest: Forest) -> DataFrame:
+    """Each candidate of :func:`search_forest` once, unless its sizes or parities rule out a link.
+
+    A pair has the sum of its leaves' depths as ``votes``, and the least of them as ``depth``.
+    """
+    pairs = (
+        findings.where("other < node")
+        .groupBy("node", "other")
+        .agg(F.sum("depth").alias("votes"), F.min("depth").alias("depth"))
+    )
+    distance = sum(F.expr(f"bit_count(node_{name} ^ other_{name})") for name in PARITY_COLUMNS)
+    sizes = ("node_n_shingles", "other_n_shingles")
+    return (
+        with_both_ends(pairs, sketches.select("node", "n_shingles", *PARITY_COLUMNS))
+        .where(distance <= forest.max_parity_distance)
+        .where(100 * F.least(*sizes) >= forest.percent * F.greatest(*sizes))
+        .select(*pairs.columns)
+    )
+
+
 def leaf_depths(shared: np.ndarray, leaf_size: int) -> np.ndarray:
     """For each sorted row, the first level at which at most ``leaf_size`` rows share its prefix.
 
@@ -107,20 +130,14 @@ def leaf_depths(shared: np.ndarray, leaf_size: int) -> np.ndarray:
 
 
 def _walk(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    max_distance = forest.max_parity_distance
     for batch in batches:
-        columns = {name: batch[name].to_numpy() for name in batch.column_names}
-        regions, nodes, sizes = columns["region"], columns["node"], columns["n_shingles"]
-        shared = _shared_levels(regions, columns["path"])
+        regions, paths, nodes = (batch[name].to_numpy() for name in ("region", "path", "node"))
+        shared = _shared_levels(regions, paths)
         depths = leaf_depths(shared, forest.leaf_size)
 
         left, right = _neighbours(shared, depths, forest.leaf_size)
-        parities = (columns[name].view(np.uint64) for name in PARITY_COLUMNS)
-        distance = sum(np.bitwise_count(bits[left] ^ bits[right]) for bits in parities)
-        smaller, larger = np.sort([sizes[left], sizes[right]], axis=0)
-        possible = (distance <= max_distance) & (100 * smaller >= forest.percent * larger)
-        lower, higher = np.sort([nodes[left[possible]], nodes[right[possible]]], axis=0)
-        yield _findings(node=higher, other=lower, depth=depths[left[possible]])
+        lower, higher = np.sort([nodes[left], nodes[right]], axis=0)
+        yield _findings(node=higher, other=lower, depth=depths[left])
 
         crowded = (depths > 1) | (regions == regions[0]) | (regions == regions[-1])
         yield _findings(node=nodes[crowded], region=regions[crowded])

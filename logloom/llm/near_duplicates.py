@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from logloom.llm.bloom import BlockedBloom
 from logloom.llm.crowds import remaining_links
-from logloom.llm.frames import releasing_shuffles, small_batches, unwrap, wrap
-from logloom.llm.lsh_forest import Forest, search_forest
+from logloom.llm.frames import releasing_shuffles, small_batches, unwrap, with_both_ends, wrap
+from logloom.llm.lsh_forest import Forest, screen_candidates, search_forest
 from logloom.llm.shingles import PARITY_COLUMNS, shingle_set, sketch
 from logloom.operators.barrier import with_fields_of
 from logloom.operators.graphs import connected_components
@@ -81,15 +81,15 @@ def _label_nodes(docs: DataFrame, nodes: DataFrame, forest: Forest, scratch: Scr
     regions = findings.where("other IS NULL").select("node", "region")
     often = regions.groupBy("node").count().where(F.col("count") >= forest.crowded_trees)
     crowded = scratch.keep(often.select("node"))
-    candidates = findings.where("other < node")
+    candidates = scratch.keep(screen_candidates(findings, nodes, forest))
     pairs = scratch.keep(_pairs_to_try(candidates, crowded))
-    needed = pairs.select(F.explode(F.array("node", "other")).alias("node")).union(crowded)
-    texts = _fetch_texts(docs, nodes.join(needed, "node", "left_semi"), scratch)
+    needed = scratch.keep(_needing_texts(pairs, crowded))
+    texts = _fetch_texts(docs, nodes.join(needed, "node"), scratch)
 
     linked = connected_components(_confirm(pairs, texts, forest)).join(crowded, "node", "full")
     labels = scratch.keep(linked.selectExpr("node", "nvl(component, node) AS component"))
     shingles = shingle_set("text", forest.shingle_words).alias("shingles")
-    sets = scratch.keep(texts.join(crowded, "node", "left_semi").select("node", shingles))
+    sets = scratch.keep(texts.where("crowded").select("node", shingles))
     # Two crowded nodes may have met only in a small region, which must put them in one crowd too.
     meetings = candidates.where("depth = 1").selectExpr(
         "explode(array(node, other))", "xxhash64(node, other)"
@@ -119,9 +119,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 def _pairs_to_try(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
     """Every pair that the search of crowds does not cover, and each node's deepest of the rest."""
-    votes = candidates.groupBy("node", "other").agg(
-        F.sum("depth").alias("votes"), F.min("depth").alias("depth")
-    )
+    votes = candidates
     for end in ("other", "node"):
         votes = votes.join(crowded.selectExpr(f"node AS {end}", f"1 AS {end}_crowded"), end, "left")
     best_first = Window.partitionBy("node").orderBy(F.desc("votes"), "other")
@@ -133,18 +131,27 @@ def _pairs_to_try(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
+def _needing_texts(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each ``node`` that is in a pair or ``crowded``. The flag spares the texts a later join."""
+    ends = pairs.selectExpr("explode(array(node, other)) AS node", "false AS crowded")
+    needed = ends.union(crowded.withColumn("crowded", F.lit(True)))
+    return needed.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
+
+
 def _fetch_texts(docs: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """One text of each given node. A text takes about half the room of its set."""
-    wanted = scratch.keep(nodes.select("node", "identity", "identity.row_key"))
+    wanted = scratch.keep(nodes.select("node", "crowded", "identity", "identity.row_key"))
     possible, _ = BlockedBloom.of(wanted, "row_key").split(docs, F.col("row_key"))
-    found = possible.select(_identity(F.col("row_key")), "text").dropDuplicates(["identity"])
-    return scratch.keep(found.join(wanted, "identity").select("node", "text"))
+    # Stored fields are nullable. If the join had to cast its key, it would shuffle the texts again.
+    identity = _identity(F.col("row_key")).cast(wanted.schema["identity"].dataType)
+    found = possible.select(identity.alias("identity"), "text").dropDuplicates(["identity"])
+    return scratch.keep(found.join(wanted, "identity").select("node", "crowded", "text"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """No node has more candidates than a leaf per tree, so neither join has a crowded key."""
-    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    own, others = (shingle_set(text, forest.shingle_words) for text in ("text", "other_text"))
+    both = with_both_ends(pairs, texts.select("node", "text"))
+    own, others = (shingle_set(text, forest.shingle_words) for text in ("node_text", "other_text"))
     common = F.size(F.array_intersect(own, others)).cast("long")
     either = F.size(own) - common + F.size(others)
     linked = 100 * common >= forest.percent * either

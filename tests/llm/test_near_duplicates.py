@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing every pair of sets."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,9 +9,10 @@ import numpy as np
 import pytest
 
 from logloom.llm import crowds, near_duplicates, queries
-from logloom.llm.lsh_forest import Forest, leaf_depths
+from logloom.llm.lsh_forest import Forest, leaf_depths, screen_candidates
 from logloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from logloom.llm.shingles import sketch
+from logloom.workspace import Scratch
 from tests.llm.support import bag, documents, odd_documents, prose, with_clashing_columns
 
 
@@ -86,6 +88,51 @@ def test_groups_of_the_documents_table(spark, data_root):
     assert bag(queries.near_duplicates(spark, f"{data_root}/sf0.001")) == plain_groups(rows, 4)
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The column names and partitioning of each shuffle that an intermediate table needs."""
+    found, write = [], Scratch.write
+
+    def watched(scratch, rows, *partition_by):
+        # Which shuffles are shared is known only once a plan has run.
+        rows.collect()
+        execution = rows._jdf.queryExecution()
+        plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+        for number in re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0]):
+            columns, how = re.search(rf"\({number}\) Exchange\n(.*)\n(.*)", plan).groups()
+            found.append((re.findall(r"(\w+)#", columns), how))
+        return write(scratch, rows, *partition_by)
+
+    monkeypatch.setattr(Scratch, "write", watched)
+    return found
+
+
+def test_shuffles_stay_narrow_when_nothing_is_broadcast(spark, as_if_large, at, shuffles):
+    rows = [(n, edited(prose(n // 2, 200), n, 1)) for n in range(20)]
+    documents(spark, rows).write.parquet(at("documents"))
+    assert bag(near_duplicate_groups(spark.read.parquet(at("documents")))) == plain_groups(rows, 5)
+
+    # While repeated rows are dropped, a text travels as the aggregate's ``first``.
+    has_text = re.compile("text|^identity first")
+    assert sum(bool(has_text.search(" ".join(names))) for names, _ in shuffles) == 3
+    assert [names for names, how in shuffles if "range" in how] == [["region", "path", "node"]]
+
+
+def test_candidates_are_screened_by_size_and_parity(spark):
+    forest = Forest()
+    far = (1 << forest.max_parity_distance) - 1
+    sketches = spark.createDataFrame(
+        [(0, 100, 0, 0), (1, 80, 0, 0), (2, 79, 0, 0), (3, 100, 0, far), (4, 100, -(2**63), far)],
+        "node BIGINT, n_shingles BIGINT, parity_0 BIGINT, parity_1 BIGINT",
+    )
+    findings = spark.createDataFrame(
+        [*((node, 0, 1) for node in range(5)), (1, 0, 3), (1, None, None)],
+        "node BIGINT, other BIGINT, depth BIGINT",
+    )
+    screened = screen_candidates(findings, sketches, forest)
+    assert bag(screened, "node", "other", "votes", "depth") == Counter([(1, 0, 4, 1), (3, 0, 1, 1)])
+
+
 def test_dense_regions_are_searched_deeper():
     shared = np.array([0, 1, 0, 3, 2, 3, 1, 0, 9, 9])
     assert leaf_depths(shared, leaf_size=2).tolist() == [1, 1, 3, 3, 3, 3, 2, 10, 10, 10]
