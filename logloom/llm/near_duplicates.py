@@ -153,8 +153,9 @@ def _confirm(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     both = with_both_ends(pairs, texts.select("node", "text"))
     own, others = (shingle_set(text, forest.shingle_words) for text in ("node_text", "other_text"))
     common = F.size(F.array_intersect(own, others)).cast("long")
-    either = F.size(own) - common + F.size(others)
-    linked = 100 * common >= forest.percent * either
+    together = F.size(own).cast("long") + F.size(others)
+    # The union is ``together - common``. Solved for ``common``, the sets are intersected only once.
+    linked = (100 + forest.percent) * common >= forest.percent * together
     judged = with_fields_of(both, F.struct(linked.alias("linked")))
     return judged.where("linked").selectExpr("node AS src", "other AS dst")
 
